@@ -15,7 +15,8 @@ from waitlens.functions.dates import calendar_attributes, iso_weekday, monday_we
 from waitlens.functions.waits import Rounding, crowd_level, round_wait, scale_position
 from waitlens.operators.adapters import with_curated_date
 from waitlens.operators.filters import filter_local_hours, filter_positive_wait
-from waitlens.operators.rides import filter_allowed_rides
+from waitlens.operators.opening_hours import keep_open_days
+from waitlens.operators.rides import filter_allowed_rides, filter_rides
 from waitlens.rules import ABOVE_TYPICAL, BELOW_TYPICAL, DAY_SCALE, QUIET_DAY_WAIT
 
 
@@ -31,6 +32,14 @@ def curated_daily_waits(curated: DataFrame) -> DataFrame:
     return daily_waits(with_curated_date(curated).where("local_date IS NOT NULL"), "half_even")
 
 
+def open_day_waits(readings: DataFrame, rides: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The `daily_waits` of the curated parks, from listed rides and calendar-open days only.
+
+    Shows and the stray readings of closed days would otherwise appear in the crowd calendar.
+    """
+    return keep_open_days(daily_waits(filter_rides(readings, rides)), calendar)
+
+
 def daily_average(daily: DataFrame) -> DataFrame:
     """Daily waits with the date attributes that the crowd calendar is laid out by."""
     return daily.withColumns(calendar_attributes("local_date"))

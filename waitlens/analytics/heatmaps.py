@@ -83,7 +83,7 @@ def heatmap_by_ride(readings: DataFrame, aliases: DataFrame) -> DataFrame:
     rides = _charted(readings, aliases).groupBy("park_id", "local_date", "name").agg(*means)
     position = F.row_number().over(Window.partitionBy("park_id", "local_date").orderBy("name"))
     cells = [mask_downtime(round_wait(name)).alias(name) for name in hours]
-    return rides.select("park_id", "local_date", "name", position.alias("position"), *cells)
+    return rides.withColumn("position", position).select("park_id", "local_date", "name", "position", *cells)
 
 
 def heatmap_by_time(readings: DataFrame, aliases: DataFrame, width: int = 30) -> DataFrame:

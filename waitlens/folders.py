@@ -19,21 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _matches(spark: SparkSession, pattern: str):
-    """What matches a glob pattern, sorted by path. The entries stay in the JVM until they are used."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or ()
-
-
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob pattern."""
-    return len(_matches(spark, pattern))
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name among the files and folders that match a glob pattern, if any do."""
-    matches = _matches(spark, pattern)
-    return matches[-1].getPath().getName() if matches else None
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

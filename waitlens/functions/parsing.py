@@ -55,7 +55,7 @@ def parse_clock(text: ColumnOrName, require_seconds: bool = False) -> Column:
 
 def parse_instant(text: ColumnOrName) -> Column:
     """An ISO time in UTC: `T` or a space after the date, optional fraction, optional `Z` or `+00:00`."""
-    without_zone = F.btrim(F.substring_index(text, "+", 1), F.lit("Z"))
+    without_zone = F.substring_index(F.substring_index(text, "+", 1), "Z", 1)
     pattern = rf"{_YEAR}-\d\d-\d\d[T ]{_HOUR_MINUTE}{_SECONDS}(?:\.\d+)?(?:Z|\+00:00)?"
     return _when_shaped(text, pattern, F.concat(without_zone, F.lit("Z")).try_cast("timestamp"))
 

@@ -8,7 +8,7 @@ it goes on with the files that are still missing.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,12 @@ from waitlens.operators.aliases import alias_contains
 from waitlens.operators.filters import filter_local_hours, filter_wait_range
 from waitlens.operators.local_time import localize
 from waitlens.operators.rides import enrich_land, filter_rides
-from waitlens.operators.routing import route_curated_files, route_uncurated_files, with_backfill_window
+from waitlens.operators.routing import (
+    route_curated_files,
+    route_uncurated_files,
+    select_by_file_date,
+    with_backfill_window,
+)
 from waitlens.reports import Report, log, report
 from waitlens.rules import BACKFILL_HOURS, DEFAULT_BACKFILL_WINDOW
 from waitlens.schemas import POLL_LINE, pick
@@ -30,7 +35,6 @@ from waitlens.sources.facts import LEDGERS, FactTable
 from waitlens.sources.loads import unique_load_name
 from waitlens.sources.loose_csv import describe_files, parse_described, skipped_files
 from waitlens.sources.tables import Dimensions
-from waitlens.sources.text_files import select_by_file_date
 
 FILES_PER_BATCH = 100_000
 
@@ -58,7 +62,7 @@ def backfill_curated(
         return conform_schema(named.withColumns(fixed), dimensions.parks, "collected_at")
 
     routed = route_curated_files(files, dimensions.parks, dimensions.rides)
-    return _backfill("backfill_curated", routed, select_by_file_date(routed, start, end), clean, table, files_per_batch)
+    return _backfill("backfill_curated", _with_window(routed, start, end), clean, table, files_per_batch)
 
 
 def backfill_parks(
@@ -70,9 +74,8 @@ def backfill_parks(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Report:
     """Append the uncurated parks' files dated `start` to `end`, uncleaned: they have no ride list to go by."""
-    routed = route_uncurated_files(files, dimensions.parks, dimensions.rides)
-    chosen = select_by_file_date(routed, start, end)
-    return _backfill("backfill_parks", routed, chosen, _uncleaned(dimensions), table, files_per_batch)
+    routed = _with_window(route_uncurated_files(files, dimensions.parks, dimensions.rides), start, end)
+    return _backfill("backfill_parks", routed, _uncleaned(dimensions), table, files_per_batch)
 
 
 def resume_backfill(
@@ -84,18 +87,22 @@ def resume_backfill(
 ) -> Report:
     """Like `backfill_parks`, but each park gets the dates of its own backfill window."""
     routed = route_uncurated_files(files, dimensions.parks, dimensions.rides)
-    chosen = with_backfill_window(routed, dimensions.parks, default_window).where("in_window")
-    return _backfill("resume_backfill", routed, chosen, _uncleaned(dimensions), table, files_per_batch)
+    windowed = with_backfill_window(routed, dimensions.parks, default_window)
+    return _backfill("resume_backfill", windowed, _uncleaned(dimensions), table, files_per_batch)
+
+
+def _with_window(routed: DataFrame, start: date, end: date) -> DataFrame:
+    return routed.withColumn("in_window", F.col("file_date").between(start, end))
 
 
 def _uncleaned(dimensions: Dimensions) -> Callable[[DataFrame], DataFrame]:
     return lambda lines: conform_schema(lines, dimensions.parks, "collected_at")
 
 
-def date_batches(files_per_day: Iterable[tuple[date, int]], files_per_batch: int) -> Iterator[tuple[date, date]]:
+def date_batches(files_per_day: Mapping[date, int], files_per_batch: int) -> Iterator[tuple[date, date]]:
     """Cut days into consecutive ranges, closing each once it has `files_per_batch` files."""
     days, size = [], 0
-    for day, files in sorted(files_per_day):
+    for day, files in sorted(files_per_day.items()):
         days.append(day)
         size += files
         if size >= files_per_batch:
@@ -108,42 +115,47 @@ def date_batches(files_per_day: Iterable[tuple[date, int]], files_per_batch: int
 def _backfill(
     job: str,
     routed: DataFrame,
-    chosen: DataFrame,
     to_observations: Callable[[DataFrame], DataFrame],
     table: FactTable,
     files_per_batch: int,
 ) -> Report:
     loaded = table.ledger("files", LEDGERS["files"])
-    pending = chosen if loaded is None else chosen.join(loaded, "file_path", "left_anti")
-    # Batches are date ranges, because a scan can prune by those and their number is bounded by the calendar.
-    files_per_day = pending.groupBy("file_date").count().collect()
-    batches, totals = [], Counter(files_loaded=0, files_skipped=0, rows_appended=0)
+    pending = routed if loaded is None else routed.join(loaded, "file_path", "left_anti")
+    # Batches are date ranges, because a scan can prune by those and the window bounds their number.
+    files_per_day = dict(pending.where("in_window OR file_date IS NULL").groupBy("file_date").count().collect())
+    totals = Counter(files_undated=files_per_day.pop(None, 0), files_loaded=0, files_skipped=0, rows_appended=0)
+    batches = []
     for first, last in date_batches(files_per_day, files_per_batch):
-        files = select_by_file_date(pending, first, last).select("file_path", "content", "park_id")
+        files = select_by_file_date(pending.where("in_window"), first, last)
         try:
-            counts = _load_batch(files, to_observations, table, unique_load_name(job))
+            good, appended = _load_batch(files, to_observations, table, unique_load_name(job))
         except Exception:
             log.error("%s: the batch %s to %s failed and was not stored; earlier batches were", job, first, last)
             raise
+        listed = sum(count for day, count in files_per_day.items() if first <= day <= last)
+        counts = {"files_loaded": good, "files_skipped": listed - good, "rows_appended": appended}
         log.info("%s: batch %s to %s: %s", job, first, last, counts)
         batches.append({"first_date": first, "last_date": last, **counts})
         totals.update(counts)
     return report(
         job,
         {**totals, "batches": batches},
-        skipped_files=lambda: skipped_files(chosen),
+        skipped_files=lambda: skipped_files(routed.where("in_window")),
         undated_files=lambda: routed.where("file_date IS NULL").select("file_path", "park_id"),
     )
 
 
 def _load_batch(
     files: DataFrame, to_observations: Callable[[DataFrame], DataFrame], table: FactTable, name: str
-) -> dict[str, int]:
-    """Load the good files. Skipped ones stay out of the ledger, so they are tried again once repaired."""
-    with cached(describe_files(files)) as described:
-        good, skipped = described.selectExpr("count_if(status = 'ok')", "count_if(status != 'ok')").first()
-        appended = 0
-        if good:
-            ledger = described.where(F.col("status") == "ok").select("file_path").distinct()
-            appended = table.append(to_observations(parse_described(described, _LINE)), name, {"files": ledger})
-    return {"files_loaded": good, "files_skipped": skipped, "rows_appended": appended}
+) -> tuple[int, int]:
+    """Load the good files, and return how many files and rows that was.
+
+    Skipped files stay out of the ledger, so they are tried again once they are repaired.
+    """
+    described = describe_files(files.select("file_path", "content", "park_id"))
+    with cached(described.where("status = 'ok'")) as good:
+        count = good.count()
+        if not count:
+            return 0, 0
+        ledgers = {"files": good.select("file_path").distinct()}
+        return count, table.append(to_observations(parse_described(good, _LINE)), name, ledgers)

@@ -45,8 +45,8 @@ def dashboard_views(observations: DataFrame, snapshots: DataFrame, dimensions: D
 
 def _newest_release(spark: SparkSession, output: str) -> int:
     """The number of the newest release, or 0 if there is none."""
-    name = folders.last_match(spark, f"{output}/release=*")
-    return int(name.removeprefix("release=")) if name else 0
+    releases = folders.matches(spark, f"{output}/release=*")
+    return int(releases[-1].rpartition("=")[2]) if releases else 0
 
 
 def _release_path(output: str, release: int) -> str:

@@ -43,7 +43,8 @@ def ride_profiles(readings: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> Clustering:
     """Cluster `ride_profiles` with k-means. Cluster 0 has the busiest mornings and the last the quietest."""
     points = stage(profiles, "profiles").withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    if points.isEmpty():
+    # K-means needs at least two different points.
+    if points.select(*DAY_PARTS).distinct().count() < 2:
         labelled = points.withColumn("cluster", F.lit(0))
     else:
         model = KMeans(k=clusters, seed=seed).fit(points)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with no rows, which the optimizer knows to be empty."""
@@ -24,9 +26,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster if it has too few splits, before work that is heavy per row.
+    """Spread a small scan over all cores before work that is heavy per row.
 
-    A large input has more splits than cores, so it is never shuffled by this.
+    A few megabytes of Parquet are often one row group, which only one task can read. A large input has
+    enough of them, so it is never shuffled by this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return scan.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else scan

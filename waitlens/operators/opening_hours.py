@@ -5,13 +5,14 @@ A day may be entered more than once. A reading is inside if any entry admits it,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.columns import is_true
 from waitlens.functions.parsing import parse_clock
 from waitlens.operators.frames import compute_once
 
+_WITHIN_SPAN = "park_id = open_park AND local_date = open_date AND time_of_day BETWEEN opens AND closes"
+
 
 def typed_calendar(calendar: DataFrame) -> DataFrame:
     """Add `opens` and `closes` as times of day; each is null unless its text is a valid `HH:mm:ss`."""
@@ -37,16 +38,15 @@ def keep_open_days(readings: DataFrame, calendar: DataFrame) -> DataFrame:
     return readings.join(open_days, ["park_id", "local_date"], "left_semi")
 
 
-def keep_operating_hours(readings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Keep localized readings taken on an open day from opening to closing time inclusive.
+def _open_spans(calendar: DataFrame) -> DataFrame:
+    """The entries that admit readings. Those with a bad time, and hours that cross midnight, admit none."""
+    valid = typed_calendar(calendar.where("park_open AND cal_date IS NOT NULL")).where("opens <= closes")
+    return valid.selectExpr("park_id AS open_park", "cal_date AS open_date", "opens", "closes")
 
-    Entries with a bad time, and hours that cross midnight, admit nothing.
-    """
-    hours = typed_calendar(calendar.where("park_open")).selectExpr(
-        "park_id AS open_park", "cal_date AS open_date", "opens", "closes"
-    )
-    admitted = "park_id = open_park AND local_date = open_date AND time_of_day BETWEEN opens AND closes"
-    return readings.join(hours, F.expr(admitted), "left_semi")
+
+def keep_operating_hours(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Keep localized readings taken on an open day from opening to closing time inclusive."""
+    return readings.join(_open_spans(calendar), F.expr(_WITHIN_SPAN), "left_semi")
 
 
 def with_calendar_verdict(readings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -54,14 +54,15 @@ def with_calendar_verdict(readings: DataFrame, calendar: DataFrame) -> DataFrame
 
     It is `no_calendar` for an unlisted day, `park_closed` for a day with no open entry, or `outside_hours`.
     """
-    entries = typed_calendar(calendar.where("cal_date IS NOT NULL")).withColumnRenamed("cal_date", "local_date")
-    open_entry = F.when(F.col("park_open"), F.struct("opens", "closes"))
-    days = entries.groupBy("park_id", "local_date").agg(F.collect_set(open_entry).alias("open_hours"))
-    admitted = is_true(F.expr("exists(open_hours, entry -> time_of_day BETWEEN entry.opens AND entry.closes)"))
-    verdict = (
-        F.when(F.isnull("open_hours"), "no_calendar")
-        .when(F.array_size("open_hours") == 0, "park_closed")
-        .when(~admitted, "outside_hours")
-    )
-    matched = readings.join(days, ["park_id", "local_date"], "left")
-    return matched.withColumn("calendar_verdict", verdict).drop("open_hours")
+    # Each span starts only after the day's earlier ones have ended, so a reading matches at most one.
+    same_day = Window.partitionBy("open_park", "open_date").orderBy("opens", "closes")
+    covered_until = F.max("closes").over(same_day.rowsBetween(Window.unboundedPreceding, -1))
+    spans = _open_spans(calendar).withColumn("opens", F.greatest("opens", covered_until + 1))
+    days = calendar_days(calendar).fillna({"calendar_open": False})
+    verdict = """
+        CASE WHEN calendar_open IS NULL THEN 'no_calendar'
+             WHEN NOT calendar_open THEN 'park_closed'
+             WHEN opens IS NULL THEN 'outside_hours' END
+    """
+    matched = readings.join(days, ["park_id", "local_date"], "left").join(spans, F.expr(_WITHIN_SPAN), "left")
+    return matched.withColumn("calendar_verdict", F.expr(verdict)).drop("calendar_open", *spans.columns)

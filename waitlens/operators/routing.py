@@ -63,6 +63,11 @@ def route_curated_files(files: DataFrame, parks: DataFrame, rides: DataFrame) ->
     return named.join(curated, "slug").drop("slug")
 
 
+def select_by_file_date(routed: DataFrame, start: date, end: date) -> DataFrame:
+    """Keep routed files dated `start` to `end`. The times inside a file don't matter."""
+    return routed.where(F.col("file_date").between(start, end))
+
+
 def with_backfill_window(
     routed: DataFrame, parks: DataFrame, default: tuple[date, date] = DEFAULT_BACKFILL_WINDOW
 ) -> DataFrame:

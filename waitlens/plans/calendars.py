@@ -15,6 +15,12 @@ def daily_average(spark: SparkSession, folder: str) -> DataFrame:
     return crowds.daily_average(daily_waits_of(Tables(spark, folder)))
 
 
+def open_day_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Each curated park's mean wait over its listed rides, for the days on which it was open."""
+    tables = Tables(spark, folder)
+    return crowds.open_day_waits(readings_of(tables), tables["rides"], tables["park_calendar"])
+
+
 def month_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's daily waits as a six-week page."""
     return calendars.month_grid(daily_waits_of(Tables(spark, folder)))

@@ -1,6 +1,6 @@
 """The results of the `calendars` plans in DuckDB SQL."""
 
-from waitlens.plans.sql_parts import DAILY, READINGS, allowed, valid_date
+from waitlens.plans.sql_parts import DAILY, READINGS, allowed, listed, valid_date
 
 # The display names of months, and of weekdays from Monday.
 _MONTHS = """['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
@@ -31,6 +31,15 @@ SELECT *, year(local_date)::INT AS year, month(local_date)::INT AS month, day(lo
 FROM daily
 """
 
+OPEN_DAY_AVERAGE = f"""
+WITH {READINGS}
+SELECT park_id, local_date, round(avg(wait_time))::BIGINT AS wait, count(*) AS readings
+FROM readings r
+WHERE wait_time > 0 AND {listed("r.park_id", "r.ride_id")}
+  AND EXISTS (SELECT 1 FROM park_calendar c WHERE c.park_id = r.park_id AND cal_date = local_date AND park_open)
+GROUP BY ALL
+"""
+
 MONTH_GRID = f"""
 WITH {DAILY}, placed AS (
     SELECT *, year(local_date)::INT AS year, month(local_date)::INT AS month, {_WEEK_ROW} AS week_row FROM daily

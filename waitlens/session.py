@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""Spark settings that suit these jobs. They affect speed only: any session gives the same results."""
 
 from __future__ import annotations
 
@@ -6,19 +6,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Readings compress to about three bytes each, so Spark's smallest units of work, which are a few megabytes,
+# would leave a million rows to one core. Inputs that fill the cluster anyway are unaffected.
+TUNING = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a skewed join even when the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_START_UP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits the skewed partitions of joins and of rebalanced writes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `TUNING` settings that the session's owner has not set."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave `master` out under `spark-submit`; `settings` override the defaults."""
-    builder = SparkSession.builder.appName("waitlens").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a tuned session. Leave `master` out under `spark-submit`."""
+    builder = SparkSession.builder.appName("waitlens").config(map={**_START_UP, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())

@@ -27,7 +27,8 @@ def with_park_of_folder(files: DataFrame, parks: DataFrame, levels_up: int = 1)
 
 
 def _parse_layout(files: DataFrame, layout: StructType, key: str, headers: dict[str, str]) -> DataFrame:
-    stored = [field for field in layout if field not in schemas.ORIGIN]
+    """Parse from each file the columns of `layout` that the listing doesn't already give."""
+    stored = [field for field in layout if field.name not in (*files.columns, "line_no")]
     declared = schemas.schema(**{headers.get(field.name, field.name): field.dataType for field in stored})
     parsed = parse_files(files, declared, key)
     return parsed.withColumnsRenamed({header: name for name, header in headers.items()}).select(*layout.names)
@@ -64,3 +65,25 @@ def scan_curated_files(spark: SparkSession, root: str, parks: DataFrame) -> Data
 def parse_curated_files(files: DataFrame) -> DataFrame:
     """The rows of `scan_curated_files`, with ids, dates and times left as text."""
     return _parse_layout(files, schemas.CURATED_WAITS, "id", {})
+
+
+def scan_yearly_files(spark: SparkSession, path: str, park_id: int) -> DataFrame:
+    """One park's loose yearly CSV files, with ids, dates and times left as text.
+
+    They can be large, so Spark's own reader splits them. It needs the six curated columns in their order,
+    and fails on any other header.
+    """
+    reader = spark.read.schema(schemas.EDITED_LINE).options(header=True, enforceSchema=False, escape='"')
+    return reader.csv(path).withColumn("park_id", F.lit(park_id).cast("long"))
+
+
+def scan_operating_calendar(spark: SparkSession, path: str, park_id: int | None = None) -> DataFrame:
+    """The operating calendar from CSV with the columns of its table.
+
+    With `park_id`, it is that one park's sheet, which has no park column and calls the day `date`.
+    """
+    files = scan_text_files(spark, path, ["*.csv"])
+    if park_id is None:
+        return _parse_layout(files, schemas.PARK_CALENDAR, "cal_date", {})
+    of_park = files.withColumn("park_id", F.lit(park_id).cast("long"))
+    return _parse_layout(of_park, schemas.PARK_CALENDAR, "date", {"cal_date": "date"})

@@ -26,8 +26,11 @@ class FactTable(LoadTable):
 
     def start_from(self, history: str) -> FactTable:
         """Make the Parquet observations at `history` the table's first rows. They are read in place."""
-        if folders.read_note(self.spark, self._history_note) != history:
+        known = folders.read_note(self.spark, self._history_note)
+        if known is None:
             folders.write_note(self.spark, self._history_note, history)
+        elif known != history:
+            raise ValueError(f"{self.path} already starts from {known}")
         return self
 
     def read(self, near: Footprint | None = None) -> DataFrame:

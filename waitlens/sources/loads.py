@@ -47,7 +47,11 @@ def unique_load_name(job: str) -> str:
 
 
 class LoadTable:
-    """An append-only table. With a `time_column` it is filed by month and sorted by park and time."""
+    """An append-only table.
+
+    With a `time_column`, rows are filed by month and clustered by park and time. Parquet statistics then
+    skip other parks, without the many tiny files that a folder per park would give.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None):
         self.spark = spark
@@ -55,15 +59,10 @@ class LoadTable:
         self.schema = schema
         self.time_column = time_column
 
-    def load_count(self) -> int:
-        """How many loads are stored."""
-        return folders.count_matches(self.spark, f"{self.path}/load=*")
-
-    def has_load(self, name: str) -> bool:
-        """Whether a load of this name is stored."""
-        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
-            raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
-        return folders.count_matches(self.spark, f"{self.path}/load={'?' * _NUMBER_DIGITS}-{name}") > 0
+    def loads(self) -> list[str]:
+        """The names of the stored loads, oldest first."""
+        paths = folders.matches(self.spark, f"{self.path}/load=*")
+        return [path.rpartition("/")[2].partition("-")[2] for path in paths]
 
     def append(self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None) -> int:
         """Store `rows` as the load `name`, unless it exists, and return how many were stored.
@@ -71,9 +70,12 @@ class LoadTable:
         `ledgers` are side tables, such as the files that the rows came from, which become visible in the
         same step as the rows. Without rows and ledgers, no load is made.
         """
-        if self.has_load(name):
+        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
+            raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
+        loads = self.loads()
+        if name in loads:
             return 0
-        target = f"{self.path}/load={self.load_count():0{_NUMBER_DIGITS}d}-{name}"
+        target = f"{self.path}/load={len(loads):0{_NUMBER_DIGITS}d}-{name}"
         with folders.Draft(self.spark, target) as draft, _timestamp_statistics(rows.sparkSession):
             written = self._write(rows.select(*self.schema.names), draft.path)
             for kind, entries in (ledgers or {}).items():
@@ -99,10 +101,10 @@ class LoadTable:
 
     def ledger(self, kind: str, schema: StructType) -> DataFrame | None:
         """The entries that all loads stored in the ledger `kind`, each with its `load`; None if none did."""
-        pattern = f"{self.path}/load=*/_ledgers/{kind}"
-        if not folders.count_matches(self.spark, pattern):
+        paths = folders.matches(self.spark, f"{self.path}/load=*/_ledgers/{kind}")
+        if not paths:
             return None
-        entries = self.spark.read.schema(schema).parquet(pattern)
+        entries = self.spark.read.schema(schema).parquet(*paths)
         return entries.withColumn("load", F.regexp_extract("_metadata.file_path", "/load=([^/]+)/_ledgers/", 1))
 
     def _write(self, rows: DataFrame, path: str) -> int:
@@ -111,7 +113,7 @@ class LoadTable:
             tally.rows.write.parquet(path)
         else:
             filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
-            tally = Tally(filed.hint("rebalance", "month"), written=F.count("*"))
+            tally = Tally(filed.hint("rebalance", "month", "park_id"), written=F.count("*"))
             in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
             in_order.write.partitionBy("month").parquet(path)
         return tally.result()["written"]
@@ -119,7 +121,7 @@ class LoadTable:
     def _scan(self, near: Footprint | None = None) -> DataFrame:
         """The stored rows with the columns of their folders, `load` and `month`."""
         columns = schemas.schema(self.schema, load=schemas.TEXT, month=schemas.DATE)
-        if not self.load_count():
+        if not self.loads():
             return empty_frame(self.spark, columns)
         stored = self.spark.read.schema(columns).parquet(self.path)
         if near is None:
@@ -143,13 +145,13 @@ class UpsertTable(LoadTable):
     def upsert(self, rows: DataFrame, name: str, groups: DataFrame | None = None) -> int:
         """Make `rows` the whole content of `groups`, which default to the groups that have rows."""
         replaced = (rows if groups is None else groups).select(*self.group).distinct()
-        return self.append(rows, name, {"replaced": replaced} if self.load_count() else None)
+        return self.append(rows, name, {"replaced": replaced} if self.loads() else None)
 
     def accumulate(self, sums: DataFrame, name: str, keys: Sequence[str]) -> int:
         """Add `sums`, once per `name`, to the stored rows with equal `keys`. Other columns must be additive."""
-        if self.has_load(name):
+        if name in self.loads():
             return 0
-        if not self.load_count():
+        if not self.loads():
             return self.append(sums, name)
         sums = stage(sums, "sums")
         groups = sums.select(*self.group).distinct()

@@ -23,22 +23,19 @@ from waitlens.reports import Tally
 # Why a file can't be loaded, in the order in which the reasons are tried.
 SKIP_REASONS = ("not_csv", "unreadable", "empty", "no_id")
 
-_LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
+_LINES = r"split(content, '\r?\n')"
 _HEADER_LINE = r"regexp_replace(substring_index(content, '\n', 1), r'\A\x{FEFF}|\r\z', '')"
 _HAS_DATA = r"content RLIKE r'\n(?!\r?\n|\z)'"
 
 
 def _fields(line: str) -> str:
-    """SQL that splits a line at `delimiter`, leaving quotes on. Lines without quotes take a faster way."""
-    field = """concat('("[^"]*+(?:""[^"]*+)*+"|[^', delimiter, ']*)', delimiter)"""
-    quoted = f"regexp_extract_all(concat({line}, delimiter), {field}, 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, delimiter))"""
+    """SQL for the unquoted fields of a line whose file has the column `delimiter`.
 
-
-def _unquoted(field: str) -> str:
-    """SQL for the value of a field that may be in quotes."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
+    No field spans lines, so a line with quotes is first rewritten with a line feed before each value.
+    """
+    field = r"""replace(r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*))', ',', delimiter)"""
+    values = rf"""replace(regexp_replace(concat(delimiter, {line}), {field}, '\n$1$2'), '""', '"')"""
+    return rf"""if(contains({line}, '"'), split(substring({values}, 2), '\n'), split({line}, delimiter))"""
 
 
 def describe_files(files: DataFrame, key: str = "id") -> DataFrame:
@@ -46,11 +43,10 @@ def describe_files(files: DataFrame, key: str = "id") -> DataFrame:
 
     The status is `ok`, or one of `SKIP_REASONS`; `no_id` means that no column is named exactly `key`.
     """
-    dialects = (
-        files.selectExpr("*", f"{_HEADER_LINE} AS header_line")
-        .selectExpr("*", "if(contains(header_line, ';'), ';', ',') AS delimiter")
+    dialects = files.selectExpr("*", f"{_HEADER_LINE} AS header_line").selectExpr(
+        "*", "if(contains(header_line, ';'), ';', ',') AS delimiter"
     )
-    header = F.expr(f"transform({_fields('header_line')}, name -> {_unquoted('name')})")
+    with_header = compute_once(dialects, header=F.expr(_fields("header_line")))
     status = (
         F.when(F.expr("NOT endswith(file_path, '.csv')"), "not_csv")
         .when(F.isnull("content"), "unreadable")
@@ -58,13 +54,13 @@ def describe_files(files: DataFrame, key: str = "id") -> DataFrame:
         .when(F.array_contains("header", key), "ok")
         .otherwise("no_id")
     )
-    return compute_once(dialects, header=header).withColumn("status", status).drop("header_line")
+    return with_header.withColumn("status", status).drop("header_line")
 
 
 def parse_described(described: DataFrame, schema: StructType) -> DataFrame:
     """The lines of the `ok` files among the output of `describe_files`; see `parse_files`."""
     carried = [name for name in described.columns if name not in ("content", "delimiter", "header", "status")]
-    positions = F.array(*[F.array_position("header", name) for name in schema.names]).cast("array<int>")
+    positions = F.array(*[F.array_position("header", name) - 1 for name in schema.names]).cast("array<int>")
     lines = (
         described.where("status = 'ok'")
         .withColumn("positions", positions)
@@ -72,11 +68,11 @@ def parse_described(described: DataFrame, schema: StructType) -> DataFrame:
         .where("index > 0 AND line != ''")
     )
     fields = compute_once(lines, fields=F.expr(_fields("line"))).where("size(fields) <= size(header)")
-    texts = {f"text_{number}": f"get(fields, positions[{number}] - 1)" for number in range(len(schema))}
+    texts = [f"text_{number}" for number in range(len(schema))]
     chosen = fields.selectExpr(
         *carried,
         "bigint(index + 1) AS line_no",
-        *[f"""if({field} IN ('', '""'), NULL, {_unquoted(field)}) AS {name}""" for name, field in texts.items()],
+        *[f"nullif(get(fields, positions[{number}]), '') AS {text}" for number, text in enumerate(texts)],
     )
     values = {column.name: parse_as(text, column.dataType) for text, column in zip(texts, schema)}
     return compute_once(chosen, **values).drop(*texts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.operators.frames import use_all_cores
 from waitlens.schemas import TABLES
+from waitlens.session import tune
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,15 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name), name)
 
     def for_parsing(self, name: str) -> DataFrame:
         """A table of whole documents, of which even one small file is enough work for all cores."""
@@ -48,6 +52,11 @@ class Tables:
         return Dimensions(self["parks"], self["rides"], self["ride_aliases"], self["park_calendar"])
 
 
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Parquet files with the columns of `table`."""
+    return spark.read.schema(TABLES[table]).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with the columns of `table`, as they arrive in the folder `landing`."""
     reader = spark.readStream.schema(TABLES[table])

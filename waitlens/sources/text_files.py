@@ -6,14 +6,13 @@ Filters on `file_path` are applied to the folder listing, so files that they rej
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from waitlens import folders
-from waitlens.functions.paths import file_date, file_stem, folder_name
+from waitlens.functions.paths import file_stem, folder_name
 from waitlens.operators.frames import empty_frame
 from waitlens.schemas import INSTANT, LONG, TEXT, TEXT_FILES, schema
 
@@ -57,11 +56,6 @@ def stream_text_files(spark: SparkSession, root: str, files_per_batch: int | Non
     return _as_text(reader.load(root))
 
 
-def select_by_file_date(files: DataFrame, start: date, end: date) -> DataFrame:
-    """Keep daily files whose name carries a date from `start` to `end`. The times inside don't matter."""
-    return files.where(file_date("file_path").between(start, end))
-
-
 def with_file_lineage(rows: DataFrame) -> DataFrame:
     """Add `year_file` and `month_file`: the folder and stem of a `YYYY/MM.csv` path, as written."""
     return rows.withColumns({"year_file": folder_name("file_path"), "month_file": file_stem("file_path")})

@@ -93,7 +93,7 @@ def dedupe_polls(polls: DataFrame, table: LoadTable, run: Run) -> StreamingQuery
 
     def store(batch: DataFrame, name: str) -> None:
         firsts = dedupe_per_minute(batch)
-        if table.load_count():
+        if table.loads():
             firsts = stage(firsts, "first-polls")
             firsts = firsts.join(table.read_near(firsts), MINUTE_KEY.names, "left_anti")
         table.append(firsts, name)
