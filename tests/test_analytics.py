@@ -13,10 +13,8 @@ from tests.helpers import frame, observations, payload, poll, reading, rows, utc
 from waitlens import schemas
 from waitlens.analytics import calendars, correlation, crowds, heatmaps, live, operations, profiles, rollups
 from waitlens.operators.local_time import local_readings
-from waitlens.plans.inputs import readings_of
 from waitlens.quality import names, polls
 from waitlens.quality.readings import collection_gaps
-from waitlens.sources.tables import Tables
 
 
 @pytest.fixture
@@ -47,6 +45,18 @@ def test_zero_waits_count_in_the_heatmap_but_not_in_the_profile(local, world):
         heatmaps.day_heatmap(table, world.aliases, [45])
 
 
+def test_both_heatmap_layouts_hold_the_same_cells(local, world):
+    seen = [("08:14", "a", 10), ("08:15", "a", 0), ("22:45", "B", 30)]
+    table = local(*[reading(f"2026-04-10 {at}", wait, name=name) for at, name, wait in seen])
+    by_ride = heatmaps.heatmap_by_ride(table, world.aliases, width=15)
+    assert rows(by_ride, "position", "h08", "h08_15", "h22_45") == [(1, None, None, 30), (2, 10, None, None)]
+    assert rows(heatmaps.heatmap_by_time(table, world.aliases, width=15), "bucket", "names", "waits") == [
+        ("08:00", ["B", "a"], [None, 10]),
+        ("08:15", ["B", "a"], [None, None]),
+        ("22:45", ["B", "a"], [30, None]),
+    ]
+
+
 def test_a_ride_has_three_peaks_or_none():
     hours = [(1, "flat", hour, 10.0) for hour in (9, 10, 11, 12)] + [(1, "new", hour, 50.0) for hour in (9, 10)]
     marked = profiles.peak_hours(frame("park_id long, name string, local_hour int, mean_wait double", *hours))
@@ -141,8 +151,8 @@ def test_the_median_lag_of_an_even_count_lies_between_the_middle_two():
 
 
 def test_ids_are_linked_through_names_that_were_never_observed(world):
-    seen = [(1, 5, "never used"), (1, 6, "SKY DROP"), (1, 6, "Comet"), (1, 7, "Cométe"), (1, 8, "comet"), (2, 9, "Comet")]
-    seen += [(1, 3, " "), (1, 4, " "), (1, 2, None)]
+    seen = [(1, 5, "never used"), (1, 6, "SKY DROP"), (1, 6, "Comet"), (1, 7, "Cométe"), (1, 8, "comet")]
+    seen += [(2, 9, "Comet"), (1, 3, " "), (1, 4, " "), (1, 2, None)]
     table = observations(*[reading(None, None, park, ride, name) for park, ride, name in seen])
     groups = names.ride_identity_groups(table, world.aliases)
     assert rows(groups.where("group_size > 1"), "ride_id", "group_id") == [(5, 5), (6, 5), (8, 5)]
@@ -168,9 +178,19 @@ def test_correlations_do_not_depend_on_the_tiling(rides_per_group):
     assert rows(correlation.ride_correlation(cells, rides_per_group=rides_per_group)) == expected
 
 
-def test_the_rollup_reproduces_the_views(spark, folder):
-    tables = Tables(spark, folder)
-    readings, aliases = readings_of(tables), tables["ride_aliases"]
+def test_the_rollup_reproduces_the_views(world):
+    chance = random.Random(13)
+    made = [
+        reading(
+            str(datetime(2025, 11, 1) + timedelta(minutes=chance.randrange(3000))),
+            chance.choice([None, -5, 0, 5, 10, 45]),
+            park=chance.randint(1, 4),
+            name=chance.choice([None, "Sky Tower", "Sky Drop"]),
+        )
+        for _ in range(3000)
+    ]
+    readings, aliases = local_readings(observations(*made), world.parks), world.aliases
     sums = rollups.quarter_hour_sums(readings)
+    assert rows(rollups.hourly_profile_from(sums, aliases)) == rows(profiles.hourly_profile(readings, aliases))
     assert rows(rollups.daily_waits_from(sums)) == rows(crowds.daily_waits(readings))
     assert rows(rollups.day_heatmap_from(sums, aliases)) == rows(heatmaps.day_heatmap(readings, aliases))

@@ -16,9 +16,10 @@ CURATED_HEADER = "id,name,is_open,wait_time,data_local,hora_local"
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory, world):
     folder = tmp_path_factory.mktemp("tables")
-    stored = {"parks": world.parks, "rides": world.rides, "ride_aliases": world.aliases, "park_calendar": world.calendar}
-    for name, table in stored.items():
-        table.write.parquet(f"{folder}/{name}.parquet")
+    world.parks.write.parquet(f"{folder}/parks.parquet")
+    world.rides.write.parquet(f"{folder}/rides.parquet")
+    world.aliases.write.parquet(f"{folder}/ride_aliases.parquet")
+    world.calendar.write.parquet(f"{folder}/park_calendar.parquet")
     return folder
 
 

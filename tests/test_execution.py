@@ -57,6 +57,13 @@ def test_a_local_day_becomes_a_range_at_the_scan(spark, folder, explain):
     assert "GreaterThanOrEqual(timestamp_utc," in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "column"), [("longest_queues", "collected_at"), ("latest_day_readings", "timestamp_utc")]
+)
+def test_views_of_the_present_skip_old_rows_at_the_scan(spark, folder, explain, name, column):
+    assert f"GreaterThanOrEqual({column}," in explain(PLANS[name](spark, folder))
+
+
 def test_a_stored_day_reads_only_its_month(spark, tmp_path, explain):
     table = FactTable(spark, str(tmp_path))
     table.append(observations(reading("2026-04-10", 5)), "only")

@@ -24,7 +24,19 @@ from tests.helpers import (
 )
 from waitlens import folders, schemas
 from waitlens.analytics.rollups import quarter_hour_sums
-from waitlens.jobs import backfill, clean, compact, consolidate, curate, load, publish, rebuild, reprocess, rollups, unify
+from waitlens.jobs import (
+    backfill,
+    clean,
+    compact,
+    consolidate,
+    curate,
+    load,
+    publish,
+    rebuild,
+    reprocess,
+    rollups,
+    unify,
+)
 from waitlens.jobs.recover import recover_with_learned_ids
 from waitlens.jobs.validate import InvalidTimesError, validate_curated_rows
 from waitlens.operators.local_time import local_readings
@@ -42,7 +54,7 @@ def edited(*lines: tuple):
     """Hand-edited curated rows of park 1, from a file name, id, wait, date and time."""
     return frame(
         schemas.CURATED_WAITS,
-        *[(f"c/sun_bay/{file}", n, 1, ride, "", True, wait, *when) for n, (file, ride, wait, *when) in enumerate(lines)],
+        *[(f"c/{file}", n, 1, ride, "", True, wait, *when) for n, (file, ride, wait, *when) in enumerate(lines)],
     )
 
 
@@ -114,7 +126,8 @@ def test_a_curated_backfill_cleans_by_fixed_hours_and_runs_once(world, table):
     archive = files(dict.fromkeys(names, day))
     assert backfill.backfill_curated(archive, world, table, date(2020, 1, 1), date(2020, 1, 2)).figures["batches"] == []
     assert table.loads() == []
-    assert [backfill.backfill_curated(archive, world, table, *APRIL).figures["rows_appended"] for _ in range(2)] == [2, 0]
+    assert backfill.backfill_curated(archive, world, table, *APRIL).figures["rows_appended"] == 2
+    assert backfill.backfill_curated(archive, world, table, *APRIL).figures["rows_appended"] == 0
     assert rows(table.read(), "land", "ride_name", "is_open", "timestamp_utc") == [
         ("Cove", "Pêndulo", True, utc("2026-04-20 13:00")),
         ("Outros", "Sky Drop", False, utc("2026-04-20 21:59:59")),
@@ -190,6 +203,11 @@ def test_replacing_months_reports_each_months_fate(tmp_path, world):
     assert march and march.items() <= stored_files(tmp_path).items()
 
 
+def test_months_can_be_added_to_an_empty_store(tmp_path, world):
+    batch = reprocess.reprocess_polls(frame(schemas.RAW_POLLS, poll(1, "2026-05-01", 7)), world.parks, world.rides)
+    assert reprocess.replace_months(batch, str(tmp_path)).figures == {"months_replaced": 0, "months_added": 1}
+
+
 def test_recovery_reports_the_names_that_get_no_id(world):
     seen = [(1, "Pêndulo", 1), (2, "Péndulo", 2), (3, "Pêndulo", 3)]
     dump = frame(schemas.API_DUMP, *[("d", line, 1, ride, name, 5, None, None, None) for line, name, ride in seen])

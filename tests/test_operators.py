@@ -46,7 +46,8 @@ def test_localize_agrees_with_the_zone_database(zoned_parks):
 def test_repeated_and_skipped_clock_times_take_the_earlier_offset(zoned_parks):
     inputs = [(park, time) for park in range(len(ZONES)) for time in times_around_clock_changes()]
     day, time_of_day = split_local("local")
-    local = frame("park_id long, local timestamp_ntz", *inputs).withColumns({"local_date": day, "time_of_day": time_of_day})
+    local = frame("park_id long, local timestamp_ntz", *inputs)
+    local = local.withColumns({"local_date": day, "time_of_day": time_of_day})
     expected = [(park, time, time.replace(tzinfo=ZoneInfo(ZONES[park])).astimezone(UTC)) for park, time in inputs]
     assert rows(with_instant(local, zoned_parks), "park_id", "local", "timestamp_utc") == sorted(expected)
 
@@ -96,8 +97,8 @@ def test_calendar_entries_admit_a_reading_once(world):
     }
     stored = observations(*[reading(f"2026-04-{time}", 5, park=9, name=time) for time in verdicts])
     table = local_readings(stored, world.parks)
-    judged = opening_hours.with_calendar_verdict(table, calendar)
-    assert rows(judged, "ride_name", "calendar_verdict") == list(verdicts.items())
+    assessed = opening_hours.with_calendar_verdict(table, calendar)
+    assert rows(assessed, "ride_name", "calendar_verdict") == list(verdicts.items())
     kept = [time for time, verdict in verdicts.items() if verdict is None]
     assert values(opening_hours.keep_operating_hours(table, calendar), "ride_name") == kept
     on_open_days = [time for time in verdicts if time[:2] in ("01", "03", "04")]
@@ -166,8 +167,9 @@ def test_a_dump_trusts_its_instant_over_its_local_time(world):
 
 
 def test_files_go_to_the_first_park_by_priority(world):
-    names = ["FUN_PIER_NORTH_2026-03-10.csv", "fun_pier_2026-03-10.csv", "oldpier_2026-04-01.csv", "sunbay_fun_pier.csv"]
-    files = frame("file_path string", *[(f"sun_bay/{name}",) for name in [*names, "zoo_2026-04-01.csv"]])
+    names = ["FUN_PIER_NORTH_2026-03-10.csv", "fun_pier_2026-03-10.csv", "oldpier_2026-04-01.csv"]
+    names += ["sunbay_fun_pier.csv", "zoo_2026-04-01.csv"]
+    files = frame("file_path string", *[(f"sun_bay/{name}",) for name in names])
     planned = routing.with_backfill_window(routing.route_files_to_parks(files, world.parks), world.parks)
     assert [row[1:] for row in rows(planned, "file_path", "park_id", "matches", "in_window")] == [
         (2, 2, True),
@@ -202,9 +204,8 @@ def test_stored_readings_match_to_the_second_and_incoming_repeats_stay():
 
 def test_a_footprint_too_large_to_broadcast_still_keeps_what_it_touches():
     batch = observations(reading("2026-04-10 00:00", 0), reading("2026-04-12 23:59:59", 0), reading(None, 0))
-    stored = observations(
-        *[reading(f"2026-04-{day:02d} 23:59:59.9", day) for day in range(9, 14)], reading("2026-04-10 12:00", 99, park=2)
-    )
+    nights = [reading(f"2026-04-{day:02d} 23:59:59.9", day) for day in range(9, 14)]
+    stored = observations(*nights, reading("2026-04-10 12:00", 99, park=2))
     exact, coarse = (Footprint.of(batch, "timestamp_utc", limit) for limit in (10, 1))
     assert values(exact.restrict(stored, "timestamp_utc"), "wait_time") == [10, 12]
     assert values(coarse.restrict(stored, "timestamp_utc"), "wait_time") == [10, 11, 12, 99]

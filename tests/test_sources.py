@@ -24,7 +24,7 @@ from waitlens.sources.loads import UpsertTable
 from waitlens.sources.loose_csv import parse_files, skipped_files
 from waitlens.sources.text_files import scan_text_files
 
-AWKWARD_NAMES = [" padded\t", 'a "quote", a comma; more', "back\\slash\\", "two\nlines\r\n", "#1", "", None, "ゴ™\u2028"]
+AWKWARD_NAMES = [" padded\t", 'a "quote", a comma; more', "back\\slash\\", "a\rb\nc\r\n", "#1", "", None, "ゴ™\u2028"]
 
 
 def test_a_tree_of_mixed_dialects_reads_as_one_table(spark, tmp_path):
@@ -81,7 +81,8 @@ def test_whatever_a_csv_writer_writes_reads_back(pairs, delimiter, quote_all):
     writer = csv.writer(text, delimiter=delimiter, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL)
     writer.writerows([("name", "id", "land"), *records])
     parsed = parse_files(frame(schemas.TEXT_FILES, ("a.csv", text.getvalue())), schemas.POLL_LINE)
-    assert rows(parsed, "id", "name", "land") == [(number, name or None, land or None) for name, number, land in records]
+    expected = [(number, name or None, land or None) for name, number, land in records]
+    assert rows(parsed, "id", "name", "land") == expected
 
 
 def test_recovered_trees_are_read_by_their_own_headers(spark, tmp_path, world):
@@ -150,7 +151,9 @@ def test_a_load_is_stored_whole_and_once(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         table.append(batch, "first", {"files": failing})
     assert list(tmp_path.iterdir()) == []
-    assert [table.append(batch, "first"), table.append(batch, "first"), table.append(observations(), "none")] == [3, 0, 0]
+    assert table.append(batch, "first") == 3
+    assert table.append(batch, "first") == 0
+    assert table.append(observations(), "nothing") == 0
     assert table.loads() == ["first"]
     assert rows(table.read()) == rows(batch)
     with pytest.raises(ValueError, match="load name"):

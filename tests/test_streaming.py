@@ -69,7 +69,8 @@ def test_arriving_poll_files_add_only_missing_keys(spark, tmp_path, world):
     landing.mkdir()
 
     def catch_up(checkpoint: str) -> None:
-        ingest.merge_poll_files(stream_text_files(spark, str(landing)), world.parks, table, Run(f"{tmp_path}/{checkpoint}"))
+        files = stream_text_files(spark, str(landing))
+        ingest.merge_poll_files(files, world.parks, table, Run(f"{tmp_path}/{checkpoint}"))
 
     known, new = (10, "x", 2, "2026-04-10T15:00:00.9"), (10, "x", 3, "2026-04-10T15:05:00")
     (landing / "sun_bay_1.csv").write_text(poll_file(known, new, new))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions.dates import (
@@ -52,7 +52,7 @@ def calendar_cells(daily: DataFrame) -> DataFrame:
     )
 
 
-def _by_week(daily: DataFrame):
+def _by_week(daily: DataFrame) -> GroupedData:
     return daily.groupBy("park_id", F.year("local_date").alias("year"), monday_week("local_date").alias("week"))
 
 

@@ -71,7 +71,8 @@ def ride_correlation(cells: DataFrame, min_shared_hours: int = 10, rides_per_gro
         F.expr("dayofyear(local_date) * 24 + local_hour AS hour_number"),
         round_wait("actual_wait").alias("value"),
     )
-    tiles = _tiles(stage(values, "hourly-values"), rides_per_group).groupBy("park_id", "year", "low_group", "high_group")
+    tiled = _tiles(stage(values, "hourly-values"), rides_per_group)
+    tiles = tiled.groupBy("park_id", "year", "low_group", "high_group")
     partial = tiles.applyInArrow(_tile_multiplier(), ", ".join(f"{name} bigint" for name in _TILE_COLUMNS))
     pairs = partial.groupBy("park_id", "ride_a", "ride_b").agg(*[F.sum(name).alias(name) for name in _SUMS])
     covariance = "shared_hours * sum_ab - sum_a * sum_b"

@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.clock import MINUTE, clock_label, floor_to, wall_clock, whole
+from waitlens.functions.clock import MINUTE, clock_label, floor_to, utc_midnight, wall_clock, whole
 from waitlens.functions.waits import is_stopped, mask_downtime, round_wait, scale_position
 from waitlens.operators.aliases import with_display_name
 from waitlens.operators.filters import drop_incomplete, filter_local_day, filter_local_hours
@@ -76,14 +76,26 @@ def heatmap_from_sums(sums: DataFrame, aliases: DataFrame, widths: Sequence[int]
     )
 
 
-def heatmap_by_ride(readings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each day's heatmap with one row per ride and the columns `h08` to `h22`; stoppages are null."""
-    hours = {f"h{hour:02d}": hour for hour in range(CHART_HOURS[0], CHART_HOURS[1] + 1)}
-    means = [F.expr(f"avg(wait_time) FILTER (WHERE local_hour = {hour}) AS {name}") for name, hour in hours.items()]
-    rides = _charted(readings, aliases).groupBy("park_id", "local_date", "name").agg(*means)
+def _by_ride_day(readings: DataFrame, aliases: DataFrame, width: int) -> tuple[GroupedData, range]:
+    """Charted readings grouped by ride and day, and the first minute of each bucket that `slot` numbers."""
+    _require_hour_divisors(width)
+    starts = range(CHART_HOURS[0] * 60, (CHART_HOURS[1] + 1) * 60, width)
+    slotted = _charted(readings, aliases).withColumn("slot", whole(whole("time_of_day", MINUTE) - starts[0], width))
+    return slotted.groupBy("park_id", "local_date", "name"), starts
+
+
+def heatmap_by_ride(readings: DataFrame, aliases: DataFrame, width: int = 60) -> DataFrame:
+    """Each day's heatmap with one row per ride and a column per bucket of `width` minutes.
+
+    The columns are named by their start, such as `h08` and `h08_30`. Stoppages are null.
+    """
+    ride_days, starts = _by_ride_day(readings, aliases, width)
+    names = [f"h{start // 60:02d}_{start % 60:02d}".removesuffix("_00") for start in starts]
+    means = [F.expr(f"avg(wait_time) FILTER (WHERE slot = {slot}) AS {name}") for slot, name in enumerate(names)]
     position = F.row_number().over(Window.partitionBy("park_id", "local_date").orderBy("name"))
-    cells = [mask_downtime(round_wait(name)).alias(name) for name in hours]
-    return rides.withColumn("position", position).select("park_id", "local_date", "name", "position", *cells)
+    rides = ride_days.agg(*means).withColumn("position", position)
+    cells = [mask_downtime(round_wait(name)).alias(name) for name in names]
+    return rides.select("park_id", "local_date", "name", "position", *cells)
 
 
 def heatmap_by_time(readings: DataFrame, aliases: DataFrame, width: int = 30) -> DataFrame:
@@ -91,17 +103,12 @@ def heatmap_by_time(readings: DataFrame, aliases: DataFrame, width: int = 30) ->
 
     `names` lists the rides seen that day and `waits` their cells in the same order; stoppages are null.
     """
-    _require_hour_divisors(width)
-    starts = range(CHART_HOURS[0] * 60, (CHART_HOURS[1] + 1) * 60, width)
+    ride_days, starts = _by_ride_day(drop_incomplete(readings, "ride_name"), aliases, width)
     means = ", ".join(f"avg(wait_time) FILTER (WHERE slot = {slot})" for slot in range(len(starts)))
     seen = ", ".join(f"bool_or(slot = {slot})" for slot in range(len(starts)))
-    rides = (
-        _charted(drop_incomplete(readings, "ride_name"), aliases)
-        .withColumn("slot", whole(whole("time_of_day", MINUTE) - starts[0], width))
-        .groupBy("park_id", "local_date", "name")
-        .agg(F.expr(f"array({means}) AS means"), F.expr(f"array({seen}) AS seen"))
-        .withColumn("cells", F.transform("means", lambda mean: mask_downtime(round_wait(mean))))
-    )
+    cells = F.transform("means", lambda mean: mask_downtime(round_wait(mean)))
+    summed = ride_days.agg(F.expr(f"array({means}) AS means"), F.expr(f"array({seen}) AS seen"))
+    rides = summed.withColumn("cells", cells)
     days = rides.groupBy("park_id", "local_date").agg(
         F.expr("sort_array(collect_list(struct(name, cells, seen))) AS rides")
     )
@@ -122,14 +129,17 @@ def intraday_curve(readings: DataFrame) -> DataFrame:
     return curve.withColumn("local_minute", clock_label("local_minute", seconds=False))
 
 
+def _newest_day(readings: DataFrame) -> DataFrame:
+    newest = stage(readings.groupBy("park_id").agg(F.max("local_date").alias("local_date")), "newest-days")
+    # No zone is a whole day ahead of UTC, so the scan can skip everything before this instant.
+    earliest = newest.agg(utc_midnight(F.date_sub(F.min("local_date"), 1))).scalar()
+    return readings.where(F.col("timestamp_utc") >= earliest).join(newest, ["park_id", "local_date"], "left_semi")
+
+
 def day_readings(readings: DataFrame, park_id: int | None = None, day: date | None = None) -> DataFrame:
     """The readings of one local day, for one park or for all. The default is each park's newest day."""
     if park_id is not None:
         readings = readings.where(F.col("park_id") == park_id)
-    if day is None:
-        newest = readings.groupBy("park_id").agg(F.max("local_date").alias("local_date"))
-        chosen = readings.join(stage(newest, "newest-days"), ["park_id", "local_date"], "left_semi")
-    else:
-        chosen = filter_local_day(readings, day)
+    chosen = _newest_day(readings) if day is None else filter_local_day(readings, day)
     local_time = wall_clock("local_date", "time_of_day").alias("local_time")
     return chosen.select("park_id", "ride_id", "ride_name", "wait_time", "is_open", "timestamp_utc", local_time)

@@ -23,7 +23,8 @@ def current_rides(snapshots: DataFrame, rides: DataFrame) -> DataFrame:
 
 def _renumber(current: DataFrame, *order: Column) -> DataFrame:
     """Number each park's entries by `order`, then by feed order. A window holds one response."""
-    return current.withColumn("position", F.row_number().over(Window.partitionBy("park_id").orderBy(*order, "position")))
+    in_order = Window.partitionBy("park_id").orderBy(*order, "position")
+    return current.withColumn("position", F.row_number().over(in_order))
 
 
 def feed_board(current: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def ride_availability(readings: DataFrame, rides: DataFrame, calendar: DataFrame
     days = counted.groupBy("park_id", "ride_id", "local_date").agg(
         F.count("*").alias("day_readings"), F.count_if(is_running()).alias("day_running")
     )
-    months = days.groupBy("park_id", "ride_id", F.year("local_date").alias("year"), F.month("local_date").alias("month"))
-    return months.agg(
+    dated = days.withColumns({"year": F.year("local_date"), "month": F.month("local_date")})
+    return dated.groupBy("park_id", "ride_id", "year", "month").agg(
         F.sum("day_readings").alias("readings"),
         F.sum("day_running").alias("running"),
         F.expr("sum(day_running) / sum(day_readings) AS availability"),

@@ -18,9 +18,24 @@ def hourly_profile(readings: DataFrame, aliases: DataFrame, hours: tuple[int, in
 
     Rides are grouped by display name, so one that was renamed or given a new id keeps a single profile.
     """
-    charted = with_display_name(filter_local_hours(filter_positive_wait(readings), hours), aliases)
-    return charted.groupBy("park_id", "name", "local_hour").agg(
-        F.avg("wait_time").alias("mean_wait"), F.count("*").alias("readings")
+    queues = filter_local_hours(filter_positive_wait(readings), hours)
+    return means_by_display_name(_sums_by_stored_name(queues, "local_hour"), aliases, "local_hour")
+
+
+def _sums_by_stored_name(queues: DataFrame, period: str) -> DataFrame:
+    return queues.groupBy("park_id", "ride_name", period).agg(
+        F.sum("wait_time").alias("positive_sum"), F.count("*").alias("positive_count")
+    )
+
+
+def means_by_display_name(sums: DataFrame, aliases: DataFrame, period: str) -> DataFrame:
+    """Merge rows of `positive_sum` and `positive_count` into a `mean_wait` per park, name and `period`.
+
+    Aliasing sums instead of readings looks each name up a few times instead of once per reading.
+    """
+    named = with_display_name(sums.where("positive_count > 0"), aliases)
+    return named.groupBy("park_id", "name", period).agg(
+        F.expr("sum(positive_sum) / sum(positive_count) AS mean_wait"), F.sum("positive_count").alias("readings")
     )
 
 
@@ -52,10 +67,9 @@ def wait_percentiles(
 
 def busiest_rides_monthly(readings: DataFrame, aliases: DataFrame, top: int = 4) -> DataFrame:
     """Each park's `top` longest mean queues per month, with each ride's position in the month before."""
-    named = with_display_name(drop_incomplete(filter_wait_range(readings, low=1), "ride_name"), aliases)
-    months = named.groupBy("park_id", F.trunc("local_date", "month").alias("first_day"), "name").agg(
-        F.avg("wait_time").alias("mean_wait"), F.count("*").alias("readings")
-    )
+    queues = drop_incomplete(filter_wait_range(readings, low=1), "ride_name")
+    sums = _sums_by_stored_name(queues.withColumn("first_day", F.trunc("local_date", "month")), "first_day")
+    months = means_by_display_name(sums, aliases, "first_day")
     in_month = Window.partitionBy("park_id", "first_day").orderBy(F.desc("mean_wait"), "name")
     over_time = Window.partitionBy("park_id", "name").orderBy("first_day")
     follows_directly = F.lag("first_day").over(over_time) == F.add_months("first_day", -1)

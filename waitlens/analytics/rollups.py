@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.analytics.heatmaps import heatmap_from_sums
+from waitlens.analytics.profiles import means_by_display_name
 from waitlens.functions.clock import HOUR, QUARTER_HOUR, floor_to, wall_clock, whole
 from waitlens.functions.waits import round_wait
-from waitlens.operators.aliases import with_display_name
 from waitlens.operators.filters import filter_local_hours
 from waitlens.schemas import DATE, LONG, TEXT, schema
 
@@ -42,22 +42,16 @@ def _with_hour(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("local_hour", whole("time_of_day", HOUR).cast("int"))
 
 
-def _positive_means(rollup: DataFrame, *keys: str) -> DataFrame:
-    queues = rollup.where("positive_count > 0").groupBy("park_id", *keys)
-    return queues.agg(
-        F.expr("sum(positive_sum) / sum(positive_count) AS mean_wait"), F.sum("positive_count").alias("readings")
-    )
-
-
 def hourly_profile_from(rollup: DataFrame, aliases: DataFrame) -> DataFrame:
     """The `hourly_profile` of the readings behind the sums."""
-    return _positive_means(with_display_name(filter_local_hours(_with_hour(rollup)), aliases), "name", "local_hour")
+    return means_by_display_name(filter_local_hours(_with_hour(rollup)), aliases, "local_hour")
 
 
 def daily_waits_from(rollup: DataFrame) -> DataFrame:
     """The `daily_waits` of the readings behind the sums."""
-    days = _positive_means(rollup, "local_date")
-    return days.select("park_id", "local_date", round_wait("mean_wait").alias("wait"), "readings")
+    days = rollup.where("positive_count > 0").groupBy("park_id", "local_date")
+    readings = F.sum("positive_count")
+    return days.agg(round_wait(F.sum("positive_sum") / readings).alias("wait"), readings.alias("readings"))
 
 
 def day_heatmap_from(rollup: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.operators.dedupe import READING_KEY, keep_first, with_reading_key
@@ -37,6 +37,13 @@ class Compaction:
         )
 
 
+def _survivors(keyed: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Most readings have no copy, so only those that do go through the choice of a survivor."""
+    single = keyed.join(duplicates, READING_KEY, "left_anti")
+    copies = keyed.join(duplicates, READING_KEY, "left_semi").withColumn("wait_unknown", F.isnull("wait_time"))
+    return single.unionByName(keep_first(copies, READING_KEY, ["wait_unknown", "wait_time"]).select(*single.columns))
+
+
 def compact_observations(source: FactTable, output: Compaction) -> Report:
     """Keep one whole row per park, ride and UTC second: the one with the shortest known wait.
 
@@ -50,10 +57,10 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
     )
     output.duplicates.append(groups.where("copies > 1"), _LOAD)
     output.incomplete.append(stored.where(f"NOT ({_HAS_KEY})"), _LOAD)
-    ranked = keyed.withColumn("wait_unknown", F.isnull("wait_time"))
-    output.survivors.append(keep_first(ranked, READING_KEY, ["wait_unknown", "wait_time"]), _LOAD, source.ledgers())
+    duplicates = output.duplicates.read()
+    output.survivors.append(_survivors(keyed, duplicates), _LOAD, source.ledgers())
 
-    removed, conflicts = output.duplicates.read().selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
+    removed, conflicts = duplicates.selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
     figures = {
         "rows_kept": output.survivors.read().count(),
         "rows_removed": removed,

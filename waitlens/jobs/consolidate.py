@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waitlens.operators.adapters import with_curated_date
 from waitlens.operators.dedupe import READING_ORDER
+from waitlens.operators.frames import compute_once
 from waitlens.reports import Report, Tally, report
 from waitlens.schemas import YEARLY_LINE
 from waitlens.sources.curated import YEAR_FOLDERS, read_yearly, write_csv
@@ -17,7 +18,7 @@ from waitlens.sources.curated import YEAR_FOLDERS, read_yearly, write_csv
 def filed_by_month(curated: DataFrame) -> DataFrame:
     """The rows of files named `YYYY/MM.csv`, with the folder's `year`. Stray files are left out."""
     year = F.regexp_extract("file_path", r"/(\d{4})/(?:0[1-9]|1[0-2])\.csv\z", 1).try_cast("int")
-    return curated.withColumn("year", F.explode(F.array_compact(F.array(year))))
+    return compute_once(curated, year=year).where("year IS NOT NULL")
 
 
 def consolidate_years(monthly: DataFrame, store: str, years: Sequence[int]) -> Report:

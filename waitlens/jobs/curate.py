@@ -49,21 +49,21 @@ def with_rejection_reason(observations: DataFrame, dimensions: Dimensions) -> Da
     A park without a ride list keeps all rides, and one without a calendar keeps the charted hours.
     """
     flagged = with_park_flag(with_allowed_flag(observations, dimensions.rides), dimensions.calendar, "has_calendar")
-    judged = with_calendar_verdict(localize(flagged, dimensions.parks), dimensions.calendar)
-    return judged.withColumn("reason", F.expr(_REASON))
+    assessed = with_calendar_verdict(localize(flagged, dimensions.parks), dimensions.calendar)
+    return assessed.withColumn("reason", F.expr(_REASON))
 
 
 def curate_all_parks(observations: DataFrame, dimensions: Dimensions, output: Curation) -> Report:
     """Split observations into cleaned and rejected rows, and check that together they are all of them."""
-    judged = with_rejection_reason(observations, dimensions)
-    kept = alias_exact(judged.where("reason IS NULL"), dimensions.aliases, "ride_name").withColumns(
+    assessed = with_rejection_reason(observations, dimensions)
+    kept = alias_exact(assessed.where("reason IS NULL"), dimensions.aliases, "ride_name").withColumns(
         {
             "is_open": derive_open_flag("zero_closes"),
             "land": F.ifnull("land", F.lit(UNKNOWN_LAND)),
             "timezone": F.col("zone"),
         }
     )
-    output.rejected.append(judged.where("reason IS NOT NULL"), _LOAD)
+    output.rejected.append(assessed.where("reason IS NOT NULL"), _LOAD)
     output.cleaned.append(kept, _LOAD)
 
     rejected = dict(output.rejected.read().groupBy("reason").count().collect())

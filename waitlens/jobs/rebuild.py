@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from waitlens import folders
@@ -62,7 +62,7 @@ def reconcile(unified: DataFrame, appended: DataFrame, final: DataFrame, parks:
     """
     keys = ["park_id", "year"]
 
-    def by_year(observations: DataFrame):
+    def by_year(observations: DataFrame) -> GroupedData:
         return local_readings(observations, parks).groupBy("park_id", F.year("local_date").alias("year"))
 
     return (

@@ -27,7 +27,10 @@ class InvalidTimesError(ValueError):
 def with_problems(curated: DataFrame) -> DataFrame:
     """Add the `ride_id` and `local_time` that a load would use, and the list of the row's `problems`."""
     parsed = compute_once(
-        curated, parsed_id=parse_integer("id"), parsed_date=parse_date("data_local"), parsed_time=parse_clock("hora_local")
+        curated,
+        parsed_id=parse_integer("id"),
+        parsed_date=parse_date("data_local"),
+        parsed_time=parse_clock("hora_local"),
     )
     found = ", ".join(f"if({test}, array('{problem}'), array())" for problem, test in _PROBLEMS.items())
     return parsed.select(
@@ -51,5 +54,5 @@ def validate_curated_rows(curated: DataFrame, quarantine: str, strict: bool = Fa
         draft.publish()
     figures = faulty.result()
     if strict and (figures["bad_date"] or figures["bad_time"]):
-        raise InvalidTimesError(f"{figures['bad_date']} bad dates and {figures['bad_time']} bad times; see {quarantine}")
+        raise InvalidTimesError(f"{figures['bad_date']} bad dates, {figures['bad_time']} bad times; see {quarantine}")
     return checked, report("validate_curated_rows", figures)

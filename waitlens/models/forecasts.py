@@ -45,7 +45,8 @@ def _with_calendar(cells: DataFrame) -> DataFrame:
 
 
 def _believable(wait: Column) -> Column:
-    return clamp(wait, 1.0, float(MAX_WAIT)).alias("predicted_wait")
+    """A prediction within the range of real queues, rounded so that the order of summation doesn't show."""
+    return F.round(clamp(wait, 1.0, float(MAX_WAIT)), 3).alias("predicted_wait")
 
 
 def _measure(job: str, predictions: DataFrame, simple_rule: str) -> Forecast:

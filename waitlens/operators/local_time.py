@@ -23,8 +23,11 @@ _FIRST_WEEK, _LAST_WEEK = ((date(year, 1, 1) - date(1970, 1, 1)).days // 7 for y
 
 def enrich_timezone(rows: DataFrame, parks: DataFrame) -> DataFrame:
     """Add `zone`: the park's configured time zone, or UTC for a park that isn't configured."""
-    zoned = rows.join(parks.selectExpr("park_id", "timezone AS zone"), "park_id", "left")
-    return zoned.withColumn("zone", F.ifnull("zone", F.lit(DEFAULT_ZONE)))
+    return _join_zones(rows, parks.selectExpr("park_id", "timezone AS zone"))
+
+
+def _join_zones(rows: DataFrame, park_zones: DataFrame) -> DataFrame:
+    return rows.join(park_zones, "park_id", "left").fillna({"zone": DEFAULT_ZONE})
 
 
 def with_fixed_offset(parks: DataFrame, hours: int) -> DataFrame:
@@ -39,9 +42,11 @@ def _offset_at(micros: str) -> str:
 
 def _with_weekly_offsets(rows: DataFrame, parks: DataFrame) -> DataFrame:
     samples = f"transform(sequence({_FIRST_WEEK}, {_LAST_WEEK}), week -> {_offset_at(f'week * {_WEEK}')})"
-    zones = parks.selectExpr("timezone AS zone").distinct().selectExpr("zone", f"{samples} AS weekly_offsets")
+    # Spark probes a hash table with one integer key several times faster than one keyed by text.
+    park_zones = parks.selectExpr("park_id", "timezone AS zone", "xxhash64(timezone) AS zone_key")
+    zones = park_zones.drop("park_id").distinct().selectExpr("zone_key", f"{samples} AS weekly_offsets")
     # There are about 600 IANA zones, so this side stays near 5 MB however many parks there are.
-    return enrich_timezone(rows, parks).join(F.broadcast(zones), "zone", "left")
+    return _join_zones(rows, park_zones).join(F.broadcast(zones), "zone_key", "left").drop("zone_key")
 
 
 def _steady_offset(micros: str, margin: int, otherwise: str) -> Column:

@@ -1,4 +1,4 @@
-"""Which park and date a poll file belongs to, judged from its name alone so that no content is read."""
+"""Which park and date a poll file belongs to, going by its name alone so that no content is read."""
 
 from __future__ import annotations
 

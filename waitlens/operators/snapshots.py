@@ -52,7 +52,17 @@ def flatten_snapshots(snapshots: DataFrame, keep_empty: bool = False) -> DataFra
     return entries.withColumnsRenamed({"id": "ride_id", "name": "ride_name"})
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+def newest_per_park(snapshots: DataFrame) -> DataFrame:
     """Each park's newest response, by collection time and then storage number. Works on streams too."""
     newest = F.max(F.struct("collected_at", "snapshot_id", "payload"))
     return snapshots.groupBy("park_id").agg(newest.alias("newest")).select("park_id", "newest.*")
+
+
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """`newest_per_park` for a stored archive.
+
+    Payloads are nearly all of an archive's bytes. So a look at the times alone first finds how far back a
+    newest response can lie, and the scan skips the payloads of everything older.
+    """
+    last_times = snapshots.groupBy("park_id").agg(F.max("collected_at").alias("last_time"))
+    return newest_per_park(snapshots.where(F.col("collected_at") >= last_times.agg(F.min("last_time")).scalar()))

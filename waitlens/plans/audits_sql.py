@@ -82,7 +82,7 @@ FROM park_calendar
 _THAT_DAY = "FROM park_calendar c WHERE c.park_id = b.park_id AND c.cal_date = b.local_time::DATE"
 
 CLEANING_FUNNEL = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT file_path,
            CASE WHEN NOT {listed("b.park_id", "b.id")} THEN 'unlisted_ride'
                 WHEN local_time IS NULL THEN 'no_time'
@@ -93,7 +93,7 @@ WITH judged AS (
                 WHEN wait_time > 300 THEN 'outlier' ELSE 'kept' END AS verdict
     FROM (SELECT *, {local("last_updated_api")} AS local_time FROM raw_polls LEFT JOIN parks p USING (park_id)) b
 )
-SELECT file_path, verdict, count(*) AS row_count FROM judged GROUP BY ALL
+SELECT file_path, verdict, count(*) AS row_count FROM assessed GROUP BY ALL
 """
 
 FEED_STALENESS = """
@@ -111,7 +111,9 @@ WITH merged AS (
     UNION ALL BY NAME SELECT 3 AS rank, 'split_export' AS source, * FROM ({ADAPT_SPLIT_EXPORT})
 ), firsts AS (
     SELECT *, left(hora_local, 5) AS clock_minute FROM merged
-    QUALIFY row_number() OVER (PARTITION BY source, park_id, id, data_local, clock_minute ORDER BY file_path, line_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY source, park_id, id, data_local, clock_minute ORDER BY file_path, line_no
+    ) = 1
 )
 SELECT park_id, a.source AS winner, b.source AS loser, count(*) AS shared,
        count(*) FILTER (a.wait_time IS DISTINCT FROM b.wait_time) AS disagree,

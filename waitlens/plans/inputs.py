@@ -27,7 +27,8 @@ def daily_waits_of(tables: Tables) -> DataFrame:
 
 def sources_of(tables: Tables) -> Sources:
     """The poll files and the three recovered sources."""
-    return Sources(tables.for_parsing("poll_files"), tables["legacy_export"], tables["api_dump"], tables["split_export"])
+    poll_files = tables.for_parsing("poll_files")
+    return Sources(poll_files, tables["legacy_export"], tables["api_dump"], tables["split_export"])
 
 
 def trial_fact_table(tables: Tables) -> FactTable:

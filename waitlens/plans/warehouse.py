@@ -56,7 +56,8 @@ def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_history(spark: SparkSession, folder: str, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
     """Per park and year, what the whole chain from the sources to the fact table adds."""
     tables, output = Tables(spark, folder), scratch_path(spark, "rebuild")
-    done = rebuild.rebuild_history(sources_of(tables), tables.dimensions(), output, trial_fact_table(tables), years, "trial")
+    table = trial_fact_table(tables)
+    done = rebuild.rebuild_history(sources_of(tables), tables.dimensions(), output, table, years, run="trial")
     return done.detail("reconciliation")
 
 

@@ -52,8 +52,8 @@ def cleaning_funnel(polls: DataFrame, rides: DataFrame, parks: DataFrame, calend
              WHEN wait_time > {MAX_WAIT} THEN 'outlier'
              ELSE 'kept' END AS verdict
     """
-    judged = with_calendar_verdict(localized, calendar)
-    return judged.groupBy("file_path", F.expr(verdict)).agg(F.count("*").alias("row_count"))
+    assessed = with_calendar_verdict(localized, calendar)
+    return assessed.groupBy("file_path", F.expr(verdict)).agg(F.count("*").alias("row_count"))
 
 
 def feed_staleness(polls: DataFrame, stale_seconds: int = 900) -> DataFrame:

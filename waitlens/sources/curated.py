@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from waitlens import folders
 from waitlens.operators.frames import empty_frame
 from waitlens.schemas import CURATED_LINE, INT, LONG, YEARLY_LINE, schema
-from waitlens.sources.text_files import BINARY_FILE
+from waitlens.sources.text_files import scan_text_files
 
 MONTH_FOLDERS = schema(park_id=LONG, year=INT, month=INT)
 YEAR_FOLDERS = schema(park_id=LONG, year=INT)
@@ -71,10 +71,12 @@ def read_monthly(spark: SparkSession, store: str, line: StructType = CURATED_LIN
 
 def stored_months(spark: SparkSession, store: str) -> DataFrame:
     """The `park_id`, `year` and `month` of a monthly store's folders. No file is opened."""
-    if not folders.exists(spark, store):
-        return empty_frame(spark, MONTH_FOLDERS)
-    listing = spark.read.load(store, format="binaryFile", schema=schema(BINARY_FILE, MONTH_FOLDERS))
-    return listing.select(*MONTH_FOLDERS.names).distinct()
+    pattern = r"/park_id=(-?\d+)/year=(-?\d+)/month=(\d+)/[^/]+\z"
+    parts = [
+        F.regexp_extract("file_path", pattern, group).try_cast(field.dataType).alias(field.name)
+        for group, field in enumerate(MONTH_FOLDERS, start=1)
+    ]
+    return scan_text_files(spark, store).select(*parts).distinct()
 
 
 def read_yearly(spark: SparkSession, store: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from waitlens import folders
@@ -17,7 +16,7 @@ from waitlens.operators.frames import empty_frame
 from waitlens.schemas import INSTANT, LONG, TEXT, TEXT_FILES, schema
 
 # The columns of Spark's `binaryFile` source, which opens a file only if `content` is used.
-BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
+_BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
 
 
 def _options(patterns: Sequence[str]) -> dict[str, str]:
@@ -45,12 +44,12 @@ def scan_text_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("
     """
     if not folders.exists(spark, root):
         return empty_frame(spark, TEXT_FILES)
-    return _as_text(spark.read.load(root, format="binaryFile", schema=BINARY_FILE, **_options(patterns)))
+    return _as_text(spark.read.load(root, format="binaryFile", schema=_BINARY_FILE, **_options(patterns)))
 
 
 def stream_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of `scan_text_files` as they arrive. Each must appear whole, by being moved into place."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**_options(["*"]))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_options(["*"]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_text(reader.load(root))

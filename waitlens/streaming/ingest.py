@@ -22,7 +22,7 @@ from waitlens.operators.routing import route_files_to_parks
 from waitlens.operators.snapshots import explode_entries, parse_snapshots
 from waitlens.reports import report
 from waitlens.schemas import INSTANT, INT, ORIGIN, POLL_LINE, RAW_POLLS, WALL_CLOCK, pick, schema
-from waitlens.scratch import cached, stage
+from waitlens.scratch import stage
 from waitlens.sources.curated import MONTH_FOLDERS, write_csv
 from waitlens.sources.facts import LEDGERS, FactTable
 from waitlens.sources.loads import LoadTable
@@ -44,25 +44,32 @@ def _unseen_snapshots(batch: DataFrame, table: FactTable) -> DataFrame:
     return unique.join(seen.where(F.col("snapshot_id").between(lowest, highest)), "snapshot_id", "left_anti")
 
 
-def collect_snapshots(snapshots: DataFrame, parks: DataFrame, table: FactTable, backup: str, run: Run) -> StreamingQuery:
+def _back_up(readings: DataFrame, path: str) -> None:
+    """Write a batch's CSV backup, unless an earlier attempt at the batch got that far."""
+    spark = readings.sparkSession
+    if not folders.exists(spark, path):
+        with folders.Draft(spark, path) as draft:
+            write_csv(readings, draft.path)
+            draft.publish()
+
+
+def collect_snapshots(
+    snapshots: DataFrame, parks: DataFrame, table: FactTable, backup: str, run: Run
+) -> StreamingQuery:
     """Append the entries of arriving feed responses to the fact table and to a CSV `backup`.
 
     Each `snapshot_id` counts once, even if it is delivered again. Bad payloads are counted in the log.
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        spark = batch.sparkSession
-        with cached(parse_snapshots(_unseen_snapshots(batch, table))) as parsed:
-            figures = parsed.selectExpr("count(*) AS responses", "count_if(entries IS NULL) AS bad_payloads").first()
-            if not figures["responses"]:
-                return
-            readings = conform_schema(explode_entries(parsed), parks, "collected_at")
-            # The fact table is written last, because its load is what marks the batch as done.
-            if not folders.exists(spark, f"{backup}/batch={name}"):
-                with folders.Draft(spark, f"{backup}/batch={name}") as draft:
-                    write_csv(readings, draft.path)
-                    draft.publish()
-            appended = table.append(readings, name, {"snapshots": parsed.select("snapshot_id")})
+        parsed = stage(parse_snapshots(_unseen_snapshots(batch, table)), "responses")
+        figures = parsed.selectExpr("count(*) AS responses", "count_if(entries IS NULL) AS bad_payloads").first()
+        if not figures["responses"]:
+            return
+        readings = conform_schema(explode_entries(parsed), parks, "collected_at")
+        # The fact table is written last, because its load is what marks the batch as done.
+        _back_up(readings, f"{backup}/batch={name}")
+        appended = table.append(readings, name, {"snapshots": parsed.select("snapshot_id")})
         report("collect_snapshots", {**figures.asDict(), "rows_appended": appended})
 
     return run.into(table, snapshots, store)

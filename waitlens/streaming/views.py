@@ -18,7 +18,7 @@ from waitlens.operators.aliases import with_display_name
 from waitlens.operators.filters import filter_local_hours, filter_positive_wait
 from waitlens.operators.local_time import local_readings
 from waitlens.operators.rides import filter_allowed_rides
-from waitlens.operators.snapshots import flatten_snapshots, latest_snapshots
+from waitlens.operators.snapshots import flatten_snapshots, newest_per_park
 from waitlens.schemas import DATE, FLAG, INSTANT, INT, LONG, TEXT, schema
 from waitlens.scratch import stage
 from waitlens.sources.loads import UpsertTable
@@ -44,7 +44,7 @@ def maintain_live_board(snapshots: DataFrame, rides: DataFrame, table: UpsertTab
         newest = stage(batch, "newest-responses")
         table.upsert(feed_board(filter_allowed_rides(flatten_snapshots(newest), rides)), name, groups=newest)
 
-    return run.into(table, latest_snapshots(snapshots), store, mode="update")
+    return run.into(table, newest_per_park(snapshots), store, mode="update")
 
 
 def daily_average_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -77,7 +77,9 @@ def maintain_buckets(
 
     def store(batch: DataFrame, name: str) -> None:
         sums = batch.groupBy(*BUCKET_KEY.names).agg(
-            F.count("*").alias("readings"), F.count("wait_time").alias("wait_count"), F.sum("wait_time").alias("wait_sum")
+            F.count("*").alias("readings"),
+            F.count("wait_time").alias("wait_count"),
+            F.sum("wait_time").alias("wait_sum"),
         )
         table.accumulate(sums, name, BUCKET_KEY.names)
 
