@@ -130,6 +130,17 @@ def unaccented(name: str) -> str:
     return regex.sub(r"\p{Mn}", "", unicodedata.normalize("NFD", name))
 
 
+def edit_distance(left: str, right: str) -> int:
+    """The least number of single insertions, deletions and substitutions between two texts."""
+    above = list(range(len(right) + 1))
+    for row, letter in enumerate(left, start=1):
+        current = [row]
+        for column, other in enumerate(right):
+            current.append(min(above[column] + (letter != other), above[column + 1] + 1, current[-1] + 1))
+        above = current
+    return above[-1]
+
+
 def assert_matches_sql(table: DataFrame, duck, statement: str) -> None:
     """Check that a result has the columns, types and rows of a DuckDB statement, up to floating-point error."""
     actual = duck.from_arrow(table.toArrow())

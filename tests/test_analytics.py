@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.helpers import frame, observations, payload, poll, reading, rows, utc, values
+from tests.helpers import edit_distance, folded, frame, observations, payload, poll, reading, rows, utc, values
 from waitlens import schemas
 from waitlens.analytics import calendars, correlation, crowds, heatmaps, live, operations, profiles, rollups
 from waitlens.operators.local_time import local_readings
@@ -159,6 +159,24 @@ def test_ids_are_linked_through_names_that_were_never_observed(world):
     assert groups.count() == 8
 
 
+def test_suggestions_count_edits_in_code_points_of_any_script():
+    chance = random.Random(17)
+
+    def word() -> str:
+        return "".join(chance.choices("aяラ😀", k=chance.randint(0, 14)))
+
+    listed = [(ride, 1, word(), None) for ride in range(25)]
+    spelt = sorted({word() for _ in range(600)})
+    expected = []
+    for name in spelt:
+        distance, negated_id = min((edit_distance(folded(name), folded(other)), -ride) for ride, _, other, _ in listed)
+        if 1 <= distance <= 3:
+            expected.append((name, -negated_id, distance))
+    legacy = frame("park_id long, ride string", *[(1, name) for name in spelt])
+    suggested = names.suggest_name_matches(legacy, frame(schemas.SPLIT_EXPORT), frame(schemas.RIDES, *listed))
+    assert rows(suggested, "name", "ride_id", "distance") == expected
+
+
 @pytest.mark.parametrize("rides_per_group", [2, 128])
 def test_correlations_do_not_depend_on_the_tiling(rides_per_group):
     chance = random.Random(11)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import evaluate, folded, frame, rows, unaccented, utc
 from waitlens.functions import clock, dates, parsing, paths, text, waits
 
-LETTERS = "aZ09 -'\t\u00a0\u3000êÇżßẞﬁ™½ǆǅİıŉЙёÅゴゴｶﾞ한कुׁ\u0301\u0327😀𐐨"
+LETTERS = "aZ09 -'\t\u00a0\u3000êÇżßẞﬁ™½ǆǅİıŉЙёÅゴコ\u3099ｶﾞ한क\u0941\u05c1\u0301\u0327😀𐐨"
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -125,7 +125,7 @@ def test_a_curated_backfill_cleans_by_fixed_hours_and_runs_once(world, table):
     names = ["x/sun_bay_2026-04-30.csv", "sun_bay_2026-05-01.csv", "SUN_BAY_2026-04-20.csv", "sunbay_2026-04-20.csv"]
     archive = files(dict.fromkeys(names, day))
     assert backfill.backfill_curated(archive, world, table, date(2020, 1, 1), date(2020, 1, 2)).figures["batches"] == []
-    assert table.loads() == []
+    assert not table.loads()
     assert backfill.backfill_curated(archive, world, table, *APRIL).figures["rows_appended"] == 2
     assert backfill.backfill_curated(archive, world, table, *APRIL).figures["rows_appended"] == 0
     assert rows(table.read(), "land", "ride_name", "is_open", "timestamp_utc") == [

@@ -9,7 +9,7 @@ from importlib import import_module
 import numpy as np
 import pytest
 
-from tests.helpers import assert_matches_sql, folded, rows, unaccented
+from tests.helpers import assert_matches_sql, edit_distance, folded, rows, unaccented
 from waitlens.plans import audits_sql, models_sql, rides_sql
 from waitlens.plans.catalog import PLANS
 
@@ -39,16 +39,6 @@ def test_name_match_keys(spark, folder, duck):
     assert rows(PLANS["name_match_keys"](spark, folder)) == sorted(expected)
 
 
-def edit_distance(left: str, right: str) -> int:
-    above = list(range(len(right) + 1))
-    for row, letter in enumerate(left, start=1):
-        current = [row]
-        for column, other in enumerate(right):
-            current.append(min(above[column] + (letter != other), above[column + 1] + 1, current[-1] + 1))
-        above = current
-    return above[-1]
-
-
 def test_suggest_name_matches(spark, folder, duck):
     names = duck.sql("SELECT park_id, ride FROM legacy_export UNION ALL SELECT park_id, ride_name FROM split_export")
     listed = defaultdict(list)

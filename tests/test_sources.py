@@ -14,29 +14,40 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import POLL_HEADER, frame, observations, reading, rows, stored_files, utc, values, write_files
+from tests.helpers import (
+    POLL_HEADER,
+    frame,
+    observations,
+    reading,
+    rows,
+    settings_of,
+    stored_files,
+    utc,
+    values,
+    write_files,
+)
 from waitlens import folders, schemas, scratch
 from waitlens.quality.files import poll_file_audit
 from waitlens.sources import curated, exports
 from waitlens.sources.facts import FactTable
 from waitlens.sources.jsonl import read_jsonl, write_jsonl
 from waitlens.sources.loads import UpsertTable
-from waitlens.sources.loose_csv import parse_files, skipped_files
+from waitlens.sources.loose_csv import parse_files, scan_csv_tree, skipped_files
 from waitlens.sources.text_files import scan_text_files
 
 AWKWARD_NAMES = [" padded\t", 'a "quote", a comma; more', "back\\slash\\", "a\rb\nc\r\n", "#1", "", None, "ゴ™\u2028"]
+MIXED_FILES = {
+    "2026-04/a+b (1).csv": f'{POLL_HEADER}\n1.0,"Up, ""Down""",TRUE,5\n\n2,long,true,5,,,extra\n{POLL_HEADER}\n',
+    "deep/er/forêt's.csv": '\ufeffcollected_at;odd;name;"id"\r\n2026-04-01 10:00:00;x;" a;b ";3\r\nsoon;;"";x\r\n',
+    "no_id.csv": "ID,name\n4,x\n",
+    "header_only.csv": f"{POLL_HEADER}\r\n\r\n",
+    "binary.csv": b"id,name\n5,fine\n5,\xff\xfe\n",
+    "old.csv.bak": "id\n6\n",
+}
 
 
 def test_a_tree_of_mixed_dialects_reads_as_one_table(spark, tmp_path):
-    files = {
-        "2026-04/a+b (1).csv": f'{POLL_HEADER}\n1.0,"Up, ""Down""",TRUE,5\n\n2,long,true,5,,,extra\n{POLL_HEADER}\n',
-        "deep/er/forêt's.csv": '\ufeffcollected_at;odd;name;"id"\r\n2026-04-01 10:00:00;x;" a;b ";3\r\nsoon;;"";x\r\n',
-        "no_id.csv": "ID,name\n4,x\n",
-        "header_only.csv": f"{POLL_HEADER}\r\n\r\n",
-        "binary.csv": b"id,name\n5,\xff\xfe\n",
-        "old.csv.bak": "id\n6\n",
-    }
-    root = write_files(tmp_path, files)
+    root = write_files(tmp_path, MIXED_FILES)
     name = F.substring_index("file_path", "/", -1)
     lines = exports.scan_poll_files(spark, root).select(name, "line_no", "id", "name", "is_open", "collected_at")
     assert rows(lines) == [
@@ -55,6 +66,14 @@ def test_a_tree_of_mixed_dialects_reads_as_one_table(spark, tmp_path):
     assert rows(audit, "data_lines", "long_lines", "short_lines", "rows_read") == [(3, 1, 1, 2)]
 
 
+def test_splitting_files_among_tasks_changes_no_row_or_line_number(spark, tmp_path):
+    large = "name;id\r\n" + "".join(f"é{'x' * (n % 7)};{n}\r\n" + "\n" * (n % 2) for n in range(300))
+    root = write_files(tmp_path, {**MIXED_FILES, "large.csv": large})
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 150}):
+        split = scan_csv_tree(spark, root, schemas.POLL_LINE)
+    assert rows(split) == rows(exports.scan_poll_files(spark, root))
+
+
 def test_files_that_the_file_system_fails_to_deliver_do_not_stop_the_run(spark, tmp_path):
     folders.write_note(spark, f"{tmp_path}/bad_checksum.csv", "id\n0\n")
     contents = {"bad_checksum.csv": "id\n9\n", "gone.csv": "id\n1\n", "here.csv": "id\n2\n"}
@@ -68,6 +87,7 @@ def test_files_that_the_file_system_fails_to_deliver_do_not_stop_the_run(spark,
 def test_no_files_give_an_empty_table(spark, tmp_path, subfolder):
     lines = exports.scan_poll_files(spark, str(tmp_path / subfolder))
     assert (lines.count(), lines.columns) == (0, ["file_path", "line_no", *schemas.POLL_LINE.names])
+    assert scan_csv_tree(spark, str(tmp_path / subfolder), schemas.POLL_LINE).isEmpty()
 
 
 FIELD = st.text("ab ,;\"'\\$é\t", max_size=8)
@@ -154,7 +174,7 @@ def test_a_load_is_stored_whole_and_once(spark, tmp_path):
     assert table.append(batch, "first") == 3
     assert table.append(batch, "first") == 0
     assert table.append(observations(), "nothing") == 0
-    assert table.loads() == ["first"]
+    assert table.loads() == {"first": 1}
     assert rows(table.read()) == rows(batch)
     with pytest.raises(ValueError, match="load name"):
         table.append(batch, "../elsewhere")

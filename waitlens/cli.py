@@ -109,13 +109,13 @@ def _sources(spark: SparkSession, args: Namespace, parks: DataFrame) -> Sources:
     )
 
 
-def _edited_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    return exports.scan_curated_files(spark, args.curated, Tables(spark, args.tables)["parks"])
+def _edited(spark: SparkSession, args: Namespace) -> DataFrame:
+    return exports.scan_curated_waits(spark, args.curated, Tables(spark, args.tables)["parks"])
 
 
 def _curated(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.layout == "edited":
-        return exports.parse_curated_files(_edited_files(spark, args))
+        return _edited(spark, args)
     if args.layout == "park-files":
         if args.park_id is None:
             raise SystemExit("--layout park-files needs --park-id")
@@ -178,15 +178,14 @@ def _replace_months(spark: SparkSession, args: Namespace) -> Report:
 @_command("validate", "tables curated output", "strict")
 def _validate(spark: SparkSession, args: Namespace) -> Report:
     """Quarantine the faulty rows of hand-edited monthly files."""
-    _, report = validate_curated_rows(exports.parse_curated_files(_edited_files(spark, args)), args.output, args.strict)
+    _, report = validate_curated_rows(_edited(spark, args), args.output, args.strict)
     return report
 
 
 @_command("crowd-calendar", "tables curated", "output report")
 def _crowd_calendar(spark: SparkSession, args: Namespace) -> Report:
     """Score every day of hand-edited monthly files against its park's percentiles."""
-    files = _edited_files(spark, args)
-    scored, report = percentile_crowd_calendar(exports.parse_curated_files(files), files)
+    scored, report = percentile_crowd_calendar(_edited(spark, args), scan_text_files(spark, args.curated, ["*.csv"]))
     _emit(scored, args.output)
     return report
 

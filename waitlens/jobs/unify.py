@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.clock import MINUTE, SECOND, floor_to, whole
-from waitlens.functions.paths import file_name
 from waitlens.functions.waits import derive_open_flag
 from waitlens.operators.adapters import adapt_api_dump, adapt_legacy_export, adapt_split_export, as_curated
 from waitlens.operators.aliases import alias_folded
@@ -17,6 +16,7 @@ from waitlens.operators.filters import drop_incomplete, filter_wait_range
 from waitlens.operators.local_time import localize
 from waitlens.operators.opening_hours import keep_operating_hours
 from waitlens.operators.rides import assign_park_by_ride, listed_ride_dictionary
+from waitlens.operators.routing import files_naming_curated_parks
 from waitlens.reports import Report, Tally, report
 from waitlens.schemas import ORIGIN, POLL_LINE, pick
 from waitlens.sources.curated import write_monthly
@@ -39,10 +39,7 @@ class Sources:
 def _own_polls(described: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The localized poll lines of listed rides, from files that are named after the ride's park."""
     lines = parse_described(described, pick(POLL_LINE, "id", "name", "wait_time", "last_updated_api"))
-    slugs = dimensions.parks.select("park_id", "slug", "old_slug")
-    listed = assign_park_by_ride(lines, dimensions.rides).join(slugs, "park_id")
-    name = file_name("file_path")
-    own = listed.where(F.contains(name, "slug") | F.contains(name, "old_slug"))
+    own = assign_park_by_ride(lines, dimensions.rides).where("array_contains(named_parks, park_id)")
     return localize(own, dimensions.parks, "last_updated_api")
 
 
@@ -74,7 +71,8 @@ def unify_sources(sources: Sources, dimensions: Dimensions, store: str) -> Repor
     Duplicates go before the rules apply. So where the most trusted source has an outlier, the minute is
     left empty instead of being filled from a less trusted one.
     """
-    found = tally_files(describe_files(sources.poll_files))
+    files = files_naming_curated_parks(sources.poll_files, dimensions.parks, dimensions.rides)
+    found = tally_files(describe_files(files))
     recovered = adapt_recovered(sources, dimensions)
     firsts = first_per_local_minute(_own_polls(found.rows, dimensions), *recovered.values())
     unique = Tally(firsts, ride_minutes=F.count("*"), duplicates_removed=F.expr("ifnull(sum(removed), 0)"))
@@ -83,4 +81,4 @@ def unify_sources(sources: Sources, dimensions: Dimensions, store: str) -> Repor
     kept = Tally(as_curated(named), rows_written=F.count("*"))
     write_monthly(kept.rows, store)
     figures = {"recovered_sources": list(recovered)} | found.result() | unique.result() | kept.result()
-    return report("unify_sources", figures, skipped_files=lambda: skipped_files(sources.poll_files))
+    return report("unify_sources", figures, skipped_files=lambda: skipped_files(files))

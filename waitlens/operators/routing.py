@@ -63,6 +63,13 @@ def route_curated_files(files: DataFrame, parks: DataFrame, rides: DataFrame) ->
     return named.join(curated, "slug").drop("slug")
 
 
+def files_naming_curated_parks(files: DataFrame, parks: DataFrame, rides: DataFrame) -> DataFrame:
+    """The files whose name, as written, contains a curated park's slug or old slug, with those `named_parks`."""
+    spellings = _spellings(parks.join(rides, "park_id", "left_semi")).select("park_id", "pattern")
+    mentioned = with_contained_entries(files, file_name("file_path"), spellings, into="mentions")
+    return mentioned.where("size(mentions) > 0").selectExpr("* EXCEPT (mentions)", "mentions.park_id AS named_parks")
+
+
 def select_by_file_date(routed: DataFrame, start: date, end: date) -> DataFrame:
     """Keep routed files dated `start` to `end`. The times inside a file don't matter."""
     return routed.where(F.col("file_date").between(start, end))

@@ -6,31 +6,43 @@ empty table, so a job goes on without it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waitlens import schemas
 from waitlens.functions.paths import folder_name
-from waitlens.sources.loose_csv import parse_files
+from waitlens.scratch import stage
+from waitlens.sources.loose_csv import parse_files, scan_csv_tree
 from waitlens.sources.text_files import scan_text_files
 
 # The CSV headers that differ from our column names.
 _LEGACY_HEADERS = {"ride": "Ride", "date_time": "Date/Time", "wait_time": "Wait Time"}
 _SPLIT_HEADERS = {"local_date": "date", "local_time": "time"}
+_PARK_SHEET_HEADERS = {"cal_date": "date"}
+
+ParkFinder = Callable[[DataFrame], DataFrame]
 
 
-def with_park_of_folder(files: DataFrame, parks: DataFrame, levels_up: int = 1) -> DataFrame:
-    """Keep files that lie `levels_up` folders below a park's slug, and add that park's `park_id`."""
+def _park_of_folder(parks: DataFrame, levels_up: int = 1) -> ParkFinder:
+    """Keeps the files that lie `levels_up` folders below a park's slug, and adds that park's `park_id`."""
     by_slug = parks.groupBy("slug").agg(F.expr("min(struct(priority, park_id)).park_id AS park_id"))
-    return files.withColumn("slug", folder_name("file_path", levels_up)).join(by_slug, "slug").drop("slug")
+    return lambda files: files.withColumn("slug", folder_name("file_path", levels_up)).join(by_slug, "slug")
+
+
+def _one_park(park_id: int) -> ParkFinder:
+    return lambda rows: rows.withColumn("park_id", F.lit(park_id).cast("long"))
 
 
-def _parse_layout(files: DataFrame, layout: StructType, key: str, headers: dict[str, str]) -> DataFrame:
-    """Parse from each file the columns of `layout` that the listing doesn't already give."""
-    stored = [field for field in layout if field.name not in (*files.columns, "line_no")]
+def _scan_layout(
+    spark: SparkSession, root: str, layout: StructType, key: str, headers: Mapping[str, str], park: ParkFinder
+) -> DataFrame:
+    """Read the files that have the column `key`. All of `layout` but the row's origin comes from their lines."""
+    stored = [field for field in layout if field not in schemas.ORIGIN]
     declared = schemas.schema(**{headers.get(field.name, field.name): field.dataType for field in stored})
-    parsed = parse_files(files, declared, key)
+    parsed = scan_csv_tree(spark, root, declared, key, park)
     return parsed.withColumnsRenamed({header: name for name, header in headers.items()}).select(*layout.names)
 
 
@@ -41,40 +53,27 @@ def scan_poll_files(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_legacy_export(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
     """Chart downloads `<slug>/*.csv` with the columns `Ride`, `Date/Time` and `Wait Time`."""
-    files = with_park_of_folder(scan_text_files(spark, root, ["*.csv"]), parks)
-    return _parse_layout(files, schemas.LEGACY_EXPORT, "Ride", _LEGACY_HEADERS)
+    return _scan_layout(spark, root, schemas.LEGACY_EXPORT, "Ride", _LEGACY_HEADERS, _park_of_folder(parks))
 
 
 def scan_api_dump(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
     """Feed dumps `<slug>/*.csv`, timed by `last_updated_api`, by `data_local` and `hora_local`, or both."""
-    files = with_park_of_folder(scan_text_files(spark, root, ["*.csv"]), parks)
-    return _parse_layout(files, schemas.API_DUMP, "id", {})
+    return _scan_layout(spark, root, schemas.API_DUMP, "id", {}, _park_of_folder(parks))
 
 
 def scan_split_export(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
     """Monthly exports `<slug>/*.csv` with the columns `ride_name`, `date`, `time` and `wait_time`."""
-    files = with_park_of_folder(scan_text_files(spark, root, ["*.csv"]), parks)
-    return _parse_layout(files, schemas.SPLIT_EXPORT, "ride_name", _SPLIT_HEADERS)
+    return _scan_layout(spark, root, schemas.SPLIT_EXPORT, "ride_name", _SPLIT_HEADERS, _park_of_folder(parks))
 
 
-def scan_curated_files(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
-    """The hand-edited monthly files `<slug>/YYYY/MM.csv` below `root`, unparsed, with their `park_id`."""
-    return with_park_of_folder(scan_text_files(spark, root, ["*.csv"]), parks, levels_up=2)
-
-
-def parse_curated_files(files: DataFrame) -> DataFrame:
-    """The rows of `scan_curated_files`, with ids, dates and times left as text."""
-    return _parse_layout(files, schemas.CURATED_WAITS, "id", {})
+def scan_curated_waits(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
+    """Hand-edited monthly files `<slug>/YYYY/MM.csv`, with ids, dates and times left as text."""
+    return _scan_layout(spark, root, schemas.CURATED_WAITS, "id", {}, _park_of_folder(parks, levels_up=2))
 
 
 def scan_yearly_files(spark: SparkSession, path: str, park_id: int) -> DataFrame:
-    """One park's loose yearly CSV files, with ids, dates and times left as text.
-
-    They can be large, so Spark's own reader splits them. It needs the six curated columns in their order,
-    and fails on any other header.
-    """
-    reader = spark.read.schema(schemas.EDITED_LINE).options(header=True, enforceSchema=False, escape='"')
-    return reader.csv(path).withColumn("park_id", F.lit(park_id).cast("long"))
+    """One park's loose yearly CSV files, in the layout of `scan_curated_waits`."""
+    return _scan_layout(spark, path, schemas.CURATED_WAITS, "id", {}, _one_park(park_id))
 
 
 def scan_operating_calendar(spark: SparkSession, path: str, park_id: int | None = None) -> DataFrame:
@@ -82,8 +81,9 @@ def scan_operating_calendar(spark: SparkSession, path: str, park_id: int | None
 
     With `park_id`, it is that one park's sheet, which has no park column and calls the day `date`.
     """
-    files = scan_text_files(spark, path, ["*.csv"])
+    layout = schemas.PARK_CALENDAR
     if park_id is None:
-        return _parse_layout(files, schemas.PARK_CALENDAR, "cal_date", {})
-    of_park = files.withColumn("park_id", F.lit(park_id).cast("long"))
-    return _parse_layout(of_park, schemas.PARK_CALENDAR, "date", {"cal_date": "date"})
+        entries = scan_csv_tree(spark, path, layout, "cal_date").select(*layout.names)
+    else:
+        entries = _scan_layout(spark, path, layout, "date", _PARK_SHEET_HEADERS, _one_park(park_id))
+    return stage(entries, "calendar")

@@ -34,6 +34,7 @@ class FactTable(LoadTable):
         return self
 
     def read(self, near: Footprint | None = None) -> DataFrame:
+        """The history and all loads, or the part of both that covers the footprint `near`."""
         loaded = super().read(near)
         history = folders.read_note(self.spark, self._history_note)
         if history is None:

@@ -26,7 +26,13 @@ from waitlens.operators.frames import empty_frame
 from waitlens.reports import Tally
 from waitlens.scratch import stage
 
-_NUMBER_DIGITS = 8
+_LOAD_NAME = "[A-Za-z0-9_.-]+"
+_LOAD_FOLDER = re.compile(rf"load=(?P<number>\d+)-(?P<name>{_LOAD_NAME})$")
+
+
+def _load_label(number: int, name: str) -> str:
+    """The value of the `load` column. Labels sort in the order in which the loads were made."""
+    return f"{number:08d}-{name}"
 
 
 @contextmanager
@@ -59,10 +65,10 @@ class LoadTable:
         self.schema = schema
         self.time_column = time_column
 
-    def loads(self) -> list[str]:
-        """The names of the stored loads, oldest first."""
-        paths = folders.matches(self.spark, f"{self.path}/load=*")
-        return [path.rpartition("/")[2].partition("-")[2] for path in paths]
+    def loads(self) -> dict[str, int]:
+        """The number of each stored load by its name, oldest first."""
+        found = (_LOAD_FOLDER.search(path) for path in folders.matches(self.spark, f"{self.path}/load=*"))
+        return {match["name"]: int(match["number"]) for match in found}
 
     def append(self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None) -> int:
         """Store `rows` as the load `name`, unless it exists, and return how many were stored.
@@ -70,12 +76,12 @@ class LoadTable:
         `ledgers` are side tables, such as the files that the rows came from, which become visible in the
         same step as the rows. Without rows and ledgers, no load is made.
         """
-        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
+        if not re.fullmatch(_LOAD_NAME, name):
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
         loads = self.loads()
         if name in loads:
             return 0
-        target = f"{self.path}/load={len(loads):0{_NUMBER_DIGITS}d}-{name}"
+        target = f"{self.path}/load={_load_label(max(loads.values(), default=0) + 1, name)}"
         with folders.Draft(self.spark, target) as draft, _timestamp_statistics(rows.sparkSession):
             written = self._write(rows.select(*self.schema.names), draft.path)
             for kind, entries in (ledgers or {}).items():
@@ -96,7 +102,7 @@ class LoadTable:
         """The rows that the load `name` stored, or that any load did."""
         stored = self._scan()
         if name is not None:
-            stored = stored.where(F.substr("load", F.lit(_NUMBER_DIGITS + 2)) == name)
+            stored = stored.where(F.col("load") == _load_label(self.loads().get(name, 0), name))
         return stored.select(*self.schema.names)
 
     def ledger(self, kind: str, schema: StructType) -> DataFrame | None:
@@ -160,11 +166,17 @@ class UpsertTable(LoadTable):
         return self.upsert(touched.unionByName(sums).groupBy(*keys).agg(*totals), name, groups)
 
     def read(self, near: Footprint | None = None) -> DataFrame:
-        stored = self._scan(near)
+        """The current rows: in each group, those of the last load that replaced it."""
+        labels = [_load_label(number, name) for name, number in self.loads().items()]
+        if not labels:
+            return empty_frame(self.spark, self.schema)
+        # A load that appears while rows and ledgers are being listed must be left out of both.
+        visible = F.col("load") <= labels[-1]
+        stored = self._scan(near).where(visible)
         replaced = self.ledger("replaced", schemas.pick(self.schema, *self.group))
         if replaced is not None:
             if near is not None:
                 replaced = near.restrict(replaced, self.time_column)
-            newest = replaced.groupBy(*self.group).agg(F.max("load").alias("newest_load"))
-            stored = stored.join(newest, self.group, "left").where("load = ifnull(newest_load, load)")
+            newest = replaced.where(visible).groupBy(*self.group).agg(F.max("load").alias("newest_load"))
+            stored = stored.join(newest, self.group, "left").where("load >= ifnull(newest_load, load)")
         return stored.select(*self.schema.names)

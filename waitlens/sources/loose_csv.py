@@ -1,7 +1,7 @@
 """CSV files that differ in delimiter, line ends and column order, read as one typed table.
 
 Spark's CSV reader applies one dialect to all files and binds columns by position, so it would misread
-these silently. Here each file's own header decides, in a single scan with no shuffle:
+these silently. Here each file's own header decides:
 
 - a leading byte-order mark is ignored and lines end in LF or CRLF;
 - the delimiter is `;` if the header contains one, else `,`;
@@ -12,13 +12,17 @@ these silently. Here each file's own header decides, in a single scan with no sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waitlens.functions.parsing import parse_as
 from waitlens.operators.frames import compute_once
 from waitlens.reports import Tally
+from waitlens.scratch import stage
+from waitlens.sources.text_files import scan_text_lines
 
 # Why a file can't be loaded, in the order in which the reasons are tried.
 SKIP_REASONS = ("not_csv", "unreadable", "empty", "no_id")
@@ -38,15 +42,37 @@ def _fields(line: str) -> str:
     return rf"""if(contains({line}, '"'), split(substring({values}, 2), '\n'), split({line}, delimiter))"""
 
 
+def _with_header(files: DataFrame, header_line: str) -> DataFrame:
+    """Add `delimiter` and the array `header`, given SQL for the file's first line."""
+    delimiter = "if(contains(header_line, ';'), ';', ',') AS delimiter"
+    dialects = files.selectExpr("*", f"{header_line} AS header_line").selectExpr("*", delimiter)
+    return compute_once(dialects, header=F.expr(_fields("header_line"))).drop("header_line")
+
+
+def _with_positions(files: DataFrame, schema: StructType) -> DataFrame:
+    """Replace `header` by its `width` and the `positions` of the declared columns, -1 for absent ones."""
+    positions = F.array(*[F.array_position("header", name) - 1 for name in schema.names]).cast("array<int>")
+    return files.withColumns({"positions": positions, "width": F.size("header")}).drop("header")
+
+
+def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace `line`, and its file's `delimiter`, `positions` and `width`, by the columns of `schema`."""
+    data_lines = lines.where("line_no > 1 AND line != ''")
+    fields = compute_once(data_lines, fields=F.expr(_fields("line"))).where("size(fields) <= width")
+    texts = [f"text_{number}" for number in range(len(schema))]
+    chosen = fields.selectExpr(
+        "* EXCEPT (line, fields, delimiter, positions, width)",
+        *[f"nullif(get(fields, positions[{number}]), '') AS {text}" for number, text in enumerate(texts)],
+    )
+    values = {column.name: parse_as(text, column.dataType) for text, column in zip(texts, schema)}
+    return compute_once(chosen, **values).drop(*texts)
+
+
 def describe_files(files: DataFrame, key: str = "id") -> DataFrame:
     """Add each file's `delimiter`, its `header` as an array, and its `status`.
 
     The status is `ok`, or one of `SKIP_REASONS`; `no_id` means that no column is named exactly `key`.
     """
-    dialects = files.selectExpr("*", f"{_HEADER_LINE} AS header_line").selectExpr(
-        "*", "if(contains(header_line, ';'), ';', ',') AS delimiter"
-    )
-    with_header = compute_once(dialects, header=F.expr(_fields("header_line")))
     status = (
         F.when(F.expr("NOT endswith(file_path, '.csv')"), "not_csv")
         .when(F.isnull("content"), "unreadable")
@@ -54,39 +80,61 @@ def describe_files(files: DataFrame, key: str = "id") -> DataFrame:
         .when(F.array_contains("header", key), "ok")
         .otherwise("no_id")
     )
-    return with_header.withColumn("status", status).drop("header_line")
+    return _with_header(files, _HEADER_LINE).withColumn("status", status)
 
 
 def parse_described(described: DataFrame, schema: StructType) -> DataFrame:
     """The lines of the `ok` files among the output of `describe_files`; see `parse_files`."""
-    carried = [name for name in described.columns if name not in ("content", "delimiter", "header", "status")]
-    positions = F.array(*[F.array_position("header", name) - 1 for name in schema.names]).cast("array<int>")
-    lines = (
-        described.where("status = 'ok'")
-        .withColumn("positions", positions)
-        .selectExpr("*", f"posexplode({_LINES}) AS (index, line)")
-        .where("index > 0 AND line != ''")
-    )
-    fields = compute_once(lines, fields=F.expr(_fields("line"))).where("size(fields) <= size(header)")
-    texts = [f"text_{number}" for number in range(len(schema))]
-    chosen = fields.selectExpr(
-        *carried,
-        "bigint(index + 1) AS line_no",
-        *[f"nullif(get(fields, positions[{number}]), '') AS {text}" for number, text in enumerate(texts)],
-    )
-    values = {column.name: parse_as(text, column.dataType) for text, column in zip(texts, schema)}
-    return compute_once(chosen, **values).drop(*texts)
+    good = _with_positions(described.where("status = 'ok'"), schema)
+    lines = good.selectExpr("* EXCEPT (content, status)", f"posexplode({_LINES}) AS (line_no, line)")
+    return _parse_lines(lines.withColumn("line_no", F.expr("bigint(line_no + 1)")), schema)
 
 
 def parse_files(files: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
-    """One row per data line: the file's own columns, `line_no` from 1, and the columns of `schema`.
+    """Parse a table of small files' `content`, without a shuffle.
 
-    Every column of `schema` is parsed, so pass only those that are needed. Files that can't be loaded
-    give no rows; `skipped_files` lists them.
+    There is one row per data line: the file's other columns, `line_no` from 1, and the columns of `schema`.
+    All of those are parsed, so pass only the ones that are needed. Files that can't be loaded give no rows;
+    `skipped_files` lists them.
     """
     return parse_described(describe_files(files, key), schema)
 
 
+def scan_csv_tree(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    key: str = "id",
+    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> DataFrame:
+    """The rows that `parse_files` would give for the CSV files below `root`, however large each is.
+
+    `choose` may filter files by their `file_path`, and add columns that their rows then carry.
+    """
+    lines = scan_text_lines(spark, root, ["*.csv"])
+    split = ["file_path", "split_start"]
+    in_order = "(PARTITION BY file_path ORDER BY split_start)"
+    splits = (
+        lines.groupBy(*split)
+        .agg(
+            F.count("*").alias("size"),
+            F.min("serial").alias("first_serial"),
+            F.expr("min_by(line, serial) FILTER (WHERE split_start = 0) AS first_line"),
+            F.expr("every(line IS NOT NULL) AS readable"),
+        )
+        .selectExpr(
+            *split,
+            f"sum(size) OVER {in_order} - size + 1 - first_serial AS serial_to_line",
+            f"first(first_line) OVER {in_order} AS first_line",
+            "every(readable) OVER (PARTITION BY file_path) AS readable",
+        )
+    )
+    loadable = _with_header(choose(splits.where("readable")), "first_line").where(F.array_contains("header", key))
+    layouts = stage(_with_positions(loadable, schema).drop("first_line", "readable"), "file-layouts")
+    numbered = lines.join(layouts, split).withColumn("line_no", F.expr("serial + serial_to_line"))
+    return _parse_lines(numbered.drop("split_start", "serial", "serial_to_line"), schema)
+
+
 def tally_files(described: DataFrame) -> Tally:
     """Count the files, and those skipped for each reason, as they flow into a job."""
     skipped = {f"files_{reason}": F.expr(f"count_if(status = '{reason}')") for reason in SKIP_REASONS}

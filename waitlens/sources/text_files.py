@@ -1,7 +1,4 @@
-"""Folders of small text files as tables of `file_path` and `content`.
-
-Filters on `file_path` are applied to the folder listing, so files that they reject are never opened.
-"""
+"""Folders of text files as tables: a row per file where files are small, or a row per line."""
 
 from __future__ import annotations
 
@@ -14,9 +11,13 @@ from waitlens import folders
 from waitlens.functions.paths import file_stem, folder_name
 from waitlens.operators.frames import empty_frame
 from waitlens.schemas import INSTANT, LONG, TEXT, TEXT_FILES, schema
+from waitlens.scratch import stage
 
 # The columns of Spark's `binaryFile` source, which opens a file only if `content` is used.
 _BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
+# The listed path is URL-encoded, except that a plus sign stands for itself.
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
+_LINES = schema(file_path=TEXT, split_start=LONG, serial=LONG, line=TEXT)
 
 
 def _options(patterns: Sequence[str]) -> dict[str, str]:
@@ -29,18 +30,15 @@ def _options(patterns: Sequence[str]) -> dict[str, str]:
 
 
 def _as_text(binary_files: DataFrame) -> DataFrame:
-    # The listed path is URL-encoded, except that a plus sign stands for itself.
-    return binary_files.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "try_validate_utf8(string(content)) AS content",
-    )
+    return binary_files.selectExpr(_FILE_PATH, "try_validate_utf8(string(content)) AS content")
 
 
 def scan_text_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """Every non-empty file below `root` whose name matches any of the glob `patterns`, once.
+    """The `file_path` and `content` of every non-empty file below `root` that matches any glob of `patterns`.
 
-    A missing folder gives no rows. A file that isn't UTF-8 has null content, and one that the file system
-    fails to deliver is left out whenever content is read.
+    Filters on `file_path` are applied to the listing, so files that they reject are never opened. A missing
+    folder gives no rows. A file that isn't UTF-8 has null content, and one that the file system fails to
+    deliver is left out whenever content is read.
     """
     if not folders.exists(spark, root):
         return empty_frame(spark, TEXT_FILES)
@@ -55,6 +53,25 @@ def stream_text_files(spark: SparkSession, root: str, files_per_batch: int | Non
     return _as_text(reader.load(root))
 
 
+def scan_text_lines(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """The lines of the same files as `scan_text_files`, with large files split among tasks.
+
+    A file's lines are in the order of `split_start`, then `serial`, which counts up by one within a split.
+    A `line` that isn't UTF-8 is null.
+    """
+    if not folders.exists(spark, root):
+        return empty_frame(spark, _LINES)
+    lines = spark.read.options(**_options(patterns)).text(root, lineSep="\n")
+    numbered = lines.selectExpr(
+        _FILE_PATH,
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        r"regexp_replace(try_validate_utf8(value), r'\r\z', '') AS line",
+    )
+    # Another scan might split the files differently, so the numbering is fixed once.
+    return stage(numbered, "lines")
+
+
 def with_file_lineage(rows: DataFrame) -> DataFrame:
     """Add `year_file` and `month_file`: the folder and stem of a `YYYY/MM.csv` path, as written."""
     return rows.withColumns({"year_file": folder_name("file_path"), "month_file": file_stem("file_path")})
