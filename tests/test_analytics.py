@@ -12,6 +12,7 @@ import pytest
 from tests.helpers import edit_distance, folded, frame, observations, payload, poll, reading, rows, utc, values
 from waitlens import schemas
 from waitlens.analytics import calendars, correlation, crowds, heatmaps, live, operations, profiles, rollups
+from waitlens.jobs.publish import dashboard_views
 from waitlens.operators.local_time import local_readings
 from waitlens.quality import names, polls
 from waitlens.quality.readings import collection_gaps
@@ -207,8 +208,8 @@ def test_the_rollup_reproduces_the_views(world):
         )
         for _ in range(3000)
     ]
-    readings, aliases = local_readings(observations(*made), world.parks), world.aliases
-    sums = rollups.quarter_hour_sums(readings)
-    assert rows(rollups.hourly_profile_from(sums, aliases)) == rows(profiles.hourly_profile(readings, aliases))
-    assert rows(rollups.daily_waits_from(sums)) == rows(crowds.daily_waits(readings))
-    assert rows(rollups.day_heatmap_from(sums, aliases)) == rows(heatmaps.day_heatmap(readings, aliases))
+    inputs = (observations(*made), frame(schemas.LIVE_SNAPSHOTS), world)
+    direct = dashboard_views(*inputs)
+    from_sums = dashboard_views(*inputs, rollups.quarter_hour_sums(local_readings(inputs[0], world.parks)))
+    for name in ("peak_hours", "daily_average", "day_heatmap"):
+        assert rows(from_sums[name]) == rows(direct[name])

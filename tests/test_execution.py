@@ -11,6 +11,7 @@ from tests.helpers import observations, poll_file, reading, settings_of, write_f
 from waitlens.operators.dedupe import anti_join_loaded
 from waitlens.operators.routing import route_uncurated_files, select_by_file_date
 from waitlens.plans.catalog import PLANS
+from waitlens.session import tune
 from waitlens.sources.facts import FactTable
 from waitlens.sources.text_files import scan_text_files
 
@@ -79,6 +80,14 @@ def test_files_are_chosen_before_they_are_opened(spark, tmp_path, world):
         assert select_by_file_date(routed, date(2026, 4, 1), date(2026, 4, 30)).rdd.getNumPartitions() == 1
 
 
+def test_tuning_leaves_the_owners_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    tune(session)
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_copies_collapse_before_the_shuffle(spark, folder, explain):
     plan = explain(PLANS["dedupe_per_minute"](spark, folder))
     assert "partial_min" in plan

@@ -21,6 +21,7 @@ from waitlens.jobs.rebuild import rebuild_history
 from waitlens.jobs.recover import recover_with_learned_ids
 from waitlens.jobs.unify import Sources, unify_sources
 from waitlens.jobs.validate import validate_curated_rows
+from waitlens.operators.filters import filter_today
 from waitlens.operators.local_time import local_readings, with_fixed_offset
 from waitlens.plans.catalog import PLANS
 from waitlens.reports import Report, log
@@ -58,6 +59,7 @@ _OPTIONS = {
     "store": {"help": "curated store to write"},
     "table": {"help": "folder of the fact table"},
     "history": {"help": "Parquet observations that the fact table starts from; needed once"},
+    "rollup": {"help": "folder of the quarter-hour sums"},
     "output": {"help": "folder to write"},
     "report": {"help": "new folder for the report's detail tables, such as the skipped files"},
     "checkpoint": {"help": "shared folder in which the stream remembers its progress"},
@@ -65,6 +67,7 @@ _OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first file date"},
     "end": {"type": date.fromisoformat, "help": "last file date"},
     "date": {"type": date.fromisoformat, "help": "local date; by default each park's newest"},
+    "today": {"action": "store_true", "help": "the date that it is now in each park"},
     "years": {"type": int, "nargs": "+", "help": "years to consolidate"},
     "park-id": {"type": int, "help": "one park"},
     "files-per-batch": {"type": int, "default": backfill.FILES_PER_BATCH, "help": "size of a batch"},
@@ -136,11 +139,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _emit(PLANS[args.name](spark, args.tables), args.output)
 
 
-@_command("day", "tables table", "history park-id date output utc-offset")
+@_command("day", "tables table", "history park-id date today output utc-offset")
 def _day(spark: SparkSession, args: Namespace) -> None:
     """Fetch one local day's readings from the fact table."""
     stored = _fact_table(spark, args).scan(args.park_id, args.date)
-    _emit(day_readings(local_readings(stored, _dimensions(spark, args).parks), day=args.date), args.output)
+    readings = local_readings(stored, _dimensions(spark, args).parks)
+    _emit(day_readings(filter_today(readings) if args.today else readings, day=args.date), args.output)
+
+
+@_command("read-polls", "polls", "output")
+def _read_polls(spark: SparkSession, args: Namespace) -> None:
+    """Read a tree of poll files as one typed table, without cleaning it."""
+    _emit(exports.scan_poll_files(spark, args.polls), args.output)
 
 
 @_command("clean", "tables polls store", f"report {_DIMENSION_OPTIONS}")
@@ -255,17 +265,18 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_jsonl(_fact_table(spark, args).read(), args.output)
 
 
-@_command("publish", "tables table snapshots output", "history report")
+@_command("publish", "tables table snapshots output", "rollup history report")
 def _publish(spark: SparkSession, args: Namespace) -> Report:
     """Compute and publish the dashboard's views."""
     snapshots = read_parquet(spark, args.snapshots, "live_snapshots")
-    return publish_dashboard(_fact_table(spark, args).read(), snapshots, _dimensions(spark, args), args.output)
+    rollup = rollups.rollup_table(spark, args.rollup).read() if args.rollup else None
+    return publish_dashboard(_fact_table(spark, args).read(), snapshots, _dimensions(spark, args), args.output, rollup)
 
 
-@_command("refresh-rollups", "tables readings output run")
+@_command("refresh-rollups", "tables readings rollup run")
 def _refresh_rollups(spark: SparkSession, args: Namespace) -> Report:
     """Add a delivery of readings to the stored quarter-hour sums."""
-    arrived, table = read_parquet(spark, args.readings, "observations"), rollups.rollup_table(spark, args.output)
+    arrived, table = read_parquet(spark, args.readings, "observations"), rollups.rollup_table(spark, args.rollup)
     return rollups.refresh_rollups(arrived, _dimensions(spark, args).parks, table, args.run)
 
 

@@ -23,6 +23,7 @@ from waitlens.analytics.heatmaps import day_heatmap, intraday_curve
 from waitlens.analytics.live import current_rides, status_board
 from waitlens.analytics.pickers import list_parks
 from waitlens.analytics.profiles import hourly_profile, peak_hours
+from waitlens.analytics.rollups import daily_waits_from, day_heatmap_from, hourly_profile_from
 from waitlens.operators.local_time import local_readings
 from waitlens.reports import Report, report
 from waitlens.sources.tables import Dimensions
@@ -30,14 +31,22 @@ from waitlens.sources.tables import Dimensions
 DATASETS = ("day_heatmap", "intraday_curve", "peak_hours", "daily_average", "list_parks", "live_status_board")
 
 
-def dashboard_views(observations: DataFrame, snapshots: DataFrame, dimensions: Dimensions) -> dict[str, DataFrame]:
-    """The views named in `DATASETS`."""
-    readings = local_readings(observations, dimensions.parks)
+def dashboard_views(
+    observations: DataFrame, snapshots: DataFrame, dimensions: Dimensions, rollup: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The views named in `DATASETS`. An up-to-date `rollup` of the observations saves three scans of them."""
+    readings, aliases = local_readings(observations, dimensions.parks), dimensions.aliases
+    if rollup is None:
+        heatmap, profile = day_heatmap(readings, aliases), hourly_profile(readings, aliases)
+        daily = daily_waits(readings)
+    else:
+        heatmap, profile = day_heatmap_from(rollup, aliases), hourly_profile_from(rollup, aliases)
+        daily = daily_waits_from(rollup)
     return {
-        "day_heatmap": day_heatmap(readings, dimensions.aliases),
+        "day_heatmap": heatmap,
         "intraday_curve": intraday_curve(readings),
-        "peak_hours": peak_hours(hourly_profile(readings, dimensions.aliases)),
-        "daily_average": daily_average(daily_waits(readings)),
+        "peak_hours": peak_hours(profile),
+        "daily_average": daily_average(daily),
         "list_parks": list_parks(observations, dimensions.parks),
         "live_status_board": status_board(current_rides(snapshots, dimensions.rides)),
     }
@@ -58,10 +67,12 @@ def _store(view: DataFrame, path: str) -> None:
     folders.write_note(view.sparkSession, f"{path}/_schema", view.schema.toDDL())
 
 
-def publish_dashboard(observations: DataFrame, snapshots: DataFrame, dimensions: Dimensions, output: str) -> Report:
-    """Compute all views and publish them together in place of the earlier ones."""
+def publish_dashboard(
+    observations: DataFrame, snapshots: DataFrame, dimensions: Dimensions, output: str, rollup: DataFrame | None = None
+) -> Report:
+    """Compute the `dashboard_views` and publish them together in place of the earlier ones."""
     spark = observations.sparkSession
-    views = dashboard_views(observations, snapshots, dimensions)
+    views = dashboard_views(observations, snapshots, dimensions, rollup)
     release = _newest_release(spark, output) + 1
     with folders.Draft(spark, _release_path(output, release)) as draft:
         # Written side by side, the small views use cores that the large ones leave idle.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from waitlens.operators.adapters import as_curated, resolve_split_export
-from waitlens.operators.rides import learn_ride_dictionary, unmatched_names
+from waitlens.operators.adapters import as_curated, identified_split_rows
+from waitlens.operators.aliases import with_display_name
+from waitlens.operators.rides import count_names, learn_ride_dictionary, resolve_ride_id, unmatched_names
 from waitlens.reports import Report, report
 from waitlens.scratch import stage
 
@@ -15,9 +16,9 @@ def recover_with_learned_ids(dump: DataFrame, export: DataFrame, aliases: DataFr
 
     Rows that get no id are dropped; the report counts them and lists their names.
     """
-    dictionary = stage(learn_ride_dictionary(dump), "dictionary")
-    resolved = stage(as_curated(resolve_split_export(export, aliases, dictionary)), "resolved")
-    unmatched = unmatched_names(resolved)
+    named = with_display_name(export, aliases)
+    ids = stage(resolve_ride_id(count_names(named), learn_ride_dictionary(dump)), "learned-ids")
+    unmatched = unmatched_names(ids)
     totals = unmatched.selectExpr("ifnull(sum(row_count), 0) AS rows_without_id", "count(*) AS unmatched_names")
     made = report("recover_with_learned_ids", totals.first().asDict(), unmatched_names=lambda: unmatched)
-    return resolved.where("id IS NOT NULL"), made
+    return as_curated(identified_split_rows(named.join(ids, ["park_id", "name"]))), made

@@ -15,7 +15,7 @@ from waitlens.operators.dedupe import READING_ORDER, keep_first, union_sources
 from waitlens.operators.filters import drop_incomplete, filter_wait_range
 from waitlens.operators.local_time import localize
 from waitlens.operators.opening_hours import keep_operating_hours
-from waitlens.operators.rides import assign_park_by_ride, listed_ride_dictionary
+from waitlens.operators.rides import assign_park_by_ride
 from waitlens.operators.routing import files_naming_curated_parks
 from waitlens.reports import Report, Tally, report
 from waitlens.schemas import ORIGIN, POLL_LINE, pick
@@ -51,8 +51,7 @@ def adapt_recovered(sources: Sources, dimensions: Dimensions) -> dict[str, DataF
     if sources.api_dump is not None:
         adapted["api_dump"] = adapt_api_dump(sources.api_dump, dimensions.aliases, dimensions.parks)
     if sources.split_export is not None:
-        dictionary = listed_ride_dictionary(dimensions.rides)
-        adapted["split_export"] = adapt_split_export(sources.split_export, dimensions.aliases, dictionary)
+        adapted["split_export"] = adapt_split_export(sources.split_export, dimensions.aliases, dimensions.rides)
     return adapted
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from waitlens.functions.clock import clock_label, split_local
 from waitlens.functions.parsing import coerce_id, parse_clock, parse_date
 from waitlens.functions.waits import derive_open_flag
-from waitlens.operators.aliases import alias_exact
+from waitlens.operators.aliases import alias_exact, with_display_name
 from waitlens.operators.frames import compute_once
 from waitlens.operators.local_time import localize, with_instant
-from waitlens.operators.rides import enrich_land, resolve_by_folded_name, resolve_ride_id
+from waitlens.operators.rides import enrich_land, listed_ride_dictionary, resolve_by_folded_name, resolve_ride_id
 from waitlens.rules import DEFAULT_ZONE, UNKNOWN_LAND
 from waitlens.schemas import OBSERVATIONS, ORIGIN
 
@@ -62,13 +62,17 @@ def adapt_api_dump(dump: DataFrame, aliases: DataFrame, parks: DataFrame) -> Dat
     )
 
 
-def resolve_split_export(export: DataFrame, aliases: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Monthly exports with separate date and time columns and no ids; `id` is null where none is found.
+def adapt_split_export(export: DataFrame, aliases: DataFrame, rides: DataFrame) -> DataFrame:
+    """Monthly exports with separate date and time columns and no ids.
 
-    Exact aliases apply before the name is looked up in `dictionary`. A time that isn't `HH:mm:ss` is null.
+    Exact aliases apply before the name is looked up in the ride list. Rows that get no id are dropped.
     """
-    resolved = resolve_ride_id(alias_exact(export, aliases, "ride_name", into="name"), dictionary)
-    return resolved.select(
+    return identified_split_rows(resolve_ride_id(with_display_name(export, aliases), listed_ride_dictionary(rides)))
+
+
+def identified_split_rows(resolved: DataFrame) -> DataFrame:
+    """The rows of a monthly export that were given a `name` and an `id`. A time that isn't `HH:mm:ss` is null."""
+    return resolved.where("id IS NOT NULL").select(
         *_IDENTITY,
         derive_open_flag("non_negative").alias("is_open"),
         "wait_time",
@@ -77,11 +81,6 @@ def resolve_split_export(export: DataFrame, aliases: DataFrame, dictionary: Data
     )
 
 
-def adapt_split_export(export: DataFrame, aliases: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The rows of `resolve_split_export` that got an id."""
-    return resolve_split_export(export, aliases, dictionary).where("id IS NOT NULL")
-
-
 def conform_schema(rows: DataFrame, parks: DataFrame, instant: str) -> DataFrame:
     """Rows in the feed's own terms (`id`, `name`, `land`) as the nine fact columns, timed by `instant`.
 

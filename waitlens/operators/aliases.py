@@ -42,6 +42,6 @@ def alias_contains(rows: DataFrame, aliases: DataFrame, column: str, into: str |
     return matched.withColumn(into or column, F.ifnull(canonical, column)).drop("matching_rules")
 
 
-def with_display_name(readings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add `name`, under which charts show a ride: its `ride_name` after the `exact` rules."""
-    return alias_exact(readings, aliases, "ride_name", into="name")
+def with_display_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `name`, under which a ride is shown and looked up: its `ride_name` after the `exact` rules."""
+    return alias_exact(rows, aliases, "ride_name", into="name")

@@ -116,6 +116,11 @@ def resolve_ride_id(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def count_names(rows: DataFrame) -> DataFrame:
+    """Each park's distinct `name`s, null included, with their `row_count`: enough to look each up only once."""
+    return rows.groupBy("park_id", "name").agg(F.count("*").alias("row_count"))
+
+
 def unmatched_names(resolved: DataFrame) -> DataFrame:
-    """The names, per park, of the rows that got no `id`, with their `row_count`."""
-    return resolved.where("id IS NULL").groupBy("park_id", "name").agg(F.count("*").alias("row_count"))
+    """Those of the `count_names` for which a lookup found no `id`."""
+    return resolved.where("id IS NULL").select("park_id", "name", "row_count")

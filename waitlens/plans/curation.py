@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.jobs import clean, consolidate, recover, reprocess, unify, validate
 from waitlens.operators import adapters, dedupe
-from waitlens.operators.rides import listed_ride_dictionary
 from waitlens.plans.inputs import HISTORY_YEARS, sources_of
 from waitlens.schemas import ORIGIN, POLL_LINE
 from waitlens.scratch import scratch_path
@@ -37,8 +36,8 @@ def adapt_api_dump(spark: SparkSession, folder: str) -> DataFrame:
 def adapt_split_export(spark: SparkSession, folder: str) -> DataFrame:
     """The recovered monthly exports in the curated layout, with ids from the ride list."""
     tables = Tables(spark, folder)
-    dictionary = listed_ride_dictionary(tables["rides"])
-    return adapters.as_curated(adapters.adapt_split_export(tables["split_export"], tables["ride_aliases"], dictionary))
+    adapted = adapters.adapt_split_export(tables["split_export"], tables["ride_aliases"], tables["rides"])
+    return adapters.as_curated(adapted)
 
 
 def recover_with_learned_ids(spark: SparkSession, folder: str) -> DataFrame:

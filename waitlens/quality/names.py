@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions.text import fold_name, strip_accents, title_case
-from waitlens.operators.adapters import resolve_split_export
-from waitlens.operators.aliases import alias_contains, alias_exact, alias_folded, winning_rules
+from waitlens.operators.aliases import alias_contains, alias_exact, alias_folded, winning_rules, with_display_name
 from waitlens.operators.filters import drop_incomplete
 from waitlens.operators.graphs import follow_chains, label_components
-from waitlens.operators.rides import folded_rides, listed_ride_dictionary, resolve_by_folded_name, unmatched_names
+from waitlens.operators.rides import (
+    count_names,
+    folded_rides,
+    listed_ride_dictionary,
+    resolve_by_folded_name,
+    resolve_ride_id,
+    unmatched_names,
+)
 from waitlens.scratch import stage
 
 
@@ -66,8 +72,9 @@ def follow_alias_chains(observations: DataFrame, aliases: DataFrame) -> DataFram
 
 def unmatched_recovered_names(legacy: DataFrame, split: DataFrame, rides: DataFrame, aliases: DataFrame) -> DataFrame:
     """The names for which the adapters of the two sources without ids find no ride, with the rows lost."""
-    by_folded = resolve_by_folded_name(legacy, rides, "ride").withColumn("name", F.col("ride"))
-    by_dictionary = resolve_split_export(split, aliases, listed_ride_dictionary(rides))
+    legacy_names = count_names(legacy.withColumnRenamed("ride", "name")).withColumnRenamed("name", "spelt")
+    by_folded = resolve_by_folded_name(legacy_names, rides, "spelt").withColumn("name", F.col("spelt"))
+    by_dictionary = resolve_ride_id(count_names(with_display_name(split, aliases)), listed_ride_dictionary(rides))
     from_legacy = unmatched_names(by_folded).selectExpr("'legacy_export' AS source", "*")
     return from_legacy.unionByName(unmatched_names(by_dictionary).selectExpr("'split_export' AS source", "*"))
 
@@ -78,13 +85,8 @@ def suggest_name_matches(legacy: DataFrame, split: DataFrame, rides: DataFrame,
     Nearness is the edit distance between folded names, and the highest ride id wins a tie.
     """
     pooled = legacy.selectExpr("park_id", "ride AS name").unionByName(split.selectExpr("park_id", "ride_name AS name"))
-    names = (
-        drop_incomplete(pooled, "name")
-        .groupBy("park_id", "name")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("spelt", fold_name("name"))
-        .withColumn("length", F.length("spelt"))
-    )
+    spellings = count_names(drop_incomplete(pooled, "name")).withColumn("spelt", fold_name("name"))
+    names = spellings.withColumn("length", F.length("spelt"))
     # An edit changes the length by at most one, so only names of nearly equal length need comparing.
     near_lengths = f"sequence(length(folded) - {max_distance:d}, length(folded) + {max_distance:d})"
     listed = folded_rides(rides).selectExpr(
