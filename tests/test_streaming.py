@@ -61,6 +61,7 @@ def test_each_response_is_collected_and_backed_up_once(spark, tmp_path, world, f
     ]
     assert rows(read_csv(spark, backup, schemas.OBSERVATIONS)) == rows(table.read())
     assert '"bad_payloads": 1' in caplog.text
+    assert rows(table.ledgers()["snapshots"]) == [(1, False), (5, False), (6, True)]
 
 
 def test_arriving_poll_files_add_only_missing_keys(spark, tmp_path, world):

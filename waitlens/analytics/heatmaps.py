@@ -112,14 +112,16 @@ def heatmap_by_time(readings: DataFrame, aliases: DataFrame, width: int = 30) ->
     days = rides.groupBy("park_id", "local_date").agg(
         F.expr("sort_array(collect_list(struct(name, cells, seen))) AS rides")
     )
-    rows = days.selectExpr("*", f"posexplode(sequence({starts[0]}, {starts[-1]}, {width})) AS (slot, start)")
-    return rows.where("exists(rides, ride -> ride.seen[slot])").select(
-        "park_id",
-        "local_date",
-        clock_label(F.expr(f"bigint(start) * {MINUTE}"), seconds=False).alias("bucket"),
-        F.expr("rides.name AS names"),
-        F.expr("transform(rides, ride -> ride.cells[slot]) AS waits"),
-    )
+    transposed = f"""
+        transform(sequence({starts[0]}L, {starts[-1]}L, {width}L), (minute, slot) -> struct(
+            minute * {MINUTE} AS start,
+            exists(rides, ride -> ride.seen[slot]) AS seen,
+            transform(rides, ride -> ride.cells[slot]) AS waits
+        ))
+    """
+    buckets = days.withColumn("names", F.col("rides.name")).selectExpr("*", f"inline({transposed})").where("seen")
+    label = clock_label("start", seconds=False).alias("bucket")
+    return buckets.select("park_id", "local_date", label, "names", "waits")
 
 
 def intraday_curve(readings: DataFrame) -> DataFrame:

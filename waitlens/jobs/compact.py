@@ -58,7 +58,7 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
     output.duplicates.append(groups.where("copies > 1"), _LOAD)
     output.incomplete.append(stored.where(f"NOT ({_HAS_KEY})"), _LOAD)
     duplicates = output.duplicates.read()
-    output.survivors.append(_survivors(keyed, duplicates), _LOAD, source.ledgers())
+    output.survivors.append(_survivors(keyed, duplicates), _LOAD, source.ledgers(), bulk=True)
 
     removed, conflicts = duplicates.selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
     figures = {

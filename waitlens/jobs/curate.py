@@ -64,7 +64,7 @@ def curate_all_parks(observations: DataFrame, dimensions: Dimensions, output: Cu
         }
     )
     output.rejected.append(assessed.where("reason IS NOT NULL"), _LOAD)
-    output.cleaned.append(kept, _LOAD)
+    output.cleaned.append(kept, _LOAD, bulk=True)
 
     rejected = dict(output.rejected.read().groupBy("reason").count().collect())
     figures = {"rows_read": observations.count(), "rows_kept": output.cleaned.read().count(), "rejected": rejected}

@@ -1,16 +1,15 @@
 """Conversion between instants and each park's local time.
 
-Converting with a zone that varies by row makes Spark parse the zone name for every row, which costs
-far more than the rest of a typical query. So each zone's UTC offset is sampled once a week into a small
-lookup. A row is converted individually only if the offset changes around its week or the lookup doesn't
-reach that far.
+Converting with a zone that varies by row makes Spark parse the zone name for every row, which costs more
+than the rest of a typical query. So rows take their UTC offset from a small lookup by zone and week. They
+are converted one by one only in weeks around a clock change, and in years that the lookup doesn't cover.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.clock import DAY, HOUR
@@ -18,7 +17,7 @@ from waitlens.operators.frames import compute_once
 from waitlens.rules import DEFAULT_ZONE
 
 _WEEK = 7 * DAY
-_FIRST_WEEK, _LAST_WEEK = ((date(year, 1, 1) - date(1970, 1, 1)).days // 7 for year in (2015, 2036))
+_LOOKUP_YEARS = (2015, 2036)
 
 
 def enrich_timezone(rows: DataFrame, parks: DataFrame) -> DataFrame:
@@ -36,24 +35,31 @@ def with_fixed_offset(parks: DataFrame, hours: int) -> DataFrame:
 
 
 def _offset_at(micros: str) -> str:
-    """SQL for the UTC offset of `zone`, in microseconds, at an instant."""
-    return f"unix_micros(from_utc_timestamp(timestamp_micros({micros}), zone)) - {micros}"
+    """SQL for the UTC offset of `zone` at an instant, both in microseconds."""
+    return f"unix_micros(from_utc_timestamp(timestamp_micros({micros}), zone)) - ({micros})"
 
 
-def _with_weekly_offsets(rows: DataFrame, parks: DataFrame) -> DataFrame:
-    samples = f"transform(sequence({_FIRST_WEEK}, {_LAST_WEEK}), week -> {_offset_at(f'week * {_WEEK}')})"
-    # Spark probes a hash table with one integer key several times faster than one keyed by text.
-    park_zones = parks.selectExpr("park_id", "timezone AS zone", "xxhash64(timezone) AS zone_key")
-    zones = park_zones.drop("park_id").distinct().selectExpr("zone_key", f"{samples} AS weekly_offsets")
-    # There are about 600 IANA zones, so this side stays near 5 MB however many parks there are.
-    return _join_zones(rows, park_zones).join(F.broadcast(zones), "zone_key", "left").drop("zone_key")
+def _steady_offsets(zones: DataFrame) -> DataFrame:
+    """The `steady_offset` of each `zone_week`; null if it changes in that week or within a day of it.
+
+    That day of margin makes the lookup hold for a week of local times as well as for a week of instants.
+    """
+    first, last = ((date(year, 1, 1) - date(1970, 1, 1)).days // 7 for year in _LOOKUP_YEARS)
+    before, after = _offset_at(f"week * {_WEEK} - {DAY}"), _offset_at(f"week * {_WEEK} + {_WEEK + DAY}")
+    weeks = zones.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS week")
+    return weeks.selectExpr("zone_hash ^ week AS zone_week", f"if({before} = {after}, {after}, NULL) AS steady_offset")
 
 
-def _steady_offset(micros: str, margin: int, otherwise: str) -> Column:
-    """The sampled offset if it holds from `margin` before to `margin` after `micros`, else `otherwise`."""
-    before = f"get(weekly_offsets, int(({micros} - {margin}) div {_WEEK}) - {_FIRST_WEEK})"
-    after = f"get(weekly_offsets, int(({micros} + {margin}) div {_WEEK}) - {_FIRST_WEEK} + 1)"
-    return F.expr(f"CASE WHEN {before} = {after} THEN {before} WHEN zone = 'UTC' THEN 0 ELSE {otherwise} END")
+def _with_utc_offset(rows: DataFrame, parks: DataFrame, micros: str, exact_offset: str) -> DataFrame:
+    """Add `zone` and `utc_offset`, given SQL for the row's time and for its offset where the lookup has none."""
+    # Spark probes a hash table with one integer key several times faster than one keyed by text.
+    park_zones = parks.selectExpr("park_id", "timezone AS zone", "xxhash64(timezone) AS zone_hash")
+    keyed = _join_zones(rows, park_zones).selectExpr("*", f"zone_hash ^ ({micros} div {_WEEK}) AS zone_week")
+    # There are about 600 IANA zones, so however many parks there are, this has under a million short rows.
+    lookup = F.broadcast(_steady_offsets(park_zones.drop("park_id").distinct()))
+    offset = F.expr(f"coalesce(steady_offset, if(zone = 'UTC', 0, {exact_offset}))")
+    matched = keyed.join(lookup, "zone_week", "left")
+    return compute_once(matched, utc_offset=offset).drop("zone_hash", "zone_week", "steady_offset")
 
 
 def localize(rows: DataFrame, parks: DataFrame, instant: str = "timestamp_utc") -> DataFrame:
@@ -63,30 +69,25 @@ def localize(rows: DataFrame, parks: DataFrame, instant: str = "timestamp_utc")
     `local_hour`. No row is dropped; where the instant is null, so are its date and time.
     """
     micros = f"unix_micros(`{instant}`)"
-    offset = _steady_offset(micros, margin=0, otherwise=_offset_at(micros))
     local = f"({micros} + utc_offset)"
     time_of_day = f"pmod({local}, {DAY})"
-    return (
-        compute_once(_with_weekly_offsets(rows, parks), utc_offset=offset)
-        .drop("weekly_offsets")
-        .selectExpr(
-            "*",
-            f"date_from_unix_date(({local} - {time_of_day}) div {DAY}) AS local_date",
-            f"{time_of_day} AS time_of_day",
-            f"int({time_of_day} div {HOUR}) AS local_hour",
-        )
+    return _with_utc_offset(rows, parks, micros, _offset_at(micros)).selectExpr(
+        "*",
+        f"date_from_unix_date(({local} - {time_of_day}) div {DAY}) AS local_date",
+        f"{time_of_day} AS time_of_day",
+        f"int({time_of_day} div {HOUR}) AS local_hour",
     )
 
 
 def with_instant(rows: DataFrame, parks: DataFrame) -> DataFrame:
-    """Add `zone` and `timestamp_utc` to rows that have `local_date` and `time_of_day`.
+    """Add `zone`, `utc_offset` and `timestamp_utc` to rows that have `local_date` and `time_of_day`.
 
     A clock time that is repeated or skipped by a clock change takes the offset from before the change.
     """
     local = f"(unix_date(local_date) * {DAY} + time_of_day)"
-    exact = f"{local} - unix_micros(to_utc_timestamp(timestamp_micros({local}), zone))"
-    instant = F.timestamp_micros(F.expr(local) - _steady_offset(local, margin=DAY, otherwise=exact))
-    return compute_once(_with_weekly_offsets(rows, parks), timestamp_utc=instant).drop("weekly_offsets")
+    exact_offset = f"{local} - unix_micros(to_utc_timestamp(timestamp_micros({local}), zone))"
+    with_offset = _with_utc_offset(rows, parks, local, exact_offset)
+    return with_offset.selectExpr("*", f"timestamp_micros({local} - utc_offset) AS timestamp_utc")
 
 
 def local_readings(observations: DataFrame, parks: DataFrame) -> DataFrame:

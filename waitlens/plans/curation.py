@@ -81,8 +81,8 @@ def consolidate_years(spark: SparkSession, folder: str, years: Sequence[int] = H
     return read_yearly(spark, store)
 
 
-def validate_curated_rows(spark: SparkSession, folder: str) -> DataFrame:
+def validate_curated_rows(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Every curated row's typed id and time, and what is wrong with it."""
     curated = Tables(spark, folder)["curated_waits"]
-    checked, _ = validate.validate_curated_rows(curated, scratch_path(spark, "quarantine"))
+    checked, _ = validate.validate_curated_rows(curated, scratch_path(spark, "quarantine"), strict)
     return checked.select(*ORIGIN.names, "ride_id", "local_time", "problems")

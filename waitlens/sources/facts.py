@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from waitlens import folders
 from waitlens.operators.dedupe import anti_join_loaded
 from waitlens.operators.footprint import Footprint
-from waitlens.schemas import LONG, OBSERVATIONS, TEXT, schema
+from waitlens.schemas import FLAG, LONG, OBSERVATIONS, TEXT, schema
 from waitlens.sources.loads import LoadTable
 
 # What loaders record beside their rows so as not to take an input twice.
-LEDGERS = {"files": schema(file_path=TEXT), "snapshots": schema(snapshot_id=LONG)}
+LEDGERS = {"files": schema(file_path=TEXT), "snapshots": schema(snapshot_id=LONG, bad_payload=FLAG)}
 
 
 class FactTable(LoadTable):

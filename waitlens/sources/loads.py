@@ -55,7 +55,7 @@ def unique_load_name(job: str) -> str:
 class LoadTable:
     """An append-only table.
 
-    With a `time_column`, rows are filed by month and clustered by park and time. Parquet statistics then
+    With a `time_column`, rows are filed by month and sorted by park and time. Parquet statistics then
     skip other parks, without the many tiny files that a folder per park would give.
     """
 
@@ -70,11 +70,16 @@ class LoadTable:
         found = (_LOAD_FOLDER.search(path) for path in folders.matches(self.spark, f"{self.path}/load=*"))
         return {match["name"]: int(match["number"]) for match in found}
 
-    def append(self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None) -> int:
+    def append(
+        self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None, bulk: bool = False
+    ) -> int:
         """Store `rows` as the load `name`, unless it exists, and return how many were stored.
 
         `ledgers` are side tables, such as the files that the rows came from, which become visible in the
         same step as the rows. Without rows and ledgers, no load is made.
+
+        A load is written as few files as its months allow. A `bulk` load, which fills many files anyway,
+        also keeps each park's rows together in a few of them.
         """
         if not re.fullmatch(_LOAD_NAME, name):
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
@@ -83,7 +88,7 @@ class LoadTable:
             return 0
         target = f"{self.path}/load={_load_label(max(loads.values(), default=0) + 1, name)}"
         with folders.Draft(self.spark, target) as draft, _timestamp_statistics(rows.sparkSession):
-            written = self._write(rows.select(*self.schema.names), draft.path)
+            written = self._write(rows.select(*self.schema.names), draft.path, bulk)
             for kind, entries in (ledgers or {}).items():
                 entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
             if written or ledgers:
@@ -113,13 +118,14 @@ class LoadTable:
         entries = self.spark.read.schema(schema).parquet(*paths)
         return entries.withColumn("load", F.regexp_extract("_metadata.file_path", "/load=([^/]+)/_ledgers/", 1))
 
-    def _write(self, rows: DataFrame, path: str) -> int:
+    def _write(self, rows: DataFrame, path: str, bulk: bool) -> int:
         if self.time_column is None:
             tally = Tally(rows, written=F.count("*"))
             tally.rows.write.parquet(path)
         else:
             filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
-            tally = Tally(filed.hint("rebalance", "month", "park_id"), written=F.count("*"))
+            together = ("month", "park_id") if bulk else ("month",)
+            tally = Tally(filed.hint("rebalance", *together), written=F.count("*"))
             in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
             in_order.write.partitionBy("month").parquet(path)
         return tally.result()["written"]

@@ -31,15 +31,22 @@ _LINES = r"split(content, '\r?\n')"
 _HEADER_LINE = r"regexp_replace(substring_index(content, '\n', 1), r'\A\x{FEFF}|\r\z', '')"
 _HAS_DATA = r"content RLIKE r'\n(?!\r?\n|\z)'"
 
+# A comma and the field after it: group 1 is the inside of a quoted field, and group 2 a bare field. The
+# possessive quantifiers keep a long field from overflowing the pattern matcher's stack.
+_QUOTED_FIELD = r'"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)'
+_COMMA_AND_FIELD = rf",(?:{_QUOTED_FIELD}|([^,]*))"
+
 
 def _fields(line: str) -> str:
     """SQL for the unquoted fields of a line whose file has the column `delimiter`.
 
-    No field spans lines, so a line with quotes is first rewritten with a line feed before each value.
+    Most lines have no quotes and are simply split. The others are first rewritten with a line feed, which
+    no field can contain, before each value.
     """
-    field = r"""replace(r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*))', ',', delimiter)"""
-    values = rf"""replace(regexp_replace(concat(delimiter, {line}), {field}, '\n$1$2'), '""', '"')"""
-    return rf"""if(contains({line}, '"'), split(substring({values}, 2), '\n'), split({line}, delimiter))"""
+    pattern = f"replace(r'{_COMMA_AND_FIELD}', ',', delimiter)"
+    rewritten = rf"regexp_replace(concat(delimiter, {line}), {pattern}, '\n$1$2')"
+    unescaped = f"""replace(substring({rewritten}, 2), '""', '"')"""
+    return rf"""if(contains({line}, '"'), split({unescaped}, '\n'), split({line}, delimiter))"""
 
 
 def _with_header(files: DataFrame, header_line: str) -> DataFrame:

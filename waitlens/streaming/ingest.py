@@ -58,18 +58,20 @@ def collect_snapshots(
 ) -> StreamingQuery:
     """Append the entries of arriving feed responses to the fact table and to a CSV `backup`.
 
-    Each `snapshot_id` counts once, even if it is delivered again. Bad payloads are counted in the log.
+    Each `snapshot_id` counts once, even if it is delivered again. Bad payloads are counted in the log and
+    marked in the table's `snapshots` ledger.
     """
 
     def store(batch: DataFrame, name: str) -> None:
         parsed = stage(parse_snapshots(_unseen_snapshots(batch, table)), "responses")
-        figures = parsed.selectExpr("count(*) AS responses", "count_if(entries IS NULL) AS bad_payloads").first()
+        responses = parsed.selectExpr("snapshot_id", "entries IS NULL AS bad_payload")
+        figures = responses.selectExpr("count(*) AS responses", "count_if(bad_payload) AS bad_payloads").first()
         if not figures["responses"]:
             return
         readings = conform_schema(explode_entries(parsed), parks, "collected_at")
         # The fact table is written last, because its load is what marks the batch as done.
         _back_up(readings, f"{backup}/batch={name}")
-        appended = table.append(readings, name, {"snapshots": parsed.select("snapshot_id")})
+        appended = table.append(readings, name, {"snapshots": responses})
         report("collect_snapshots", {**figures.asDict(), "rows_appended": appended})
 
     return run.into(table, snapshots, store)
