@@ -21,6 +21,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
+    """Four cores, and a second attempt for failed tasks, as a cluster would give them."""
     settings = {
         # A zone with a half-hour clock change shows up any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
@@ -30,7 +31,7 @@ def spark():
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=400m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -6,14 +6,24 @@ import re
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from tests.helpers import observations, poll_file, reading, settings_of, write_files
+from tests.helpers import frame, observations, poll, poll_file, reading, settings_of, stored_files, values, write_files
+from waitlens import schemas
+from waitlens.jobs.reprocess import reprocess_polls
+from waitlens.operators.adapters import conform_schema
 from waitlens.operators.dedupe import anti_join_loaded
 from waitlens.operators.routing import route_uncurated_files, select_by_file_date
 from waitlens.plans.catalog import PLANS
 from waitlens.session import tune
+from waitlens.sources.curated import write_monthly
 from waitlens.sources.facts import FactTable
+from waitlens.sources.loads import LoadTable
+from waitlens.sources.tables import stream_parquet
 from waitlens.sources.text_files import scan_text_files
+from waitlens.streaming.ingest import clean_poll_stream
+from waitlens.streaming.runner import Run
 
 
 @pytest.fixture
@@ -112,6 +122,30 @@ def test_a_hot_reading_is_split_in_the_load_check(spark, explain):
         assert "skew=true" in explain(missing)
 
 
+def test_a_hot_month_is_written_by_several_tasks(spark, tmp_path, world):
+    copies = spark.range(0, 60_000, 1, 6).withColumn("park_id", F.lit(1)).drop("id")
+    polls = copies.join(frame(schemas.RAW_POLLS, poll(1, "2026-04-10 15:00", 5)), "park_id")
+    polls.to(schemas.RAW_POLLS).write.parquet(f"{tmp_path}/landing")
+    with settings_of(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        FactTable(spark, f"{tmp_path}/facts").append(conform_schema(polls, world.parks, "collected_at"), "hot")
+        write_monthly(reprocess_polls(polls, world.parks, world.rides), f"{tmp_path}/monthly")
+        arriving = stream_parquet(spark, f"{tmp_path}/landing", "raw_polls")
+        clean_poll_stream(arriving, world, f"{tmp_path}/streamed", Run(f"{tmp_path}/checkpoint"))
+    assert all(len(stored_files(tmp_path / output)) > 1 for output in ("facts", "monthly", "streamed"))
+
+
+def test_a_load_survives_tasks_that_die_half_way(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is gone")
+
+    columns = schemas.schema(id=schemas.LONG)
+    table = LoadTable(spark, str(tmp_path), columns)
+    assert table.append(spark.range(0, 1000, 1, 2).mapInArrow(die_on_first_attempt, columns), "retried") == 1000
+    assert values(table.read(), "id") == list(range(1000))
+
+
 @pytest.mark.parametrize("name", ["read_poll_files", "day_heatmap", "heatmap_by_ride", "heatmap_by_time"])
 def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, folder, explain, name):
     with settings_of(spark, {"spark.sql.adaptive.enabled": False}):
