@@ -78,7 +78,7 @@ def test_views_of_the_present_skip_old_rows_at_the_scan(spark, folder, explain,
 def test_a_stored_day_reads_only_its_month(spark, tmp_path, explain):
     table = FactTable(spark, str(tmp_path))
     table.append(observations(reading("2026-04-10", 5)), "only")
-    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2026-04-01", explain(table.scan(1, date(2026, 4, 10))))
+    assert re.search(r"PartitionFilters: \[[^]]*month#[^]]* = 2026-04-01", explain(table.scan(1, date(2026, 4, 10))))
 
 
 def test_files_are_chosen_before_they_are_opened(spark, tmp_path, world):

@@ -192,6 +192,11 @@ def test_an_incremental_load_adds_nothing_twice(world, table):
     assert rows(table.read(), "ride_id", "land", "wait_time") == [(0, "Outros", 3), (0, "Outros", 3), (10, "Cove", 1)]
 
 
+def test_dates_at_the_ends_of_the_calendar_load_once(world, table):
+    curated = edited(("a.csv", "10", 5, "0001-01-01", "00:00"), ("a.csv", "10", 5, "9999-12-31", "23:59"))
+    assert [load.load_incremental(curated, world, table).figures["rows_appended"] for _ in range(2)] == [2, 0]
+
+
 def test_replacing_months_reports_each_months_fate(tmp_path, world):
     store = str(tmp_path)
     reprocess.import_curated(edited(*[("x.csv", "?", None, f"2026-0{month}-05", "") for month in (3, 4, 4)]), store)

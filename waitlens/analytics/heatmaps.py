@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import gcd
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.clock import MINUTE, clock_label, floor_to, utc_midnight, wall_clock, whole
+from waitlens.functions.clock import MINUTE, clock_label, floor_to, two_digits, utc_midnight, wall_clock, whole
 from waitlens.functions.waits import is_stopped, mask_downtime, round_wait, scale_position
 from waitlens.operators.aliases import with_display_name
 from waitlens.operators.filters import drop_incomplete, filter_local_day, filter_local_hours
@@ -39,29 +40,37 @@ def day_heatmap(readings: DataFrame, aliases: DataFrame, widths: Sequence[int] =
     return heatmap_from_sums(single, aliases, widths)
 
 
+def _bucket_totals(start: int, width: int, step: int) -> str:
+    """SQL for one bucket of an hour, added up from slots of `step` minutes that all widths share."""
+    slots = range(start // step, (start + width) // step)
+    totals = [f"ifnull(sum(wait_sum) FILTER (WHERE slot = {slot}), 0)" for slot in slots]
+    counts = [f"sum(wait_count) FILTER (WHERE slot = {slot})" for slot in slots]
+    return f"""struct(
+        {width} AS bucket_minutes,
+        ':{start:02d}' AS start,
+        {" + ".join(totals)} AS total,
+        {" + ".join(f"ifnull({count}, 0)" for count in counts)} AS waits,
+        coalesce({", ".join(counts)}) IS NOT NULL AS seen
+    )"""
+
+
 def heatmap_from_sums(sums: DataFrame, aliases: DataFrame, widths: Sequence[int] = HEATMAP_WIDTHS) -> DataFrame:
     """`day_heatmap` for rows that each stand for `wait_count` waits adding up to `wait_sum`.
 
     Every bucket lies within one hour, so all widths come out of a single aggregation by hour.
     """
     _require_hour_divisors(*widths)
-    buckets = []
-    for width in widths:
-        for start in range(0, 60, width):
-            inside = f"FILTER (WHERE minute BETWEEN {start} AND {start + width - 1})"
-            buckets.append(
-                f"struct({width} AS bucket_minutes, ':{start:02d}' AS start,"
-                f" sum(wait_sum) {inside} AS total, sum(wait_count) {inside} AS waits)"
-            )
+    step = gcd(*widths)
+    buckets = ", ".join(_bucket_totals(start, width, step) for width in widths for start in range(0, 60, width))
     hours = (
         _charted(sums, aliases)
-        .withColumn("minute", whole("time_of_day", MINUTE) % 60)
+        .withColumn("slot", whole("time_of_day", step * MINUTE) % (60 // step))
         .groupBy("park_id", "local_date", "name", "local_hour")
-        .agg(F.expr(f"array({', '.join(buckets)}) AS buckets"))
+        .agg(F.expr(f"array({buckets}) AS buckets"), two_digits("local_hour").alias("hour"))
     )
     cells = (
-        hours.selectExpr("*", "lpad(local_hour, 2, '0') AS hour", "inline(buckets)")
-        .where("waits IS NOT NULL")
+        hours.selectExpr("*", "inline(buckets)")
+        .where("seen")
         .withColumn("wait", round_wait(F.try_divide("total", "waits")))
     )
     return cells.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,15 @@ def day_of(rows: DataFrame, time_column: str) -> Column:
 
 @dataclass(frozen=True)
 class Footprint:
-    """The days that a batch touches and, if there are few enough to broadcast, its exact park-days."""
+    """The days that a batch touches and, if there are few enough to broadcast, its exact park-days.
 
-    months: list[date]
-    first_day: date | None
-    last_day: date | None
-    park_days: DataFrame | None
+    Days, and the first days of `months`, are ISO text, because a mistyped year may not fit a Python date.
+    """
+
+    months: list[str]
+    first_day: str | None
+    last_day: str | None
+    park_days: DataFrame | None = None
 
     @classmethod
     def of(cls, batch: DataFrame, time_column: str, broadcast_limit: int = BROADCAST_LIMIT) -> Footprint:
@@ -36,15 +39,28 @@ class Footprint:
         days = batch.select("park_id", day_of(batch, time_column).alias("touched_day"))
         park_days = stage(days.distinct(), "footprint")
         size, months, first_day, last_day = park_days.selectExpr(
-            "count(*)", "collect_set(trunc(touched_day, 'month'))", "min(touched_day)", "max(touched_day)"
+            "count(*)",
+            "collect_set(string(trunc(touched_day, 'month')))",
+            "string(min(touched_day))",
+            "string(max(touched_day))",
         ).first()
         return cls(sorted(months), first_day, last_day, park_days if size <= broadcast_limit else None)
 
+    @classmethod
+    def around(cls, local_date: date) -> Footprint:
+        """The UTC days on which a local date can fall, in any zone."""
+        first, last = local_date - timedelta(days=1), local_date + timedelta(days=1)
+        return cls(sorted({str(day.replace(day=1)) for day in (first, last)}), str(first), str(last))
+
+    def covers_month(self, first_day: str) -> Column:
+        """Whether the month that begins on the date in the column `first_day` is touched."""
+        return F.col(first_day).cast("string").isin(self.months)
+
     def restrict(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Drop, without a shuffle, rows that lie outside the footprint. Some of those may remain."""
         if not self.months:
             return rows.limit(0)
-        start, end = F.lit(self.first_day), F.date_add(F.lit(self.last_day), 1)
+        start, end = F.to_date(F.lit(self.first_day)), F.date_add(F.to_date(F.lit(self.last_day)), 1)
         if rows.schema[time_column].dataType == INSTANT:
             start, end = utc_midnight(start), utc_midnight(end)
         in_range = rows.where((F.col(time_column) >= start) & (F.col(time_column) < end))

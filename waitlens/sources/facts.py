@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,7 @@ class FactTable(LoadTable):
 
     def scan(self, park_id: int | None = None, local_date: date | None = None) -> DataFrame:
         """The rows of one park, or of all; with `local_date`, only those within a day of that date."""
-        near = None
-        if local_date is not None:
-            first, last = local_date - timedelta(days=1), local_date + timedelta(days=1)
-            near = Footprint([first.replace(day=1), last.replace(day=1)], first, last, park_days=None)
-        rows = self.read(near)
+        rows = self.read(None if local_date is None else Footprint.around(local_date))
         return rows if park_id is None else rows.where(F.col("park_id") == park_id)
 
     def append_missing(self, readings: DataFrame, name: str) -> int:

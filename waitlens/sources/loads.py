@@ -138,7 +138,7 @@ class LoadTable:
         stored = self.spark.read.schema(columns).parquet(self.path)
         if near is None:
             return stored
-        return near.restrict(stored.where(F.col("month").isin(near.months)), self.time_column)
+        return near.restrict(stored.where(near.covers_month("month")), self.time_column)
 
 
 class UpsertTable(LoadTable):
