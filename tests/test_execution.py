@@ -112,7 +112,6 @@ def test_a_hot_reading_is_split_in_the_load_check(spark, explain):
 
     small_cluster = {
         "spark.sql.shuffle.partitions": 30,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }

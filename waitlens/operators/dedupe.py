@@ -64,7 +64,15 @@ def loaded_keys(stored: DataFrame) -> DataFrame:
     return seconds.selectExpr("park_id", "ride_id", "timestamp_seconds(second) AS second_utc")
 
 
+def without_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows whose `keys` no stored row has.
+
+    Stored readings compress so well that Spark would broadcast many millions of them on the strength of
+    their file size, so the join is always a shuffled one.
+    """
+    return incoming.join(stored.hint("merge"), list(keys), "left_anti")
+
+
 def anti_join_loaded(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming readings whose park, ride and UTC second aren't stored. Repeats among them all stay."""
-    missing = with_reading_key(incoming).join(loaded_keys(stored), READING_KEY, "left_anti")
-    return missing.select(*incoming.columns)
+    return without_stored(with_reading_key(incoming), loaded_keys(stored), READING_KEY).select(*incoming.columns)

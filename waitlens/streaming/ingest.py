@@ -14,7 +14,7 @@ from waitlens import folders
 from waitlens.functions.clock import wall_clock
 from waitlens.operators.adapters import conform_schema
 from waitlens.operators.cleaning import clean_polls
-from waitlens.operators.dedupe import READING_KEY, dedupe_per_minute, keep_first, with_reading_key
+from waitlens.operators.dedupe import READING_KEY, dedupe_per_minute, keep_first, with_reading_key, without_stored
 from waitlens.operators.filters import drop_incomplete
 from waitlens.operators.frames import use_all_cores
 from waitlens.operators.rides import filter_rides
@@ -104,7 +104,7 @@ def dedupe_polls(polls: DataFrame, table: LoadTable, run: Run) -> StreamingQuery
         firsts = dedupe_per_minute(batch)
         if table.loads():
             firsts = stage(firsts, "first-polls")
-            firsts = firsts.join(table.read_near(firsts), MINUTE_KEY.names, "left_anti")
+            firsts = without_stored(firsts, table.read_near(firsts), MINUTE_KEY.names)
         table.append(firsts, name)
 
     return run.into(table, polls.drop("is_open", "collected_at", "land"), store)
