@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.helpers import poll_file, rows, utc, values, write_files
-from waitlens import cli
+from tests.helpers import frame, observations, poll_file, reading, rows, utc, values, write_files
+from waitlens import cli, schemas
+from waitlens.jobs.publish import read_dataset
 from waitlens.sources.facts import FactTable
 
 CURATED_HEADER = "id,name,is_open,wait_time,data_local,hora_local"
@@ -25,10 +27,11 @@ def tables(tmp_path_factory, world):
 
 @pytest.fixture
 def run(spark, tables, tmp_path, capsys):
-    """Run a command line, in which `@` stands for the test's folder, and return the printed report."""
+    """Run a command line, in which `@` stands for the test's folder, and return the printed report, if any."""
 
-    def invoke(line: str) -> dict | None:
-        cli.main([*line.replace("@", f"{tmp_path}/").split(), "--tables", str(tables)], spark)
+    def invoke(line: str, with_tables: bool = True) -> dict | None:
+        words = line.replace("@", f"{tmp_path}/").split()
+        cli.main([*words, "--tables", str(tables)] if with_tables else words, spark)
         printed = capsys.readouterr().out.strip()
         return json.loads(printed) if printed else None
 
@@ -68,6 +71,27 @@ def test_loose_yearly_files_load_with_a_fixed_offset(spark, tmp_path, run):
     assert rows(stored, "ride_id", "timestamp_utc") == [(10, utc("2018-01-15 16:25"))]
 
 
+def test_from_a_backfill_to_a_dashboard_served_by_the_rollup(spark, tmp_path, run):
+    line = (7, "Comet", 20, "2026-04-10T06:00:00Z")
+    write_files(tmp_path, {"polls/fun_pier_2026-04-10.csv": poll_file(line, line)})
+    frame(schemas.LIVE_SNAPSHOTS).write.parquet(f"{tmp_path}/responses")
+    run("read-polls --polls @polls --output @lines", with_tables=False)
+    assert values(spark.read.parquet(f"{tmp_path}/lines"), "line_no") == [2, 3]
+    assert run("backfill-parks --polls @polls --table @facts --start 2026-04-01 --end 2026-04-30")["files_loaded"] == 1
+    assert run("compact --table @facts --output @new", with_tables=False)["rows_removed"] == 1
+    assert run("refresh-rollups --readings @new/observations --rollup @sums --run first")["buckets_written"] == 1
+    run("publish --table @new/observations --rollup @sums --snapshots @responses --output @views")
+    assert rows(read_dataset(spark, f"{tmp_path}/views", "daily_average"), "wait", "readings") == [(20, 1)]
+
+
+def test_today_is_the_date_in_the_park(spark, tmp_path, run):
+    now = datetime.now(UTC)
+    hourly = [reading(str(now + timedelta(hours=hours)), 5) for hours in range(-48, 49)]
+    observations(*hourly).write.parquet(f"{tmp_path}/history")
+    run("day --today --table @facts --history @history --output @today")
+    assert spark.read.parquet(f"{tmp_path}/today").count() == 24
+
+
 def test_help_lists_the_commands(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

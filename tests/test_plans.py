@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from importlib import import_module
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -30,6 +31,11 @@ def test_every_other_plan_has_a_test_of_its_own():
     assert untested == []
 
 
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in PLANS if f"`{name}`" not in listing] == []
+
+
 def test_name_match_keys(spark, folder, duck):
     counts = duck.sql("SELECT ride_name, count(*) FROM observations WHERE ride_name IS NOT NULL GROUP BY 1").fetchall()
     spellings = Counter(folded(name) for name, _ in counts)

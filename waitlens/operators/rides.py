@@ -116,9 +116,9 @@ def resolve_ride_id(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def count_names(rows: DataFrame) -> DataFrame:
-    """Each park's distinct `name`s, null included, with their `row_count`: enough to look each up only once."""
-    return rows.groupBy("park_id", "name").agg(F.count("*").alias("row_count"))
+def count_names(rows: DataFrame, column: str = "name") -> DataFrame:
+    """Each park's distinct names, null included, with their `row_count`: enough to look each up only once."""
+    return rows.groupBy("park_id", column).agg(F.count("*").alias("row_count"))
 
 
 def unmatched_names(resolved: DataFrame) -> DataFrame:

@@ -72,8 +72,7 @@ def follow_alias_chains(observations: DataFrame, aliases: DataFrame) -> DataFram
 
 def unmatched_recovered_names(legacy: DataFrame, split: DataFrame, rides: DataFrame, aliases: DataFrame) -> DataFrame:
     """The names for which the adapters of the two sources without ids find no ride, with the rows lost."""
-    legacy_names = count_names(legacy.withColumnRenamed("ride", "name")).withColumnRenamed("name", "spelt")
-    by_folded = resolve_by_folded_name(legacy_names, rides, "spelt").withColumn("name", F.col("spelt"))
+    by_folded = resolve_by_folded_name(count_names(legacy, "ride"), rides, "ride").withColumn("name", F.col("ride"))
     by_dictionary = resolve_ride_id(count_names(with_display_name(split, aliases)), listed_ride_dictionary(rides))
     from_legacy = unmatched_names(by_folded).selectExpr("'legacy_export' AS source", "*")
     return from_legacy.unionByName(unmatched_names(by_dictionary).selectExpr("'split_export' AS source", "*"))
