@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import evaluate, folded, frame, rows, unaccented, utc
 from waitlens.functions import clock, dates, parsing, paths, text, waits
 
+TEXT_FUNCTIONS = [text.fold_name, text.strip_accents, text.title_case, text.upper_case]
 LETTERS = "aZ09 -'\t\u00a0\u3000êÇżßẞﬁ™½ǆǅİıŉЙёÅゴコ\u3099ｶﾞ한क\u0941\u05c1\u0301\u0327😀𐐨"
 
 
@@ -20,11 +21,11 @@ LETTERS = "aZ09 -'\t\u00a0\u3000êÇżßẞﬁ™½ǆǅİıŉЙёÅゴコ\u3099
 @given(st.lists(st.text(LETTERS, max_size=12), min_size=60, max_size=60))
 @example([" Balanço ", "zig-zag's 3d", "Floß™", "ΟΔΟΣ ΜΑΣ", "ê" * 900])
 def test_text_functions_agree_with_python(names):
-    results = evaluate(F.array(text.fold_name("x"), text.strip_accents("x"), text.title_case("x")), "string", names)
-    assert results == [[folded(name), unaccented(name), name.title()] for name in names]
+    results = evaluate(F.array(*[function("x") for function in TEXT_FUNCTIONS]), "string", names)
+    assert results == [[folded(name), unaccented(name), name.title(), name.upper()] for name in names]
 
 
-@pytest.mark.parametrize("function", [text.fold_name, text.strip_accents, text.title_case])
+@pytest.mark.parametrize("function", TEXT_FUNCTIONS)
 def test_text_functions_keep_null(function):
     assert evaluate(function("x"), "string", [None]) == [None]
 
@@ -133,6 +134,10 @@ def test_crowd_levels_change_half_way_between_ticks():
     check(waits.crowd_level("x"), "long", cases)
 
 
+def test_file_names_are_lower_cased_in_every_script():
+    check(paths.lower_file_name("x"), "string", {"Ê/FUN_Pier.CSV": "fun_pier.csv", "a/FORÊT_Я.csv": "forêt_я.csv"})
+
+
 def test_path_parts():
     parts = F.struct(paths.folder_name("x"), paths.file_stem("x"), paths.file_slug("x"), paths.file_date("x"))
     found = evaluate(parts, "string", ["a/2026/fun_pier_2026-04-01.csv", "x_2026-02-30.csv", "a/03.csv.bak", "a.b/c"])

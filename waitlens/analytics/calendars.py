@@ -14,6 +14,7 @@ from waitlens.functions.dates import (
     weekday_name,
 )
 from waitlens.functions.waits import crowd_level
+from waitlens.rules import MONTH_NAMES
 
 WEEKDAY_COLUMNS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 ROWS_PER_MONTH = 6
@@ -73,4 +74,5 @@ def dominant_month(daily: DataFrame) -> DataFrame:
 def month_label_weeks(weeks: DataFrame) -> DataFrame:
     """Add to `dominant_month` a `label`: the month's name, on the last week that the month dominates."""
     last_week = F.max("week").over(Window.partitionBy("park_id", "year", "month"))
-    return weeks.withColumn("label", F.when(F.col("week") == last_week, F.upper(month_name("month"))))
+    label = month_name("month", [name.upper() for name in MONTH_NAMES])
+    return weeks.withColumn("label", F.when(F.col("week") == last_week, label))

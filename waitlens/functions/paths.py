@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ def file_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def lower_file_name(path: ColumnOrName) -> Column:
+    """The lower-cased file name. ASCII names, nearly all of them, skip the slow first call of Spark's `lower`."""
+    name = file_name(path)
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(name))
+
+
 def file_stem(path: ColumnOrName) -> Column:
     """The file name without its last extension."""
     return F.regexp_replace(file_name(path), r"\.[^.]*\z", "")

@@ -13,6 +13,8 @@ from waitlens.functions.columns import ColumnOrName
 
 # Spark SQL has no Unicode normalisation function, but it ships ICU and can call a static Java method.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
+# Spark's `upper` calls this class too, but first spends seconds in every new JVM on title-case tables.
+_CHARACTERS = "com.ibm.icu.lang.UCharacter"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 # Every combining character and every white-space character lies in the first two Unicode planes.
 _CODE_POINTS = range(0x20000)
@@ -33,8 +35,16 @@ def _white_space() -> str:
 
 
 def _decompose(text: ColumnOrName, compatibility: bool) -> Column:
-    decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
-    return F.when(F.isnotnull(text), decomposed)
+    return F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
+
+
+def _upper(text: ColumnOrName) -> Column:
+    return F.java_method(F.lit(_CHARACTERS), F.lit("toUpperCase"), text)
+
+
+def upper_case(name: ColumnOrName) -> Column:
+    """Full Unicode upper case, in which a letter such as `ß` becomes two."""
+    return F.when(F.isnotnull(name), _upper(name))
 
 
 def fold_name(name: ColumnOrName) -> Column:
@@ -44,12 +54,12 @@ def fold_name(name: ColumnOrName) -> Column:
     only in projections and filters, so select the key before joining on it.
     """
     bare = F.regexp_replace(_decompose(name, compatibility=True), _combining_pattern(), "")
-    return F.btrim(F.upper(bare), F.lit(_white_space()))
+    return F.when(F.isnotnull(name), F.btrim(_upper(bare), F.lit(_white_space())))
 
 
 def strip_accents(name: ColumnOrName) -> Column:
     """The NFD form without non-spacing marks. Case, spaces and ligatures stay."""
-    return F.regexp_replace(_decompose(name, compatibility=False), r"\p{Mn}", "")
+    return F.when(F.isnotnull(name), F.regexp_replace(_decompose(name, compatibility=False), r"\p{Mn}", ""))
 
 
 def title_case(name: ColumnOrName) -> Column:

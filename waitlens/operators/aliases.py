@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.functions.text import fold_name
+from waitlens.functions.text import fold_name, upper_case
 from waitlens.operators.substrings import with_contained_entries
 
 
@@ -37,7 +37,7 @@ def alias_folded(rows: DataFrame, aliases: DataFrame, column: str, into: str | N
 def alias_contains(rows: DataFrame, aliases: DataFrame, column: str, into: str | None = None) -> DataFrame:
     """Apply the `contains` rules, whose pattern must occur in the upper-cased name."""
     rules = aliases.where("match_kind = 'contains'").select("rule_no", "pattern", "canonical")
-    matched = with_contained_entries(rows, F.upper(column), rules, into="matching_rules")
+    matched = with_contained_entries(rows, upper_case(column), rules, into="matching_rules")
     canonical = F.expr("get(matching_rules, 0).canonical")
     return matched.withColumn(into or column, F.ifnull(canonical, column)).drop("matching_rules")
 

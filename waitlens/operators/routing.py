@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.columns import is_true
-from waitlens.functions.paths import file_date, file_name, file_slug
+from waitlens.functions.paths import file_date, file_name, file_slug, lower_file_name
 from waitlens.operators.rides import with_park_flag
 from waitlens.operators.substrings import with_contained_entries
 from waitlens.rules import DEFAULT_BACKFILL_WINDOW
@@ -21,7 +21,7 @@ def _spellings(parks: DataFrame) -> DataFrame:
 
 def _with_mentions(files: DataFrame, spellings: DataFrame) -> DataFrame:
     """Add the lower-cased `file_name`, its `file_date`, and the `mentions` among `spellings`, best first."""
-    named = files.withColumn("file_name", F.lower(file_name("file_path")))
+    named = files.withColumn("file_name", lower_file_name("file_path"))
     dated = named.withColumn("file_date", file_date("file_name"))
     return with_contained_entries(dated, F.col("file_name"), spellings, into="mentions")
 
