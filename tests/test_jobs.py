@@ -277,6 +277,9 @@ def test_compaction_accounts_for_every_row_and_keeps_the_ledger(spark, tmp_path,
     assert rows(table.read()) == rows(stored)
     again = compact.compact_observations(output.survivors, compact.Compaction.at(spark, f"{tmp_path}/again"))
     assert (again.figures["rows_kept"], again.figures["rows_removed"]) == (2, 0)
+    table.append(stored, "later")
+    with pytest.raises(RuntimeError, match="doesn't account"):
+        compact.compact_observations(table, output)
 
 
 def test_curation_gives_every_rejected_row_a_reason(spark, tmp_path, world):

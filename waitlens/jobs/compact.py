@@ -61,10 +61,11 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
     output.survivors.append(_survivors(keyed, duplicates), _LOAD, source.ledgers(), bulk=True)
 
     removed, conflicts = duplicates.selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
-    figures = {
+    fates = {
         "rows_kept": output.survivors.read().count(),
         "rows_removed": removed,
         "rows_incomplete": output.incomplete.read().count(),
-        "conflicting_keys": conflicts,
     }
-    return report("compact_observations", figures)
+    if sum(fates.values()) != stored.count():
+        raise RuntimeError(f"the output doesn't account for this input; has the table grown since? {fates}")
+    return report("compact_observations", {**fates, "conflicting_keys": conflicts})
