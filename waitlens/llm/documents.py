@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +20,16 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def text_digest() -> Column:
+    """A 128-bit fingerprint that the copies of a text share."""
+    return F.unhex(F.md5(whole_text()))
+
+
 def row_key() -> Column:
     """Tells documents apart even if ids are null or reused. Only rows with equal id and text share it."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add the columns of `results` to the documents for which `key` equals its column `key`; others get nulls."""
-    name = f"key_{uuid4().hex}"
-    results = results.withColumnRenamed("key", name)
-    keyed = docs.withColumn(name, key).drop(*[column for column in results.columns if column != name])
-    return keyed.join(results, name, "left").drop(name)
-
-
 def tuck(docs: DataFrame, **columns: Column) -> DataFrame:
     """Move the caller's columns into the struct `doc`, out of the way of working columns such as `columns`."""
     return docs.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in columns.items()])

@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.llm.documents import WORD, attach, row_key, tuck, untuck, whole_text
+from waitlens.llm.documents import WORD, row_key, tuck, untuck, whole_text
 from waitlens.scratch import stage
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """Sources share `budget` times the corpus's words by `weight`, and none is repeated over `max_rate` times.
+
+    `weight` is an expression over `source` and `source_size`. A few long documents can throw a small source far
+    off its target, so each source draws with the one of `seeds` that lands nearest, the lowest on a tie. Give one
+    seed for a single plain draw.
+    """
+
+    weight: Column
+    budget: float = 1.0
+    max_rate: float = 4.0
+    seeds: Sequence[int] = range(16)
+
+
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
     """Source weights given by name; the key None stands for documents without a source."""
     named = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
@@ -64,20 +80,7 @@ def _with_closest_seed(sized: DataFrame, rates: DataFrame, seeds: Sequence[int])
     return by_source.agg(F.array_min(F.array(*misses))["seed"].alias("seed"))
 
 
-def plan_mix(
-    docs: DataFrame, weight: Column, budget: float = 1.0, max_rate: float = 4.0, seeds: Sequence[int] = range(16)
-) -> DataFrame:
-    """Decide how many `copies` of each document a mix takes, so that sources contribute words by `weight`.
-
-    Also adds the document's `size` in words and its source's `source_size`, `target` and `rate`; see
-    `source_rates`. A document gets floor(rate) copies, and one more if a seeded hash of its id and text falls
-    below the rate's fraction. Reruns therefore agree, however the input is partitioned. A few long documents
-    can throw a small source far off its target, so each source uses the one of `seeds` that lands nearest,
-    the lowest on a tie. Give one seed for a single plain draw.
-
-    Null is a source like any other. Empty and null texts have size 0, and a source without words gets no
-    copies. Repeated rows all count and draw alike. Only the table of sources is ranked in a single task.
-    """
+def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = tuck(
         docs,
         key=F.struct(F.col("source").cast("string").alias("source")),
@@ -86,13 +89,27 @@ def plan_mix(
     )
     narrow = stage(sized.drop("doc"), "document-sizes")
     sizes = narrow.groupBy("key").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("key.source"))
-    rates = stage(source_rates(sizes, weight, budget, max_rate).drop("source"), "source-rates")
-    seeded = stage(_with_closest_seed(narrow, rates, seeds), "source-seeds")
-    planned = attach(sized, F.col("key"), seeded).withColumn("copies", _copies(F.col("seed")))
-    return untuck(planned, "size", "source_size", "target", "rate", "copies")
+    rates = stage(source_rates(sizes, recipe.weight, recipe.budget, recipe.max_rate).drop("source"), "source-rates")
+    seeded = stage(_with_closest_seed(narrow, rates, recipe.seeds), "source-seeds")
+    return sized.join(seeded, "key", "left").withColumn("copies", _copies(F.col("seed")))
 
 
-def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` as often as its `copies` say, numbered from 0 in `copy`."""
-    taken = planned.where(F.col("copies") > 0)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add how many `copies` of each document `mix_sources` emits.
+
+    Also adds the document's `size` in words, and its source's `source_size`, `target` and `rate`.
+    """
+    return untuck(_draw(docs, recipe), "size", "source_size", "target", "rate", "copies")
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of `docs`, unchanged, repeated or left out so that each source's words come near its target.
+
+    A document is emitted floor(rate) times, and once more if a seeded hash of its id and text falls below the
+    rate's fraction. Reruns therefore agree, however the input is partitioned.
+
+    Null is a source like any other. Empty and null texts have size 0, and a source without words gets no
+    copies. Repeated rows all count and draw alike. Only the table of sources is ranked in a single task.
+    """
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return untuck(_draw(docs, recipe).withColumn("copy", copy))

@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.llm.decontamination import find_leaks, flag_contaminated
+from waitlens.llm.labels import in_fold
+from waitlens.llm.language_model import score_against_corpus
 from waitlens.llm.licenses import scan_licenses
-from waitlens.llm.mixing import cyclic_weights, plan_mix
+from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
+from waitlens.llm.mixing import Recipe, cyclic_weights, plan_mix
+from waitlens.llm.near_duplicates import Similarity, mark_near_duplicates
+from waitlens.llm.quality_classifier import QualityModel, score_quality, train_quality_classifier
 from waitlens.llm.quality_rules import apply_quality_rules, build_references
 from waitlens.llm.sharding import assign_shards
+from waitlens.llm.toxicity import score_toxicity, train_toxicity
+
+# The fold whose labels each classifier never sees, and the number of folds.
+_TOXICITY_HOLD_OUT = (0, 5)
+_QUALITY_HOLD_OUT = (2, 4)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,9 +31,28 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text", *columns)
 
 
-def plan_training_mix(docs: DataFrame) -> DataFrame:
+def standard_recipe() -> Recipe:
     """The standard mix: 150% of the words, sources weighing 5, 2 and 1 in turn, and no text more than twice."""
-    return plan_mix(docs, cyclic_weights((5, 2, 1)), budget=1.5, max_rate=2)
+    return Recipe(cyclic_weights((5, 2, 1)), budget=1.5, max_rate=2)
+
+
+def fit_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
+    """The quality classifier, trained on those of `docs` that are labelled and not held out."""
+    return train_quality_classifier(docs, read_table(spark, folder, "labels").where(~in_fold(*_QUALITY_HOLD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth are `held_out` from training, to measure accuracy on."""
+    docs, held_out = _documents(spark, folder), in_fold(*_TOXICITY_HOLD_OUT)
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good. A quarter are `held_out` from training, to measure accuracy on."""
+    docs = _documents(spark, folder)
+    scored = score_quality(docs, fit_quality_model(spark, docs, folder))
+    return scored.select("doc_id", in_fold(*_QUALITY_HOLD_OUT).alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +67,31 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.withColumn("n_matches", F.size("matches").cast("long")).drop("text", "matches")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are linked by 85% of their shingles, and whether it is the one to keep."""
+    return mark_near_duplicates(_documents(spark, folder), Similarity(percent=85)).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it stands or with other numbers, names and units."""
+    docs = _documents(spark, folder)
+    return flag_contaminated(docs, find_leaks(docs, read_table(spark, folder, "benchmark"))).drop("text")
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs in other documents."""
+    docs = _documents(spark, folder)
+    return drop_recurring_lines(docs, find_recurring_lines(docs))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of all the other documents."""
+    return score_against_corpus(_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's size and target."""
-    planned = plan_training_mix(_documents(spark, folder, "source"))
+    planned = plan_mix(_documents(spark, folder, "source"), standard_recipe())
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 

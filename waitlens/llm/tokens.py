@@ -48,9 +48,10 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """64-bit values as one `array<bigint>` per run."""
-    return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values.view(np.int64))
+def as_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """The values as one Spark array per run. Hashes become signed."""
+    signed = values.view(np.int64) if values.dtype == np.uint64 else values
+    return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), signed)
 
 
 def ngrams(hashes: np.ndarray, owners: np.ndarray, offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
