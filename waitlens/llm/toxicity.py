@@ -32,9 +32,9 @@ class Training:
     the labelled ids that are used, `shard_bytes` the text in one task, and `max_weights` the model.
     """
 
-    alpha: float = 2.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 10.0
     l2: float = 0.0
     epochs: int = 10
     min_documents: int = 3
