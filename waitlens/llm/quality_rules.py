@@ -32,7 +32,7 @@ class References:
     """
 
     languages: DataFrame
-    pooled_classes: list[float]
+    pooled_classes: list[int]
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def _with_rest(counts: str, total: Column) -> Column:
 def _median_classes() -> Column:
     """Each class's median share of a document, in thousandths, so that the aggregate's state stays small."""
     shares = [F.round(F.try_divide(F.col("classes")[index] * 1000.0, "length")) for index in range(_CLASS_COUNT)]
-    return F.array(*[F.zeroifnull(F.median(share)) for share in shares])
+    return F.array(*[F.zeroifnull(F.ceil(F.median(share))) for share in shares])
 
 
 def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2000) -> References:
@@ -102,7 +102,7 @@ def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2
         F.col("top.word").alias("common_words"),
         _with_rest("top.count", F.col("total")).alias("usual_words"),
     )
-    return References(stage(languages, "languages"), pooled.usual_classes if pooled else [0.0] * _CLASS_COUNT)
+    return References(stage(languages, "languages"), pooled.usual_classes if pooled else [0] * _CLASS_COUNT)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
