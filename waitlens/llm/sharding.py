@@ -42,7 +42,7 @@ def _split_buckets(entries: DataFrame, top: int, limit: int) -> DataFrame:
     buckets = paths.groupBy("depth", "prefix").agg(*_bucket_totals(), F.collect_list("cell").alias("cells"))
     splits = (F.col("bytes") > limit) & (F.col("lowest") < F.col("highest"))
     offers = buckets.withColumn("bucket", F.struct(splits.alias("splits"), "depth", "prefix", "bytes"))
-    offers = offers.select(F.explode("cells").alias("cell"), "bucket")
+    offers = offers.where(~splits | (F.col("depth") == bottom)).select(F.explode("cells").alias("cell"), "bucket")
     return offers.groupBy("cell").agg(F.min("bucket").alias("bucket")).select("bucket.*").distinct()
 
 
