@@ -106,9 +106,11 @@ def alphanumeric(data: np.ndarray) -> np.ndarray:
     digit, folded = is_digit(data), data | 0x20
     inside = digit | (data >= 0x80) | ((folded >= ord("a")) & (folded <= ord("z")))
     inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))
-    # These bytes lead U+0080 to U+00BF and U+2000 to U+2FFF, which hold spaces, punctuation and symbols.
-    for lead, width in ((0xC2, 2), (0xE2, 3)):
-        inside[np.flatnonzero(data == lead)[:, None] + np.arange(width)] = False
+    # U+0080 to U+00BF, U+2000 to U+20FF and U+21C0 to U+2BFF hold spaces, punctuation and symbols.
+    inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
+    leads = np.flatnonzero(data == 0xE2)
+    block = data[leads + 1]
+    inside[leads[(block <= 0x83) | ((block >= 0x87) & (block <= 0xAF))][:, None] + np.arange(3)] = False
     return inside
 
 
