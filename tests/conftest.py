@@ -14,6 +14,9 @@ from waitlens import schemas
 from waitlens.session import build_session
 from waitlens.sources.tables import Dimensions
 
+# Tests run many small plans once each, for which the optimising compiler costs more than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=400m -XX:TieredStopAtLevel=1"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the subfolder of TEST_DATA_DIR to run the plans on")
@@ -29,7 +32,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")

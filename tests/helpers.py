@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -110,14 +111,35 @@ def stop_at_call(owner: object, name: str, call: int = 1):
 
 @contextmanager
 def settings_of(spark: SparkSession, settings: dict):
-    """A context in which the session has other values for settings that it otherwise leaves unset."""
+    """A context in which the session has other values for some settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def records_read(spark: SparkSession):
+    """A context that gives a list, and at its end fills it with the records that each of its stages read from files."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    scala_context = context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = scala_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    known = [stage for stage in sorted(stages) if context.statusTracker().getStageInfo(stage)]
+    counts += [scala_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known]
 
 
 def folded(name: str) -> str:

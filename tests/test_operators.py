@@ -17,7 +17,7 @@ from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings, localize, with_fixed_offset, with_instant
 from waitlens.operators.series import with_neighbours
 from waitlens.operators.snapshots import flatten_snapshots, parse_snapshots
-from waitlens.operators.substrings import with_contained_entries
+from waitlens.operators.substrings import MAX_ENTRIES, with_contained_entries
 
 ZONES = ["America/New_York", "America/Sao_Paulo", "Australia/Lord_Howe", "Asia/Kolkata", "Asia/Tehran", "Africa/Cairo"]
 
@@ -105,8 +105,13 @@ def test_calendar_entries_admit_a_reading_once(world):
     assert values(opening_hours.keep_open_days(table, calendar), "ride_name") == on_open_days
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 0], ids=["inlined", "joined"])
-def test_substring_lookup_agrees_with_brute_force(inline_limit):
+def test_an_oversized_substring_list_is_refused(spark):
+    entries = spark.range(MAX_ENTRIES + 1).selectExpr("string(id) AS pattern")
+    with pytest.raises(ValueError, match="at most"):
+        with_contained_entries(frame("text string"), F.col("text"), entries, "found")
+
+
+def test_substring_lookup_agrees_with_brute_force():
     chance = random.Random(3)
 
     def word(longest: int) -> str:
@@ -115,7 +120,7 @@ def test_substring_lookup_agrees_with_brute_force(inline_limit):
     texts = [word(30) for _ in range(80)] * 2 + ["", None]
     entries = list(enumerate([word(4) for _ in range(25)] + [text[2:14] for text in texts[:10]] + [""]))
     table, patterns = frame("n int, text string", *enumerate(texts)), frame("rank long, pattern string", *entries)
-    matched = with_contained_entries(table, F.col("text"), patterns, "found", inline_limit)
+    matched = with_contained_entries(table, F.col("text"), patterns, "found")
     expected = [[rank for rank, pattern in entries if text is not None and pattern in text] for text in texts]
     assert rows(matched, "n", "found.rank") == list(enumerate(expected))
 

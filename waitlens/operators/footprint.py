@@ -12,7 +12,7 @@ from waitlens.functions.clock import utc_date, utc_midnight
 from waitlens.schemas import INSTANT
 from waitlens.scratch import stage
 
-# The most park-days that are broadcast; a million take a few tens of megabytes.
+# The most park-days that are broadcast; a million take a few tens of megabytes. More are shuffled.
 BROADCAST_LIMIT = 1_000_000
 
 
@@ -23,7 +23,7 @@ def day_of(rows: DataFrame, time_column: str) -> Column:
 
 @dataclass(frozen=True)
 class Footprint:
-    """The days that a batch touches and, if there are few enough to broadcast, its exact park-days.
+    """The days that a batch touches and, unless all parks are meant, its exact park-days.
 
     Days, and the first days of `months`, are ISO text, because a mistyped year may not fit a Python date.
     """
@@ -44,7 +44,8 @@ class Footprint:
             "string(min(touched_day))",
             "string(max(touched_day))",
         ).first()
-        return cls(sorted(months), first_day, last_day, park_days if size <= broadcast_limit else None)
+        join = "broadcast" if size <= broadcast_limit else "merge"
+        return cls(sorted(months), first_day, last_day, park_days.hint(join))
 
     @classmethod
     def around(cls, local_date: date) -> Footprint:
@@ -57,7 +58,7 @@ class Footprint:
         return F.col(first_day).cast("string").isin(self.months)
 
     def restrict(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """Drop, without a shuffle, rows that lie outside the footprint. Some of those may remain."""
+        """Drop the rows that lie outside the footprint."""
         if not self.months:
             return rows.limit(0)
         start, end = F.to_date(F.lit(self.first_day)), F.date_add(F.to_date(F.lit(self.last_day)), 1)
@@ -67,5 +68,5 @@ class Footprint:
         if self.park_days is None:
             return in_range
         dated = in_range.withColumn("touched_day", day_of(rows, time_column))
-        touched = dated.join(F.broadcast(self.park_days), ["park_id", "touched_day"], "left_semi")
+        touched = dated.join(self.park_days, ["park_id", "touched_day"], "left_semi")
         return touched.select(*rows.columns)

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with no rows, which the optimizer knows to be empty."""
@@ -23,14 +21,3 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores before work that is heavy per row.
-
-    A few megabytes of Parquet are often one row group, which only one task can read. A large input has
-    enough of them, so it is never shuffled by this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return scan.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else scan

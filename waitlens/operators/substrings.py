@@ -6,61 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from waitlens.scratch import stage
+MAX_ENTRIES = 50_000
 
-# Up to this many entries travel inside the plan; more are joined.
-INLINE_LIMIT = 1_000
-# Joined entries are looked up by their first few characters and then checked in full.
-_ANCHOR_LENGTH = 8
 
-
-def with_contained_entries(
-    rows: DataFrame, text: Column, entries: DataFrame, into: str, inline_limit: int = INLINE_LIMIT
-) -> DataFrame:
+def with_contained_entries(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> DataFrame:
     """Add the column `into`: the rows of `entries` whose `pattern` occurs literally in `text`.
 
     It is an array of structs sorted by the columns of `entries`, so with a rank as their first column
     the best match comes first. It is empty where nothing matches or the text is null.
 
-    A short list becomes a literal. That needs no shuffle, and a filter on the result can still prune the
-    files of a scan. A longer list is matched by an equi-join, with the same result.
+    The entries, a hand-kept list, become a literal. That needs no shuffle, works on streams, and lets a filter
+    on the result prune the files of a scan. More than `MAX_ENTRIES` of them are an error.
     """
-    listed = entries.select(F.to_json(F.struct("*"))).limit(inline_limit + 1).collect()
-    if len(listed) > inline_limit:
-        matched = _join_entries(rows, text, entries, into)
-    else:
-        as_json = "[" + ",".join({entry for (entry,) in listed}) + "]"
-        literal = F.sort_array(F.from_json(F.lit(as_json), ArrayType(entries.schema)))
-        matched = rows.withColumn(into, _search(text, literal))
-    return matched.withColumn(into, F.coalesce(into, F.array()))
-
+    listed = entries.select(F.to_json(F.struct("*"))).limit(MAX_ENTRIES + 1).collect()
+    if len(listed) > MAX_ENTRIES:
+        raise ValueError(f"a substring lookup takes at most {MAX_ENTRIES} entries")
+    as_json = "[" + ",".join({entry for (entry,) in listed}) + "]"
+    literal = F.sort_array(F.from_json(F.lit(as_json), ArrayType(entries.schema)))
 
-def _search(text: Column, entries: Column) -> Column:
     def matches_of(value: Column) -> Column:
-        return F.filter(entries, lambda entry: F.contains(value, entry["pattern"]))
+        return F.filter(literal, lambda entry: F.contains(value, entry["pattern"]))
 
     # Passing the text as a lambda argument evaluates it once per row instead of once per entry.
-    return F.transform(F.array(text), matches_of)[0]
-
-
-def _join_entries(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> DataFrame:
-    """Join every stretch of each distinct text to the entries whose pattern begins with that stretch."""
-    anchored = entries.select(
-        F.substring("pattern", 1, _ANCHOR_LENGTH).alias("anchor"), F.struct("*").alias("entry")
-    )
-    lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
-    searched = rows.withColumn("searched", text)
-    stretches = (
-        searched.select("searched")
-        .distinct()
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("start", F.expr("explode(sequence(1, greatest(length(searched) - length + 1, 1)))"))
-        .selectExpr("searched", "substring(searched, start, length) AS anchor")
-    )
-    matches = (
-        stretches.join(anchored, "anchor")
-        .where("contains(searched, entry.pattern)")
-        .groupBy("searched")
-        .agg(F.sort_array(F.collect_set("entry")).alias(into))
-    )
-    return searched.join(stage(matches, "substring-matches"), "searched", "left").drop("searched")
+    return rows.withColumn(into, F.transform(F.array(text), matches_of)[0])

@@ -14,7 +14,7 @@ from waitlens.sources.tables import Tables
 
 def poll_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every poll file's dialect, whether it can be loaded, and how many lines are lost or padded."""
-    return files.poll_file_audit(Tables(spark, folder).for_parsing("poll_files"))
+    return files.poll_file_audit(Tables(spark, folder)["poll_files"])
 
 
 def route_poll_files(spark: SparkSession, folder: str) -> DataFrame:

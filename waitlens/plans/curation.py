@@ -18,7 +18,7 @@ from waitlens.sources.tables import Tables
 
 def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all poll files as one typed table."""
-    return parse_files(Tables(spark, folder).for_parsing("poll_files"), POLL_LINE)
+    return parse_files(Tables(spark, folder)["poll_files"], POLL_LINE)
 
 
 def adapt_legacy_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def dedupe_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def clean_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly store that cleaning the poll files gives."""
     tables, store = Tables(spark, folder), scratch_path(spark, "monthly")
-    clean.clean_monthly(tables.for_parsing("poll_files"), tables.dimensions(), store)
+    clean.clean_monthly(tables["poll_files"], tables.dimensions(), store)
     return read_monthly(spark, store).drop("year", "month")
 
 

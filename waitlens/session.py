@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 # Readings compress to about three bytes each, so Spark's smallest units of work, which are a few megabytes,
 # would leave a million rows to one core. Inputs that fill the cluster anyway are unaffected.
-TUNING = {
+_TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even when the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default Parquet type for instants has no statistics, so a scan couldn't skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _START_UP = {
@@ -26,15 +28,14 @@ _START_UP = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those `TUNING` settings that the session's owner has not set."""
-    for setting, value in TUNING.items():
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session, tuned wherever its owner hasn't chosen. Leave `master` out under `spark-submit`.
+
+    Nothing else in the library changes a session's settings.
+    """
+    builder = SparkSession.builder.appName("waitlens").config(map={**_START_UP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in _TUNING.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
-
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a tuned session. Leave `master` out under `spark-submit`."""
-    builder = SparkSession.builder.appName("waitlens").config(map={**_START_UP, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())

@@ -6,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators.frames import use_all_cores
 from waitlens.schemas import TABLES
-from waitlens.session import tune
 
 
 @dataclass(frozen=True)
@@ -28,9 +26,6 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
@@ -38,10 +33,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name), name)
 
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table of whole documents, of which even one small file is enough work for all cores."""
-        return use_all_cores(self[name])
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that delivers each of its files once."""
         # A file stream refuses the path of a single file, but accepts a pattern that matches only it.

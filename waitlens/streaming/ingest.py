@@ -16,7 +16,6 @@ from waitlens.operators.adapters import conform_schema
 from waitlens.operators.cleaning import clean_polls
 from waitlens.operators.dedupe import READING_KEY, dedupe_per_minute, keep_first, with_reading_key, without_stored
 from waitlens.operators.filters import drop_incomplete
-from waitlens.operators.frames import use_all_cores
 from waitlens.operators.rides import filter_rides
 from waitlens.operators.routing import route_files_to_parks
 from waitlens.operators.snapshots import explode_entries, parse_snapshots
@@ -82,7 +81,7 @@ def merge_poll_files(files: DataFrame, parks: DataFrame, table: FactTable, run:
     line = pick(POLL_LINE, "id", "name", "is_open", "wait_time", "collected_at", "land")
 
     def store(batch: DataFrame, name: str) -> None:
-        routed = route_files_to_parks(use_all_cores(batch), parks).where("park_id IS NOT NULL")
+        routed = route_files_to_parks(batch, parks).where("park_id IS NOT NULL")
         found = tally_files(describe_files(routed.select("file_path", "content", "park_id")))
         polls = drop_incomplete(parse_described(found.rows, line), "id", "collected_at")
         readings = with_reading_key(conform_schema(polls, parks, "collected_at"))
