@@ -147,3 +147,17 @@ def test_path_parts():
         ("a", "03.csv", None, None),
         ("a.b", "c", None, None),
     ]
+
+
+def test_case_mapping_ignores_the_locale_of_the_machine(spark):
+    mapped = F.array(*[change("x") for change in (text.fold_name, text.upper_case, text.lower_case, text.title_case)])
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(mapped, "string", ["Spin II", "ícy iéI"]) == [
+            ["SPIN II", "SPIN II", "spin ii", "Spin Ii"],
+            ["ICY IEI", "ÍCY IÉI", "ícy iéi", "Ícy Iéi"],
+        ]
+    finally:
+        locale.setDefault(before)

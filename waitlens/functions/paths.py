@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waitlens.functions.columns import ColumnOrName
 from waitlens.functions.parsing import parse_date
+from waitlens.functions.text import lower_case
 
 _DATED_SUFFIX = r"_(\d{4}-\d\d-\d\d)\.csv\z"
 
@@ -19,10 +18,8 @@ def file_name(path: ColumnOrName) -> Column:
 
 
 def lower_file_name(path: ColumnOrName) -> Column:
-    """The lower-cased file name. ASCII names, nearly all of them, skip the slow first call of Spark's `lower`."""
-    name = file_name(path)
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(name))
+    """The lower-cased file name."""
+    return lower_case(file_name(path))
 
 
 def file_stem(path: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 from itertools import groupby
 
@@ -13,8 +14,6 @@ from waitlens.functions.columns import ColumnOrName
 
 # Spark SQL has no Unicode normalisation function, but it ships ICU and can call a static Java method.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
-# Spark's `upper` calls this class too, but first spends seconds in every new JVM on title-case tables.
-_CHARACTERS = "com.ibm.icu.lang.UCharacter"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 # Every combining character and every white-space character lies in the first two Unicode planes.
 _CODE_POINTS = range(0x20000)
@@ -38,23 +37,29 @@ def _decompose(text: ColumnOrName, compatibility: bool) -> Column:
     return F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
 
 
-def _upper(text: ColumnOrName) -> Column:
-    return F.java_method(F.lit(_CHARACTERS), F.lit("toUpperCase"), text)
+def _in_root_locale(change_case: Callable[[Column], Column], text: ColumnOrName) -> Column:
+    """Under the default collation Spark maps case by the JVM's locale, so a Turkish machine would turn `i` into `İ`."""
+    return change_case(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
 
 
 def upper_case(name: ColumnOrName) -> Column:
     """Full Unicode upper case, in which a letter such as `ß` becomes two."""
-    return F.when(F.isnotnull(name), _upper(name))
+    return _in_root_locale(F.upper, name)
+
+
+def lower_case(name: ColumnOrName) -> Column:
+    """Full Unicode lower case."""
+    return _in_root_locale(F.lower, name)
 
 
 def fold_name(name: ColumnOrName) -> Column:
     """The key under which spellings that differ in case, accents, ligatures or outer spaces are equal.
 
-    It is the NFKD form without combining characters, upper-cased and trimmed. Spark accepts Java calls
-    only in projections and filters, so select the key before joining on it.
+    It is the NFKD form without combining characters, upper-cased and trimmed. It takes a Java call,
+    which is slow and which filters can't be pushed past, so apply it to distinct names rather than to readings.
     """
     bare = F.regexp_replace(_decompose(name, compatibility=True), _combining_pattern(), "")
-    return F.when(F.isnotnull(name), F.btrim(_upper(bare), F.lit(_white_space())))
+    return F.when(F.isnotnull(name), F.btrim(upper_case(bare), F.lit(_white_space())))
 
 
 def strip_accents(name: ColumnOrName) -> Column:
@@ -65,4 +70,4 @@ def strip_accents(name: ColumnOrName) -> Column:
 def title_case(name: ColumnOrName) -> Column:
     """Capitalise every run of cased letters, also after a hyphen, digit or apostrophe."""
     runs = F.regexp_extract_all(name, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.array_join(F.transform(runs, lambda run: _in_root_locale(F.initcap, run)), "")

@@ -19,6 +19,7 @@ from waitlens.operators.rides import assign_park_by_ride
 from waitlens.operators.routing import files_naming_curated_parks
 from waitlens.reports import Report, Tally, report
 from waitlens.schemas import ORIGIN, POLL_LINE, pick
+from waitlens.scratch import stage
 from waitlens.sources.curated import write_monthly
 from waitlens.sources.loose_csv import describe_files, parse_described, skipped_files, tally_files
 from waitlens.sources.tables import Dimensions
@@ -75,7 +76,8 @@ def unify_sources(sources: Sources, dimensions: Dimensions, store: str) -> Repor
     recovered = adapt_recovered(sources, dimensions)
     firsts = first_per_local_minute(_own_polls(found.rows, dimensions), *recovered.values())
     unique = Tally(firsts, ride_minutes=F.count("*"), duplicates_removed=F.expr("ifnull(sum(removed), 0)"))
-    valid = keep_operating_hours(filter_wait_range(unique.rows), dimensions.calendar)
+    in_hours = keep_operating_hours(filter_wait_range(unique.rows), dimensions.calendar)
+    valid = stage(in_hours.select("park_id", "id", "name", "wait_time", "local_date", "time_of_day"), "unified")
     named = alias_folded(valid, dimensions.aliases, "name").withColumn("is_open", derive_open_flag("from_wait"))
     kept = Tally(as_curated(named), rows_written=F.count("*"))
     write_monthly(kept.rows, store)

@@ -19,19 +19,24 @@ def winning_rules(aliases: DataFrame, match_kind: str) -> DataFrame:
     return rules.groupBy("pattern").agg(F.min_by("canonical", "rule_no").alias("canonical"))
 
 
-def _replace(rows: DataFrame, rules: DataFrame, key: Column, column: str, into: str | None) -> DataFrame:
-    matched = rows.withColumn("pattern", key).join(rules, "pattern", "left")
+def _replace(rows: DataFrame, rules: DataFrame, column: str, into: str | None) -> DataFrame:
+    matched = rows.withColumn("pattern", F.col(column)).join(rules, "pattern", "left")
     return matched.withColumn(into or column, F.ifnull("canonical", column)).drop("pattern", "canonical")
 
 
 def alias_exact(rows: DataFrame, aliases: DataFrame, column: str, into: str | None = None) -> DataFrame:
     """Apply the `exact` rules, whose pattern must be identical to the name."""
-    return _replace(rows, winning_rules(aliases, "exact"), F.col(column), column, into)
+    return _replace(rows, winning_rules(aliases, "exact"), column, into)
 
 
 def alias_folded(rows: DataFrame, aliases: DataFrame, column: str, into: str | None = None) -> DataFrame:
-    """Apply the `folded` rules, whose pattern must equal the folded name."""
-    return _replace(rows, winning_rules(aliases, "folded"), fold_name(column), column, into)
+    """Apply the `folded` rules, whose pattern must equal the folded name.
+
+    Each distinct name is folded once, which reads `column` a second time; stage `rows` if they are costly.
+    """
+    names = rows.select(F.col(column).alias("spelling")).distinct().withColumn("pattern", fold_name("spelling"))
+    matched = names.join(winning_rules(aliases, "folded"), "pattern")
+    return _replace(rows, matched.selectExpr("spelling AS pattern", "canonical"), column, into)
 
 
 def alias_contains(rows: DataFrame, aliases: DataFrame, column: str, into: str | None = None) -> DataFrame:

@@ -63,10 +63,11 @@ def folded_rides(rides: DataFrame) -> DataFrame:
 def resolve_by_folded_name(rows: DataFrame, rides: DataFrame, column: str) -> DataFrame:
     """Add the `id` and proper `name` of the ride spelt in `column`, whatever its case and accents.
 
-    Both are null where the park has no such ride.
+    Both are null where the park has no such ride. Each distinct spelling is looked up once.
     """
-    keyed = rows.withColumn("folded", fold_name(column))
-    return keyed.join(folded_rides(rides), ["park_id", "folded"], "left").drop("folded")
+    spellings = rows.select("park_id", column).distinct().withColumn("folded", fold_name(column))
+    known = spellings.join(folded_rides(rides), ["park_id", "folded"]).drop("folded")
+    return rows.join(known, ["park_id", column], "left")
 
 
 def listed_ride_dictionary(rides: DataFrame) -> DataFrame:
@@ -107,13 +108,13 @@ def resolve_ride_id(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("park_id", "unaccented")
         .agg(F.max_by("id", "precedence").alias("loose_id"))
     )
-    return (
-        rows.join(exact, ["park_id", "name"], "left")
-        .withColumn("unaccented", F.when(F.isnull("exact_id"), strip_accents("name")).otherwise(F.col("name")))
-        .join(loose, ["park_id", "unaccented"], "left")
-        .withColumn("id", F.ifnull("exact_id", "loose_id"))
-        .drop("exact_id", "loose_id", "unaccented")
+    spellings = rows.select("park_id", "name").distinct().withColumn("unaccented", strip_accents("name"))
+    ids = (
+        spellings.join(loose, ["park_id", "unaccented"])
+        .join(exact, ["park_id", "name"], "left")
+        .selectExpr("park_id", "name", "ifnull(exact_id, loose_id) AS id")
     )
+    return rows.join(ids, ["park_id", "name"], "left")
 
 
 def count_names(rows: DataFrame, column: str = "name") -> DataFrame:
