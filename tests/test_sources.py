@@ -43,6 +43,7 @@ MIXED_FILES = {
     "header_only.csv": f"{POLL_HEADER}\r\n\r\n",
     "binary.csv": b"id,name\n5,fine\n5,\xff\xfe\n",
     "old.csv.bak": "id\n6\n",
+    "zero.csv": "",
 }
 
 
@@ -61,6 +62,7 @@ def test_a_tree_of_mixed_dialects_reads_as_one_table(spark, tmp_path):
         ("header_only.csv", "empty"),
         ("no_id.csv", "no_id"),
         ("old.csv.bak", "not_csv"),
+        ("zero.csv", "empty"),
     ]
     audit = poll_file_audit(scan_text_files(spark, root, ["a+*", "*(1).csv"]))
     assert rows(audit, "data_lines", "long_lines", "short_lines", "rows_read") == [(3, 1, 1, 2)]
@@ -71,7 +73,46 @@ def test_splitting_files_among_tasks_changes_no_row_or_line_number(spark, tmp_pa
     root = write_files(tmp_path, {**MIXED_FILES, "large.csv": large})
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 150}):
         split = scan_csv_tree(spark, root, schemas.POLL_LINE)
-    assert rows(split) == rows(exports.scan_poll_files(spark, root))
+    assert rows(split.rows.where("bad_lines = 0").drop("bad_lines")) == rows(exports.scan_poll_files(spark, root))
+    assert rows(split.rows.where("bad_lines = 1"), "id", "name") == [(5, "fine")]
+
+
+def test_a_tree_accounts_for_every_file_and_a_bad_byte_costs_one_line(spark, tmp_path, world):
+    folders.write_note(spark, f"{tmp_path}/sun_bay/2025/07.csv", "id\n0\n")
+    contents = {
+        "sun_bay/2025/01.csv": b"id,name\n1,P\xeandulo\n" + b"2.0,fine\n" * 1000 + b"3,too,long\n",
+        "sun_bay/2025/02 + é.csv": "",
+        "sun_bay/2025/03.csv": "\ufeffid,name\r\n",
+        "sun_bay/2025/04.csv": b"\xff\n1\n",
+        "sun_bay/2025/05.csv": "name\nx\n",
+        "sun_bay/2025/07.csv": "id\n9\n",
+        "sunbay/2025/06.csv": "id\n4",
+        "zoo/2025/01.csv": "id\n5\n",
+    }
+    tree = exports.scan_curated_waits(spark, write_files(tmp_path, contents), world.parks)
+    assert [record[1:] for record in rows(tree.account())] == [
+        ("ok", 1000, 1, 1),
+        *[("empty", 0, 0, 0)] * 2,
+        ("unreadable", 0, 1, 0),
+        ("no_id", 0, 0, 0),
+        ("unreadable", 0, 0, 0),
+        ("ok", 1, 0, 0),
+        ("unknown_park", 1, 0, 0),
+    ]
+    typed = exports.with_typed_ids_and_lineage(tree.rows, str(tmp_path)).distinct()
+    assert rows(typed, "file_path", "month_file", "park_id", "id", "bad_lines") == [
+        ("sun_bay/2025/01.csv", "01", 1, 2, 1),
+        ("sunbay/2025/06.csv", "06", 1, 4, 0),
+        ("zoo/2025/01.csv", "01", None, 5, 0),
+    ]
+
+
+def test_a_damaged_calendar_or_store_is_an_error(spark, tmp_path):
+    write_files(tmp_path, {"calendar/a.csv": b"park_id,cal_date\n1,2026-04-10\n\xe9\n", "store/a.csv": "id\n7.0\n"})
+    with pytest.raises(ValueError, match="calendar"):
+        exports.scan_operating_calendar(spark, f"{tmp_path}/calendar")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        curated.read_csv(spark, f"{tmp_path}/store", schemas.schema(id=schemas.LONG)).collect()
 
 
 def test_files_that_the_file_system_fails_to_deliver_do_not_stop_the_run(spark, tmp_path):
@@ -87,7 +128,7 @@ def test_files_that_the_file_system_fails_to_deliver_do_not_stop_the_run(spark,
 def test_no_files_give_an_empty_table(spark, tmp_path, subfolder):
     lines = exports.scan_poll_files(spark, str(tmp_path / subfolder))
     assert (lines.count(), lines.columns) == (0, ["file_path", "line_no", *schemas.POLL_LINE.names])
-    assert scan_csv_tree(spark, str(tmp_path / subfolder), schemas.POLL_LINE).isEmpty()
+    assert scan_csv_tree(spark, str(tmp_path / subfolder), schemas.POLL_LINE).rows.isEmpty()
 
 
 FIELD = st.text("ab ,;\"'\\$é\t", max_size=8)
@@ -118,9 +159,14 @@ def test_recovered_trees_are_read_by_their_own_headers(spark, tmp_path, world):
     legacy = exports.scan_legacy_export(spark, f"{tmp_path}/legacy", world.parks)
     dump = exports.scan_api_dump(spark, f"{tmp_path}/dumps", world.parks)
     split = exports.scan_split_export(spark, f"{tmp_path}/exports", world.parks)
-    assert rows(legacy.drop("file_path")) == [(2, 1, "PENDULO", datetime(2025, 10, 5, 2, 15), 20)]
-    assert rows(dump.drop("file_path")) == [(2, 1, 10, "P", 5, None, date(2025, 3, 1), "10:00")]
-    assert rows(split.drop("file_path")) == [(2, 3, "P", date(2025, 3, 1), "junk", 5)]
+
+    def usable(tree) -> list[tuple]:
+        return rows(exports.rows_of_known_parks(tree).drop("file_path"))
+
+    assert values(legacy.files, "status") == ["ok", "unknown_park"]
+    assert usable(legacy) == [(2, 1, "PENDULO", datetime(2025, 10, 5, 2, 15), 20)]
+    assert usable(dump) == [(2, 1, 10, "P", 5, None, date(2025, 3, 1), "10:00")]
+    assert usable(split) == [(2, 3, "P", date(2025, 3, 1), "junk", 5)]
 
 
 def test_the_calendar_is_read_from_csv_in_both_layouts(spark, tmp_path):

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.operators.adapters import curated_to_observations
+from waitlens.operators.dedupe import READING_KEY, loaded_keys, with_reading_key
 from waitlens.operators.filters import drop_incomplete
+from waitlens.quality.files import load_audit
 from waitlens.reports import Report, Tally, report
 from waitlens.sources.facts import FactTable
 from waitlens.sources.loads import unique_load_name
@@ -16,10 +18,18 @@ from waitlens.sources.tables import Dimensions
 def load_incremental(curated: DataFrame, dimensions: Dimensions, table: FactTable, name: str | None = None) -> Report:
     """Append, as the load `name`, the curated readings whose park, ride and UTC second aren't stored yet.
 
-    Rows with an invalid date or time are dropped and counted. Running it again appends nothing.
+    Rows with an invalid date or time are dropped and counted. Running it again appends nothing. If the rows
+    have a `file_path`, the report's `rows_per_file` says how many of each file's were read and appended.
     """
+    name = name or unique_load_name("load_incremental")
     converted = curated_to_observations(curated, dimensions.parks, dimensions.rides)
     read = Tally(converted, rows_read=F.count("*"), bad_date_or_time=F.count_if(F.isnull("timestamp_utc")))
-    readings = drop_incomplete(read.rows, "timestamp_utc")
-    appended = table.append_missing(readings, name or unique_load_name("load_incremental"))
-    return report("load_incremental", {**read.result(), "rows_appended": appended})
+    appended = table.append_missing(drop_incomplete(read.rows, "timestamp_utc"), name)
+
+    def rows_per_file() -> DataFrame:
+        offered = with_reading_key(curated_to_observations(curated, dimensions.parks, dimensions.rides, "file_path"))
+        taken = offered.join(loaded_keys(table.read_loads(name)), READING_KEY, "left_semi")
+        return load_audit(None, rows_read=curated, rows_appended=taken)
+
+    details = {"rows_per_file": rows_per_file} if "file_path" in curated.columns else {}
+    return report("load_incremental", {**read.result(), "rows_appended": appended}, **details)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitlens.functions.parsing import parse_integer
 from waitlens.operators.adapters import as_curated, with_curated_date
 from waitlens.operators.cleaning import believable_polls
 from waitlens.operators.rides import filter_rides
@@ -14,9 +15,13 @@ from waitlens.sources.curated import MONTH_FOLDERS, read_monthly, stored_months,
 
 
 def import_curated(curated: DataFrame, store: str) -> None:
-    """File hand-edited curated rows in a monthly store by their own date; rows without one are left out."""
+    """File hand-edited curated rows in a monthly store by their own date; rows without one are left out.
+
+    An id such as `41443.0` is stored as the integer that it stands for, and one that is none as null.
+    """
     dated = with_curated_date(curated).where("local_date IS NOT NULL")
-    write_monthly(dated.withColumn("data_local", F.col("local_date")), store)
+    typed = {"data_local": F.col("local_date"), "id": parse_integer(F.col("id").cast("string"))}
+    write_monthly(dated.withColumns(typed), store)
 
 
 def reprocess_polls(polls: DataFrame, parks: DataFrame, rides: DataFrame) -> DataFrame:

@@ -81,10 +81,10 @@ def identified_split_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
-def conform_schema(rows: DataFrame, parks: DataFrame, instant: str) -> DataFrame:
+def conform_schema(rows: DataFrame, parks: DataFrame, instant: str, *carried: str) -> DataFrame:
     """Rows in the feed's own terms (`id`, `name`, `land`) as the nine fact columns, timed by `instant`.
 
-    A park that isn't configured gets no name and the zone UTC.
+    A park that isn't configured gets no name and the zone UTC. The `carried` columns follow the nine.
     """
     renamed = rows.selectExpr(
         "park_id",
@@ -94,16 +94,17 @@ def conform_schema(rows: DataFrame, parks: DataFrame, instant: str) -> DataFrame
         "wait_time",
         "is_open",
         f"`{instant}` AS timestamp_utc",
+        *carried,
     )
     described = renamed.join(parks.select("park_id", "park_name", "timezone"), "park_id", "left")
-    return described.fillna({"land": UNKNOWN_LAND, "timezone": DEFAULT_ZONE}).select(*OBSERVATIONS.names)
+    return described.fillna({"land": UNKNOWN_LAND, "timezone": DEFAULT_ZONE}).select(*OBSERVATIONS.names, *carried)
 
 
-def curated_to_observations(curated: DataFrame, parks: DataFrame, rides: DataFrame) -> DataFrame:
-    """Curated rows, typed or hand-edited, as fact rows.
+def curated_to_observations(curated: DataFrame, parks: DataFrame, rides: DataFrame, *carried: str) -> DataFrame:
+    """Curated rows, typed or hand-edited, as fact rows followed by the `carried` columns.
 
     `timestamp_utc` is null where the date or time is invalid, and an invalid id becomes 0.
     """
     timed = with_curated_date(curated).withColumn("time_of_day", parse_clock("hora_local"))
     typed = timed.withColumn("id", coerce_id(F.col("id").cast("string")))
-    return conform_schema(enrich_land(with_instant(typed, parks), rides, "id"), parks, "timestamp_utc")
+    return conform_schema(enrich_land(with_instant(typed, parks), rides, "id"), parks, "timestamp_utc", *carried)

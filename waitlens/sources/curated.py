@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from waitlens import folders
 from waitlens.operators.frames import empty_frame
 from waitlens.schemas import CURATED_LINE, INT, LONG, YEARLY_LINE, schema
-from waitlens.sources.text_files import scan_text_files
+from waitlens.sources.text_files import list_files
 
 MONTH_FOLDERS = schema(park_id=LONG, year=INT, month=INT)
 YEAR_FOLDERS = schema(park_id=LONG, year=INT)
@@ -45,11 +45,14 @@ def write_csv(rows: DataFrame, path: str, replacing: Sequence[str] = ()) -> None
 
 
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Read what `write_csv` wrote; `columns` include those of the folders. A missing store is empty."""
+    """Read what `write_csv` wrote; `columns` include those of the folders. A missing store is empty.
+
+    A value that isn't of its column's type is an error, not a null.
+    """
     if not folders.exists(spark, path):
         return empty_frame(spark, columns)
     # With a null marker that never occurs, an empty field is null and a quoted empty field stays empty text.
-    reader = spark.read.schema(columns).options(multiLine="true", nullValue="\uffff", **_DIALECT)
+    reader = spark.read.schema(columns).options(mode="FAILFAST", multiLine="true", nullValue="\uffff", **_DIALECT)
     return reader.csv(path).select(*columns.names)
 
 
@@ -76,7 +79,7 @@ def stored_months(spark: SparkSession, store: str) -> DataFrame:
         F.regexp_extract("file_path", pattern, group).try_cast(field.dataType).alias(field.name)
         for group, field in enumerate(MONTH_FOLDERS, start=1)
     ]
-    return scan_text_files(spark, store).select(*parts).distinct()
+    return list_files(spark, store).select(*parts).distinct()
 
 
 def read_yearly(spark: SparkSession, store: str) -> DataFrame:

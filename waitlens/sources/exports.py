@@ -1,7 +1,7 @@
 """The CSV trees that readings come from, each read into the layout of the table of the same name.
 
-Apart from poll files, a tree has one folder per park, named after the park's slug. A missing tree gives an
-empty table, so a job goes on without it.
+Apart from poll files, a tree has one folder per park, named after the park's slug or old slug. Files in other
+folders are reported, and their rows have no park. A missing tree gives an empty table, so a job goes on without it.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitlens import schemas
+from waitlens import folders, schemas
+from waitlens.functions.parsing import parse_integer
 from waitlens.functions.paths import folder_name
 from waitlens.scratch import stage
-from waitlens.sources.loose_csv import parse_files, scan_csv_tree
-from waitlens.sources.text_files import scan_text_files
+from waitlens.sources.loose_csv import CsvTree, parse_files, scan_csv_tree
+from waitlens.sources.text_files import scan_text_files, with_file_lineage
 
 # The CSV headers that differ from our column names.
 _LEGACY_HEADERS = {"ride": "Ride", "date_time": "Date/Time", "wait_time": "Wait Time"}
@@ -27,9 +28,11 @@ ParkFinder = Callable[[DataFrame], DataFrame]
 
 
 def _park_of_folder(parks: DataFrame, levels_up: int = 1) -> ParkFinder:
-    """Keeps the files that lie `levels_up` folders below a park's slug, and adds that park's `park_id`."""
-    by_slug = parks.groupBy("slug").agg(F.expr("min(struct(priority, park_id)).park_id AS park_id"))
-    return lambda files: files.withColumn("slug", folder_name("file_path", levels_up)).join(by_slug, "slug")
+    """Adds the `park_id` whose slug is the folder `levels_up` from a file. The first by priority and id wins."""
+    spellings = parks.withColumn("slug", F.expr("explode(array(slug, old_slug))"))
+    by_slug = spellings.groupBy("slug").agg(F.expr("min(struct(priority, park_id)).park_id AS park_id"))
+    slug = folder_name("file_path", levels_up)
+    return lambda files: files.withColumn("slug", slug).join(by_slug, "slug", "left").drop("slug")
 
 
 def _one_park(park_id: int) -> ParkFinder:
@@ -38,12 +41,19 @@ def _one_park(park_id: int) -> ParkFinder:
 
 def _scan_layout(
     spark: SparkSession, root: str, layout: StructType, key: str, headers: Mapping[str, str], park: ParkFinder
-) -> DataFrame:
+) -> CsvTree:
     """Read the files that have the column `key`. All of `layout` but the row's origin comes from their lines."""
     stored = [field for field in layout if field not in schemas.ORIGIN]
     declared = schemas.schema(**{headers.get(field.name, field.name): field.dataType for field in stored})
-    parsed = scan_csv_tree(spark, root, declared, key, park)
-    return parsed.withColumnsRenamed({header: name for name, header in headers.items()}).select(*layout.names)
+    tree = scan_csv_tree(spark, root, declared, key, park)
+    renamed = tree.rows.withColumnsRenamed({header: name for name, header in headers.items()})
+    status = F.expr("if(status = 'ok' AND park_id IS NULL, 'unknown_park', status)")
+    return CsvTree(renamed.select(*layout.names, "bad_lines"), tree.files.withColumn("status", status))
+
+
+def rows_of_known_parks(tree: CsvTree) -> DataFrame:
+    """The rows that a job can use, in the plain layout of their table."""
+    return tree.rows.where("park_id IS NOT NULL").drop("bad_lines")
 
 
 def scan_poll_files(spark: SparkSession, root: str) -> DataFrame:
@@ -51,27 +61,35 @@ def scan_poll_files(spark: SparkSession, root: str) -> DataFrame:
     return parse_files(scan_text_files(spark, root, ["*.csv"]), schemas.POLL_LINE)
 
 
-def scan_legacy_export(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
+def scan_legacy_export(spark: SparkSession, root: str, parks: DataFrame) -> CsvTree:
     """Chart downloads `<slug>/*.csv` with the columns `Ride`, `Date/Time` and `Wait Time`."""
     return _scan_layout(spark, root, schemas.LEGACY_EXPORT, "Ride", _LEGACY_HEADERS, _park_of_folder(parks))
 
 
-def scan_api_dump(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
+def scan_api_dump(spark: SparkSession, root: str, parks: DataFrame) -> CsvTree:
     """Feed dumps `<slug>/*.csv`, timed by `last_updated_api`, by `data_local` and `hora_local`, or both."""
     return _scan_layout(spark, root, schemas.API_DUMP, "id", {}, _park_of_folder(parks))
 
 
-def scan_split_export(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
+def scan_split_export(spark: SparkSession, root: str, parks: DataFrame) -> CsvTree:
     """Monthly exports `<slug>/*.csv` with the columns `ride_name`, `date`, `time` and `wait_time`."""
     return _scan_layout(spark, root, schemas.SPLIT_EXPORT, "ride_name", _SPLIT_HEADERS, _park_of_folder(parks))
 
 
-def scan_curated_waits(spark: SparkSession, root: str, parks: DataFrame) -> DataFrame:
+def scan_curated_waits(spark: SparkSession, root: str, parks: DataFrame) -> CsvTree:
     """Hand-edited monthly files `<slug>/YYYY/MM.csv`, with ids, dates and times left as text."""
     return _scan_layout(spark, root, schemas.CURATED_WAITS, "id", {}, _park_of_folder(parks, levels_up=2))
 
 
-def scan_yearly_files(spark: SparkSession, path: str, park_id: int) -> DataFrame:
+def with_typed_ids_and_lineage(curated: DataFrame, root: str) -> DataFrame:
+    """The rows of `scan_curated_waits` with an integer `id`, their file's year and month, and paths below `root`."""
+    below_root = F.substr("file_path", F.lit(len(folders.qualified(curated.sparkSession, root)) + 2))
+    typed = curated.withColumns({"file_path": below_root, "id": parse_integer("id")})
+    stored = [name for name in schemas.CURATED_WAITS.names if name not in schemas.ORIGIN.names]
+    return with_file_lineage(typed).select("file_path", "year_file", "month_file", "park_id", *stored, "bad_lines")
+
+
+def scan_yearly_files(spark: SparkSession, path: str, park_id: int) -> CsvTree:
     """One park's loose yearly CSV files, in the layout of `scan_curated_waits`."""
     return _scan_layout(spark, path, schemas.CURATED_WAITS, "id", {}, _one_park(park_id))
 
@@ -83,7 +101,9 @@ def scan_operating_calendar(spark: SparkSession, path: str, park_id: int | None
     """
     layout = schemas.PARK_CALENDAR
     if park_id is None:
-        entries = scan_csv_tree(spark, path, layout, "cal_date").select(*layout.names)
+        tree = scan_csv_tree(spark, path, layout, "cal_date")
     else:
-        entries = _scan_layout(spark, path, layout, "date", _PARK_SHEET_HEADERS, _one_park(park_id))
-    return stage(entries, "calendar")
+        tree = _scan_layout(spark, path, layout, "date", _PARK_SHEET_HEADERS, _one_park(park_id))
+    if damaged := tree.files.where("status IN ('unreadable', 'no_id') OR bad_lines > 0").first():
+        raise ValueError(f"the calendar can't be read whole, and its missing days would count as closed: {damaged}")
+    return stage(tree.rows.select(*layout.names), "calendar")

@@ -13,6 +13,8 @@ these silently. Here each file's own header decides:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from waitlens.functions.parsing import parse_as
 from waitlens.operators.frames import compute_once
-from waitlens.reports import Tally
+from waitlens.reports import Report, Tally, report
 from waitlens.scratch import stage
-from waitlens.sources.text_files import scan_text_lines
+from waitlens.sources.text_files import list_files, scan_text_lines
 
 # Why a file can't be loaded, in the order in which the reasons are tried.
 SKIP_REASONS = ("not_csv", "unreadable", "empty", "no_id")
@@ -107,39 +109,92 @@ def parse_files(files: DataFrame, schema: StructType, key: str = "id") -> DataFr
     return parse_described(describe_files(files, key), schema)
 
 
+@dataclass(frozen=True)
+class CsvTree:
+    """The `rows` of a folder of CSV files, and an account of all its `files`.
+
+    That has each `file_path`, its `status`, and its `data_lines` and `bad_lines`, which aren't UTF-8. The status
+    is `ok`, `unreadable`, `empty`, `no_id`, or `unknown_park` for a sound file whose rows have no park.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+
+    def account(self) -> DataFrame:
+        """Each file's `status`, the `rows` that it gave, and the `bad_lines` and over-long lines that it lost."""
+        given = self.rows.groupBy("file_path").agg(F.count("*").alias("rows"))
+        counted = self.files.join(given, "file_path", "left").fillna({"rows": 0})
+        long_lines = "if(status IN ('ok', 'unknown_park'), data_lines - rows, 0) AS long_lines"
+        return counted.selectExpr("file_path", "status", "rows", "bad_lines", long_lines)
+
+
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file, its counts, the file's `first_line`, and what turns a `serial` into a line number."""
+    in_order = "(PARTITION BY file_path ORDER BY split_start)"
+    splits = lines.groupBy("file_path", "split_start").agg(
+        F.count("*").alias("size"),
+        F.min("serial").alias("first_serial"),
+        F.sum("line_bytes").alias("bytes"),
+        F.expr("min_by(line, serial) FILTER (WHERE split_start = 0) AS first_line"),
+        F.expr("count_if(line != '') AS text_lines"),
+        F.expr("count_if(line IS NULL) AS bad_lines"),
+    )
+    return splits.selectExpr("*", f"sum(size) OVER {in_order} - size + 1 - first_serial AS serial_to_line")
+
+
+def _summarise_files(listed: DataFrame, splits: DataFrame, key: str) -> DataFrame:
+    """Add the `status`, `header`, `delimiter`, `data_lines` and `bad_lines` of each listed file."""
+    totals = splits.groupBy("file_path").agg(
+        F.max("first_line").alias("first_line"),
+        F.sum("bytes").alias("bytes"),
+        F.expr("sum(text_lines) - count_if(first_line != '') AS data_lines"),
+        F.sum("bad_lines").alias("bad_lines"),
+    )
+    files = listed.join(totals, "file_path", "left").fillna(0, ["bytes", "data_lines", "bad_lines"])
+    # The reader swallows a byte-order mark. If more than its three bytes are missing, the read broke off.
+    status = (
+        F.when(F.expr("bytes + 3 < length OR (first_line IS NULL AND bad_lines > 0)"), "unreadable")
+        .when(F.col("data_lines") == 0, "empty")
+        .when(F.array_contains("header", key), "ok")
+        .otherwise("no_id")
+    )
+    return _with_header(files, "first_line").withColumn("status", status).drop("first_line", "bytes", "length")
+
+
 def scan_csv_tree(
     spark: SparkSession,
     root: str,
     schema: StructType,
     key: str = "id",
-    choose: Callable[[DataFrame], DataFrame] = lambda files: files,
-) -> DataFrame:
-    """The rows that `parse_files` would give for the CSV files below `root`, however large each is.
+    describe: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> CsvTree:
+    """Read the CSV files below `root`, however large each is, by the rules of `parse_files`.
 
-    `choose` may filter files by their `file_path`, and add columns that their rows then carry.
+    A line that isn't UTF-8 is dropped, and the file's other rows count it in `bad_lines`. `describe` may add
+    columns to the files, going by their `file_path`, which their rows then carry too.
     """
     lines = scan_text_lines(spark, root, ["*.csv"])
-    split = ["file_path", "split_start"]
-    in_order = "(PARTITION BY file_path ORDER BY split_start)"
-    splits = (
-        lines.groupBy(*split)
-        .agg(
-            F.count("*").alias("size"),
-            F.min("serial").alias("first_serial"),
-            F.expr("min_by(line, serial) FILTER (WHERE split_start = 0) AS first_line"),
-            F.expr("every(line IS NOT NULL) AS readable"),
-        )
-        .selectExpr(
-            *split,
-            f"sum(size) OVER {in_order} - size + 1 - first_serial AS serial_to_line",
-            f"first(first_line) OVER {in_order} AS first_line",
-            "every(readable) OVER (PARTITION BY file_path) AS readable",
-        )
+    splits = stage(_summarise_splits(lines), "file-splits")
+    files = stage(describe(_summarise_files(list_files(spark, root, ["*.csv"]), splits, key)), "files")
+    layouts = _with_positions(files.where("status = 'ok'"), schema).drop("status", "data_lines")
+    placed = lines.join(splits.select("file_path", "split_start", "serial_to_line"), ["file_path", "split_start"])
+    numbered = placed.selectExpr("file_path", "serial + serial_to_line AS line_no", "line")
+    return CsvTree(_parse_lines(numbered.join(layouts, "file_path"), schema), files.drop("header", "delimiter"))
+
+
+def with_file_account(done: Report, *trees: CsvTree) -> Report:
+    """A job's report, with totals for the folders that it read and their per-file account as `input_files`."""
+    if not trees:
+        return done
+    account = stage(reduce(DataFrame.unionByName, [tree.account() for tree in trees]), "file-account")
+    statuses = ("unreadable", "empty", "no_id", "unknown_park")
+    totals = account.selectExpr(
+        "count(*) AS found",
+        *[f"count_if(status = '{status}') AS {status}" for status in statuses],
+        *[f"ifnull(sum({lines}), 0) AS {lines}" for lines in ("bad_lines", "long_lines")],
     )
-    loadable = _with_header(choose(splits.where("readable")), "first_line").where(F.array_contains("header", key))
-    layouts = stage(_with_positions(loadable, schema).drop("first_line", "readable"), "file-layouts")
-    numbered = lines.join(layouts, split).withColumn("line_no", F.expr("serial + serial_to_line"))
-    return _parse_lines(numbered.drop("split_start", "serial", "serial_to_line"), schema)
+    figures = done.figures | {"input_files": totals.first().asDict()}
+    return report(done.job, figures, **done.details, input_files=lambda: account)
 
 
 def tally_files(described: DataFrame) -> Tally:

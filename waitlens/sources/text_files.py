@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
@@ -15,9 +16,15 @@ from waitlens.scratch import stage
 
 # The columns of Spark's `binaryFile` source, which opens a file only if `content` is used.
 _BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
-# The listed path is URL-encoded, except that a plus sign stands for itself.
-_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
-_LINES = schema(file_path=TEXT, split_start=LONG, serial=LONG, line=TEXT)
+_LINES = schema(file_path=TEXT, split_start=LONG, serial=LONG, line=TEXT, line_bytes=LONG)
+
+
+def _decoded(uri: str) -> str:
+    """SQL for `file_path`. A listed path is URL-encoded, except that a plus sign stands for itself."""
+    return f"url_decode(replace({uri}, '+', '%2B')) AS file_path"
+
+
+_FILE_PATH = _decoded("_metadata.file_path")
 
 
 def _options(patterns: Sequence[str]) -> dict[str, str]:
@@ -33,8 +40,28 @@ def _as_text(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr(_FILE_PATH, "try_validate_utf8(string(content)) AS content")
 
 
+def _listing(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    return spark.read.load(root, format="binaryFile", schema=_BINARY_FILE, **_options(patterns))
+
+
+def _zero_byte_files(listing: DataFrame) -> DataFrame:
+    """The `file_path` of the files that Spark lists, but leaves out of every scan because they have no bytes."""
+    spark = listing.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
+    paths = listed.selectExpr(_decoded("replace(uri, ':///', ':/')"))
+    return spark.createDataFrame(paths.join(listing.selectExpr(_FILE_PATH), "file_path", "left_anti").toArrow())
+
+
+def list_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
+    """The `file_path` and `length` of every file below `root` that matches any glob of `patterns`. None is opened."""
+    if not folders.exists(spark, root):
+        return empty_frame(spark, schema(file_path=TEXT, length=LONG))
+    listing = _listing(spark, root, patterns)
+    return listing.selectExpr(_FILE_PATH, "length").union(_zero_byte_files(listing).selectExpr("*", "0L"))
+
+
 def scan_text_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The `file_path` and `content` of every non-empty file below `root` that matches any glob of `patterns`.
+    """The `file_path` and `content` of the files that `list_files` finds.
 
     Filters on `file_path` are applied to the listing, so files that they reject are never opened. A missing
     folder gives no rows. A file that isn't UTF-8 has null content, and one that the file system fails to
@@ -42,7 +69,8 @@ def scan_text_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("
     """
     if not folders.exists(spark, root):
         return empty_frame(spark, TEXT_FILES)
-    return _as_text(spark.read.load(root, format="binaryFile", schema=_BINARY_FILE, **_options(patterns)))
+    listing = _listing(spark, root, patterns)
+    return _as_text(listing).union(_zero_byte_files(listing).selectExpr("*", "''"))
 
 
 def stream_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,7 +85,7 @@ def scan_text_lines(spark: SparkSession, root: str, patterns: Sequence[str]) ->
     """The lines of the same files as `scan_text_files`, with large files split among tasks.
 
     A file's lines are in the order of `split_start`, then `serial`, which counts up by one within a split.
-    A `line` that isn't UTF-8 is null.
+    A `line` that isn't UTF-8 is null. `line_bytes` includes the line feed.
     """
     if not folders.exists(spark, root):
         return empty_frame(spark, _LINES)
@@ -67,6 +95,7 @@ def scan_text_lines(spark: SparkSession, root: str, patterns: Sequence[str]) ->
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
         r"regexp_replace(try_validate_utf8(value), r'\r\z', '') AS line",
+        "octet_length(value) + 1L AS line_bytes",
     )
     # Another scan might split the files differently, so the numbering is fixed once.
     return stage(numbered, "lines")
