@@ -22,7 +22,24 @@ class FactTable(LoadTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, OBSERVATIONS, "timestamp_utc")
-        self._history_note = f"{path}/_history"
+
+    @property
+    def _history_note(self) -> str:
+        return f"{self.path}/_history"
+
+    def _folder_levels(self) -> tuple[str, ...]:
+        return ("month", "park_id") if folders.exists(self.spark, f"{self.path}/_by_park") else ("month",)
+
+    def file_by_park(self) -> FactTable:
+        """Give each park a folder per month, so that reading one park opens no file of another.
+
+        That suits a table with large loads, and can only be chosen before its first.
+        """
+        if "park_id" not in self._folder_levels():
+            if self.loads():
+                raise ValueError(f"{self.path} already has loads that aren't filed by park")
+            folders.write_note(self.spark, f"{self.path}/_by_park", "")
+        return self
 
     def start_from(self, history: str) -> FactTable:
         """Make the Parquet observations at `history` the table's first rows. They are read in place."""
@@ -33,15 +50,28 @@ class FactTable(LoadTable):
             raise ValueError(f"{self.path} already starts from {known}")
         return self
 
-    def read(self, near: Footprint | None = None) -> DataFrame:
-        """The history and all loads, or the part of both that covers the footprint `near`."""
-        loaded = super().read(near)
+    def read(self, near: Footprint | None = None, without: str | None = None) -> DataFrame:
+        """The history and all loads but the one named `without`, or the part that covers the footprint `near`."""
+        stored = self._scan(near)
+        loaded = (stored if without is None else stored.where(~self._in_load(without))).select(*self.schema.names)
         history = folders.read_note(self.spark, self._history_note)
         if history is None:
             return loaded
         earlier = self.spark.read.schema(self.schema).parquet(history).select(*self.schema.names)
         return loaded.unionByName(earlier if near is None else near.restrict(earlier, self.time_column))
 
+    def read_current(self) -> DataFrame:
+        """The rows of all loads, without the history."""
+        return self.read_loads()
+
+    def take_over(self, earlier: FactTable) -> None:
+        """Also adopt the `earlier` table's layout and its history, which stays where it is."""
+        if history := folders.read_note(self.spark, earlier._history_note):
+            self.start_from(history)
+        if "park_id" in earlier._folder_levels():
+            self.file_by_park()
+        super().take_over(earlier)
+
     def scan(self, park_id: int | None = None, local_date: date | None = None) -> DataFrame:
         """The rows of one park, or of all; with `local_date`, only those within a day of that date."""
         rows = self.read(None if local_date is None else Footprint.around(local_date))

@@ -7,16 +7,18 @@ A plain Parquet append can stop half-way, and repeating it then doubles rows. He
 
 A load whose name is already there is skipped, so jobs and streams can simply repeat their work after a
 stop. Stored files are never changed. A table takes one writer at a time and any number of readers.
+Loads add up, so `jobs.merge` rewrites them as one; the note `<table>/_merged` then keeps their names.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from copy import copy
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,18 +37,6 @@ def _load_label(number: int, name: str) -> str:
     return f"{number:08d}-{name}"
 
 
-@contextmanager
-def _timestamp_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write instants in the Parquet type that has statistics; Spark's default type can't be skipped on."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def unique_load_name(job: str) -> str:
     """A name for a load whose job finds out by itself which rows are new."""
     return f"{job}-{uuid4().hex}"
@@ -65,11 +55,33 @@ class LoadTable:
         self.schema = schema
         self.time_column = time_column
 
+    def at(self, path: str) -> Self:
+        """A table of the same kind in another folder."""
+        other = copy(self)
+        other.path = path
+        return other
+
     def loads(self) -> dict[str, int]:
         """The number of each stored load by its name, oldest first."""
         found = (_LOAD_FOLDER.search(path) for path in folders.matches(self.spark, f"{self.path}/load=*"))
         return {match["name"]: int(match["number"]) for match in found}
 
+    def merged_names(self) -> set[str]:
+        """The names of the loads that were merged to start this table."""
+        return set((folders.read_note(self.spark, f"{self.path}/_merged") or "").split())
+
+    def has(self, name: str) -> bool:
+        """Whether the load `name` was stored, before a merge or since."""
+        return name in self.loads() or name in self.merged_names()
+
+    def take_over(self, earlier: Self) -> None:
+        """Start this new table with the current rows, the ledgers and the load names of an `earlier` one."""
+        names = earlier.merged_names() | earlier.loads().keys()
+        ledgers = {kind: entries.hint("rebalance") for kind, entries in earlier.ledgers().items()}
+        rows = earlier.read_current()
+        self.append(rows if self.time_column else rows.hint("rebalance"), unique_load_name("merged"), ledgers)
+        folders.write_note(self.spark, f"{self.path}/_merged", "\n".join(sorted(names)))
+
     def append(
         self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None, bulk: bool = False
     ) -> int:
@@ -84,10 +96,10 @@ class LoadTable:
         if not re.fullmatch(_LOAD_NAME, name):
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
         loads = self.loads()
-        if name in loads:
+        if name in loads or name in self.merged_names():
             return 0
         target = f"{self.path}/load={_load_label(max(loads.values(), default=0) + 1, name)}"
-        with folders.Draft(self.spark, target) as draft, _timestamp_statistics(rows.sparkSession):
+        with folders.Draft(self.spark, target) as draft:
             written = self._write(rows.select(*self.schema.names), draft.path, bulk)
             for kind, entries in (ledgers or {}).items():
                 entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
@@ -99,6 +111,10 @@ class LoadTable:
         """The table's rows; with `near`, only the part of the table that covers that footprint is read."""
         return self._scan(near).select(*self.schema.names)
 
+    def read_current(self) -> DataFrame:
+        """The rows of `read` that lie in the table's own folder."""
+        return self.read()
+
     def read_near(self, batch: DataFrame) -> DataFrame:
         """At least the rows that share a park and day with `batch`, which has the table's time column."""
         return self.read(Footprint.of(batch, self.time_column))
@@ -106,9 +122,11 @@ class LoadTable:
     def read_loads(self, name: str | None = None) -> DataFrame:
         """The rows that the load `name` stored, or that any load did."""
         stored = self._scan()
-        if name is not None:
-            stored = stored.where(F.col("load") == _load_label(self.loads().get(name, 0), name))
-        return stored.select(*self.schema.names)
+        return (stored if name is None else stored.where(self._in_load(name))).select(*self.schema.names)
+
+    def ledgers(self) -> dict[str, DataFrame]:
+        """The ledgers, by kind, that a rewrite of this table must carry over."""
+        return {}
 
     def ledger(self, kind: str, schema: StructType) -> DataFrame | None:
         """The entries that all loads stored in the ledger `kind`, each with its `load`; None if none did."""
@@ -118,16 +136,23 @@ class LoadTable:
         entries = self.spark.read.schema(schema).parquet(*paths)
         return entries.withColumn("load", F.regexp_extract("_metadata.file_path", "/load=([^/]+)/_ledgers/", 1))
 
+    def _in_load(self, name: str) -> Column:
+        return F.col("load") == _load_label(self.loads().get(name, 0), name)
+
+    def _folder_levels(self) -> tuple[str, ...]:
+        return ("month",)
+
     def _write(self, rows: DataFrame, path: str, bulk: bool) -> int:
         if self.time_column is None:
             tally = Tally(rows, written=F.count("*"))
             tally.rows.write.parquet(path)
         else:
             filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
-            together = ("month", "park_id") if bulk else ("month",)
+            levels = self._folder_levels()
+            together = ("month", "park_id") if bulk else levels
             tally = Tally(filed.hint("rebalance", *together), written=F.count("*"))
             in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
-            in_order.write.partitionBy("month").parquet(path)
+            in_order.write.partitionBy(*levels).parquet(path)
         return tally.result()["written"]
 
     def _scan(self, near: Footprint | None = None) -> DataFrame:
@@ -161,7 +186,7 @@ class UpsertTable(LoadTable):
 
     def accumulate(self, sums: DataFrame, name: str, keys: Sequence[str]) -> int:
         """Add `sums`, once per `name`, to the stored rows with equal `keys`. Other columns must be additive."""
-        if name in self.loads():
+        if self.has(name):
             return 0
         if not self.loads():
             return self.append(sums, name)

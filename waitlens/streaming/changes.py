@@ -31,6 +31,16 @@ CHANGES = schema(park_id=LONG, id=LONG, changed_at=INSTANT, previous_at=INSTANT,
 _PARK_DAY = ["park_id", "utc_day"]
 
 
+def state_table(spark: SparkSession, path: str) -> LoadTable:
+    """The table of every ride state seen."""
+    return LoadTable(spark, path, STATES, "collected_at")
+
+
+def change_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table of changes, which is replaced one park and UTC day at a time."""
+    return UpsertTable(spark, path, schema(CHANGES, utc_day=DATE), _PARK_DAY)
+
+
 @dataclass(frozen=True)
 class StatusLog:
     """The stream's two tables: every state seen, and the changes between them."""
@@ -41,8 +51,7 @@ class StatusLog:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> StatusLog:
         """The two tables inside the folder `path`."""
-        changes = UpsertTable(spark, f"{path}/changes", schema(CHANGES, utc_day=DATE), _PARK_DAY)
-        return cls(LoadTable(spark, f"{path}/states", STATES, "collected_at"), changes)
+        return cls(state_table(spark, f"{path}/states"), change_table(spark, f"{path}/changes"))
 
     def read(self) -> DataFrame:
         """The changes as they stand."""

@@ -43,7 +43,7 @@ class Run:
         def handle(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
             name = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
-            if name in table.loads():
+            if table.has(name):
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
