@@ -11,13 +11,19 @@ from waitlens import folders
 from waitlens.jobs.consolidate import consolidate_years
 from waitlens.jobs.load import load_incremental
 from waitlens.jobs.unify import Sources, unify_sources
+from waitlens.operators.adapters import curated_to_observations
+from waitlens.operators.dedupe import READING_KEY, loaded_keys, with_reading_key
 from waitlens.operators.filters import filter_positive_wait
+from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings
 from waitlens.reports import Report, report
+from waitlens.scratch import stage
 from waitlens.sources.curated import read_monthly, read_yearly
 from waitlens.sources.facts import FactTable
 from waitlens.sources.tables import Dimensions
 
+_PARK_YEAR = ["park_id", "year"]
+
 
 def rebuild_history(
     sources: Sources, dimensions: Dimensions, output: str, table: FactTable, years: Sequence[int], run: str
@@ -25,7 +31,7 @@ def rebuild_history(
     """Write `output/monthly`, from it `output/yearly`, and from that append what `table` lacks.
 
     Finished stages are noted under the name `run`, so calling again with that name resumes after a stop.
-    The report's `reconciliation` accounts for every unified row, per park and year.
+    The report's `reconciliation` accounts for every unified row, per park and year; a lost row is an error.
     """
     spark = table.spark
     monthly, yearly, load_name = f"{output}/monthly", f"{output}/yearly", f"rebuild-{run}"
@@ -49,27 +55,37 @@ def rebuild_history(
         figures[name] = finished.figures
         details.update(finished.details)
 
-    def reconciliation() -> DataFrame:
-        return reconcile(consolidated(), table.read_loads(load_name), table.read(), dimensions.parks)
+    unified = read_monthly(spark, monthly).where(F.col("year").isin(list(years)))
+    counts = stage(reconcile(unified, table, load_name, dimensions), "reconciliation")
+    if unbalanced := counts.where("unified_rows != already_stored + appended").first():
+        raise RuntimeError(f"the rebuild doesn't account for its unified rows: {unbalanced.asDict()}")
+    return report(
+        "rebuild_history", figures, reconciliation=lambda: _with_mean_wait(counts, table, dimensions.parks), **details
+    )
+
 
-    return report("rebuild_history", figures, reconciliation=reconciliation, **details)
+def _by_year(observations: DataFrame, parks: DataFrame) -> GroupedData:
+    return local_readings(observations, parks).groupBy("park_id", F.year("local_date").alias("year"))
 
 
-def reconcile(unified: DataFrame, appended: DataFrame, final: DataFrame, parks: DataFrame) -> DataFrame:
-    """Per park and year of `unified`, how many rows were stored already and how many were `appended`.
+def reconcile(unified: DataFrame, table: FactTable, load_name: str, dimensions: Dimensions) -> DataFrame:
+    """Three counts per park and year, each from its own evidence.
 
-    `mean_wait` is the mean positive wait of that park and local year in the `final` fact table.
+    `unified_rows` are those of the monthly store, `already_stored` those of them whose key the table has apart
+    from the load `load_name`, and `appended` the rows of that load.
     """
-    keys = ["park_id", "year"]
-
-    def by_year(observations: DataFrame) -> GroupedData:
-        return local_readings(observations, parks).groupBy("park_id", F.year("local_date").alias("year"))
-
-    return (
-        unified.groupBy(*keys)
-        .agg(F.count("*").alias("unified_rows"))
-        .join(by_year(appended).agg(F.count("*").alias("appended")), keys, "left")
-        .join(by_year(filter_positive_wait(final)).agg(F.avg("wait_time").alias("mean_wait")), keys, "left")
-        .fillna({"appended": 0})
-        .selectExpr(*keys, "unified_rows", "unified_rows - appended AS already_stored", "appended", "mean_wait")
+    readings = curated_to_observations(unified, dimensions.parks, dimensions.rides, "year")
+    keys = stage(with_reading_key(readings).select(*READING_KEY, "year"), "unified-keys")
+    earlier = loaded_keys(table.read(Footprint.of(keys, "second_utc"), without=load_name))
+    marked = keys.join(earlier.withColumn("stored", F.lit(True)).hint("merge"), READING_KEY, "left")
+    known = marked.groupBy(*_PARK_YEAR).agg(
+        F.count("*").alias("unified_rows"), F.count("stored").alias("already_stored")
     )
+    appended = _by_year(table.read_loads(load_name), dimensions.parks).agg(F.count("*").alias("appended"))
+    return known.join(appended, _PARK_YEAR, "left").fillna({"appended": 0})
+
+
+def _with_mean_wait(counts: DataFrame, table: FactTable, parks: DataFrame) -> DataFrame:
+    """Add the mean positive wait of each park and local year in the fact table."""
+    means = _by_year(filter_positive_wait(table.read()), parks).agg(F.avg("wait_time").alias("mean_wait"))
+    return counts.join(means, _PARK_YEAR, "left")
