@@ -8,7 +8,7 @@ it goes on with the files that are still missing.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from waitlens.operators.routing import (
 from waitlens.reports import Report, log, report
 from waitlens.rules import BACKFILL_HOURS, DEFAULT_BACKFILL_WINDOW
 from waitlens.schemas import POLL_LINE, pick
-from waitlens.scratch import cached
+from waitlens.scratch import stage
 from waitlens.sources.facts import LEDGERS, FactTable
 from waitlens.sources.loads import unique_load_name
 from waitlens.sources.loose_csv import describe_files, parse_described, skipped_files
@@ -124,9 +124,9 @@ def _backfill(
     # Batches are date ranges, because a scan can prune by those and the window bounds their number.
     files_per_day = dict(pending.where("in_window OR file_date IS NULL").groupBy("file_date").count().collect())
     totals = Counter(files_undated=files_per_day.pop(None, 0), files_loaded=0, files_skipped=0, rows_appended=0)
-    batches = []
+    chosen, batches = _stage_good_files(pending.where("in_window"), files_per_day), []
     for first, last in date_batches(files_per_day, files_per_batch):
-        files = select_by_file_date(pending.where("in_window"), first, last)
+        files = select_by_file_date(chosen, first, last).drop("file_date")
         try:
             good, appended = _load_batch(files, to_observations, table, unique_load_name(job))
         except Exception:
@@ -145,17 +145,22 @@ def _backfill(
     )
 
 
+def _stage_good_files(pending: DataFrame, days: Collection[date]) -> DataFrame:
+    """The described files that can be loaded, set aside by date so that the archive is read once for all batches."""
+    dated = select_by_file_date(pending, min(days), max(days)) if days else pending.limit(0)
+    good = describe_files(dated.select("file_path", "content", "park_id", "file_date")).where("status = 'ok'")
+    return stage(good.selectExpr("* EXCEPT (file_date)", "file_date"), "chosen-files", split_by="file_date")
+
+
 def _load_batch(
-    files: DataFrame, to_observations: Callable[[DataFrame], DataFrame], table: FactTable, name: str
+    good: DataFrame, to_observations: Callable[[DataFrame], DataFrame], table: FactTable, name: str
 ) -> tuple[int, int]:
     """Load the good files, and return how many files and rows that was.
 
     Skipped files stay out of the ledger, so they are tried again once they are repaired.
     """
-    described = describe_files(files.select("file_path", "content", "park_id"))
-    with cached(described.where("status = 'ok'")) as good:
-        count = good.count()
-        if not count:
-            return 0, 0
-        ledgers = {"files": good.select("file_path").distinct()}
-        return count, table.append(to_observations(parse_described(good, _LINE)), name, ledgers)
+    count = good.count()
+    if not count:
+        return 0, 0
+    ledgers = {"files": good.select("file_path").distinct()}
+    return count, table.append(to_observations(parse_described(good, _LINE)), name, ledgers)

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.operators.dedupe import READING_KEY, keep_first, with_reading_key
-from waitlens.reports import Report, report
+from waitlens.operators.dedupe import READING_KEY, with_reading_key
+from waitlens.reports import Report, Tally, report
 from waitlens.schemas import FLAG, INSTANT, LONG, OBSERVATIONS, schema
+from waitlens.scratch import stage
 from waitlens.sources.facts import FactTable
 from waitlens.sources.loads import LoadTable
 
@@ -37,11 +38,15 @@ class Compaction:
         )
 
 
-def _survivors(keyed: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Most readings have no copy, so only those that do go through the choice of a survivor."""
-    single = keyed.join(duplicates, READING_KEY, "left_anti")
-    copies = keyed.join(duplicates, READING_KEY, "left_semi").withColumn("wait_unknown", F.isnull("wait_time"))
-    return single.unionByName(keep_first(copies, READING_KEY, ["wait_unknown", "wait_time"]).select(*single.columns))
+def _one_per_reading(keyed: DataFrame) -> DataFrame:
+    """The surviving row of each reading, with its key, its number of `copies` and whether their waits `conflict`."""
+    others = [name for name in OBSERVATIONS.names if name not in (*READING_KEY, "wait_time")]
+    groups = keyed.groupBy(*READING_KEY).agg(
+        F.min(F.struct(F.isnull("wait_time").alias("wait_unknown"), "wait_time", *others)).alias("survivor"),
+        F.count("*").alias("copies"),
+        F.expr("NOT min(wait_time) <=> max(wait_time) AS conflict"),
+    )
+    return groups.select(*DUPLICATES.names, "survivor.*").drop("wait_unknown")
 
 
 def compact_observations(source: FactTable, output: Compaction) -> Report:
@@ -49,23 +54,20 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
 
     `source` is only read, so a stop loses nothing, and a second call writes what is still missing. Its
     ledgers are carried over, so backfills and streams that move to the new table take nothing twice.
+    The report's `readings` are the survivors with their `copies` and `conflict`.
     """
-    stored = source.read()
-    keyed = with_reading_key(stored.where(_HAS_KEY))
-    groups = keyed.groupBy(*READING_KEY).agg(
-        F.count("*").alias("copies"), F.expr("NOT min(wait_time) <=> max(wait_time) AS conflict")
-    )
-    output.duplicates.append(groups.where("copies > 1"), _LOAD)
-    output.incomplete.append(stored.where(f"NOT ({_HAS_KEY})"), _LOAD)
-    duplicates = output.duplicates.read()
-    output.survivors.append(_survivors(keyed, duplicates), _LOAD, source.ledgers(), bulk=True)
+    stored = Tally(source.read(), rows_read=F.count("*"))
+    readings = stage(_one_per_reading(with_reading_key(stored.rows.where(_HAS_KEY))), "compacted")
+    output.duplicates.append(readings.where("copies > 1"), _LOAD)
+    output.incomplete.append(source.read().where(f"NOT ({_HAS_KEY})"), _LOAD)
+    output.survivors.append(readings, _LOAD, source.ledgers(), bulk=True)
 
-    removed, conflicts = duplicates.selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
+    removed, conflicts = output.duplicates.read().selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
     fates = {
         "rows_kept": output.survivors.read().count(),
         "rows_removed": removed,
         "rows_incomplete": output.incomplete.read().count(),
     }
-    if sum(fates.values()) != stored.count():
+    if sum(fates.values()) != stored.result()["rows_read"]:
         raise RuntimeError(f"the output doesn't account for this input; has the table grown since? {fates}")
-    return report("compact_observations", {**fates, "conflicting_keys": conflicts})
+    return report("compact_observations", {**fates, "conflicting_keys": conflicts}, readings=lambda: readings)

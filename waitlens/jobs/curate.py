@@ -12,9 +12,10 @@ from waitlens.operators.aliases import alias_exact
 from waitlens.operators.local_time import localize
 from waitlens.operators.opening_hours import with_calendar_verdict
 from waitlens.operators.rides import with_allowed_flag, with_park_flag
-from waitlens.reports import Report, report
+from waitlens.reports import Report, Tally, report
 from waitlens.rules import CHART_HOURS, MAX_WAIT, UNKNOWN_LAND
 from waitlens.schemas import OBSERVATIONS, TEXT, schema
+from waitlens.scratch import stage
 from waitlens.sources.facts import FactTable
 from waitlens.sources.loads import LoadTable
 from waitlens.sources.tables import Dimensions
@@ -55,7 +56,9 @@ def with_rejection_reason(observations: DataFrame, dimensions: Dimensions) -> Da
 
 def curate_all_parks(observations: DataFrame, dimensions: Dimensions, output: Curation) -> Report:
     """Split observations into cleaned and rejected rows, and check that together they are all of them."""
-    assessed = with_rejection_reason(observations, dimensions)
+    read = Tally(observations, rows_read=F.count("*"))
+    verdicts = with_rejection_reason(read.rows, dimensions)
+    assessed = stage(verdicts.select(*OBSERVATIONS.names, "zone", "reason"), "assessed", split_by="reason")
     kept = alias_exact(assessed.where("reason IS NULL"), dimensions.aliases, "ride_name").withColumns(
         {
             "is_open": derive_open_flag("zero_closes"),
@@ -67,7 +70,7 @@ def curate_all_parks(observations: DataFrame, dimensions: Dimensions, output: Cu
     output.cleaned.append(kept, _LOAD, bulk=True)
 
     rejected = dict(output.rejected.read().groupBy("reason").count().collect())
-    figures = {"rows_read": observations.count(), "rows_kept": output.cleaned.read().count(), "rejected": rejected}
+    figures = {**read.result(), "rows_kept": output.cleaned.read().count(), "rejected": rejected}
     if figures["rows_kept"] + sum(rejected.values()) != figures["rows_read"]:
         raise RuntimeError(f"the output doesn't account for this input; was it made from another? {figures}")
     return report("curate_all_parks", figures)

@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens import folders
-from waitlens.analytics.crowds import daily_average, daily_waits
-from waitlens.analytics.heatmaps import day_heatmap, intraday_curve
+from waitlens.analytics.crowds import daily_average
+from waitlens.analytics.heatmaps import intraday_curve
 from waitlens.analytics.live import current_rides, status_board
 from waitlens.analytics.pickers import list_parks
-from waitlens.analytics.profiles import hourly_profile, peak_hours
-from waitlens.analytics.rollups import daily_waits_from, day_heatmap_from, hourly_profile_from
+from waitlens.analytics.profiles import peak_hours
+from waitlens.analytics.rollups import daily_waits_from, day_heatmap_from, hourly_profile_from, quarter_hour_sums
 from waitlens.operators.local_time import local_readings
 from waitlens.reports import Report, report
+from waitlens.scratch import stage
 from waitlens.sources.tables import Dimensions
 
 DATASETS = ("day_heatmap", "intraday_curve", "peak_hours", "daily_average", "list_parks", "live_status_board")
@@ -34,19 +35,14 @@ DATASETS = ("day_heatmap", "intraday_curve", "peak_hours", "daily_average", "lis
 def dashboard_views(
     observations: DataFrame, snapshots: DataFrame, dimensions: Dimensions, rollup: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """The views named in `DATASETS`. An up-to-date `rollup` of the observations saves three scans of them."""
+    """The views named in `DATASETS`. Three come from quarter-hour sums: an up-to-date `rollup`, or else new ones."""
     readings, aliases = local_readings(observations, dimensions.parks), dimensions.aliases
-    if rollup is None:
-        heatmap, profile = day_heatmap(readings, aliases), hourly_profile(readings, aliases)
-        daily = daily_waits(readings)
-    else:
-        heatmap, profile = day_heatmap_from(rollup, aliases), hourly_profile_from(rollup, aliases)
-        daily = daily_waits_from(rollup)
+    sums = stage(quarter_hour_sums(readings), "quarter-hours") if rollup is None else rollup
     return {
-        "day_heatmap": heatmap,
+        "day_heatmap": day_heatmap_from(sums, aliases),
         "intraday_curve": intraday_curve(readings),
-        "peak_hours": peak_hours(profile),
-        "daily_average": daily_average(daily),
+        "peak_hours": peak_hours(hourly_profile_from(sums, aliases)),
+        "daily_average": daily_average(daily_waits_from(sums)),
         "list_parks": list_parks(observations, dimensions.parks),
         "live_status_board": status_board(current_rides(snapshots, dimensions.rides)),
     }

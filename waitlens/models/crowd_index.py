@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.models.cells import ride_queues
 from waitlens.scratch import stage
 
-_SWEEPS_PER_STAGE = 4
-
 
 def adjusted_crowd_index(readings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each park-day's `adjusted_wait`: the wait of the park's typical ride on that day.
 
     A plain mean drops when a popular ride is closed. Here the logarithm of each ride's daily mean is split
-    into a ride effect and a day level, by averaging out each in turn `sweeps` times. A window holds one
-    row per ride of a day or per day of a ride, never readings.
+    into a ride effect and a day level, by averaging out each in turn `sweeps` times. These cells are stored
+    once; a sweep reads them, and shuffles only the much smaller sums per day and per ride.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     ride_days = ride_queues(readings).groupBy("park_id", "ride_id", "local_date")
-    cells = ride_days.agg(F.ln(F.avg("wait_time")).alias("cell")).withColumn("ride_effect", F.lit(0.0))
-
-    day_level = F.expr("avg(cell - ride_effect)")
-    level_per_cell = day_level.over(Window.partitionBy("park_id", "local_date"))
-    effect_per_cell = F.expr("avg(cell - day_level)").over(Window.partitionBy("park_id", "ride_id"))
-    for sweep in range(1, sweeps):
-        cells = cells.withColumn("day_level", level_per_cell).withColumn("ride_effect", effect_per_cell)
-        if sweep % _SWEEPS_PER_STAGE == 0:
-            cells = stage(cells.drop("day_level"), "ride-effects")
-    return cells.groupBy("park_id", "local_date").agg(
-        F.count("*").alias("ride_count"), F.exp(day_level).alias("adjusted_wait")
-    )
+    cells = stage(ride_days.agg(F.ln(F.avg("wait_time")).alias("cell")), "ride-days")
+    day, ride = ["park_id", "local_date"], ["park_id", "ride_id"]
+
+    def mean_remainder(known: DataFrame, known_by: list[str], wanted_by: list[str]) -> DataFrame:
+        groups = cells.join(stage(known.drop("cells"), "effects"), known_by).groupBy(*wanted_by)
+        return groups.agg(F.expr("avg(cell - effect) AS effect"), F.count("*").alias("cells"))
+
+    levels = cells.groupBy(*day).agg(F.avg("cell").alias("effect"), F.count("*").alias("cells"))
+    for _ in range(1, sweeps):
+        levels = mean_remainder(mean_remainder(levels, day, ride), ride, day)
+    return levels.selectExpr(*day, "cells AS ride_count", "exp(effect) AS adjusted_wait")

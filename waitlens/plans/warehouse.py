@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.analytics.rollups import hourly_profile_from, with_bucket_start
 from waitlens.jobs import backfill, compact, curate, load, publish, rebuild, rollups
-from waitlens.operators.dedupe import READING_KEY, with_reading_key
+from waitlens.operators.dedupe import READING_KEY
 from waitlens.plans.inputs import HISTORY_YEARS, sources_of, trial_fact_table
 from waitlens.scratch import scratch_path
 from waitlens.sources.jsonl import read_jsonl, write_jsonl
@@ -23,7 +23,7 @@ def backfill_curated(
     """The rows that a cleaned backfill of the curated parks appends."""
     tables = Tables(spark, folder)
     table = trial_fact_table(tables)
-    backfill.backfill_curated(tables.for_parsing("poll_files"), tables.dimensions(), table, start, end)
+    backfill.backfill_curated(tables["poll_files"], tables.dimensions(), table, start, end)
     return table.read_loads()
 
 
@@ -33,15 +33,15 @@ def backfill_parks(
     """The rows that a backfill of the uncurated parks appends."""
     tables = Tables(spark, folder)
     table = trial_fact_table(tables)
-    backfill.backfill_parks(tables.for_parsing("poll_files"), tables.dimensions(), table, start, end)
+    backfill.backfill_parks(tables["poll_files"], tables.dimensions(), table, start, end)
     return table.read_loads()
 
 
-def resume_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def resume_backfill(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
     """The rows appended when each uncurated park reloads its own backfill window."""
     tables = Tables(spark, folder)
     table = trial_fact_table(tables)
-    backfill.resume_backfill(tables.for_parsing("poll_files"), tables.dimensions(), table)
+    backfill.resume_backfill(tables["poll_files"], tables.dimensions(), table, files_per_batch=files_per_batch)
     return table.read_loads()
 
 
@@ -64,13 +64,8 @@ def rebuild_history(spark: SparkSession, folder: str, years: Sequence[int] = HIS
 def compact_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted fact table, with how many copies each reading had and whether their waits differed."""
     output = compact.Compaction.at(spark, scratch_path(spark, "compaction"))
-    compact.compact_observations(trial_fact_table(Tables(spark, folder)), output)
-    survivors = with_reading_key(output.survivors.read())
-    return (
-        survivors.join(output.duplicates.read(), READING_KEY, "left")
-        .fillna({"copies": 1, "conflict": False})
-        .select(*READING_KEY, "copies", "conflict", "ride_name", "wait_time", "is_open")
-    )
+    done = compact.compact_observations(trial_fact_table(Tables(spark, folder)), output)
+    return done.detail("readings").select(*READING_KEY, "copies", "conflict", "ride_name", "wait_time", "is_open")
 
 
 def curate_all_parks(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +104,11 @@ def refresh_rollups(spark: SparkSession, folder: str) -> DataFrame:
     return with_bucket_start(table.read())
 
 
-def hourly_profile_from_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly profile, served from the stored quarter-hour sums instead of the readings."""
+def hourly_profile_from_rollup(spark: SparkSession, folder: str, rollup: str | None = None) -> DataFrame:
+    """The hourly profile, served from the quarter-hour sums stored in the folder `rollup`; no reading is read.
+
+    Without that folder, the sums are first made from the observations.
+    """
     tables = Tables(spark, folder)
-    return hourly_profile_from(_stored_rollup(tables).read(), tables["ride_aliases"])
+    sums = _stored_rollup(tables) if rollup is None else rollups.rollup_table(spark, rollup)
+    return hourly_profile_from(sums.read(), tables["ride_aliases"])

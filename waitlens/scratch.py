@@ -55,23 +55,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
     """Write `rows` to the shared scratch folder and read them back.
 
     This computes them once, cuts their lineage, and tells the planner their real size: in a later join
-    they are broadcast only if they are small, and otherwise shuffled with skew handling.
+    they are broadcast only if they are small, and otherwise shuffled with skew handling. With `split_by`, the
+    name of the last column, a filter on that column reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Their lineage stays, so a lost block is recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
