@@ -64,6 +64,33 @@ def test_a_tree_of_edited_files_is_scored_and_reported(spark, tmp_path, run):
     assert run("validate --curated @edited --output @quarantine")["bad_time"] == 1
 
 
+def test_a_load_reports_what_became_of_each_file_and_can_be_merged_and_served(spark, tmp_path, run):
+    march = f"{CURATED_HEADER}\n10.0,P,True,20,2025-03-07,10:00\n".encode()
+    files = {"sun_bay/2025/03.csv": march + b"\xe9", "sun_bay/2025/04.csv": "", "zoo/2025/03.csv": march}
+    write_files(tmp_path / "edited", files)
+    report = run("load --curated @edited --table @facts --report @report")
+    totals = {"found": 3, "unreadable": 0, "empty": 1, "no_id": 0, "unknown_park": 1, "bad_lines": 1, "long_lines": 0}
+    assert (report["rows_appended"], report["input_files"]) == (1, totals)
+    assert values(spark.read.json(f"{tmp_path}/report/input_files"), "status") == ["empty", "ok", "unknown_park"]
+    assert rows(spark.read.json(f"{tmp_path}/report/rows_per_file"), "rows_read", "rows_appended") == [(1, 1)]
+    assert run("read-curated --curated @edited --output @rows")["input_files"] == totals
+    assert run("merge --table @facts --output @merged", with_tables=False)["rows"] == 1
+    run("serve --table @merged --park-id 1 --width 15 --output @charts")
+    assert rows(spark.read.parquet(f"{tmp_path}/charts"), "time_label", "wait") == [("10:00", 20)] * 2
+
+
+def test_a_query_takes_a_park_day_width_and_year(spark, tables, tmp_path, run):
+    times = ("2025-04-10 15:20", "2026-04-10 15:20", "2026-04-11 15:20")
+    stored = [reading(time, 5, park=park) for time in times for park in (1, 2)]
+    observations(*stored).write.parquet(f"{tables}/observations.parquet")
+    run("query --name day_heatmap --park-id 1 --date 2026-04-10 --width 15 --output @cells")
+    assert rows(spark.read.parquet(f"{tmp_path}/cells"), "park_id", "bucket") == [(1, "12:15")]
+    run("query --name month_grid --park-id 2 --year 2025 --output @grid")
+    assert set(rows(spark.read.parquet(f"{tmp_path}/grid"), "park_id", "year")) == {(2, 2025)}
+    with pytest.raises(SystemExit, match="doesn't take width"):
+        run("query --name list_parks --width 15")
+
+
 def test_loose_yearly_files_load_with_a_fixed_offset(spark, tmp_path, run):
     write_files(tmp_path, {"years/2018.csv": f"\ufeff{CURATED_HEADER}\r\n10.0,P,True,20,2018-01-15,13:25\r\n"})
     run("load --curated @years --layout park-files --park-id 1 --utc-offset -3 --table @facts")

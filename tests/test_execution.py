@@ -4,27 +4,47 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, observations, poll, poll_file, reading, settings_of, stored_files, values, write_files
+from tests.helpers import (
+    frame,
+    observations,
+    payload,
+    poll,
+    poll_file,
+    reading,
+    records_read,
+    rows,
+    settings_of,
+    stored_files,
+    values,
+    write_files,
+)
 from waitlens import schemas
+from waitlens.jobs import serve
+from waitlens.jobs.backfill import resume_backfill
 from waitlens.jobs.reprocess import reprocess_polls
 from waitlens.operators.adapters import conform_schema
+from waitlens.operators.aliases import alias_contains
 from waitlens.operators.dedupe import anti_join_loaded
+from waitlens.operators.footprint import Footprint
 from waitlens.operators.routing import route_uncurated_files, select_by_file_date
 from waitlens.plans.catalog import PLANS
-from waitlens.session import tune
+from waitlens.session import build_session
 from waitlens.sources.curated import write_monthly
 from waitlens.sources.facts import FactTable
 from waitlens.sources.loads import LoadTable
-from waitlens.sources.tables import stream_parquet
+from waitlens.sources.tables import Tables, stream_parquet
 from waitlens.sources.text_files import scan_text_files
 from waitlens.streaming.ingest import clean_poll_stream
 from waitlens.streaming.runner import Run
 
+HISTORY_ROWS = 3000
+
 
 @pytest.fixture
 def explain(spark, capsys):
@@ -62,17 +82,91 @@ def test_the_profile_reads_four_columns_and_converts_each_time_once(spark, folde
     assert plan.count("from_utc_timestamp(timestamp_micros(unix_micros(timestamp_utc") == 1
 
 
-def test_a_local_day_becomes_a_range_at_the_scan(spark, folder, explain):
-    plan = explain(PLANS["latest_day_readings"](spark, folder, park_id=7, day=date(2026, 4, 10)))
+@pytest.mark.parametrize(
+    "name", ["latest_day_readings", "day_heatmap", "heatmap_by_ride", "heatmap_by_time", "intraday_curve"]
+)
+def test_a_local_day_becomes_a_range_at_the_scan(spark, folder, explain, name):
+    plan = explain(PLANS[name](spark, folder, park_id=7, day=date(2026, 4, 10)))
     assert "EqualTo(park_id,7)" in plan
     assert "GreaterThanOrEqual(timestamp_utc," in plan
 
 
+@pytest.mark.parametrize("name", ["adapt_legacy_export", "adapt_split_export"])
+def test_a_park_filter_reaches_the_readings_of_an_adapter(spark, folder, explain, name):
+    plan = explain(PLANS[name](spark, folder).where("park_id = 7"))
+    assert re.search(r"EqualTo\(park_id,7\).*ReadSchema: struct<file_path", plan)
+
+
+@pytest.fixture(scope="module")
+def history(spark, tmp_path_factory, world) -> str:
+    """Tables with a file of 50 rows for each of 60 days. Park 2 fell silent after the first; park 1 has the rest."""
+    folder = tmp_path_factory.mktemp("history")
+    polled = spark.range(0, HISTORY_ROWS, 1, 1).selectExpr(
+        "id", "if(id < 50, 2L, 1L) AS park_id", "timestamp_seconds(1772377200 + id div 50 * 86400 + id % 50) AS time"
+    )
+    readings = polled.selectExpr("park_id", "10L AS ride_id", "5L AS wait_time", "time AS timestamp_utc")
+    responses = polled.selectExpr("id AS snapshot_id", "park_id", "time AS collected_at")
+    tables = {
+        "observations": observations().unionByName(readings, allowMissingColumns=True),
+        "live_snapshots": responses.withColumn("payload", F.lit(payload((10, True, 5)))),
+        "parks": world.parks,
+        "rides": world.rides,
+        "ride_aliases": world.aliases,
+        "park_calendar": world.calendar,
+    }
+    for name, table in tables.items():
+        table.write.option("maxRecordsPerFile", 50).parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("name", "size", "days_read"), [("longest_queues", 2, 2), ("latest_day_readings", 100, 4)])
+def test_a_silent_park_does_not_make_views_of_the_present_read_history(spark, history, name, size, days_read):
+    view = PLANS[name](spark, history)
+    with records_read(spark) as counts:
+        assert len(rows(view)) == size
+    assert max(counts) == days_read * 50
+
+
 @pytest.mark.parametrize(
-    ("name", "column"), [("longest_queues", "collected_at"), ("latest_day_readings", "timestamp_utc")]
+    ("name", "scans"), [("compact_observations", 2), ("curate_all_parks", 1), ("publish_dashboard", 3)]
 )
-def test_views_of_the_present_skip_old_rows_at_the_scan(spark, folder, explain, name, column):
-    assert f"GreaterThanOrEqual({column}," in explain(PLANS[name](spark, folder))
+def test_whole_table_jobs_scan_their_input_only_so_often(spark, history, name, scans):
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription(name)
+    try:
+        rows(PLANS[name](spark, history))
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = executions.executionsList().takeRight(40)
+    own = [run for run in map(recent.apply, range(recent.size())) if run.description() == name]
+    assert sum("/observations.parquet" in run.physicalPlanDescription() for run in own) == scans
+
+
+def test_a_served_day_reads_neither_other_parks_nor_other_months(spark, tmp_path, history, world):
+    own = Tables(spark, history)["observations"].where("park_id = 1")
+    table = FactTable(spark, str(tmp_path)).file_by_park()
+    table.append(own.union(own.withColumn("park_id", F.lit(3))), "all")
+    answer = serve.park_day(table, world, 1, date(2026, 4, 10))
+    with records_read(spark) as counts:
+        assert values(answer, "chart") == ["curve", "heatmap"]
+    assert 0 < max(counts) <= 29 * 50
+
+
+def test_a_backfill_in_many_batches_reads_the_archives_content_once(spark, tmp_path, world):
+    archive = [(f"fun_pier_2026-04-0{n % 4 + 1}.csv", poll_file((n, "x", 5, "2026-04-01T10:00"))) for n in range(40)]
+    frame(schemas.TEXT_FILES, *archive).write.parquet(f"{tmp_path}/archive")
+    files, table = spark.read.parquet(f"{tmp_path}/archive"), FactTable(spark, f"{tmp_path}/facts")
+    with records_read(spark) as counts:
+        assert len(resume_backfill(files, world, table, files_per_batch=1).figures["batches"]) == 4
+    assert counts.count(len(archive)) == 2, "once for the names and once for the content"
+
+
+def test_a_footprint_too_large_to_broadcast_still_narrows_to_its_parks(explain):
+    stored = observations(reading("2026-04-10", 1), reading("2026-04-10", 2, park=2), reading("2026-04-11", 3))
+    near = Footprint.of(stored.where("wait_time = 1"), "timestamp_utc", broadcast_limit=0)
+    assert values(near.restrict(stored, "timestamp_utc"), "wait_time") == [1]
+    assert "Broadcast" not in explain(near.restrict(stored, "timestamp_utc"))
 
 
 def test_a_stored_day_reads_only_its_month(spark, tmp_path, explain):
@@ -81,21 +175,38 @@ def test_a_stored_day_reads_only_its_month(spark, tmp_path, explain):
     assert re.search(r"PartitionFilters: \[[^]]*month#[^]]* = 2026-04-01", explain(table.scan(1, date(2026, 4, 10))))
 
 
-def test_files_are_chosen_before_they_are_opened(spark, tmp_path, world):
+@pytest.mark.parametrize("listed", [3, 1000, 1001])
+def test_files_are_chosen_before_they_are_opened_however_many_parks_there_are(spark, tmp_path, world, listed):
     names = ["fun_pier_2026-04-01.csv", "fun_pier_2026-05-01.csv", "sun_bay_2026-04-01.csv", "zoo_2026-04-01.csv"]
     files = scan_text_files(spark, write_files(tmp_path, dict.fromkeys(names, poll_file())))
-    routed = route_uncurated_files(files, world.parks, world.rides)
+    more = frame(schemas.PARKS, *[(n, f"park{n}", None, "More", "UTC", n, None, None) for n in range(4, listed)])
+    routed = route_uncurated_files(files, world.parks.union(more), world.rides)
+    april = select_by_file_date(routed, date(2026, 4, 1), date(2026, 4, 30))
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 1}):
-        assert files.rdd.getNumPartitions() == len(names)
-        assert select_by_file_date(routed, date(2026, 4, 1), date(2026, 4, 30)).rdd.getNumPartitions() == 1
+        assert (files.rdd.getNumPartitions(), april.rdd.getNumPartitions()) == (len(names), 1)
+    assert rows(april, "file_name", "park_id") == [(names[0], 3)]
+
+
+@pytest.mark.parametrize("listed", [1000, 1001])
+def test_any_number_of_substring_rules_works_on_a_stream(spark, tmp_path, listed):
+    rules = frame(schemas.RIDE_ALIASES, *[(n, "contains", f"<{n}>", f"ride {n}") for n in range(listed)])
+    observations(reading(None, 5, name="a <999>"), reading(None, 5, name="b")).write.parquet(f"{tmp_path}/in")
+    renamed = alias_contains(stream_parquet(spark, f"{tmp_path}/in", "observations"), rules, "ride_name")
+    Run(f"{tmp_path}/checkpoint").start(renamed.writeStream.format("parquet").option("path", f"{tmp_path}/out"))
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "ride_name") == ["b", "ride 999"]
 
 
 def test_tuning_leaves_the_owners_settings_alone(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "8m")
-    tune(session)
-    assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
-    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    with settings_of(spark, {"spark.sql.files.openCostInBytes": "8m"}):
+        same = build_session(settings={"spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone")})
+        assert same.conf.get("spark.sql.files.openCostInBytes") == "8m"
+        assert same.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_jobs_set_nothing_in_their_callers_session(spark, history):
+    with patch.object(type(spark.conf), "set") as setter:
+        PLANS["curate_all_parks"](spark.newSession(), history)
+    setter.assert_not_called()
 
 
 def test_copies_collapse_before_the_shuffle(spark, folder, explain):

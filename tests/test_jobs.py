@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -35,12 +36,14 @@ from waitlens.jobs import (
     rebuild,
     reprocess,
     rollups,
+    serve,
     unify,
 )
+from waitlens.jobs.merge import merge_loads
 from waitlens.jobs.recover import recover_with_learned_ids
 from waitlens.jobs.validate import InvalidTimesError, validate_curated_rows
 from waitlens.operators.local_time import local_readings
-from waitlens.sources.curated import read_monthly
+from waitlens.sources.curated import read_monthly, read_yearly
 from waitlens.sources.facts import FactTable
 
 APRIL = (date(2026, 4, 1), date(2026, 4, 30))
@@ -116,6 +119,16 @@ def test_a_rebuild_resumes_between_stages(tmp_path, world, sources, table):
     assert rows(run("second").detail("reconciliation")) == [(1, 2026, 2, 2, 0, 40.0)]
 
 
+@pytest.mark.parametrize("step", ["consolidate_years", "load_incremental"])
+def test_a_rebuild_that_loses_a_row_fails(tmp_path, world, sources, table, step):
+    whole = getattr(rebuild, step)
+    with (
+        patch.object(rebuild, step, lambda given, *rest: whole(given.where("wait_time != 20"), *rest)),
+        pytest.raises(RuntimeError, match="'unified_rows': 2, 'already_stored': 0, 'appended': 1"),
+    ):
+        rebuild.rebuild_history(sources, world, f"{tmp_path}/out", table, [2026], "lossy")
+
+
 def test_a_curated_backfill_cleans_by_fixed_hours_and_runs_once(world, table):
     day = poll_file(
         (11, "the sky drop!", 0, "2026-04-20T21:59:59.9Z"),
@@ -208,6 +221,16 @@ def test_replacing_months_reports_each_months_fate(tmp_path, world):
     assert march and march.items() <= stored_files(tmp_path).items()
 
 
+def test_a_float_like_id_survives_from_the_import_to_the_fact_table(spark, tmp_path, world, table):
+    monthly, yearly = f"{tmp_path}/monthly", f"{tmp_path}/yearly"
+    reprocess.import_curated(edited(("x.csv", "41443.0", 5, "2026-03-05", "10:00")), monthly)
+    backup = frame(schemas.RAW_POLLS, poll(1, "2026-05-01 15:00", 7))
+    reprocess.replace_months(reprocess.reprocess_polls(backup, world.parks, world.rides), monthly)
+    consolidate.consolidate_years(read_monthly(spark, monthly), yearly, [2026])
+    load.load_incremental(read_yearly(spark, yearly), world, table)
+    assert values(table.read(), "ride_id") == [10, 41443]
+
+
 def test_months_can_be_added_to_an_empty_store(tmp_path, world):
     batch = reprocess.reprocess_polls(frame(schemas.RAW_POLLS, poll(1, "2026-05-01", 7)), world.parks, world.rides)
     assert reprocess.replace_months(batch, str(tmp_path)).figures == {"months_replaced": 0, "months_added": 1}
@@ -301,3 +324,57 @@ def test_curation_gives_every_rejected_row_a_reason(spark, tmp_path, world):
     ]
     with pytest.raises(RuntimeError, match="doesn't account"):
         curate.curate_all_parks(observations(*kept), world, output)
+
+
+def test_a_merge_keeps_rows_names_and_ledgers_in_a_fixed_number_of_files(spark, tmp_path, table):
+    observations(reading("2026-01-01", 0)).write.parquet(f"{tmp_path}/history")
+    table.start_from(f"{tmp_path}/history").file_by_park()
+    batch, entries = observations(*[reading("2026-04-10", 5)] * 2, reading(None, None, park=None)), []
+    for generation, loads in enumerate((2, 6)):
+        for number in range(loads):
+            table.append(batch, f"batch-{number}", {"files": frame("file_path string", (f"{number}.csv",))})
+        before, output = rows(table.read()), tmp_path / f"merged-{generation}"
+        with stop_at_call(folders.Draft, "publish", call=2), pytest.raises(Stop):
+            merge_loads(table, str(output))
+        assert not output.exists()
+        assert merge_loads(table, str(output)).figures == merge_loads(table, str(output)).figures
+        assert rows(table.read()) == before
+        earlier, table = table, FactTable(spark, str(output))
+        assert rows(table.read()) == before and len(before) == 1 + 3 * loads
+        assert values(table.ledgers()["files"], "file_path") == [f"{number}.csv" for number in range(loads)]
+        entries.append(len(list(output.rglob("*"))))
+    assert entries[0] == entries[1]
+    assert table.append(batch, "batch-0") == 0
+    earlier.append(batch, "too-late")
+    with pytest.raises(RuntimeError, match="grown since"):
+        merge_loads(earlier, table.path)
+
+
+def test_a_merged_rollup_sheds_replaced_rows_and_still_skips_old_deliveries(spark, tmp_path, world):
+    delivery, stored = observations(reading("2026-04-10 15:00", 10)), rollups.rollup_table(spark, f"{tmp_path}/old")
+    for name in "abc":
+        rollups.refresh_rollups(delivery, world.parks, stored, name)
+    assert merge_loads(stored, f"{tmp_path}/new").figures == {"loads_merged": 3, "rows": 1}
+    merged = rollups.rollup_table(spark, f"{tmp_path}/new")
+    for name in "bd":
+        rollups.refresh_rollups(delivery, world.parks, merged, name)
+    assert rows(merged.read(), "readings", "wait_sum") == [(4, 40)]
+
+
+def test_a_request_gets_its_days_charts_also_when_the_day_has_25_hours(world, table):
+    waits = {"01 03:59": 9, "01 05:30": 10, "01 06:30": 15, "01 15:10": 0, "01 15:40": 5, "02 04:59": 7, "02 14:00": 3}
+    own = [reading(f"2026-11-{time}", wait, park=2, name="Sky Tower") for time, wait in waits.items()]
+    table.append(observations(*own, reading("2026-11-01 15:10", 99), reading("2026-12-01", 99)), "all")
+    day, shown = date(2026, 11, 1), ("chart", "name", "time_label", "wait")
+    answer = serve.park_day(table, world, 2, day, width=30)
+    assert rows(answer, *shown) == [
+        *[("curve", None, *point) for point in [("01:30", 12.5), ("10:10", 0), ("10:40", 5), ("23:59", 7)]],
+        ("heatmap", "Sky Drop", "10:00", None),
+        ("heatmap", "Sky Drop", "10:30", 5),
+    ]
+    requests = frame("park_id long, local_date date, bucket_minutes int", *[(2, day, 30)] * 2, (3, day, 60))
+    assert rows(serve.park_days(table, world, requests)) == rows(answer)
+    assert rows(serve.park_day(table, world, 2), "local_date", "bucket_minutes") == [(date(2026, 11, 2), 60)] * 2
+    assert serve.park_day(table, world, 3).isEmpty()
+    assert rows(serve.park_profile(table, world, 2), "local_hour", "mean_wait") == [(9, 3), (10, 5)]
+    assert values(serve.park_calendar(table, world, 2), "readings") == [1, 1, 4]

@@ -12,10 +12,10 @@ from math import gcd
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.clock import MINUTE, clock_label, floor_to, two_digits, utc_midnight, wall_clock, whole
+from waitlens.functions.clock import MINUTE, clock_label, floor_to, two_digits, wall_clock, whole
 from waitlens.functions.waits import is_stopped, mask_downtime, round_wait, scale_position
 from waitlens.operators.aliases import with_display_name
-from waitlens.operators.filters import drop_incomplete, filter_local_day, filter_local_hours
+from waitlens.operators.filters import drop_incomplete, filter_local_day, filter_local_hours, filter_utc_days
 from waitlens.rules import CHART_HOURS, HEAT_SCALE
 from waitlens.scratch import stage
 
@@ -142,9 +142,9 @@ def intraday_curve(readings: DataFrame) -> DataFrame:
 
 def _newest_day(readings: DataFrame) -> DataFrame:
     newest = stage(readings.groupBy("park_id").agg(F.max("local_date").alias("local_date")), "newest-days")
-    # No zone is a whole day ahead of UTC, so the scan can skip everything before this instant.
-    earliest = newest.agg(utc_midnight(F.date_sub(F.min("local_date"), 1))).scalar()
-    return readings.where(F.col("timestamp_utc") >= earliest).join(newest, ["park_id", "local_date"], "left_semi")
+    # No zone is a whole day away from UTC.
+    nearby = newest.selectExpr("explode(sequence(local_date - 1, local_date + 1))")
+    return filter_utc_days(readings, "timestamp_utc", nearby).join(newest, ["park_id", "local_date"], "left_semi")
 
 
 def day_readings(readings: DataFrame, park_id: int | None = None, day: date | None = None) -> DataFrame:

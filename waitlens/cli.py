@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waitlens.analytics.heatmaps import day_readings
-from waitlens.jobs import backfill, compact, consolidate, curate, reprocess, rollups
+from waitlens.jobs import backfill, compact, consolidate, curate, reprocess, rollups, serve
 from waitlens.jobs.clean import clean_monthly
 from waitlens.jobs.crowd_calendar import percentile_crowd_calendar
 from waitlens.jobs.load import load_incremental
+from waitlens.jobs.merge import merge_loads
 from waitlens.jobs.publish import publish_dashboard
 from waitlens.jobs.rebuild import rebuild_history
 from waitlens.jobs.recover import recover_with_learned_ids
@@ -31,6 +33,7 @@ from waitlens.sources import exports
 from waitlens.sources.curated import read_monthly, read_yearly
 from waitlens.sources.facts import FactTable
 from waitlens.sources.jsonl import write_jsonl
+from waitlens.sources.loose_csv import CsvTree, with_file_account
 from waitlens.sources.tables import Dimensions, Tables, read_parquet, stream_parquet
 from waitlens.sources.text_files import scan_text_files, stream_text_files
 from waitlens.streaming import changes, ingest, views
@@ -38,6 +41,17 @@ from waitlens.streaming.runner import Run
 
 Handler = Callable[[SparkSession, Namespace], Report | StreamingQuery | None]
 
+_TABLE_KINDS = {
+    "facts": FactTable,
+    "rollup": rollups.rollup_table,
+    "polls": ingest.minute_poll_table,
+    "board": views.board_table,
+    "days": views.daily_average_table,
+    "buckets": views.bucket_table,
+    "states": changes.state_table,
+    "changes": changes.change_table,
+}
+
 _OPTIONS = {
     "tables": {"help": "folder of Parquet tables; jobs read the parks, rides, aliases and calendar there"},
     "calendar": {"help": "CSV operating calendar to use instead of the table"},
@@ -66,7 +80,15 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
     "start": {"type": date.fromisoformat, "help": "first file date"},
     "end": {"type": date.fromisoformat, "help": "last file date"},
-    "date": {"type": date.fromisoformat, "help": "local date; by default each park's newest"},
+    "date": {"type": date.fromisoformat, "help": "one local date"},
+    "year": {"type": int, "help": "one calendar year"},
+    "width": {"type": int, "help": "minutes in a heatmap bucket"},
+    "view": {
+        "choices": ("day", "profile", "calendar"),
+        "default": "day",
+        "help": "one day's curve and heatmap (default), the hourly profile, or the daily averages",
+    },
+    "kind": {"choices": tuple(_TABLE_KINDS), "default": "facts", "help": "what the stored table holds"},
     "today": {"action": "store_true", "help": "the date that it is now in each park"},
     "years": {"type": int, "nargs": "+", "help": "years to consolidate"},
     "park-id": {"type": int, "help": "one park"},
@@ -103,27 +125,32 @@ def _fact_table(spark: SparkSession, args: Namespace) -> FactTable:
     return table.start_from(args.history) if args.history else table
 
 
-def _sources(spark: SparkSession, args: Namespace, parks: DataFrame) -> Sources:
-    return Sources(
-        scan_text_files(spark, args.polls),
-        exports.scan_legacy_export(spark, args.legacy, parks) if args.legacy else None,
-        exports.scan_api_dump(spark, args.dumps, parks) if args.dumps else None,
-        exports.scan_split_export(spark, args.exports, parks) if args.exports else None,
-    )
+def _sources(spark: SparkSession, args: Namespace, parks: DataFrame) -> tuple[Sources, list[CsvTree]]:
+    recovered = {
+        "legacy_export": (exports.scan_legacy_export, args.legacy),
+        "api_dump": (exports.scan_api_dump, args.dumps),
+        "split_export": (exports.scan_split_export, args.exports),
+    }
+    trees = {name: scan(spark, root, parks) for name, (scan, root) in recovered.items() if root}
+    rows = {name: exports.rows_of_known_parks(tree) for name, tree in trees.items()}
+    return Sources(scan_text_files(spark, args.polls), **rows), list(trees.values())
 
 
-def _edited(spark: SparkSession, args: Namespace) -> DataFrame:
+def _edited(spark: SparkSession, args: Namespace) -> CsvTree:
     return exports.scan_curated_waits(spark, args.curated, Tables(spark, args.tables)["parks"])
 
 
-def _curated(spark: SparkSession, args: Namespace) -> DataFrame:
+def _curated(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[CsvTree]]:
+    """The curated rows, and the tree of loose files that they come from unless they come from a store."""
+    if args.layout in ("monthly", "yearly"):
+        return (read_monthly if args.layout == "monthly" else read_yearly)(spark, args.curated), []
     if args.layout == "edited":
-        return _edited(spark, args)
-    if args.layout == "park-files":
-        if args.park_id is None:
-            raise SystemExit("--layout park-files needs --park-id")
-        return exports.scan_yearly_files(spark, args.curated, args.park_id)
-    return (read_monthly if args.layout == "monthly" else read_yearly)(spark, args.curated)
+        tree = _edited(spark, args)
+    elif args.park_id is None:
+        raise SystemExit("--layout park-files needs --park-id")
+    else:
+        tree = exports.scan_yearly_files(spark, args.curated, args.park_id)
+    return exports.rows_of_known_parks(tree), [tree]
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:
@@ -133,15 +160,31 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
-@_command("query", "name tables", "output")
+@_command("query", "name tables", "park-id date width year rollup output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and preview it or write it as Parquet."""
-    _emit(PLANS[args.name](spark, args.tables), args.output)
+    plan = PLANS[args.name]
+    options = {"park_id": args.park_id, "day": args.date, "width": args.width, "year": args.year, "rollup": args.rollup}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.name} doesn't take {', '.join(sorted(unknown))}")
+    _emit(plan(spark, args.tables, **given), args.output)
+
+
+@_command("serve", "tables table park-id", "view date width history output")
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer a dashboard request for one park from the fact table; the default day is its newest."""
+    request = (_fact_table(spark, args), _dimensions(spark, args), args.park_id)
+    if args.view == "day":
+        answer = serve.park_day(*request, args.date, args.width or 60)
+    else:
+        answer = (serve.park_profile if args.view == "profile" else serve.park_calendar)(*request)
+    _emit(answer, args.output)
 
 
 @_command("day", "tables table", "history park-id date today output utc-offset")
 def _day(spark: SparkSession, args: Namespace) -> None:
-    """Fetch one local day's readings from the fact table."""
+    """Fetch one local day's readings from the fact table; the default is each park's newest."""
     stored = _fact_table(spark, args).scan(args.park_id, args.date)
     readings = local_readings(stored, _dimensions(spark, args).parks)
     _emit(day_readings(filter_today(readings) if args.today else readings, day=args.date), args.output)
@@ -153,6 +196,14 @@ def _read_polls(spark: SparkSession, args: Namespace) -> None:
     _emit(exports.scan_poll_files(spark, args.polls), args.output)
 
 
+@_command("read-curated", "tables curated", "output report")
+def _read_curated(spark: SparkSession, args: Namespace) -> Report:
+    """Read a tree of hand-edited monthly files as one table, and account for every file."""
+    tree = _edited(spark, args)
+    _emit(exports.with_typed_ids_and_lineage(tree.rows, args.curated), args.output)
+    return with_file_account(Report("read_curated_tree", {}), tree)
+
+
 @_command("clean", "tables polls store", f"report {_DIMENSION_OPTIONS}")
 def _clean(spark: SparkSession, args: Namespace) -> Report:
     """Clean poll files into a monthly curated store."""
@@ -163,7 +214,8 @@ def _clean(spark: SparkSession, args: Namespace) -> Report:
 def _unify(spark: SparkSession, args: Namespace) -> Report:
     """Merge poll files and recovered sources into a monthly curated store."""
     dimensions = _dimensions(spark, args)
-    return unify_sources(_sources(spark, args, dimensions.parks), dimensions, args.store)
+    sources, trees = _sources(spark, args, dimensions.parks)
+    return with_file_account(unify_sources(sources, dimensions, args.store), *trees)
 
 
 @_command("recover-ids", "tables dumps exports", "output report")
@@ -172,9 +224,9 @@ def _recover_ids(spark: SparkSession, args: Namespace) -> Report:
     dimensions = _dimensions(spark, args)
     dump = exports.scan_api_dump(spark, args.dumps, dimensions.parks)
     export = exports.scan_split_export(spark, args.exports, dimensions.parks)
-    rows, report = recover_with_learned_ids(dump, export, dimensions.aliases)
+    rows, report = recover_with_learned_ids(*map(exports.rows_of_known_parks, (dump, export)), dimensions.aliases)
     _emit(rows, args.output)
-    return report
+    return with_file_account(report, dump, export)
 
 
 @_command("replace-months", "tables backup store", "report utc-offset")
@@ -185,19 +237,21 @@ def _replace_months(spark: SparkSession, args: Namespace) -> Report:
     return reprocess.replace_months(reprocess.reprocess_polls(polls, dimensions.parks, dimensions.rides), args.store)
 
 
-@_command("validate", "tables curated output", "strict")
+@_command("validate", "tables curated output", "strict report")
 def _validate(spark: SparkSession, args: Namespace) -> Report:
     """Quarantine the faulty rows of hand-edited monthly files."""
-    _, report = validate_curated_rows(_edited(spark, args), args.output, args.strict)
-    return report
+    tree = _edited(spark, args)
+    _, report = validate_curated_rows(exports.rows_of_known_parks(tree), args.output, args.strict)
+    return with_file_account(report, tree)
 
 
 @_command("crowd-calendar", "tables curated", "output report")
 def _crowd_calendar(spark: SparkSession, args: Namespace) -> Report:
     """Score every day of hand-edited monthly files against its park's percentiles."""
-    scored, report = percentile_crowd_calendar(_edited(spark, args), scan_text_files(spark, args.curated, ["*.csv"]))
+    tree = _edited(spark, args)
+    scored, report = percentile_crowd_calendar(exports.rows_of_known_parks(tree), tree.files)
     _emit(scored, args.output)
-    return report
+    return with_file_account(report, tree)
 
 
 @_command("consolidate", "tables curated store years", "layout report")
@@ -205,23 +259,25 @@ def _consolidate(spark: SparkSession, args: Namespace) -> Report:
     """Compact monthly files, or a monthly store, into yearly datasets."""
     if args.layout not in ("edited", "monthly"):
         raise SystemExit("consolidate takes --layout edited or monthly")
-    rows = _curated(spark, args)
+    rows, trees = _curated(spark, args)
     monthly = consolidate.filed_by_month(rows) if args.layout == "edited" else rows
-    return consolidate.consolidate_years(monthly, args.store, args.years)
+    return with_file_account(consolidate.consolidate_years(monthly, args.store, args.years), *trees)
 
 
-@_command("load", "tables curated table", "layout park-id history utc-offset")
+@_command("load", "tables curated table", "layout park-id history utc-offset report")
 def _load(spark: SparkSession, args: Namespace) -> Report:
     """Append the curated readings that the fact table lacks."""
-    return load_incremental(_curated(spark, args), _dimensions(spark, args), _fact_table(spark, args))
+    rows, trees = _curated(spark, args)
+    return with_file_account(load_incremental(rows, _dimensions(spark, args), _fact_table(spark, args)), *trees)
 
 
 @_command("rebuild", "tables polls output table years run", f"legacy dumps exports history report {_DIMENSION_OPTIONS}")
 def _rebuild(spark: SparkSession, args: Namespace) -> Report:
     """Unify, consolidate and load in one resumable chain."""
     dimensions = _dimensions(spark, args)
-    sources = _sources(spark, args, dimensions.parks)
-    return rebuild_history(sources, dimensions, args.output, _fact_table(spark, args), args.years, args.run)
+    sources, trees = _sources(spark, args, dimensions.parks)
+    report = rebuild_history(sources, dimensions, args.output, _fact_table(spark, args), args.years, args.run)
+    return with_file_account(report, *trees)
 
 
 def _backfill_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Dimensions, FactTable]:
@@ -252,6 +308,12 @@ def _compact(spark: SparkSession, args: Namespace) -> Report:
     return compact.compact_observations(_fact_table(spark, args), compact.Compaction.at(spark, args.output))
 
 
+@_command("merge", "table output", "kind")
+def _merge(spark: SparkSession, args: Namespace) -> Report:
+    """Rewrite a stored table's many loads as one, remembering what was applied."""
+    return merge_loads(_TABLE_KINDS[args.kind](spark, args.table), args.output)
+
+
 @_command("curate", "tables table output", f"history {_DIMENSION_OPTIONS}")
 def _curate(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the fact table with the cleaning rules applied to every park."""

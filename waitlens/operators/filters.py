@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,19 @@ def filter_local_day(readings: DataFrame, day: date) -> DataFrame:
     return readings.where(nearby & (F.col("local_date") == day))
 
 
+def filter_utc_days(rows: DataFrame, instant: str, days: DataFrame) -> DataFrame:
+    """Keep rows whose `instant` falls on one of the UTC dates in the only column of `days`.
+
+    Runs of dates become ranges, which reach the scan. So it skips everything between them, however far apart
+    they are. Only the distinct dates are fetched, so the calendar bounds their number.
+    """
+    numbers = sorted(days.agg(F.collect_set(F.unix_date(days.columns[0]))).first()[0])
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(numbers), key=lambda pair: pair[1] - pair[0])]
+    starts = "timestamp_micros({}L)".format
+    ranges = [f"`{instant}` >= {starts(run[0] * DAY)} AND `{instant}` < {starts((run[-1] + 1) * DAY)}" for run in runs]
+    return rows.where(" OR ".join(ranges) or "false")
+
+
 def filter_today(readings: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Keep localized readings of the date that it is in their own park now, or at the instant `as_of`."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from waitlens.functions.clock import utc_date
+from waitlens.operators.filters import filter_utc_days
 from waitlens.operators.frames import compute_once
 from waitlens.schemas import FEED_PAYLOAD, FLAG, schema
+from waitlens.scratch import stage
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -61,8 +64,9 @@ def newest_per_park(snapshots: DataFrame) -> DataFrame:
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """`newest_per_park` for a stored archive.
 
-    Payloads are nearly all of an archive's bytes. So a look at the times alone first finds how far back a
-    newest response can lie, and the scan skips the payloads of everything older.
+    Payloads are nearly all of an archive's bytes. So each park's last time is found from the times alone, the
+    scan skips all other days, and only the responses of those very instants are compared.
     """
-    last_times = snapshots.groupBy("park_id").agg(F.max("collected_at").alias("last_time"))
-    return newest_per_park(snapshots.where(F.col("collected_at") >= last_times.agg(F.min("last_time")).scalar()))
+    last_times = stage(snapshots.groupBy("park_id").agg(F.max("collected_at")).toDF("park", "last_time"), "last-times")
+    recent = filter_utc_days(snapshots, "collected_at", last_times.select(utc_date("last_time").alias("day")))
+    return newest_per_park(recent.join(last_times, F.expr("park_id <=> park AND collected_at = last_time"), "semi"))

@@ -1,4 +1,7 @@
-"""Crowd calendars and trends, from the fact table or from the curated history."""
+"""Crowd calendars and trends, from the fact table or from the curated history.
+
+A calendar covers all parks and years, or just the `park_id` and `year` given.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.analytics import calendars, crowds
 from waitlens.jobs import crowd_calendar
-from waitlens.plans.inputs import daily_waits_of, readings_of
+from waitlens.plans.inputs import daily_waits_of, readings_of, rows_of
 from waitlens.sources.tables import Tables
 
 
-def daily_average(spark: SparkSession, folder: str) -> DataFrame:
+def daily_average(spark: SparkSession, folder: str, park_id: int | None = None, year: int | None = None) -> DataFrame:
     """Each park's mean wait per local day, with date attributes."""
-    return crowds.daily_average(daily_waits_of(Tables(spark, folder)))
+    return crowds.daily_average(daily_waits_of(Tables(spark, folder), park_id, year))
 
 
 def open_day_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,19 +24,19 @@ def open_day_average(spark: SparkSession, folder: str) -> DataFrame:
     return crowds.open_day_waits(readings_of(tables), tables["rides"], tables["park_calendar"])
 
 
-def month_grid(spark: SparkSession, folder: str) -> DataFrame:
+def month_grid(spark: SparkSession, folder: str, park_id: int | None = None, year: int | None = None) -> DataFrame:
     """Each month's daily waits as a six-week page."""
-    return calendars.month_grid(daily_waits_of(Tables(spark, folder)))
+    return calendars.month_grid(daily_waits_of(Tables(spark, folder), park_id, year))
 
 
-def calendar_cells(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_cells(spark: SparkSession, folder: str, park_id: int | None = None, year: int | None = None) -> DataFrame:
     """Each day's place on its month page, with the label and crowd level to print there."""
-    return calendars.calendar_cells(daily_waits_of(Tables(spark, folder)))
+    return calendars.calendar_cells(daily_waits_of(Tables(spark, folder), park_id, year))
 
 
-def crowd_levels(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+def crowd_levels(spark: SparkSession, folder: str, year: int = 2025, park_id: int | None = None) -> DataFrame:
     """Each day's crowding on the fixed scale, for one year or else the park's latest."""
-    return crowds.crowd_levels(daily_waits_of(Tables(spark, folder)), year)
+    return crowds.crowd_levels(daily_waits_of(Tables(spark, folder), park_id), year)
 
 
 def quartile_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,12 +66,19 @@ def percentile_crowd_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
-def year_grid(spark: SparkSession, folder: str) -> DataFrame:
+def _curated_days(tables: Tables, park_id: int | None, year: int | None) -> DataFrame:
+    daily = crowds.curated_daily_waits(rows_of(tables, "curated_waits", park_id))
+    return daily if year is None else crowds.select_period(daily, year, fallback=False).drop("fell_back")
+
+
+def year_grid(spark: SparkSession, folder: str, park_id: int | None = None, year: int | None = None) -> DataFrame:
     """Each curated year as a week-by-weekday page."""
-    return calendars.year_grid(crowds.curated_daily_waits(Tables(spark, folder)["curated_waits"]))
+    return calendars.year_grid(_curated_days(Tables(spark, folder), park_id, year))
 
 
-def week_month_labels(spark: SparkSession, folder: str) -> DataFrame:
+def week_month_labels(
+    spark: SparkSession, folder: str, park_id: int | None = None, year: int | None = None
+) -> DataFrame:
     """Each week's dominant month on the year page, and the weeks that carry a month's name."""
-    daily = crowds.curated_daily_waits(Tables(spark, folder)["curated_waits"])
+    daily = _curated_days(Tables(spark, folder), park_id, year)
     return calendars.month_label_weeks(calendars.dominant_month(daily))

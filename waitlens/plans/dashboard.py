@@ -1,4 +1,7 @@
-"""The dashboard's pickers, ride profiles and single-day views."""
+"""The dashboard's pickers, ride profiles and single-day views.
+
+A view covers all parks and days, or just the `park_id` and local `day` given. `width` is in minutes.
+"""
 
 from __future__ import annotations
 
@@ -17,44 +20,51 @@ def list_parks(spark: SparkSession, folder: str) -> DataFrame:
     return pickers.list_parks(tables["observations"], tables["parks"])
 
 
-def selector_values(spark: SparkSession, folder: str) -> DataFrame:
+def selector_values(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """Each park's years and ride names that have data."""
     tables = Tables(spark, folder)
-    return pickers.selector_values(readings_of(tables), tables["ride_aliases"])
+    return pickers.selector_values(readings_of(tables, park_id), tables["ride_aliases"])
 
 
-def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """How long each ride's queue usually is at each local hour."""
     tables = Tables(spark, folder)
-    return profiles.hourly_profile(readings_of(tables), tables["ride_aliases"])
+    return profiles.hourly_profile(readings_of(tables, park_id), tables["ride_aliases"])
 
 
-def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+def peak_hours(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """The hourly profile with each ride's three busiest hours marked."""
-    return profiles.peak_hours(hourly_profile(spark, folder))
+    return profiles.peak_hours(hourly_profile(spark, folder, park_id))
 
 
-def day_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def day_heatmap(
+    spark: SparkSession, folder: str, park_id: int | None = None, day: date | None = None, width: int | None = None
+) -> DataFrame:
     """Every day's ride-by-time cells at 15, 30 and 60 minutes, with stoppages marked."""
     tables = Tables(spark, folder)
-    return heatmaps.day_heatmap(readings_of(tables), tables["ride_aliases"])
+    widths = heatmaps.HEATMAP_WIDTHS if width is None else [width]
+    return heatmaps.day_heatmap(readings_of(tables, park_id, day), tables["ride_aliases"], widths)
 
 
-def heatmap_by_ride(spark: SparkSession, folder: str) -> DataFrame:
+def heatmap_by_ride(
+    spark: SparkSession, folder: str, park_id: int | None = None, day: date | None = None, width: int = 60
+) -> DataFrame:
     """Each day's heatmap with a row per ride and a column per hour."""
     tables = Tables(spark, folder)
-    return heatmaps.heatmap_by_ride(readings_of(tables), tables["ride_aliases"])
+    return heatmaps.heatmap_by_ride(readings_of(tables, park_id, day), tables["ride_aliases"], width)
 
 
-def heatmap_by_time(spark: SparkSession, folder: str) -> DataFrame:
+def heatmap_by_time(
+    spark: SparkSession, folder: str, park_id: int | None = None, day: date | None = None, width: int = 30
+) -> DataFrame:
     """Each day's heatmap with a row per half hour and a cell per ride."""
     tables = Tables(spark, folder)
-    return heatmaps.heatmap_by_time(readings_of(tables), tables["ride_aliases"])
+    return heatmaps.heatmap_by_time(readings_of(tables, park_id, day), tables["ride_aliases"], width)
 
 
-def intraday_curve(spark: SparkSession, folder: str) -> DataFrame:
+def intraday_curve(spark: SparkSession, folder: str, park_id: int | None = None, day: date | None = None) -> DataFrame:
     """Each park's mean wait minute by minute."""
-    return heatmaps.intraday_curve(readings_of(Tables(spark, folder)))
+    return heatmaps.intraday_curve(readings_of(Tables(spark, folder), park_id, day))
 
 
 def latest_day_readings(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from waitlens.analytics.crowds import daily_waits
+from waitlens.analytics.crowds import daily_waits, select_period
 from waitlens.jobs.unify import Sources
+from waitlens.operators.filters import filter_local_day
 from waitlens.operators.local_time import local_readings
 from waitlens.scratch import scratch_path
 from waitlens.sources.facts import FactTable
@@ -15,20 +19,26 @@ from waitlens.sources.tables import Tables
 HISTORY_YEARS = (2023, 2024, 2025, 2026)
 
 
-def readings_of(tables: Tables) -> DataFrame:
-    """The observations in their parks' local time."""
-    return local_readings(tables["observations"], tables["parks"])
+def rows_of(tables: Tables, name: str, park_id: int | None = None) -> DataFrame:
+    """A table's rows of one park, or of all."""
+    return tables[name] if park_id is None else tables[name].where(F.col("park_id") == park_id)
+
+
+def readings_of(tables: Tables, park_id: int | None = None, day: date | None = None) -> DataFrame:
+    """The observations in their parks' local time. A choice of park and local day reaches the scan."""
+    readings = local_readings(rows_of(tables, "observations", park_id), tables["parks"])
+    return readings if day is None else filter_local_day(readings, day)
 
 
-def daily_waits_of(tables: Tables) -> DataFrame:
-    """The observations' rounded mean wait per park and local date."""
-    return daily_waits(readings_of(tables))
+def daily_waits_of(tables: Tables, park_id: int | None = None, year: int | None = None) -> DataFrame:
+    """The rounded mean wait per park and local date. A park without days in a given `year` shows its latest."""
+    daily = daily_waits(readings_of(tables, park_id))
+    return daily if year is None else select_period(daily, year).drop("fell_back")
 
 
 def sources_of(tables: Tables) -> Sources:
     """The poll files and the three recovered sources."""
-    poll_files = tables.for_parsing("poll_files")
-    return Sources(poll_files, tables["legacy_export"], tables["api_dump"], tables["split_export"])
+    return Sources(tables["poll_files"], tables["legacy_export"], tables["api_dump"], tables["split_export"])
 
 
 def trial_fact_table(tables: Tables) -> FactTable:

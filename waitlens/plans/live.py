@@ -1,4 +1,4 @@
-"""Views of the stored live-feed responses."""
+"""Views of the stored live-feed responses, for all parks or just the `park_id` given."""
 
 from __future__ import annotations
 
@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.analytics import live
 from waitlens.operators import snapshots
-from waitlens.plans.inputs import readings_of
+from waitlens.plans.inputs import readings_of, rows_of
 from waitlens.sources.tables import Tables
 
 
-def _current_rides(tables: Tables) -> DataFrame:
-    return live.current_rides(tables["live_snapshots"], tables["rides"])
+def _current_rides(tables: Tables, park_id: int | None) -> DataFrame:
+    return live.current_rides(rows_of(tables, "live_snapshots", park_id), tables["rides"])
 
 
 def flatten_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ride entry of every stored response."""
-    return snapshots.flatten_snapshots(Tables(spark, folder).for_parsing("live_snapshots"))
+    return snapshots.flatten_snapshots(Tables(spark, folder)["live_snapshots"])
 
 
-def live_status_board(spark: SparkSession, folder: str) -> DataFrame:
+def live_status_board(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """Every park's current ride list, longest running queues first."""
-    return live.status_board(_current_rides(Tables(spark, folder)))
+    return live.status_board(_current_rides(Tables(spark, folder), park_id))
 
 
-def longest_queues(spark: SparkSession, folder: str) -> DataFrame:
+def longest_queues(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """The four longest queues in every park right now."""
-    return live.longest_queues(_current_rides(Tables(spark, folder)))
+    return live.longest_queues(_current_rides(Tables(spark, folder), park_id))
 
 
-def open_closed_counts(spark: SparkSession, folder: str) -> DataFrame:
+def open_closed_counts(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """How many of each park's rides are open and closed right now."""
     tables = Tables(spark, folder)
-    return live.open_closed_counts(tables["live_snapshots"], tables["rides"])
+    return live.open_closed_counts(rows_of(tables, "live_snapshots", park_id), tables["rides"])
 
 
-def live_vs_typical(spark: SparkSession, folder: str) -> DataFrame:
+def live_vs_typical(spark: SparkSession, folder: str, park_id: int | None = None) -> DataFrame:
     """Each ride's current wait beside its history at this local hour."""
     tables = Tables(spark, folder)
-    return live.live_vs_typical(_current_rides(tables), readings_of(tables), tables["parks"])
+    return live.live_vs_typical(_current_rides(tables, park_id), readings_of(tables, park_id), tables["parks"])
