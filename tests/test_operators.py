@@ -207,13 +207,13 @@ def test_stored_readings_match_to_the_second_and_incoming_repeats_stay():
     assert values(dedupe.anti_join_loaded(incoming, stored), "wait_time") == [3, 3]
 
 
-def test_a_footprint_too_large_to_broadcast_still_keeps_what_it_touches():
+def test_a_footprint_keeps_exactly_what_it_touches_whether_broadcast_or_not():
     batch = observations(reading("2026-04-10 00:00", 0), reading("2026-04-12 23:59:59", 0), reading(None, 0))
     nights = [reading(f"2026-04-{day:02d} 23:59:59.9", day) for day in range(9, 14)]
     stored = observations(*nights, reading("2026-04-10 12:00", 99, park=2))
-    exact, coarse = (Footprint.of(batch, "timestamp_utc", limit) for limit in (10, 1))
-    assert values(exact.restrict(stored, "timestamp_utc"), "wait_time") == [10, 12]
-    assert values(coarse.restrict(stored, "timestamp_utc"), "wait_time") == [10, 11, 12, 99]
+    for limit in (10, 1):
+        near = Footprint.of(batch, "timestamp_utc", limit)
+        assert values(near.restrict(stored, "timestamp_utc"), "wait_time") == [10, 12]
     assert Footprint.of(observations(), "timestamp_utc").restrict(stored, "timestamp_utc").count() == 0
 
 

@@ -8,7 +8,7 @@ it goes on with the files that are still missing.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -124,9 +124,10 @@ def _backfill(
     # Batches are date ranges, because a scan can prune by those and the window bounds their number.
     files_per_day = dict(pending.where("in_window OR file_date IS NULL").groupBy("file_date").count().collect())
     totals = Counter(files_undated=files_per_day.pop(None, 0), files_loaded=0, files_skipped=0, rows_appended=0)
-    chosen, batches = _stage_good_files(pending.where("in_window"), files_per_day), []
-    for first, last in date_batches(files_per_day, files_per_batch):
-        files = select_by_file_date(chosen, first, last).drop("file_date")
+    spans, batches = list(date_batches(files_per_day, files_per_batch)), []
+    chosen = _stage_good_files(pending.where("in_window"), spans)
+    for number, (first, last) in enumerate(spans):
+        files = chosen.where(F.col("batch") == number).drop("batch")
         try:
             good, appended = _load_batch(files, to_observations, table, unique_load_name(job))
         except Exception:
@@ -145,11 +146,14 @@ def _backfill(
     )
 
 
-def _stage_good_files(pending: DataFrame, days: Collection[date]) -> DataFrame:
-    """The described files that can be loaded, set aside by date so that the archive is read once for all batches."""
-    dated = select_by_file_date(pending, min(days), max(days)) if days else pending.limit(0)
+def _stage_good_files(pending: DataFrame, spans: Sequence[tuple[date, date]]) -> DataFrame:
+    """The described files that can be loaded, set aside by `batch` so that the archive is read once for all."""
+    if not spans:
+        return pending.limit(0)
+    dated = select_by_file_date(pending, spans[0][0], spans[-1][1])
+    batch = F.size(F.filter(F.lit([last for _, last in spans]), lambda last: last < F.col("file_date")))
     good = describe_files(dated.select("file_path", "content", "park_id", "file_date")).where("status = 'ok'")
-    return stage(good.selectExpr("* EXCEPT (file_date)", "file_date"), "chosen-files", split_by="file_date")
+    return stage(good.withColumn("batch", batch).drop("file_date"), "chosen-files", split_by="batch")
 
 
 def _load_batch(
