@@ -30,7 +30,9 @@ def named_licenses(text: str | None) -> tuple:
     """Words, places that name a licence, the first and last of them, and their labels."""
     words = re.findall("[0-9a-z\x80-\U0010ffff]+", ascii_lower(text))
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    places = [(at, name) for name, run in phrases.items() for at in range(len(words)) if words[at : at + len(run)] == run]
+    places = [
+        (at, name) for name, run in phrases.items() for at in range(len(words)) if words[at : at + len(run)] == run
+    ]
     starts, labels = [at for at, _ in places], ",".join(sorted({name for _, name in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

@@ -34,7 +34,7 @@ def test_consistent_changes_of_names_numbers_and_units_are_caught():
 def test_units_must_measure_the_same_quantity_and_bare_figures_prove_nothing():
     item = "the rope measures {} when fully stretched"
     figures = " ".join(map(str, range(20)))
-    docs = documents(item.format("9 feet"), item.format("9 hours"), figures.replace("1", "7")[::-1], figures, "so it is")
+    docs = documents(item.format("9 feet"), item.format("9 hours"), figures[::-1], figures, "so it is")
     leaks = find_leaks(docs, _benchmark(item.format("2 meters"), figures, "so it is", None, ""))
     assert rows(leaks, "doc_id", "item_id", "coverage") == [(0, 0, 1.0), (3, 1, 1.0)]
 

@@ -11,7 +11,8 @@ def test_variable_fields_are_generalised_and_their_lines_go():
     names = ["ann", "ann", "ann", "bo", "cy"]
     bodies = [f"{prose(n, 30)}\r\n\n  {prose(-n - 1, 9)}\n" for n in range(5)]
     pages = [
-        f"Page {n} of 90\nPosted by {name} in the general forum\n{body}\nPosted by mail and sealed\twith  {'x' * (n + 1)}"
+        f"Page {n} of 90\nPosted by {name} in the general forum\n{body}\n"
+        f"Posted by mail and sealed\twith  {'x' * (n + 1)}"
         for n, (name, body) in enumerate(zip(names, bodies))
     ]
     unlike = "Posted by someone who writes quite differently"

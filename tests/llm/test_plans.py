@@ -47,7 +47,8 @@ def test_classifiers_are_accurate_on_held_out_labels(
 def test_quality_verdicts(spark, folder, texts):
     judged = by_id(plans.quality_verdicts(spark, folder), *BASE_COLUMNS, "kept")
     assert {n: row[:-1] for n, row in judged.items()} == {n: brute_force.base_counts(text) for n, text in texts.items()}
-    fates = Counter((good, judged[n][-1]) for n, good in _column(folder, "labels", "quality").items() if not judged[n][-2])
+    verdicts = {doc_id: kept for doc_id, (*_, base_failed, kept) in judged.items() if not base_failed}
+    fates = Counter((good, verdicts.get(doc_id)) for doc_id, good in _column(folder, "labels", "quality").items())
     assert fates[1, True] > 50 * fates[1, False]
     assert fates[0, False] > 5 * fates[0, True]
 
@@ -65,8 +66,8 @@ def test_near_duplicate_groups(spark, folder, texts):
 def test_benchmark_contamination(spark, folder, texts):
     items = [item for item in _column(folder, "benchmark", "text").values() if item]
     quoting = {doc_id for doc_id, text in texts.items() if any(item in (text or "") for item in items)}
-    flagged = {doc_id for doc_id, flag in by_id(plans.benchmark_contamination(spark, folder), "contaminated").items() if flag}
-    assert flagged == quoting != set()
+    flags = by_id(plans.benchmark_contamination(spark, folder), "contaminated")
+    assert {doc_id for doc_id, flag in flags.items() if flag} == quoting != set()
 
 
 def test_source_mix(spark, folder, texts):

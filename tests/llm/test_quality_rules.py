@@ -22,7 +22,8 @@ def _mirrored(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def references():
-    corpus = [(n, prose(n), "en", "web") for n in range(40)] + [(n, _mirrored(prose(n)), "ne", "web") for n in range(40)]
+    corpus = [(n, prose(n), "en", "web") for n in range(40)]
+    corpus += [(n, _mirrored(prose(n)), "ne", "web") for n in range(40)]
     junk = [(n, "### " * 500, "en", "web") for n in range(8)]
     return build_references(frame(DOCUMENT, *corpus, *junk, (0, prose(0), "tiny", "web"), (0, prose(0), None, "web")))
 
@@ -32,7 +33,8 @@ def test_base_counts_match_brute_force(references):
     noisy = ["".join(draw.choices(["a ", "b ", "a ", "\n", "é#\t", " "], k=draw.randrange(80))) for _ in range(150)]
     fillers = [f"w{n}" for n in range(40)]
     at_the_limit = [" ".join(["a b c d e", *fillers[:count], "a b c d e"]) for count in (39, 40)]
-    texts = [*ODD_TEXTS, *noisy, *at_the_limit, "x\r\nx\nx\n \n ", "z " * 6, prose(1, 9), prose(1, 10), prose(2, 20_000)]
+    texts = [*ODD_TEXTS, *noisy, *at_the_limit, "x\r\nx\nx\n \n ", "z " * 6]
+    texts += [prose(1, length) for length in (9, 10, 20_000)]
     found = by_id(apply_quality_rules(documents(*texts), references), *BASE_COLUMNS)
     assert found == {number: base_counts(text) for number, text in enumerate(texts)}
 
