@@ -45,8 +45,9 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     """`stage` the result of a large shuffle, and let Spark free the shuffle's disk space.
 
     Spark drops shuffle files once their plan is garbage collected, which it otherwise asks for only every
-    half hour.
+    half hour. It also holds on to its latest job, so a trivial one goes in between.
     """
     staged = stage(rows, label)
+    staged.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return staged
