@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waitlens.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
+_TUCKED = "input_"
 
 
 def whole_text() -> Column:
@@ -30,15 +31,22 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def tuck(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Move the caller's columns into the struct `doc`, out of the way of working columns such as `columns`."""
-    return docs.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in columns.items()])
+    """Rename the caller's columns out of the way of working columns, and add those in `columns`."""
+    passed = [_named(name).alias(_TUCKED + name) for name in docs.columns]
+    return docs.select(*passed, *[column.alias(name) for name, column in columns.items()])
 
 
 def untuck(rows: DataFrame, *results: str) -> DataFrame:
     """The caller's columns from `tuck`, followed by `results`, which replace columns of the same names."""
-    passed = [name for name in rows.schema["doc"].dataType.names if name.lower() not in results]
-    return rows.select(*[F.col("doc")[name].alias(name) for name in passed], *results)
+    tucked = [name.removeprefix(_TUCKED) for name in rows.columns if name.startswith(_TUCKED)]
+    passed = [name for name in tucked if name.lower() not in results]
+    return rows.select(*[_named(_TUCKED + name).alias(name) for name in passed], *results)
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:

@@ -118,7 +118,7 @@ def drop_recurring_lines(docs: DataFrame, recurring: RecurringLines) -> DataFram
     null; it has no lines, and neither has an empty one.
     """
     dropped = recurring.lines.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"))
-    rows = tuck(docs, digest=text_digest()).join(dropped, "digest", "left").withColumn("text", F.col("doc.text"))
+    rows = tuck(docs, digest=text_digest(), text=F.col("text")).join(dropped, "digest", "left")
     rows = compute_once(rows, lines=F.split(whole_text(), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")

@@ -87,7 +87,7 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
         size=F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
         identity=F.xxhash64(row_key()),
     )
-    narrow = stage(sized.drop("doc"), "document-sizes")
+    narrow = stage(sized.select("key", "size", "identity"), "document-sizes")
     sizes = narrow.groupBy("key").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("key.source"))
     rates = stage(source_rates(sizes, recipe.weight, recipe.budget, recipe.max_rate).drop("source"), "source-rates")
     seeded = stage(_with_closest_seed(narrow, rates, recipe.seeds), "source-seeds")

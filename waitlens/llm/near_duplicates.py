@@ -78,7 +78,8 @@ def _shingle_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, size: int
         return tokens.as_lists(*minhash.shingle_sets(texts, size))
 
     nodes = stars.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    wanted = stage(texts.select("node", "digest").join(nodes, "node"), "candidates")
+    # The candidates grow with the corpus, so they are never broadcast. A hash join saves sorting the texts.
+    wanted = texts.select("node", "digest").join(nodes, "node").hint("shuffle_hash")
     found = docs.select(text_digest().alias("digest"), "text").join(wanted, "digest").dropDuplicates(["node"])
     return settle(found.select("node", tokens.map_texts(as_sets, "array<bigint>").alias("shingles")), "shingle-sets")
 
