@@ -155,7 +155,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     long leaks, the lowest item id is named.
     """
     leak = F.struct(-F.col("matched_words"), "item_id", "matched_words", "reparameterised")
-    found = leaks.groupBy("key").agg(F.count("*").alias("n_items"), F.min(leak).alias("longest"))
+    found = stage(leaks.groupBy("key").agg(F.count("*").alias("n_items"), F.min(leak).alias("longest")), "leaking")
     results = {
         "contaminated": F.col("longest").isNotNull(),
         "n_items": F.zeroifnull("n_items"),

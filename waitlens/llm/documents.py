@@ -59,3 +59,12 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     staged.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return staged
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate by `key` in such a way that Spark can split a hot key over many tasks.
+
+    It does that only if both sides come straight from a shuffle, so the aggregate is staged first. It grows with
+    the corpus, and is never broadcast.
+    """
+    return rows.join(stage(summary, f"by-{key}").hint("merge"), key, how)

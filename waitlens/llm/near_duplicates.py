@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm import minhash, tokens
-from waitlens.llm.documents import settle, text_digest, tuck, untuck
+from waitlens.llm.documents import join_summary, settle, text_digest, tuck, untuck
 from waitlens.operators.graphs import label_components
 from waitlens.scratch import stage
 
@@ -41,7 +41,7 @@ class Similarity:
 
     def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked if they have `shared` shingles in common."""
-        return 100 * shared.cast("long") >= self.percent * (size + other_size - shared)
+        return (100 + self.percent) * shared.cast("long") >= self.percent * (size + other_size)
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -64,10 +64,11 @@ def _stars(texts: DataFrame) -> DataFrame:
     """
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg((F.count("*") - 1).alias("mates")).where("mates > 0")
-    members = members.join(shared, "bucket").withColumn("pull", F.sum("mates").over(Window.partitionBy("node")))
+    pull = F.sum("mates").over(Window.partitionBy("node"))
+    members = join_summary(members, shared, "bucket").withColumn("pull", pull)
     members = settle(members.drop("mates"), "bucket-members")
     centres = members.groupBy("bucket").agg(F.max(F.struct("pull", F.col("node").alias("centre"))).alias("top"))
-    stars = members.join(centres, "bucket").select("bucket", "node", "top.*")
+    stars = join_summary(members, centres, "bucket").select("bucket", "node", "top.*")
     return stage(stars.where("node != centre"), "stars")
 
 
@@ -101,7 +102,7 @@ def _unsettled_nodes(stars: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each `node`, with its `hub`, that shares a star's rim with a node that it isn't known to be connected to."""
     rims = _with_hub(stars.select("bucket", "node"), "node", hubs, "hub")
     mixed = rims.groupBy("bucket").agg((F.min("hub") < F.max("hub")).alias("mixed")).where("mixed")
-    return rims.join(mixed, "bucket", "left_semi").select("node", "hub").distinct()
+    return join_summary(rims, mixed, "bucket", "left_semi").select("node", "hub").distinct()
 
 
 def _rarest_shingles(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,7 +114,7 @@ def _rarest_shingles(nodes: DataFrame, sets: DataFrame, similarity: Similarity)
     owned = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     shared = owned.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = owned.join(shared, "shingle").withColumn("reach", F.row_number().over(commonest_first))
+    ranked = join_summary(owned, shared, "shingle").withColumn("reach", F.row_number().over(commonest_first))
     rarest = ranked.join(nodes, "node").where(100 * F.col("reach").cast("long") >= similarity.percent * F.col("size"))
     return settle(rarest.drop("count"), "rarest-shingles")
 
@@ -160,7 +161,7 @@ def group_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     linked = _components(star_links.drop("pull").unionByName(other_links), hubs)
     member = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest")
     linked = stage(linked.join(texts, "node").select("node", "group", member.alias("member")), "groups")
-    leaders = linked.join(linked.groupBy("group").agg(F.min("member").alias("leader")), "group")
+    leaders = join_summary(linked, linked.groupBy("group").agg(F.min("member").alias("leader")), "group")
     grouped = texts.join(leaders, "node", "left").withColumn("leader", F.ifnull("leader", member))
     return grouped.selectExpr(
         "digest", "n_shingles", "leader.first_id AS component_id", "leader.digest = digest AS leads"
