@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of the input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names; the last adds those of `assign_shards`. No
+stage changes or cuts a text, any column may be null, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -123,6 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     `reparameterised`, and the `first_word` and `last_word` of the matches in the document.
 
     Repeated documents and repeated items count once. Null ids are passed on; empty and null texts match nothing.
+    Texts of any length are searched whole, and if either table is empty there are no leaks.
     """
     items = stage(_item_windows(benchmark, rule), "benchmark-windows")
     lengths = sorted(row.length for row in items.select("length").distinct().collect())
@@ -152,7 +153,8 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add `contaminated`, the number of leaked items `n_items`, and what `find_leaks` says of the longest leak.
 
     Those are `item_id`, `matched_words` and `reparameterised`: null, 0 and false for a clean document. Of equally
-    long leaks, the lowest item id is named.
+    long leaks, the lowest item id is named. Repeated rows get the same result, and rows that share an id each their
+    own. Input columns with the results' names are replaced, and an empty table stays empty.
     """
     leak = F.struct(-F.col("matched_words"), "item_id", "matched_words", "reparameterised")
     found = stage(leaks.groupBy("key").agg(F.count("*").alias("n_items"), F.min(leak).alias("longest")), "leaking")

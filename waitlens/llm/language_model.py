@@ -195,7 +195,11 @@ def score_chunks(chunks: DataFrame, model: NgramCounts, backoff: float = 0.4, le
 
 
 def score_against_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
-    """Score each document by a model of all the others; see `score_chunks`. A repeated row is another document."""
+    """Score each whole document by a model of all the others; see `score_chunks`.
+
+    A repeated row is another document, and a null id is passed on. Columns other than `doc_id` and `text` are
+    ignored, and an empty table gives no rows.
+    """
     chunks = encode_documents(docs)
     # An n-gram that occurs once is unknown to every other document, so leaving it out changes no score.
     return score_chunks(chunks, count_ngrams(chunks, order, min_count=2), backoff, leave_out=True)

@@ -138,7 +138,9 @@ def scan_licenses(
     - `score`, that of the best match, or 0;
     - `matches`, each with its `first_word`, `last_word`, `label` and `score`. Overlaps and ties all count.
 
-    An empty or null text has no words, empty lists and score 0.
+    An empty or null text has no words, empty lists and score 0. Every row is scanned whole and counts towards the
+    IDF, also if it is repeated or has no id. Input columns with the results' names are replaced, and an empty
+    table stays empty.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")

@@ -97,7 +97,8 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Add how many `copies` of each document `mix_sources` emits.
 
-    Also adds the document's `size` in words, and its source's `source_size`, `target` and `rate`.
+    Also adds the document's `size` in words, and its source's `source_size`, `target` and `rate`. They replace
+    input columns of those names.
     """
     return untuck(_draw(docs, recipe), "size", "source_size", "target", "rate", "copies")
 
@@ -109,7 +110,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rate's fraction. Reruns therefore agree, however the input is partitioned.
 
     Null is a source like any other. Empty and null texts have size 0, and a source without words gets no
-    copies. Repeated rows all count and draw alike. Only the table of sources is ranked in a single task.
+    copies. Repeated rows all count and draw alike, and a null id draws by its text. A long text is never cut. An
+    empty table stays empty. Only the table of sources is ranked in a single task.
     """
     copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return untuck(_draw(docs, recipe).withColumn("copy", copy))

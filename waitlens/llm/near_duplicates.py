@@ -172,7 +172,9 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Add `n_shingles`, `component_id` (the lowest id reachable by links) and `kept` (it is the document's own).
 
     A text without words, or null, has no shingles and is linked with nothing. A document with a null id joins
-    its group, but is `kept` only if the group has no id at all. Repeated rows get the same result.
+    its group, but is `kept` only if the group has no id at all. Repeated rows get the same result. Sets cover
+    the whole text, however long, and a pair exactly at the limit is linked. Input columns with the results' names
+    are replaced, and an empty table stays empty.
     """
     rows = tuck(docs, digest=text_digest(), id=F.col("doc_id")).join(group_texts(docs, similarity), "digest")
     rows = rows.withColumn("component_id", F.expr("if(n_shingles = 0, id, component_id)"))

@@ -151,7 +151,9 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Add each text's probability of being good as `score`, and `predicted`, which is 1 from `threshold` up.
 
-    A text without words, or null, scores 0.
+    A text without words, or null, scores 0. Texts of any length are read whole, and only the text counts, so
+    repeated rows and null ids need no care. Input columns with the results' names are replaced, and an empty
+    table stays empty.
     """
     scored = docs.withColumn("score", tokens.map_texts(model.predict, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -83,7 +83,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 256 << 20, min_shards: int =
 
     The hash covers id and text, so copies of a text and documents with null ids spread evenly, while repeats
     of one row stay together. Only a single document, with its repeats, can make a shard exceed the limit; it
-    then has that shard to itself. Empty and null texts take 0 bytes.
+    then has that shard to itself. Empty and null texts take 0 bytes. Input columns with the results' names are
+    replaced, and an empty table stays empty.
     """
     if max_bytes < 1 or min_shards < 1:
         raise ValueError("max_bytes and min_shards must be positive")

@@ -139,6 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add each text's probability of being toxic as `score`, and `predicted`, which is 1 from `threshold` up.
 
     An empty or null text is scored by the bias alone. A model that had no examples scores everything 0.
+    Texts of any length are read whole, and only the text counts, so repeated rows and null ids need no care.
+    Input columns with the results' names are replaced, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
     scored = docs.withColumn("score", tokens.map_texts(lambda texts: _probabilities(texts, *shared.value), "double"))
