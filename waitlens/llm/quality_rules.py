@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.llm.documents import WORD, tuck, untuck, whole_text, words_of
+from waitlens.llm.documents import tuck, untuck, whole_text, words_of
 from waitlens.operators.frames import compute_once
 from waitlens.scratch import stage
 
@@ -21,6 +22,8 @@ _SYMBOLS = r"[#*$%&|<>]"
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[!?]", _SYMBOLS)
 _PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{M}]+"
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
+# Captures the window that starts here and steps one word on, several times faster than a lambda per word.
+_EVERY_WINDOW = rf"\G(?=({' '.join(['[^ ]+'] * REPEAT_WINDOW)}))[^ ]+ "
 
 
 @dataclass(frozen=True)
@@ -130,12 +133,8 @@ def _diverges(distance: str, counts: str, limit: float, min_length: int) -> Colu
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add `n_repeat_words`, the number of `words` inside windows that occur more than once."""
-    words, windows, ordered, starts = map(F.col, ("words", "windows", "ordered", "starts"))
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    spelled_out = F.transform(
-        openers, lambda word, at: F.concat_ws(" ", word, *[words[at + step] for step in range(1, REPEAT_WINDOW)])
-    )
-    rows = compute_once(rows, windows=spelled_out)
+    windows, ordered, starts = map(F.col, ("windows", "ordered", "starts"))
+    rows = compute_once(rows, windows=F.regexp_extract_all(F.concat_ws(" ", "words"), F.lit(_EVERY_WINDOW), 1))
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
     rows = compute_once(rows, ordered=F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
 
@@ -149,10 +148,15 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 def _with_word_counts(rows: DataFrame) -> DataFrame:
     """Add `word_counts`: how often each of the `common_words` is among the `words`, and then the rest."""
-    ranks = F.array_remove(F.transform("words", lambda word: F.array_position("common_words", word)), 0)
-    rows = compute_once(rows, ranks=ranks)
-    found = F.transform("common_words", lambda _, index: F.size("ranks") - F.size(F.array_remove("ranks", index + 1)))
-    return compute_once(rows, found=found).withColumn("word_counts", _with_rest("found", F.size("words")))
+    spaced = F.col("spaced")
+
+    def occurrences(word: Column) -> Column:
+        alone = F.concat(F.lit(" "), word, F.lit(" "))
+        return ((F.octet_length(spaced) - F.octet_length(F.replace(spaced, alone))) / F.octet_length(alone)).cast("int")
+
+    rows = compute_once(rows, spaced=F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")))
+    rows = compute_once(rows, found=F.transform("common_words", occurrences))
+    return rows.withColumn("word_counts", _with_rest("found", F.size("words")))
 
 
 def apply_quality_rules(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
@@ -166,10 +170,12 @@ def apply_quality_rules(docs: DataFrame, references: References, limits: Limits
     - `kept`: it didn't fail, and neither distance is beyond `limits`. A text too short for a distance passes it.
 
     An empty or null text has zero counts and null distances, and fails. If `lang` is null or has no reference,
-    characters are compared with those of all languages and `word_distance` is null.
+    characters are compared with those of all languages and `word_distance` is null. Every row is judged on its
+    own and on its whole text, also if it is repeated or has no id. Input columns with the results' names are
+    replaced, and an empty table stays empty.
     """
     rows = tuck(docs, lang=F.col("lang").cast("string"), text=whole_text())
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(string.whitespace)) != "")
     rows = compute_once(rows, words=words_of(F.col("text")), lines=lines)
     rows = _with_class_counts(_with_repeat_words(rows))
     rows = _with_word_counts(rows.join(F.broadcast(references.languages), "lang", "left"))
