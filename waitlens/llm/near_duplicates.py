@@ -152,7 +152,7 @@ def group_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     stars = _stars(texts)
     sets = _shingle_sets(docs, texts, stars, similarity.shingle_words)
     star_links = _confirm(stars.selectExpr("node AS a", "centre AS b", "pull").distinct(), sets, similarity)
-    hubs = star_links.groupBy("a").agg(F.max(F.struct("pull", "b"))["b"])
+    hubs = stage(star_links.groupBy("a").agg(F.max(F.struct("pull", "b"))["b"].alias("hub")), "hubs")
 
     unsettled = _unsettled_nodes(stars, hubs).join(texts.selectExpr("node", "n_shingles AS size"), "node")
     rarest = _rarest_shingles(stage(unsettled, "unsettled"), sets, similarity)
