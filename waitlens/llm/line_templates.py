@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.llm.documents import settle, text_digest, tuck, untuck, whole_text, words_of
+from waitlens.llm.documents import join_summary, settle, text_digest, tuck, untuck, whole_text, words_of
 from waitlens.operators.frames import compute_once
 from waitlens.scratch import stage
 
@@ -61,7 +61,7 @@ def _lines_in_shared_leaves(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rule.leading_tokens)))
     placed = stage(lines.select("digest", "line_no", leaf.alias("leaf")), "line-leaves")
 
-    wanted = placed.join(_recurring(placed, "leaf", rule), "leaf", "left_semi")
+    wanted = join_summary(placed, _recurring(placed, "leaf", rule), "leaf", "left_semi")
     wanted = settle(wanted.groupBy("digest").agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted")), "wanted")
     picked = F.transform("wanted", lambda place: place.withField("line", F.col("lines")[place["line_no"]]))
     found = texts.dropDuplicates(["digest"]).join(wanted, "digest").select("digest", F.inline(picked))
@@ -79,7 +79,7 @@ def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     cast = patterns.select("pattern_id", "leaf", "votes", F.posexplode("tokens").alias("at", "token"))
     cast = cast.select("pattern_id", "votes", "at", F.xxhash64("leaf", "at", "token").alias("choice"))
     support = cast.groupBy("choice").agg(F.sum("votes").alias("support"))
-    supported = cast.join(support, "choice").groupBy("pattern_id")
+    supported = join_summary(cast, support, "choice").groupBy("pattern_id")
     supports = supported.agg(F.sort_array(F.collect_list(F.struct("at", "support")))["support"].alias("supports"))
 
     length = F.size("supports")
@@ -115,10 +115,12 @@ def drop_recurring_lines(docs: DataFrame, recurring: RecurringLines) -> DataFram
     """Remove from `text` every line that `find_recurring_lines` found, and add `n_lines` and `n_dropped`.
 
     The other lines keep their order and spelling. A document stays even if it ends up empty. A null text stays
-    null; it has no lines, and neither has an empty one.
+    null; it has no lines, and neither has an empty one. Lines and texts may be of any length. Copies of a text are
+    cleaned alike, whatever their ids. Input columns with the results' names are replaced, and an empty table
+    stays empty.
     """
     dropped = recurring.lines.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"))
-    rows = tuck(docs, digest=text_digest(), text=F.col("text")).join(dropped, "digest", "left")
+    rows = join_summary(tuck(docs, digest=text_digest(), text=F.col("text")), dropped, "digest", "left")
     rows = compute_once(rows, lines=F.split(whole_text(), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
