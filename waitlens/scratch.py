@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -55,14 +55,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, label: str, split_by: str | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, label: str, split_by: str | None = None, layout: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write `rows` to the shared scratch folder and read them back.
 
     This computes them once, cuts their lineage, and tells the planner their real size: in a later join
     they are broadcast only if they are small, and otherwise shuffled with skew handling. With `split_by`, the
-    name of the last column, a filter on that column reads only the rows that it keeps.
+    name of the last column, a filter on that column reads only the rows that it keeps. `layout` holds options
+    for the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=split_by)
+    rows.write.options(**(layout or {})).parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
