@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,13 @@ def untuck(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*[_named(_TUCKED + name).alias(name) for name in passed], *results)
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
+def settle(rows: DataFrame, label: str, layout: Mapping[str, str] | None = None) -> DataFrame:
     """`stage` the result of a large shuffle, and let Spark free the shuffle's disk space.
 
     Spark drops shuffle files once their plan is garbage collected, which it otherwise asks for only every
     half hour. It also holds on to its latest job, so a trivial one goes in between.
     """
-    staged = stage(rows, label)
+    staged = stage(rows, label, layout=layout)
     staged.isEmpty()
     rows.sparkSession._jvm.System.gc()
     return staged

@@ -29,6 +29,13 @@ _NGRAM_BLOCKS = "part bigint, chunk bigint, ngrams binary, counts binary"
 _COUNT_TABLE = "part bigint, ngrams binary, counts binary"
 _JOINED_BLOCKS = "part bigint, chunk bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_full_matches bigint, n_unknown bigint"
+# Spark reads up to 4,096 rows of a Parquet row group at once, and here a row can take megabytes. Small row groups
+# bound that, if the writer looks at their size from the first row on.
+_LARGE_ROWS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -73,7 +80,7 @@ def encode_documents(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
         return (encode(batch[piece]) for batch in batches for piece in tokens.slices(batch["text"], chunk_bytes))
 
     chunks = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode_all, _CHUNKS)
-    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
+    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks", layout=_LARGE_ROWS)
 
 
 def _decode(chunk: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +120,7 @@ def count_ngrams(chunks: DataFrame, order: int = 3, min_count: int = 1, words_pe
     total_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     parts = math.ceil(max(total_words, 1) / words_per_part)
     partitioned = [_explode_ngrams(chunks, length, parts).groupBy("part") for length in range(1, order + 1)]
-    tables = [settle(blocks.applyInArrow(add_up, _COUNT_TABLE), "ngram-counts") for blocks in partitioned]
+    tables = [settle(blocks.applyInArrow(add_up, _COUNT_TABLE), "ngram-counts", _LARGE_ROWS) for blocks in partitioned]
     return NgramCounts(tuple(tables), parts, total_words)
 
 
@@ -134,7 +141,7 @@ def _join_counts(chunks: DataFrame, model: NgramCounts, length: int) -> DataFram
 
     exploded = _explode_ngrams(chunks, length, model.parts).drop("counts").groupBy("part")
     joined = exploded.cogroup(model.tables[length - 1].groupBy("part")).applyInArrow(join, _JOINED_BLOCKS)
-    return settle(joined, "joined-counts").withColumn("length", F.lit(length))
+    return settle(joined, "joined-counts", _LARGE_ROWS).withColumn("length", F.lit(length))
 
 
 def _score_chunk(
