@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from waitlens.scratch import stage
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java looks up listed characters in a table, which is faster than testing a range.
+WORD = r"[^ \t\n\x0B\f\r]+"
 _TUCKED = "input_"
 
 

@@ -20,7 +20,10 @@ MAX_LANGUAGES = 1000
 # The character classes after lower-case or caseless letters and white space. A last one takes the rest.
 _SYMBOLS = r"[#*$%&|<>]"
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[!?]", _SYMBOLS)
-_PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{M}]+"
+_BREAKS = r"[\x09-\x0D]"
+_PLAIN_LETTERS_AND_BREAKS = r"[\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
+# Most of a text goes in a first cheap pass: Java looks up listed characters in a table, but tests ranges in turn.
+_ASCII_LETTERS = f"[{string.ascii_lowercase}]+"
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
 # Captures the window that starts here and steps one word on, several times faster than a lambda per word.
 _EVERY_WINDOW = rf"\G(?=({' '.join(['[^ ]+'] * REPEAT_WINDOW)}))[^ ]+ "
@@ -49,9 +52,14 @@ class Limits:
 
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
-    """From `text` and `words`, add `word_chars`, the `marks` that aren't plain letters, and the `classes` counts."""
-    rows = compute_once(rows, solid=F.concat_ws("", "words"))
-    rows = compute_once(rows, word_chars=F.length("solid"), marks=F.regexp_replace("solid", _PLAIN_LETTERS, ""))
+    """From `text`, add `word_chars`, the `marks` that aren't plain letters, and the `classes` counts."""
+    rows = compute_once(rows, solid=F.replace("text", F.lit(" ")))
+    rows = compute_once(rows, residue=F.regexp_replace("solid", _ASCII_LETTERS, ""))
+    rows = compute_once(
+        rows,
+        word_chars=F.length("solid") - F.regexp_count("residue", F.lit(_BREAKS)),
+        marks=F.regexp_replace("residue", _PLAIN_LETTERS_AND_BREAKS, ""),
+    )
     rows = compute_once(rows, rare=F.array(*[F.regexp_count("marks", F.lit(kind)) for kind in _RARE_CLASSES]))
     letters = F.col("word_chars") - F.length("marks")
     spaces = F.length("text") - F.col("word_chars")
@@ -81,17 +89,15 @@ def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2
     words and a place among the `MAX_LANGUAGES` largest to get a reference of its own.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    counted = _with_class_counts(compute_once(texts, words=words_of(F.col("text"))))
-    counted = counted.select("lang", "classes", F.length("text").alias("length"), F.size("words").alias("n_words"))
-    totals = counted.rollup("lang").agg(
-        _median_classes().alias("usual_classes"), F.sum("n_words").alias("total"), F.grouping("lang").alias("pooled")
-    )
-    totals = stage(totals, "language-totals")
-    pooled = totals.where("pooled = 1").first()
-    large = totals.where(F.col("lang").isNotNull() & (F.col("total") >= min_words))
-    large = large.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
-
-    counts = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    counted = _with_class_counts(texts).select("lang", "classes", F.length("text").alias("length"))
+    medians = counted.rollup("lang").agg(_median_classes().alias("usual_classes"), F.grouping("lang").alias("pooled"))
+    medians = stage(medians, "language-classes")
+    pooled = medians.where("pooled = 1").first()
+
+    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
+    large = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
+    large = large.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES).join(medians, "lang")
     # As a sort key, this test runs once per distinct word. As a filter it would be pushed down to every word.
     ranked = counts.withColumn("spelled", F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spelled"), F.desc("count"), "word"))
@@ -146,6 +152,11 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.zeroifnull(_total(newly_covered)))
 
 
+def _padded(words: Column, gap: str) -> Column:
+    """The words joined by `gap`, with a space at either end."""
+    return F.concat(F.lit(" "), F.concat_ws(gap, words), F.lit(" "))
+
+
 def _with_word_counts(rows: DataFrame) -> DataFrame:
     """Add `word_counts`: how often each of the `common_words` is among the `words`, and then the rest."""
     spaced = F.col("spaced")
@@ -154,7 +165,10 @@ def _with_word_counts(rows: DataFrame) -> DataFrame:
         alone = F.concat(F.lit(" "), word, F.lit(" "))
         return ((F.octet_length(spaced) - F.octet_length(F.replace(spaced, alone))) / F.octet_length(alone)).cast("int")
 
-    rows = compute_once(rows, spaced=F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")))
+    # One pass picks out the common words, so that each is then counted in a far shorter text.
+    any_common = F.concat(F.lit(r" (\Q"), F.array_join("common_words", r"\E|\Q"), F.lit(r"\E)(?= )"))
+    common = F.regexp_extract_all(_padded(F.col("words"), " "), any_common, 1)
+    rows = compute_once(rows, spaced=_padded(common, "  "))
     rows = compute_once(rows, found=F.transform("common_words", occurrences))
     return rows.withColumn("word_counts", _with_rest("found", F.size("words")))
 
