@@ -34,6 +34,7 @@ def test_base_counts_match_brute_force(references):
     fillers = [f"w{n}" for n in range(40)]
     at_the_limit = [" ".join(["a b c d e", *fillers[:count], "a b c d e"]) for count in (39, 40)]
     texts = [*ODD_TEXTS, *noisy, *at_the_limit, "x\r\nx\nx\n \n ", "z " * 6]
+    texts += ["a b c\x85 \U0001f3a2 d\x00 e " * 2]
     texts += [prose(1, length) for length in (9, 10, 20_000)]
     found = by_id(apply_quality_rules(documents(*texts), references), *BASE_COLUMNS)
     assert found == {number: base_counts(text) for number, text in enumerate(texts)}

@@ -26,7 +26,8 @@ _PLAIN_LETTERS_AND_BREAKS = r"[\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
 _ASCII_LETTERS = f"[{string.ascii_lowercase}]+"
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
 # Captures the window that starts here and steps one word on, several times faster than a lambda per word.
-_EVERY_WINDOW = rf"\G(?=({' '.join(['[^ ]+'] * REPEAT_WINDOW)}))[^ ]+ "
+# It expects a word per line, because a dot is cheaper to match than a negated class.
+_EVERY_WINDOW = r"(?d)\G(?=({})).+\n".format(r"\n".join([".+"] * REPEAT_WINDOW))
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def _diverges(distance: str, counts: str, limit: float, min_length: int) -> Colu
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add `n_repeat_words`, the number of `words` inside windows that occur more than once."""
     windows, ordered, starts = map(F.col, ("windows", "ordered", "starts"))
-    rows = compute_once(rows, windows=F.regexp_extract_all(F.concat_ws(" ", "words"), F.lit(_EVERY_WINDOW), 1))
+    rows = compute_once(rows, windows=F.regexp_extract_all(F.concat_ws("\n", "words"), F.lit(_EVERY_WINDOW), 1))
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
     rows = compute_once(rows, ordered=F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
 
