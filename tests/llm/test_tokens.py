@@ -51,3 +51,11 @@ def test_slices_cover_a_batch_without_cutting_a_text():
     texts = pa.array(["ab", "c" * 50, "", "de", "fgh"])
     pieces = [np.arange(5)[piece].tolist() for piece in tokens.slices(texts, 10)]
     assert pieces == [[0, 1], [2, 3, 4]]
+
+
+@given(st.lists(st.one_of(st.integers(0, 20), st.integers(2**64 - 20, 2**64 - 1), st.integers(0, 2**64 - 1))))
+def test_hashes_that_differ_only_in_low_bits_are_ordered_and_counted(values):
+    hashes = np.array(values, np.uint64)
+    order = tokens.stable_order(hashes)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert tokens.run_sizes(hashes[order]).tolist() == [values.count(value) for value in sorted(set(values))]

@@ -153,11 +153,14 @@ def _score_chunk(
 
     def counts_ending_at_each_word(length: int) -> tuple[np.ndarray, np.ndarray]:
         firsts, ngrams = tokens.ngrams(hashes, owners, range(length))
-        entry = np.unique(ngrams, return_inverse=True)[1]
-        found = _unpack_all(joined.filter(joined["length"].to_numpy() == length).sort_by("part")["counts"])[entry]
+        # In this order the n-grams line up with their joined counts, and a document's repeats of one are adjacent.
+        by_hash = tokens.stable_order(ngrams)
+        firsts, ngrams = firsts[by_hash], ngrams[by_hash]
+        blocks = joined.filter(joined["length"].to_numpy() == length).sort_by("part")
+        found = np.repeat(_unpack_all(blocks["counts"]), tokens.run_sizes(ngrams))
         if leave_out:
-            _, own_entry, own = np.unique(owners[firsts] << 32 | entry, return_inverse=True, return_counts=True)
-            found = np.maximum(found - own[own_entry], 0)
+            own = tokens.run_sizes(ngrams, owners[firsts])
+            found = np.maximum(found - np.repeat(own, own), 0)
         lasts, counts = firsts + length - 1, np.zeros(len(hashes))
         counts[lasts] = found
         return lasts, counts

@@ -48,6 +48,25 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort the hashes, with equal ones in their given order.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits of its hash.
+    That leaves a stable sort only the few hashes to mend that differ in no other bits.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def run_sizes(*columns: np.ndarray) -> np.ndarray:
+    """The sizes of the runs of consecutive rows that agree in all columns."""
+    edges = np.ones(len(columns[0]) + 1, bool)
+    edges[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.diff(np.flatnonzero(edges))
+
+
 def as_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
     """The values as one Spark array per run. Hashes become signed."""
     signed = values.view(np.int64) if values.dtype == np.uint64 else values
