@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,24 @@ def test_references_cover_large_languages_and_ignore_junk(references):
     assert all(word.isalpha() for word in common["en"])
 
 
+def test_common_words_are_exact_whatever_their_length():
+    texts = {
+        "short": prose(1, 3000),
+        "long": " ".join(word * 3 for word in prose(2, 3000).split()),
+        "tied": "a a a b b b zz zz middle middle once",
+        "few": "longer longer a 12345 12345 12345",
+        "no letters": "1 2 333333",
+    }
+    docs = frame(DOCUMENT, *[(0, text, lang, "web") for lang, text in texts.items()])
+    languages = build_references(docs, common_words=3, min_words=1).languages
+    expected = []
+    for lang, text in sorted(texts.items()):
+        top = Counter(sorted(filter(str.isalpha, text.split()))).most_common(3)
+        counts = [count for _, count in top]
+        expected.append((lang, [word for word, _ in top], [*counts, len(text.split()) - sum(counts)]))
+    assert rows(languages, "lang", "common_words", "usual_words") == expected
+
+
 def test_documents_far_from_their_language_go_unless_too_short_to_tell(references):
     text = prose(100, 600)
     cases = {

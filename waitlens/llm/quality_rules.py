@@ -17,6 +17,10 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 MAX_LANGUAGES = 1000
 
+# Common words are mostly this short. Longer ones are first counted together, in this many hash buckets per language.
+_SHORT_WORD = 4
+_LONG_WORD_BUCKETS = 4096
+
 # The character classes after lower-case or caseless letters and white space. A last one takes the rest.
 _SYMBOLS = r"[#*$%&|<>]"
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[!?]", _SYMBOLS)
@@ -82,6 +86,37 @@ def _median_classes() -> Column:
     return F.array(*[F.zeroifnull(F.ceil(F.median(share))) for share in shares])
 
 
+def _commonest(counts: DataFrame, how_many: int) -> DataFrame:
+    """Each language's most frequent words that consist of letters, with their `count` and `rank`."""
+    # As a sort key, this test runs once per distinct word. As a filter it would be pushed down to every word.
+    ranked = counts.withColumn("spelled", F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spelled"), F.desc("count"), "word"))
+    )
+    return ranked.where((F.col("rank") <= how_many) & F.col("spelled")).select("lang", "word", "count", "rank")
+
+
+def _common_words(texts: DataFrame, how_many: int, min_words: int) -> DataFrame:
+    """For each large language, its `total` of words and its exact `top` words, without shuffling its vocabulary.
+
+    Short words are counted one by one, and long ones by bucket. No word is more frequent than its bucket, so only
+    the buckets that reach the last of the top short words need a second look, word by word.
+    """
+    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    bucket = F.when(F.length("word") > _SHORT_WORD, F.pmod(F.hash("word"), _LONG_WORD_BUCKETS)).otherwise(-1)
+    words = words.withColumn("bucket", bucket)
+    rough = stage(words.groupBy("lang", "bucket", F.expr("if(bucket < 0, word, '') AS word")).count(), "word-counts")
+    large = rough.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
+    large = large.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
+
+    short = stage(_commonest(rough.where("bucket < 0"), how_many), "short-words")
+    bars = large.join(short.where(F.col("rank") == how_many).selectExpr("lang", "count AS bar"), "lang", "left")
+    heavy = rough.join(bars, "lang").where("bucket >= 0 AND count >= ifnull(bar, 0)").select("lang", "bucket")
+    long = words.join(stage(heavy, "heavy-buckets"), ["lang", "bucket"], "left_semi").groupBy("lang", "word").count()
+    top = _commonest(short.drop("rank").unionByName(long), how_many).groupBy("lang")
+    top = top.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+    return large.join(top, "lang", "left").withColumn("top", F.ifnull("top", F.array()))
+
+
 def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2000) -> References:
     """Measure character classes and the `common_words` most frequent words per `lang`, over all of `docs`.
 
@@ -95,18 +130,7 @@ def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2
     medians = stage(medians, "language-classes")
     pooled = medians.where("pooled = 1").first()
 
-    words = texts.where("lang IS NOT NULL").select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    large = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
-    large = large.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES).join(medians, "lang")
-    # As a sort key, this test runs once per distinct word. As a filter it would be pushed down to every word.
-    ranked = counts.withColumn("spelled", F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spelled"), F.desc("count"), "word"))
-    )
-    entry = F.when(F.col("spelled"), F.struct("rank", "word", "count"))
-    top = ranked.where(F.col("rank") <= common_words).groupBy("lang")
-    top = top.agg(F.sort_array(F.collect_list(entry)).alias("top"))
-    languages = large.join(top, "lang").select(
+    languages = _common_words(texts, common_words, min_words).join(medians, "lang").select(
         "lang",
         "usual_classes",
         F.col("top.word").alias("common_words"),
