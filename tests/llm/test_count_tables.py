@@ -1,0 +1,35 @@
+"""Packing numbers, and the bound on the blocks that a sender cuts."""
+
+from __future__ import annotations
+
+import math
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from waitlens.llm import tokens
+from waitlens.llm.count_tables import Route, pack, unpack, unpack_all
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1)))
+def test_packed_numbers_come_back(numbers):
+    assert unpack(pa.scalar(pack(np.array(numbers, np.uint64))), np.uint64).tolist() == numbers
+
+
+@settings(deadline=None)
+@given(st.integers(1, 10**8), st.integers(2, 5000))
+def test_a_route_narrows_to_single_partitions_within_its_fan_out(parts, fan_out):
+    widths = Route.to(parts, fan_out).widths
+    assert widths[-1] == 1 and all(wide % narrow == 0 for wide, narrow in pairwise(widths))
+    assert all(math.ceil(wide / narrow) <= fan_out for wide, narrow in pairwise([parts, *widths]))
+
+
+def test_blocks_stay_large_on_the_way_to_millions_of_partitions():
+    hashes = np.sort(tokens.scramble(np.arange(1_000_000, dtype=np.uint64)))
+    blocks = Route.to(25_000_000, 4096).cut(pa.scalar(7), hashes)
+    assert len(blocks) <= 4096
+    assert np.array_equal(unpack_all(blocks["hashes"], np.uint64), hashes)

@@ -1,0 +1,194 @@
+"""Tables of counts by 64-bit hash that no machine has to hold: adding them up, and joining hashes with them.
+
+A Spark row per hash would make each shuffle several times the size of the text behind it. So a row holds a block:
+the sorted distinct hashes that one `sender` has in one range of the table's partitions. That also removes skew,
+since even the commonest hash leaves each sender only once.
+
+Senders and partitions both grow with the data, and a block for every pair of them would grow with its square. So a
+sender cuts at most `fan_out` blocks. The `receiver` of some blocks of a wide range merges them and cuts them again
+more finely, as in a butterfly network, until a range is one partition. Every task handles about as many hashes as
+one sender has, and the results don't depend on the number of hops.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from waitlens.llm import tokens
+from waitlens.llm.documents import settle
+
+# Spark reads up to 4,096 rows of a Parquet row group at once, and here a row can take megabytes. Small row groups
+# bound that, if the writer looks at their size from the first row on.
+LARGE_ROWS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+_BLOCKS = "part bigint, sender bigint, hashes binary, counts binary"
+_TABLE = "part bigint, hashes binary, counts binary"
+_ANSWERS = "part bigint, sender bigint, counts binary"
+
+# Gives the hashes, with their repeats, that one row of a table of senders stands for.
+HashesOf = Callable[[pa.RecordBatch], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to a table of `parts` partitions. At each hop, a block covers the next of `widths` of them.
+
+    Each partition is served by `copies` tasks, so that a small table can answer a far larger number of hashes.
+    """
+
+    parts: int
+    widths: tuple[int, ...]
+    copies: int = 1
+
+    @classmethod
+    def to(cls, parts: int, fan_out: int, copies: int = 1) -> Route:
+        """The route with the fewest hops on which no sender cuts more than `fan_out` blocks."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = next(hops for hops in itertools.count(1) if fan_out**hops >= parts)
+        fan = next(fan for fan in itertools.count(math.floor(parts ** (1 / hops))) if fan**hops >= parts)
+        return cls(parts, tuple(fan**hop for hop in reversed(range(hops))), copies)
+
+    def rest(self) -> Route | None:
+        """The route from the first hop's receivers on, unless they are the last."""
+        return replace(self, widths=self.widths[1:]) if len(self.widths) > 1 else None
+
+    def cut(self, sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray | None = None) -> pa.Table:
+        """Sorted distinct hashes, and their counts if given, as the blocks of the first hop."""
+        ranges = ((hashes >> 32) * self.parts >> 32).view(np.int64) // self.widths[0]
+        starts = tokens.bounds_of(tokens.run_sizes(ranges))[:-1]
+
+        def blocks(values: np.ndarray | None) -> pa.Array:
+            packed = [None] * len(starts) if values is None else map(pack, np.split(values, starts)[1:])
+            return pa.array(packed, pa.binary())
+
+        columns = [ranges[starts], pa.repeat(sender, len(starts)), blocks(hashes), blocks(counts)]
+        return pa.table(columns, ["part", "sender", "hashes", "counts"])
+
+    def deliver(self, blocks: DataFrame) -> GroupedData:
+        """Deal the first hop's blocks over their range's receivers, of which there are `copies` per partition."""
+        spread = self.widths[0] * self.copies
+        receiver = F.col("part") * spread + F.pmod(F.xxhash64("sender"), spread)
+        return blocks.withColumn("receiver", receiver).groupBy("receiver")
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative numbers as the count of bytes that the largest needs, their first bytes, their second and so on.
+
+    In that order small or sorted numbers compress well.
+    """
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:width].tobytes()
+
+
+def unpack(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    """The numbers that `pack` was given, as 64-bit integers of this kind."""
+    data = np.frombuffer(packed.as_buffer(), np.uint8)
+    planes = data[1:].reshape(int(data[0]), -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view(kind).ravel()
+
+
+def unpack_all(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """The numbers of all rows, one row after another."""
+    return np.concatenate([np.empty(0, kind), *[unpack(packed, kind) for packed in column]])
+
+
+def _send(senders: DataFrame, hashes_of: HashesOf, route: Route, counted: bool) -> DataFrame:
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            hashes = hashes_of(row)
+            distinct = np.unique(hashes, return_counts=True) if counted else [tokens.sorted_distinct(hashes)]
+            yield from route.cut(row["sender"][0], *distinct).to_batches()
+
+    return senders.mapInArrow(cut_all, _BLOCKS)
+
+
+def _totals(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of some blocks, and the sum of each one's counts."""
+    hashes = unpack_all(blocks["hashes"], np.uint64)
+    order = tokens.stable_order(hashes)
+    hashes = hashes[order]
+    starts = tokens.bounds_of(tokens.run_sizes(hashes))[:-1]
+    return hashes[starts], np.add.reduceat(unpack_all(blocks["counts"])[order], starts)
+
+
+def _add_up(blocks: DataFrame, route: Route, min_count: int) -> DataFrame:
+    rest = route.rest()
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return rest.cut(received["receiver"][0], *_totals(received))
+
+    def finish(received: pa.Table) -> pa.Table:
+        hashes, counts = _totals(received)
+        kept = counts >= min_count
+        return pa.table({"part": received["part"][:1], "hashes": [pack(hashes[kept])], "counts": [pack(counts[kept])]})
+
+    if rest:
+        return _add_up(route.deliver(blocks).applyInArrow(pass_on, _BLOCKS), rest, min_count)
+    return settle(route.deliver(blocks).applyInArrow(finish, _TABLE), "count-table", LARGE_ROWS)
+
+
+def count_hashes(senders: DataFrame, hashes_of: HashesOf, parts: int, fan_out: int, min_count: int = 1) -> DataFrame:
+    """A count table: per `part`, the packed `hashes` that occur `min_count` times or more, and their `counts`.
+
+    Each row of `senders` has its own number in `sender`.
+    """
+    route = Route.to(parts, fan_out)
+    return _add_up(_send(senders, hashes_of, route, counted=True), route, min_count)
+
+
+def _answer(blocks: pa.Table, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+    # A last entry with count 0 answers the hashes that sort after all known ones.
+    known, counts = np.append(known, ~np.uint64(0)), np.append(counts, 0)
+
+    def look_up(hashes: np.ndarray) -> bytes:
+        nearest = np.searchsorted(known, hashes)
+        return pack(np.where(known[nearest] == hashes, counts[nearest], 0))
+
+    found = pa.array([look_up(unpack(block, np.uint64)) for block in blocks["hashes"]], pa.binary())
+    return blocks.select(["part", "sender"]).append_column("counts", found)
+
+
+def _join(blocks: DataFrame, table: DataFrame, route: Route) -> DataFrame:
+    rest = route.rest()
+
+    def asked(received: pa.Table) -> np.ndarray:
+        return tokens.sorted_distinct(unpack_all(received["hashes"], np.uint64))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return rest.cut(received["receiver"][0], asked(received))
+
+    def answer(received: pa.Table, found: pa.Table) -> pa.Table:
+        known = asked(received) if rest else unpack_all(found["hashes"], np.uint64)
+        return _answer(received, known, unpack_all(found.sort_by("part")["counts"]))
+
+    if rest:
+        passed_on = route.deliver(blocks).applyInArrow(pass_on, _BLOCKS)
+        found = _join(passed_on, table, rest).withColumnRenamed("sender", "receiver")
+    else:
+        first = F.col("part") * route.copies
+        found = table.withColumn("receiver", F.explode(F.sequence(first, first + route.copies - 1)))
+    paired = route.deliver(blocks).cogroup(found.groupBy("receiver"))
+    return settle(paired.applyInArrow(answer, _ANSWERS), "joined-counts", LARGE_ROWS)
+
+
+def join_counts(senders: DataFrame, hashes_of: HashesOf, table: DataFrame, route: Route) -> DataFrame:
+    """Left-join the senders' hashes with a table from `count_hashes`.
+
+    In the order of `part`, a `sender`'s packed `counts` are those of its sorted distinct hashes, 0 where unknown.
+    """
+    return _join(_send(senders, hashes_of, route, counted=False), table, route)

@@ -3,9 +3,7 @@
 The model is one count table per n-gram length, partitioned by hash. Documents are exploded into n-grams,
 which are joined with those tables partition by partition, and the joined counts are summed per document.
 
-A Spark row per n-gram would make each shuffle several times the size of the corpus. So documents travel in
-chunks of about a million words, and a row holds a block: the distinct n-grams of one chunk that fall in one
-partition. That also removes skew, since even the commonest n-gram is sent only once per chunk.
+Documents travel in chunks of about a million words, and a chunk's n-grams in packed blocks; see `count_tables`.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
-from waitlens.llm.documents import settle, whole_text
+from waitlens.llm.count_tables import LARGE_ROWS, Route, count_hashes, join_counts, pack, unpack, unpack_all
+from waitlens.llm.documents import whole_text
 from waitlens.scratch import stage
 
 _CHUNKS = "doc_ids array<bigint>, n_words bigint, sizes binary, vocabulary binary, words binary"
-_NGRAM_BLOCKS = "part bigint, chunk bigint, ngrams binary, counts binary"
-_COUNT_TABLE = "part bigint, ngrams binary, counts binary"
-_JOINED_BLOCKS = "part bigint, chunk bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_full_matches bigint, n_unknown bigint"
-# Spark reads up to 4,096 rows of a Parquet row group at once, and here a row can take megabytes. Small row groups
-# bound that, if the writer looks at their size from the first row on.
-_LARGE_ROWS = {
-    "parquet.block.size": str(4 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
+# The most blocks that a chunk is cut into, which leaves a few hundred n-grams in each.
+FAN_OUT = 4096
 
 
 @dataclass(frozen=True)
@@ -45,20 +36,8 @@ class NgramCounts:
     tables: tuple[DataFrame, ...]
     parts: int
     total_words: int
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on, which lets small or sorted numbers compress."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpack(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.stack(planes, axis=1).view(kind).ravel()
-
-
-def _unpack_all(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *[_unpack(packed, kind) for packed in column]])
+    words_per_part: int
+    fan_out: int
 
 
 def encode_documents(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
@@ -70,9 +49,9 @@ def encode_documents(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
             "n_words": [len(coded)],
-            "sizes": [_pack(np.concatenate([piece.per_text for piece in words]))],
-            "vocabulary": [_pack(coded.dictionary.to_numpy())],
-            "words": [_pack(coded.indices.to_numpy())],
+            "sizes": [pack(np.concatenate([piece.per_text for piece in words]))],
+            "vocabulary": [pack(coded.dictionary.to_numpy())],
+            "words": [pack(coded.indices.to_numpy())],
         }
         return pa.record_batch(columns)
 
@@ -80,68 +59,53 @@ def encode_documents(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
         return (encode(batch[piece]) for batch in batches for piece in tokens.slices(batch["text"], chunk_bytes))
 
     chunks = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode_all, _CHUNKS)
-    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks", layout=_LARGE_ROWS)
+    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks", layout=LARGE_ROWS)
 
 
 def _decode(chunk: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a chunk's words, and how many words each of its documents has."""
-    vocabulary = _unpack(chunk["vocabulary"][0], np.uint64)
-    return vocabulary[_unpack(chunk["words"][0], np.int32)], _unpack(chunk["sizes"][0])
+    vocabulary = unpack(chunk["vocabulary"][0], np.uint64)
+    return vocabulary[unpack(chunk["words"][0])], unpack(chunk["sizes"][0])
 
 
-def _explode_ngrams(chunks: DataFrame, length: int, parts: int) -> DataFrame:
-    """Per chunk and hash partition, the sorted distinct n-grams and how often the chunk has each."""
+def _ngrams_of(chunk: pa.RecordBatch, length: int) -> np.ndarray:
+    hashes, sizes = _decode(chunk)
+    return tokens.ngrams(hashes, tokens.owners_of(sizes), range(length))[1]
 
-    def blocks(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, sizes = _decode(chunk)
-        _, ngrams = tokens.ngrams(hashes, tokens.owners_of(sizes), range(length))
-        ngrams, counts = np.unique(ngrams, return_counts=True)
-        part, starts = np.unique((ngrams >> 32) * parts >> 32, return_index=True)
-        columns = {"part": part.view(np.int64), "chunk": pa.repeat(chunk["chunk"][0], len(part))}
-        for name, values in (("ngrams", ngrams), ("counts", counts)):
-            columns[name] = pa.array([_pack(block) for block in np.split(values, starts)[1:]], pa.binary())
-        return pa.record_batch(columns)
 
-    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (blocks(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+def _senders(chunks: DataFrame) -> DataFrame:
+    return chunks.selectExpr("chunk AS sender", "sizes", "vocabulary", "words")
 
-    return chunks.drop("doc_ids").mapInArrow(all_blocks, _NGRAM_BLOCKS)
 
+def _total_words(chunks: DataFrame) -> int:
+    return chunks.agg(F.sum("n_words")).first()[0] or 0
 
-def count_ngrams(chunks: DataFrame, order: int = 3, min_count: int = 1, words_per_part: int = 1 << 20) -> NgramCounts:
-    """Count the n-grams of up to `order` words in `encode_documents`' chunks. None spans two documents."""
 
-    def add_up(blocks: pa.Table) -> pa.Table:
-        ngrams, entry = np.unique(_unpack_all(blocks["ngrams"], np.uint64), return_inverse=True)
-        counts = np.bincount(entry, _unpack_all(blocks["counts"])).astype(np.int64)
-        kept = counts >= min_count
-        return pa.table({"part": blocks["part"][:1], "ngrams": [_pack(ngrams[kept])], "counts": [_pack(counts[kept])]})
+def count_ngrams(
+    chunks: DataFrame, order: int = 3, min_count: int = 1, words_per_part: int = 1 << 20, fan_out: int = FAN_OUT
+) -> NgramCounts:
+    """Count the n-grams of up to `order` words in `encode_documents`' chunks. None spans two documents.
 
-    total_words = chunks.agg(F.sum("n_words")).first()[0] or 0
+    `words_per_part` and `fan_out` size the tasks and shuffles, here and when scoring; they change no result.
+    """
+    total_words = _total_words(chunks)
     parts = math.ceil(max(total_words, 1) / words_per_part)
-    partitioned = [_explode_ngrams(chunks, length, parts).groupBy("part") for length in range(1, order + 1)]
-    tables = [settle(blocks.applyInArrow(add_up, _COUNT_TABLE), "ngram-counts", _LARGE_ROWS) for blocks in partitioned]
-    return NgramCounts(tuple(tables), parts, total_words)
-
-
-def _join_counts(chunks: DataFrame, model: NgramCounts, length: int) -> DataFrame:
-    """Left-join the chunks' n-grams with their count table. A block comes back as its counts, 0 where unknown."""
-
-    def join(blocks: pa.Table, table: pa.Table) -> pa.Table:
-        # A last entry with count 0 answers the n-grams that sort after all known ones.
-        known = np.append(_unpack_all(table["ngrams"], np.uint64), ~np.uint64(0))
-        counts = np.append(_unpack_all(table["counts"]), 0)
-
-        def look_up(ngrams: np.ndarray) -> bytes:
-            nearest = np.searchsorted(known, ngrams)
-            return _pack(np.where(known[nearest] == ngrams, counts[nearest], 0))
+    tables = [
+        count_hashes(_senders(chunks), partial(_ngrams_of, length=length), parts, fan_out, min_count)
+        for length in range(1, order + 1)
+    ]
+    return NgramCounts(tuple(tables), parts, total_words, words_per_part, fan_out)
 
-        found = pa.array([look_up(_unpack(block, np.uint64)) for block in blocks["ngrams"]], pa.binary())
-        return blocks.select(["part", "chunk"]).append_column("counts", found)
 
-    exploded = _explode_ngrams(chunks, length, model.parts).drop("counts").groupBy("part")
-    joined = exploded.cogroup(model.tables[length - 1].groupBy("part")).applyInArrow(join, _JOINED_BLOCKS)
-    return settle(joined, "joined-counts", _LARGE_ROWS).withColumn("length", F.lit(length))
+def _join_counts(chunks: DataFrame, model: NgramCounts) -> DataFrame:
+    """The counts of the chunks' n-grams of each `length`. A corpus larger than the model's is salted over it."""
+    copies = math.ceil(max(_total_words(chunks), 1) / (model.parts * model.words_per_part))
+    route = Route.to(model.parts, model.fan_out, copies)
+    joined = []
+    for length, table in enumerate(model.tables, 1):
+        counts = join_counts(_senders(chunks), partial(_ngrams_of, length=length), table, route)
+        joined.append(counts.withColumn("length", F.lit(length)))
+    return reduce(DataFrame.unionByName, joined).withColumnRenamed("sender", "chunk")
 
 
 def _score_chunk(
@@ -157,7 +121,7 @@ def _score_chunk(
         by_hash = tokens.stable_order(ngrams)
         firsts, ngrams = firsts[by_hash], ngrams[by_hash]
         blocks = joined.filter(joined["length"].to_numpy() == length).sort_by("part")
-        found = np.repeat(_unpack_all(blocks["counts"]), tokens.run_sizes(ngrams))
+        found = np.repeat(unpack_all(blocks["counts"]), tokens.run_sizes(ngrams))
         if leave_out:
             own = tokens.run_sizes(ngrams, owners[firsts])
             found = np.maximum(found - np.repeat(own, own), 0)
@@ -199,7 +163,7 @@ def score_chunks(chunks: DataFrame, model: NgramCounts, backoff: float = 0.4, le
     def score(chunk: pa.Table, joined: pa.Table) -> pa.Table:
         return _score_chunk(chunk, joined, order, total_words, backoff, leave_out)
 
-    joined = reduce(DataFrame.unionByName, [_join_counts(chunks, model, length) for length in range(1, order + 1)])
+    joined = _join_counts(chunks, model)
     scores = chunks.groupBy("chunk").cogroup(joined.groupBy("chunk")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
