@@ -44,6 +44,14 @@ def test_ftrl_follows_the_published_update_rule():
     assert ftrl_proximal(examples, labels, 12, training) == pytest.approx([weight(i) for i in range(12)])
 
 
+def test_toxicity_carries_over_to_unseen_forms_of_an_insult():
+    # A made-up insult, whose ending differs in every text.
+    toxic = [n % 3 == 0 for n in range(600)]
+    docs = documents(*[f"{prose(n, 24)} {'snollyg' if flag else 'sunbeam'}{n}" for n, flag in enumerate(toxic)])
+    predicted = by_id(score_toxicity(docs, train_toxicity(docs, _labels("toxic", toxic[:500]))), "predicted")
+    assert [predicted[n] for n in range(500, 600)] == toxic[500:]
+
+
 def test_toxicity_is_learnt_from_words_and_from_pairs_of_harmless_words_in_several_shards():
     # Made-up insults: one word, one pair, and one pair around any word. Reversed, the pairs are harmless.
     phrases = ["snollygoster", "wet sock", "go {} home", "sock wet", "home {} go", "{}"]

@@ -20,6 +20,8 @@ from waitlens.llm.labels import targets
 
 # Word offsets of each kind of feature: single words, adjacent pairs, and pairs that skip a word.
 PATTERNS = ((0,), (0, 1), (0, 2))
+# A word also counts as its first so many bytes, so that what one form of an insult teaches holds for the others.
+STEM_BYTES = (5, 7)
 _BIAS = 0
 _COUNTER_BITS = 25
 
@@ -51,13 +53,20 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def _stems(words: tokens.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words have `size` bytes or more, and those first bytes of each as one number."""
+    long = np.flatnonzero(words.lengths >= size)
+    return long, words.load(words.starts[long], np.full(len(long), size))
+
+
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, one text after another, and how many each text has."""
     words = tokens.plain_words(texts)
     hashes, owners = words.hashes(), tokens.owners_of(words.per_text)
+    kinds = [tokens.ngrams(hashes, owners, offsets) for offsets in PATTERNS]
+    kinds += [_stems(words, size) for size in STEM_BYTES]
     entries = [np.arange(len(texts)) << 32 | _BIAS]
-    for kind, offsets in enumerate(PATTERNS):
-        firsts, grams = tokens.ngrams(hashes, owners, offsets)
+    for kind, (firsts, grams) in enumerate(kinds):
         entries.append(owners[firsts] << 32 | (tokens.scramble(grams + kind) >> 32).view(np.int64))
     distinct = tokens.sorted_distinct(np.concatenate(entries))
     return distinct.astype(np.uint32), np.bincount(distinct >> 32, minlength=len(texts))
