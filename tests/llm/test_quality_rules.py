@@ -41,6 +41,12 @@ def test_base_counts_match_brute_force(references):
     assert found == {number: base_counts(text) for number, text in enumerate(texts)}
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(references):
+    # Among this many windows, some ten pairs have the same 32-bit hash by chance.
+    text = " ".join(f"word{n}" for n in range(300_000))
+    assert by_id(apply_quality_rules(documents(text), references), "n_repeat_words") == {0: 0}
+
+
 def test_jensen_shannon_distance_by_hand():
     distances = evaluate(
         jensen_shannon_distance(F.col("x"), F.lit([4, 0])), "array<bigint>", [[7, 0], [0, 1], [1, 1], [0, 0], None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,14 +25,11 @@ _LONG_WORD_BUCKETS = 4096
 # The character classes after lower-case or caseless letters and white space. A last one takes the rest.
 _SYMBOLS = r"[#*$%&|<>]"
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:]", r"[!?]", _SYMBOLS)
-_BREAKS = r"[\x09-\x0D]"
-_PLAIN_LETTERS_AND_BREAKS = r"[\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
-# Most of a text goes in a first cheap pass: Java looks up listed characters in a table, but tests ranges in turn.
-_ASCII_LETTERS = f"[{string.ascii_lowercase}]+"
+_BREAKS = r"[\t\n\x0B\f\r]"
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{M}]+"
+# Most of a text goes in a first cheap pass: Java looks up listed Latin-1 characters in a table, but tests ranges.
+_LATIN_LETTERS_AND_SPACES = f"[{''.join(filter(str.islower, map(chr, range(256))))}{string.whitespace}]+"
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
-# Captures the window that starts here and steps one word on, several times faster than a lambda per word.
-# It expects a word per line, because a dot is cheaper to match than a negated class.
-_EVERY_WINDOW = r"(?d)\G(?=({})).+\n".format(r"\n".join([".+"] * REPEAT_WINDOW))
 
 
 @dataclass(frozen=True)
@@ -58,12 +56,11 @@ class Limits:
 
 def _with_class_counts(rows: DataFrame) -> DataFrame:
     """From `text`, add `word_chars`, the `marks` that aren't plain letters, and the `classes` counts."""
-    rows = compute_once(rows, solid=F.replace("text", F.lit(" ")))
-    rows = compute_once(rows, residue=F.regexp_replace("solid", _ASCII_LETTERS, ""))
+    blanks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     rows = compute_once(
         rows,
-        word_chars=F.length("solid") - F.regexp_count("residue", F.lit(_BREAKS)),
-        marks=F.regexp_replace("residue", _PLAIN_LETTERS_AND_BREAKS, ""),
+        word_chars=F.length("text") - blanks - F.regexp_count("text", F.lit(_BREAKS)),
+        marks=F.regexp_replace(F.regexp_replace("text", _LATIN_LETTERS_AND_SPACES, ""), _PLAIN_LETTERS, ""),
     )
     rows = compute_once(rows, rare=F.array(*[F.regexp_count("marks", F.lit(kind)) for kind in _RARE_CLASSES]))
     letters = F.col("word_chars") - F.length("marks")
@@ -162,17 +159,44 @@ def _diverges(distance: str, counts: str, limit: float, min_length: int) -> Colu
     return F.ifnull((length >= min_length) & (F.col(distance) ** 2 > allowed), F.lit(False))
 
 
+def _with_window_hashes(rows: DataFrame) -> DataFrame:
+    """Add a 32-bit hash of each five of the `words` in a row, as `windows`. No window is ever spelled out."""
+
+    def extend(heads: str, length: int, tails: str) -> Column:
+        following = F.slice(tails, length + 1, F.size(tails))
+        return F.zip_with(heads, following, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, length)))
+
+    rows = compute_once(rows, singles=F.transform("words", lambda word: F.hash(word)))
+    rows = compute_once(rows, pairs=extend("singles", 1, "singles"))
+    rows = rows.withColumn("fours", extend("pairs", 2, "pairs"))
+    whole = F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0))
+    return compute_once(rows, windows=F.slice(extend("fours", 4, "singles"), 1, whole))
+
+
+def _like_a_neighbour(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that share their `key` with another."""
+    return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+
+
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`, the number of `words` inside windows that occur more than once."""
-    windows, ordered, starts = map(F.col, ("windows", "ordered", "starts"))
-    rows = compute_once(rows, windows=F.regexp_extract_all(F.concat_ws("\n", "words"), F.lit(_EVERY_WINDOW), 1))
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-    rows = compute_once(rows, ordered=F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
+    """Add `n_repeat_words`, the number of `words` inside windows that occur more than once.
 
-    def equals_neighbour(entry: Column, index: Column) -> Column:
-        return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    Hashes single out the windows that may repeat, and those are compared word for word.
+    """
 
-    rows = compute_once(rows, starts=F.sort_array(F.filter(ordered, equals_neighbour)["at"]))
+    def spell_out(tagged: Column) -> Column:
+        at = tagged.bitwiseAND((1 << 32) - 1).cast("int")
+        window = F.concat_ws(" ", *[F.get("words", at + step) for step in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("window"), at.alias("at"))
+
+    # A window's place rides below its hash, because numbers sort much faster than structs.
+    tagged = F.transform("windows", lambda window, at: F.shiftleft(window.cast("long"), 32) + at)
+    any_alike = F.size(F.array_distinct("windows")) < F.size("windows")
+    rows = compute_once(_with_window_hashes(rows), by_hash=F.when(any_alike, F.sort_array(tagged)))
+    suspects = _like_a_neighbour("by_hash", lambda entry: F.shiftright(entry, 32))
+    rows = compute_once(rows, by_words=F.sort_array(F.transform(suspects, spell_out)))
+    rows = compute_once(rows, starts=F.sort_array(_like_a_neighbour("by_words", lambda entry: entry["window"])["at"]))
+    starts = F.col("starts")
     newly_covered = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
     return rows.withColumn("n_repeat_words", F.zeroifnull(_total(newly_covered)))
 
