@@ -52,3 +52,20 @@ def test_only_the_leaking_rows_go_when_ids_are_null_or_reused():
     docs = frame(DOCUMENT, *[(*record, None, None) for record in records])
     assert values(drop_contaminated(docs, find_leaks(docs, _benchmark(_ITEM))), "text") == [None, "also clean", "clean"]
     assert drop_contaminated(docs, find_leaks(docs, _benchmark())).count() == len(records)
+
+
+def test_a_question_dense_in_slots_is_caught_if_they_change_consistently():
+    # The questions are made up for this test.
+    question = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    item, with_repeats = question.format("Alice", 5, 30, "Bob", 8, 45), question.format("Alice", 5, 30, "Alice", 5, 30)
+    leaks = find_leaks(documents(question.format("Maria", 7, 40, "Sam", 9, 50)), _benchmark(item, with_repeats))
+    assert rows(leaks, "item_id", "matched_words", "reparameterised") == [(0, 18, True)]
+
+
+def test_long_runs_of_figures_count_within_a_question_but_not_in_a_table():
+    # The questions and tables are made up for this test.
+    forms = ["What is the mean of {}", "{} are to be sorted", "total {} sum"]
+    old, new = (" ".join(map(str, range(start, start + 20))) for start in (0, 100))
+    docs = documents(*[f"see here {form.format(new)} and so on" for form in forms], new)
+    leaks = find_leaks(docs, _benchmark(*[form.format(old) for form in forms]))
+    assert rows(leaks, "doc_id", "item_id", "coverage", "first_word") == [(0, 0, 1.0, 2), (1, 1, 1.0, 2)]

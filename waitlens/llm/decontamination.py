@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
 from waitlens.llm.documents import row_key, tuck, untuck, whole_text
-from waitlens.llm.placeholders import canonicalise
+from waitlens.llm.placeholders import Templates, canonicalise
 from waitlens.scratch import stage
 
 # The screen that keeps most corpus windows out of the join has this many bits (16 MB), whatever the benchmark.
 _SCREEN_BITS = 1 << 27
 _WINDOWS = (
     "key struct<doc_id: bigint, text_hash: bigint>, n_words bigint, at bigint, length bigint, window bigint,"
-    " slots array<bigint>"
+    " slots array<bigint>, literals array<bigint>"
 )
 
 
@@ -31,7 +31,9 @@ class LeakRule:
     Matching windows of `window` words must cover `enough_words` of the item's words, or `enough_share` of
     them. An item under `window` words is one window, and one under `min_words` is too short to be evidence.
     A template match needs `min_consistency`: the item's distinct slot values over the distinct replacements
-    made for them. That is 1 if whatever is the same in the item is also the same in the document.
+    made for them. That is 1 if whatever is the same in the item is also the same in the document. It also
+    needs `min_literals` matching words that aren't placeholders, or any table of figures would match any other.
+    Both are asked of all the windows that match at one offset together.
     """
 
     window: int = 8
@@ -39,24 +41,50 @@ class LeakRule:
     enough_words: int = 13
     enough_share: float = 0.8
     min_consistency: float = 0.8
+    min_literals: int = 3
+
+
+def _template_windows(templates: Templates, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each template window.
+
+    One of nothing but placeholders would join with every place in every table of figures. So it is hashed together
+    with the nearest literal word of its text and the distance to it, once for each side.
+    """
+    firsts, windows = tokens.ngrams(templates.canonical(), owners, range(length))
+    literals, n_before = np.flatnonzero(templates.types == 0), tokens.bounds_of(templates.types == 0)
+    bare = n_before[firsts] == n_before[firsts + length]
+    all_firsts, all_windows = [firsts[~bare]], [windows[~bare]]
+    firsts, windows = firsts[bare], windows[bare]
+    for nearest in (n_before[firsts] - 1, n_before[firsts]):
+        tied = np.flatnonzero((nearest >= 0) & (nearest < len(literals)))
+        tied = tied[owners[literals[nearest[tied]]] == owners[firsts[tied]]]
+        anchors = literals[nearest[tied]]
+        distances = (anchors - firsts[tied]).view(np.uint64)
+        all_firsts.append(firsts[tied])
+        all_windows.append(windows[tied] + tokens.scramble(templates.values[anchors] + distances))
+    return np.concatenate(all_firsts), np.concatenate(all_windows)
 
 
 def _cut_windows(batch: pa.RecordBatch, lengths: Sequence[int], screen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The windows of some texts, word for word and as templates with the values of their `slots`.
 
-    A template that is mostly placeholders would match any table of figures, so it is left out.
+    `literals` has the places in the text of a window's words that are no numbers, names or units.
     """
     templates = canonicalise(batch["text"])
     owners, starts = tokens.owners_of(templates.per_text), tokens.bounds_of(templates.per_text)
-    for hashes, is_slot in ((templates.values, None), (templates.canonical(), templates.types > 0)):
+    for verbatim in (True, False):
         for length in lengths:
-            firsts, windows = tokens.ngrams(hashes, owners, range(length))
+            if verbatim:
+                firsts, windows = tokens.ngrams(templates.values, owners, range(length))
+            else:
+                firsts, windows = _template_windows(templates, owners, length)
             if screen is not None:
                 bit = windows & (_SCREEN_BITS - 1)
                 passed = np.flatnonzero(screen[(bit >> 6).view(np.int64)] >> (bit & 63) & 1)
                 firsts, windows = firsts[passed], windows[passed]
             words = firsts[:, None] + np.arange(length)
-            slots = np.zeros(words.shape, bool) if is_slot is None else is_slot[words]
+            literal = templates.types[words] == 0
+            slots = np.zeros(words.shape, bool) if verbatim else ~literal
             n_slots, owner = slots.sum(axis=1), owners[firsts]
             columns = {
                 "key": batch["key"].take(owner),
@@ -65,8 +93,10 @@ def _cut_windows(batch: pa.RecordBatch, lengths: Sequence[int], screen: np.ndarr
                 "length": np.full(len(firsts), length),
                 "window": windows.view(np.int64),
                 "slots": tokens.as_lists(templates.values[words[slots]], n_slots),
+                "literals": tokens.as_lists((words - starts[owner, None])[literal], literal.sum(axis=1)),
             }
-            yield pa.record_batch(columns).filter((is_slot is None) | ((n_slots > 0) & (2 * n_slots <= length)))
+            # A template without slots is the same as its word-for-word window.
+            yield pa.record_batch(columns).filter(verbatim | (n_slots > 0))
 
 
 def _windows(docs: DataFrame, lengths: Sequence[int], screen: Broadcast | None = None) -> DataFrame:
@@ -82,7 +112,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     windows = _windows(items, range(rule.min_words, rule.window + 1))
     return windows.where(F.col("length") == F.least("n_words", F.lit(rule.window))).selectExpr(
-        "window", "length", "key AS item", "n_words AS item_words", "at AS item_at", "slots AS item_slots"
+        "window", "length", "key AS item", "n_words AS item_words", "at AS item_at", "slots AS item_slots", "literals"
     )
 
 
@@ -104,14 +134,14 @@ def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     """Join up the hits that lay an item over a document at one offset, with the item's words that they cover."""
     item_words = F.sequence("item_at", F.col("item_at") + F.col("length") - 1)
     replacements = F.zip_with("item_slots", "slots", lambda old, new: F.xxhash64(old, new))
-    aligned = hits.groupBy("key", "item", "item_words", F.col("at") - F.col("item_at")).agg(
+    aligned = hits.groupBy("key", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         _gathered(item_words).alias("covered"),
         _gathered(F.when(F.size("slots") == 0, item_words)).alias("verbatim"),
         F.try_divide(F.size(_gathered("item_slots")), F.size(_gathered(replacements))).alias("consistency"),
-        F.min("at").alias("first_word"),
-        F.max(F.col("at") + F.col("length") - 1).alias("last_word"),
+        F.size(_gathered("literals")).alias("n_literals"),
     )
-    covered = F.when(F.col("consistency") < rule.min_consistency, F.col("verbatim")).otherwise(F.col("covered"))
+    unproven = (F.col("n_literals") < rule.min_literals) | (F.col("consistency") < rule.min_consistency)
+    covered = F.when(unproven, F.col("verbatim")).otherwise(F.col("covered"))
     return aligned.withColumn("covered", covered).where(F.size("covered") > 0)
 
 
@@ -128,13 +158,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     items = stage(_item_windows(benchmark, rule), "benchmark-windows")
     lengths = sorted(row.length for row in items.select("length").distinct().collect())
     screen = docs.sparkSession.sparkContext.broadcast(_screen(items))
-    hits = _windows(docs, lengths, screen).join(items, ["window", "length"])
+    hits = _windows(docs, lengths, screen).drop("literals").join(items, ["window", "length"])
     pairs = _alignments(hits, rule).groupBy("key", "item", "item_words")
     matches = pairs.agg(
         F.size(_gathered("covered")).cast("long").alias("matched_words"),
         F.size(_gathered("verbatim")).alias("verbatim_words"),
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
+        F.min(F.col("shift") + F.array_min("covered")).alias("first_word"),
+        F.max(F.col("shift") + F.array_max("covered")).alias("last_word"),
     ).selectExpr(
         "key",
         "key.doc_id AS doc_id",
