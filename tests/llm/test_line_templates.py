@@ -41,3 +41,25 @@ def test_a_leaf_with_most_lines_of_the_corpus_loses_only_its_boilerplate():
     own = [f"The story {' '.join(f'{chr(0x4E00 + n)}{letter}' for letter in 'abcdef')}" for n in range(600)]
     docs = documents(*[f"{line}\nThe story continues after this message from {line[-2:]}" for line in own])
     assert by_id(drop_recurring_lines(docs, find_recurring_lines(docs)), "text") == dict(enumerate(own))
+
+
+def test_a_passage_or_template_in_exactly_two_texts_goes_from_both():
+    passage, own = prose(1, 60), [f"{prose(n, 20)}\nThank you very much" for n in (2, 3)]
+    pages = [
+        f"{passage}\n{body}\nSent by {name} from a small phone at {hour}\nAll rights are hereby reserved"
+        for name, hour, body in zip(["Ann", "Bo"], [9, 17], own)
+    ]
+    docs = documents(*pages)
+    recurring = find_recurring_lines(docs)
+    assert set(rows(recurring.templates, "template", "n_texts")) == {
+        (passage, 2),
+        ("Sent by <*> from a small phone at <*>", 2),
+        ("All rights are hereby reserved", 2),
+    }
+    assert by_id(drop_recurring_lines(docs, recurring), "text") == dict(enumerate(own))
+
+
+def test_an_ordinary_word_becomes_a_field_with_the_third_text():
+    texts = [f"The court found the baker {word} on all counts" for word in ("guilty", "innocent", "liable")]
+    assert rows(find_recurring_lines(documents(*texts[:2])).lines) == []
+    assert len(rows(find_recurring_lines(documents(*texts)).lines)) == 3

@@ -20,6 +20,7 @@ from waitlens.scratch import stage
 WILDCARD = "<*>"
 # A token with a digit, an e-mail address or a URL is a variable field from the start.
 _VARIABLE = r"[0-9@]|://"
+_NAME = r"^\P{L}*\p{Lu}"
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,16 @@ class TemplateRule:
 
     A template keeps at least `constant_share` of a line's tokens and at least `min_constants` of them, so that
     short sentences aren't taken for one another.
+
+    Weak evidence takes `min_texts_if_weak` texts: lines of under `min_constants` tokens, which coincide by chance,
+    and lines that differ in ordinary words, not just in names, numbers or addresses, as an edited sentence does.
     """
 
     leading_tokens: int = 2
-    min_texts: int = 3
+    min_texts: int = 2
     constant_share: float = 0.7
     min_constants: int = 5
+    min_texts_if_weak: int = 3
 
 
 @dataclass(frozen=True)
@@ -48,20 +53,23 @@ def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
 
 
-def _recurring(rows: DataFrame, key: str, rule: TemplateRule) -> DataFrame:
-    counted = rows.groupBy(key).agg(F.count_distinct("digest").alias("n_texts"))
-    return counted.where(F.col("n_texts") >= rule.min_texts)
+def _recurring(rows: DataFrame, keys: list[str], rule: TemplateRule) -> DataFrame:
+    """The leaves or wordings that enough texts have. Each one's lines are equally long, so they agree on `short`."""
+    counted = rows.groupBy(*keys, "short").agg(F.count_distinct("digest").alias("n_texts"))
+    needed = F.when(F.col("short"), max(rule.min_texts, rule.min_texts_if_weak)).otherwise(rule.min_texts)
+    return counted.where(F.col("n_texts") >= needed).drop("short")
 
 
 def _lines_in_shared_leaves(docs: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `digest`, `line_no`, `leaf` and masked `pattern` of each line whose leaf enough texts reach."""
+    """The `digest`, `line_no`, `leaf`, `short` and masked `pattern` of each line whose leaf enough texts reach."""
     texts = docs.select(text_digest().alias("digest"), F.split(whole_text(), "\n").alias("lines"))
     lines = texts.select("digest", F.posexplode("lines").alias("line_no", "line"))
     lines = compute_once(lines, tokens=words_of(F.col("line"))).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rule.leading_tokens)))
-    placed = stage(lines.select("digest", "line_no", leaf.alias("leaf")), "line-leaves")
+    short = (F.size("tokens") < rule.min_constants).alias("short")
+    placed = stage(lines.select("digest", "line_no", leaf.alias("leaf"), short), "line-leaves")
 
-    wanted = join_summary(placed, _recurring(placed, "leaf", rule), "leaf", "left_semi")
+    wanted = join_summary(placed, _recurring(placed, ["leaf"], rule), "leaf", "left_semi")
     wanted = settle(wanted.groupBy("digest").agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted")), "wanted")
     picked = F.transform("wanted", lambda place: place.withField("line", F.col("lines")[place["line_no"]]))
     found = texts.dropDuplicates(["digest"]).join(wanted, "digest").select("digest", F.inline(picked))
@@ -69,11 +77,11 @@ def _lines_in_shared_leaves(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     # A row of figures would match every other, so a line that is mostly variables must recur as it stands.
     mostly_words = 2 * F.size(F.array_remove("masked", WILDCARD)) >= F.size("masked")
     pattern = F.array_join(F.when(mostly_words, F.col("masked")).otherwise(F.col("tokens")), " ")
-    return settle(found.select("digest", "line_no", "leaf", pattern.alias("pattern")), "shared-lines")
+    return settle(found.select("digest", "line_no", "leaf", short, pattern.alias("pattern")), "shared-lines")
 
 
 def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `template` of each distinct pattern, by `pattern_id`."""
+    """The `template` of each distinct pattern, by `pattern_id`, and a hash of its `wording` apart from names."""
     patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("votes"))
     patterns = patterns.select("leaf", "votes", _pattern_id(), F.split("pattern", " ").alias("tokens"))
     cast = patterns.select("pattern_id", "leaf", "votes", F.posexplode("tokens").alias("at", "token"))
@@ -88,13 +96,24 @@ def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     template = F.zip_with(
         "tokens", "supports", lambda token, support: F.when(support >= F.col("needed"), token).otherwise(WILDCARD)
     )
-    return patterns.join(supports, "pattern_id").select("pattern_id", F.array_join(template, " ").alias("template"))
+    own_words = F.filter("tokens", lambda token, at: (F.col("supports")[at] < F.col("needed")) & ~token.rlike(_NAME))
+    voted = compute_once(patterns.join(supports, "pattern_id"), template=F.array_join(template, " "))
+    wording = F.xxhash64("template", F.array_remove(own_words, WILDCARD))
+    return voted.select("pattern_id", "template", wording.alias("wording"))
 
 
 def _pattern_id() -> Column:
     return F.xxhash64("pattern").alias("pattern_id")
 
 
+def _recurring_templates(typed: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `template_id` and `n_texts` of the templates that recur, in one wording or in several."""
+    counted = typed.groupBy("template_id").agg(F.count_distinct("digest").alias("n_texts"))
+    alike = _recurring(typed, ["template_id", "wording"], rule).select("template_id", F.lit(True).alias("alike"))
+    recurs = F.col("alike") | (F.col("n_texts") >= max(rule.min_texts, rule.min_texts_if_weak))
+    return counted.join(alike.distinct(), "template_id", "left").where(recurs).drop("alike")
+
+
 def find_recurring_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> RecurringLines:
     """Learn the templates that recur across `docs`, and find their lines.
 
@@ -104,11 +123,11 @@ def find_recurring_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) -
     """
     lines = _lines_in_shared_leaves(docs, rule)
     generalised = settle(_generalise(lines, rule).withColumn("template_id", F.xxhash64("template")), "templates")
-    typed = lines.select("digest", "line_no", _pattern_id()).join(generalised.drop("template"), "pattern_id")
+    typed = lines.select("digest", "line_no", "short", _pattern_id()).join(generalised.drop("template"), "pattern_id")
     typed = stage(typed.drop("pattern_id"), "typed-lines")
-    recurring = stage(_recurring(typed, "template_id", rule), "recurring-templates")
-    templates = generalised.drop("pattern_id").distinct().join(recurring, "template_id")
-    return RecurringLines(templates, typed.join(recurring, "template_id", "left_semi"))
+    recurring = stage(_recurring_templates(typed, rule), "recurring-templates")
+    templates = generalised.drop("pattern_id", "wording").distinct().join(recurring, "template_id")
+    return RecurringLines(templates, typed.drop("short", "wording").join(recurring, "template_id", "left_semi"))
 
 
 def drop_recurring_lines(docs: DataFrame, recurring: RecurringLines) -> DataFrame:
