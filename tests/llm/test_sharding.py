@@ -43,3 +43,9 @@ def test_written_shards_hold_every_row_and_a_small_corpus_gets_several(spark, do
     write_shards(assigned, str(tmp_path / "shards"))
     assert rows(spark.read.parquet(str(tmp_path / "shards")), *assigned.columns) == rows(assigned)
     assert len(list(tmp_path.glob("shards/shard=*"))) >= 4
+
+
+def test_the_default_limit_is_fixed_so_growth_below_it_moves_no_document(docs):
+    small, grown = (by_id(assign_shards(part), "shard", "byte_limit") for part in (docs.where("doc_id < 100"), docs))
+    assert {limit for _, limit in grown.values()} == {256 << 20}
+    assert small.items() <= grown.items()

@@ -74,12 +74,12 @@ def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return found.withColumn("bucket", own[0])
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = 256 << 20, min_shards: int = 16) -> DataFrame:
+def assign_shards(docs: DataFrame, max_bytes: int = 256 << 20, min_shards: int = 1) -> DataFrame:
     """Add each document's `shard`, such as "s0110", so that no shard's texts exceed `byte_limit` UTF-8 bytes.
 
-    The limit is `max_bytes`, or the corpus's size over `min_shards` if that is less, so that a small corpus
-    still feeds several readers. Also adds `n_bytes`, `shard_depth` (the prefix's length), `shard_bytes` and
-    `byte_limit`.
+    The limit is `max_bytes`, whatever the corpus's size. To make a small corpus feed several readers, raise
+    `min_shards`: the limit is then at most the size over that number, and so shifts as the corpus grows. Also adds
+    `n_bytes`, `shard_depth` (the prefix's length), `shard_bytes` and `byte_limit`.
 
     The hash covers id and text, so copies of a text and documents with null ids spread evenly, while repeats
     of one row stay together. Only a single document, with its repeats, can make a shard exceed the limit; it
@@ -94,8 +94,10 @@ def assign_shards(docs: DataFrame, max_bytes: int = 256 << 20, min_shards: int =
         n_bytes=F.octet_length(whole_text()).cast("long"),
     )
     entries = stage(hashed.select("hash", F.col("n_bytes").alias("bytes")), "shard-entries")
-    total = entries.agg(F.sum("bytes")).first()[0] or 1
-    limit = min(max_bytes, math.ceil(total / min_shards))
+    limit = max_bytes
+    if min_shards > 1:
+        total = entries.agg(F.sum("bytes")).first()[0] or 1
+        limit = min(limit, math.ceil(total / min_shards))
     placed = _look_up(hashed, build_directory(entries, limit)).withColumns(
         {
             "shard": F.concat(F.lit("s"), F.lpad(F.bin("bucket.prefix"), F.col("bucket.depth"), "0")),
