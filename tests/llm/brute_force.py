@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from functools import cache
+from hashlib import sha256
+from itertools import accumulate, combinations
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.helpers import ascii_lower, split
+from waitlens.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE, byte_level_entries, piece_entries, tokenizer_file
 
 
 def windows(words: list[str], length: int) -> list[tuple]:
@@ -61,3 +67,72 @@ def backoff_score(words: list[str], corpus: list[list[str]], order: int, backoff
         return backoff * (score(run[1:]) if len(run) > 1 else 1 / counts[()])
 
     return sum(math.log10(score(tuple(words[max(at + 1 - order, 0) : at + 1]))) for at in range(len(words)))
+
+
+def one_edit_away(word: str, letters: set[str]) -> set[str]:
+    """Everything that one inserted, deleted or replaced letter makes of a word."""
+    cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+    return {head + new + tail[gone:] for head, tail in cuts for new in {*letters, ""} for gone in (0, 1)} - {word}
+
+
+def variant_groups(counts: dict[str, int], ratio: int = 10) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count, from trying every edit."""
+    letters = set("".join(counts))
+    near = {word: one_edit_away(word, letters) & counts.keys() for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), counts[word], len(near[word]), counts.get(forms.get(word)))
+        for word in sorted(counts)
+    ]
+
+
+@cache
+def _tokenizers() -> tuple:
+    a = Tokenizer.from_file(str(tokenizer_file(BYTE_LEVEL_FILE)))
+    a.encode_special_tokens = True
+    b = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_FILE)))
+    return a, b, byte_level_entries(a), piece_entries(b)
+
+
+def alignment(text: str | None) -> tuple:
+    """A whole text's A ids and ends, B ids and ends, linked id pairs and groups, from walking its tokens' bytes."""
+    a, b, a_bytes, b_bytes = _tokenizers()
+    a_ids, b_ids = (a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
+    sides = [[a_bytes[number] for number in a_ids], [b_bytes[number] for number in b_ids]]
+    if any(b"".join(side) != f" {text}".encode() for side in sides):
+        return [], [], [], [], [], ""
+    a_ends, b_ends = (list(accumulate(map(len, side))) for side in sides)
+    links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
+    while i < len(a_ids):
+        links.append((a_ids[i], b_ids[j]))
+        lead = a_ends[i] - b_ends[j]
+        i, j = i + (lead <= 0), j + (lead >= 0)
+        if lead == 0:
+            groups.append("|".join(",".join(map(str, ids)) for ids in (a_ids[first_i:i], b_ids[first_j:j])))
+            first_i, first_j = i, j
+    return a_ids, a_ends, b_ids, b_ends, links, ";".join(groups)
+
+
+def alignment_summaries(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """Each text's numbers of A tokens, B tokens, groups, links and best links, its links' counts, and its digest."""
+    aligned = {doc_id: alignment(text) for doc_id, text in texts.items()}
+    counts, highest = Counter(link for *_, links, _ in aligned.values() for link in links), defaultdict(int)
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    return {
+        doc_id: (
+            len(a_ids),
+            len(b_ids),
+            groups.count("|"),
+            len(links),
+            sum(counts[link] == highest[link[1]] for link in links),
+            sum(map(counts.get, links)),
+            groups and sha256(groups.encode()).hexdigest(),
+        )
+        for doc_id, (a_ids, _, b_ids, _, links, groups) in aligned.items()
+    }

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.scratch import stage
@@ -13,6 +16,14 @@ from waitlens.scratch import stage
 WORD = r"[^ \t\n\x0B\f\r]+"
 _TUCKED = "input_"
 
+# Parquet options for rows with an array entry per token. Small row groups bound what a reader holds at once.
+LONG_ARRAYS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.dictionary.page.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
+
 
 def whole_text() -> Column:
     """The `text` column, with null read as empty and broken UTF-8 as replacement characters."""
@@ -71,3 +82,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     the corpus, and is never broadcast.
     """
     return rows.join(stage(summary, f"by-{key}").hint("merge"), key, how)
+
+
+@dataclass(frozen=True)
+class _WithItsClasses:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a `model` together with its classes, so that executors don't need this package installed."""
+    return spark.sparkContext.broadcast(_WithItsClasses(model))

@@ -73,6 +73,12 @@ def as_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), signed)
 
 
+def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of `data` between each two consecutive `bounds`, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def ngrams(hashes: np.ndarray, owners: np.ndarray, offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of each group of words that stand at `offsets` from it in the same text."""
     count = max(len(hashes) - offsets[-1], 0)
@@ -155,11 +161,11 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that `function` computes from slices of the `text` column."""
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, size: int = _SLICE_BYTES) -> Column:
+    """The column that `function` computes from slices of about `size` bytes of the `text` column."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[piece]) for piece in slices(texts)])
+        return pa.concat_arrays([function(texts[piece]) for piece in slices(texts, size)])
 
     # Otherwise the optimizer may evaluate the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
