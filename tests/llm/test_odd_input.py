@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows
 from tests.llm.helpers import DOCUMENT, ODD_ROWS, prose
 from waitlens.llm.decontamination import find_leaks, flag_contaminated
+from waitlens.llm.language_id import identify_languages, train_language_models
 from waitlens.llm.language_model import score_against_corpus
 from waitlens.llm.licenses import scan_licenses
 from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
@@ -18,8 +19,9 @@ from waitlens.llm.quality_classifier import score_quality, train_quality_classif
 from waitlens.llm.quality_rules import apply_quality_rules, build_references
 from waitlens.llm.sharding import assign_shards
 from waitlens.llm.toxicity import score_toxicity, train_toxicity
+from waitlens.llm.vocabularies import PIECE_FILE, tokenizer_file
 
-WORKING_NAMES = ("doc", "key", "words", "lines", "digest", "id", "node", "hash", "label", "count", "a.b")
+WORKING_NAMES = ("doc", "key", "words", "lines", "digest", "id", "node", "hash", "label", "count", "guess", "a.b")
 
 
 def _labels():
@@ -31,6 +33,10 @@ def _benchmark():
     return frame("item_id bigint, text string", (None, prose(1, 24)), (1, None), (2, ""), *[(3, prose(2, 24))] * 2)
 
 
+def _languages(docs):
+    return identify_languages(docs, train_language_models(docs, tokenizer_file(PIECE_FILE), iterations=1))
+
+
 # Each operator, and one of the columns that it adds.
 OPERATORS = {
     "toxicity": (lambda docs: score_toxicity(docs, train_toxicity(docs, _labels())), "score"),
@@ -42,6 +48,7 @@ OPERATORS = {
     "mixing": (lambda docs: plan_mix(docs, standard_recipe()), "copies"),
     "line_templates": (lambda docs: drop_recurring_lines(docs, find_recurring_lines(docs)), "n_dropped"),
     "sharding": (assign_shards, "shard_bytes"),
+    "language_id": (_languages, "lang_pred"),
 }
 
 
