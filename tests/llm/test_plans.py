@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import rows
 from tests.llm import brute_force
-from tests.llm.helpers import by_id, split
+from tests.llm.helpers import ascii_lower, by_id, split
 from tests.llm.test_licenses import NAMED_COLUMNS
 from tests.llm.test_mixing import reshared_targets
 from tests.llm.test_quality_rules import BASE_COLUMNS
@@ -108,3 +110,25 @@ def test_shard_assignment(spark, folder, texts):
     for doc_id, text in texts.items():
         sizes[assigned[doc_id][0]] += len((text or "").encode())
     assert all(sizes[shard] == size <= limit for shard, size, limit in assigned.values())
+
+
+def test_spelling_variants(spark, folder, texts):
+    counts = Counter(word for text in texts.values() for word in re.findall("[a-zÀ-ÿ]+", ascii_lower(text)))
+    words = {word: count for word, count in counts.items() if len(word) >= 7 and count >= 2}
+    assert rows(plans.spelling_variants(spark, folder)) == brute_force.variant_groups(words)
+
+
+def test_predicted_languages_are_accurate_on_held_out_documents(spark, folder, texts):
+    predicted = by_id(plans.predicted_languages(spark, folder), "held_out", "lang_pred", "score")
+    assert predicted.keys() == texts.keys()
+    for doc_id, (held_out, language, score) in predicted.items():
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and (language != "und") == any(map(str.isalpha, texts[doc_id] or ""))
+    known = {n: language for n, language in _column(folder, "documents", "lang").items() if language and texts[n]}
+    right = [predicted[n][1] == language for n, language in known.items() if predicted[n][0]]
+    assert sum(right) >= 0.98 * len(right)
+
+
+def test_token_alignment_summary(spark, folder, texts):
+    summary = plans.token_alignment_summary(spark, folder)
+    assert by_id(summary, *summary.columns[1:]) == brute_force.alignment_summaries(texts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waitlens.llm.decontamination import find_leaks, flag_contaminated
 from waitlens.llm.labels import in_fold
+from waitlens.llm.language_id import identify_languages, train_language_models
 from waitlens.llm.language_model import score_against_corpus
 from waitlens.llm.licenses import scan_licenses
 from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
@@ -15,11 +16,16 @@ from waitlens.llm.near_duplicates import Similarity, mark_near_duplicates
 from waitlens.llm.quality_classifier import QualityModel, score_quality, train_quality_classifier
 from waitlens.llm.quality_rules import apply_quality_rules, build_references
 from waitlens.llm.sharding import assign_shards
+from waitlens.llm.spelling_variants import group_variants, word_occurrences
+from waitlens.llm.token_alignment import align_tokens, score_links
+from waitlens.llm.token_spans import ByteLevelSpans, PieceSpans
 from waitlens.llm.toxicity import score_toxicity, train_toxicity
+from waitlens.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE, tokenizer_file
 
 # The fold whose labels each classifier never sees, and the number of folds.
 _TOXICITY_HOLD_OUT = (0, 5)
 _QUALITY_HOLD_OUT = (2, 4)
+_LANGUAGE_HOLD_OUT = (0, 5)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +105,30 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard, with that shard's size and limit."""
     return assign_shards(_documents(spark, folder)).drop("text")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each long word that occurs more than once, with the much commoner word that it is a misspelling of."""
+    return group_variants(word_occurrences(_documents(spark, folder)))
+
+
+def predicted_languages(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's likeliest language. A fifth are `held_out` from training, to measure accuracy on."""
+    docs, held_out = _documents(spark, folder, "lang"), in_fold(*_LANGUAGE_HOLD_OUT)
+    models = train_language_models(docs.where(~held_out), tokenizer_file(PIECE_FILE, tokenizers))
+    return identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment_summary(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual its links are."""
+    a = ByteLevelSpans.from_file(tokenizer_file(BYTE_LEVEL_FILE, tokenizers))
+    b = PieceSpans.from_file(tokenizer_file(PIECE_FILE, tokenizers))
+    summaries = align_tokens(_documents(spark, folder), a, b).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "links",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )
+    return score_links(summaries).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
