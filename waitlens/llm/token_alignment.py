@@ -38,9 +38,10 @@ _CLOSES_SPACE = [0x20, 0x81]
 
 
 def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and the bounds of each in them."""
-    bounds = tokens.bounds_of(pc.binary_length(texts).to_numpy())
-    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1]), bounds
+    """The bytes of all texts, without copying them, and the bounds of each text in those."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def _free_cuts(data: np.ndarray, a: Spans, b: Spans) -> np.ndarray:
@@ -52,13 +53,13 @@ def _free_cuts(data: np.ndarray, a: Spans, b: Spans) -> np.ndarray:
     return free
 
 
-def _split_words(texts: pa.Array, a: Spans, b: Spans) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split_words(texts: pa.Array, a: Spans, b: Spans) -> tuple[pa.Array, np.ndarray]:
     """The stretches of the texts between free cuts, and the bounds of each text among those."""
     data, bounds = _flat(texts)
     cuts = _free_cuts(data, a, b)
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
-    return tokens.as_binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+    return tokens.as_binaries(data, cuts), np.searchsorted(cuts, bounds)
 
 
 def _lists(values: np.ndarray | pa.Array, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -121,12 +122,14 @@ def _assemble(aligned: pa.RecordBatch, words: np.ndarray, bounds: np.ndarray) ->
 
 
 def _align_texts(batch: pa.RecordBatch, a: Spans, b: Spans) -> Iterator[pa.RecordBatch]:
-    words, bounds = _split_words(batch["text"], a, b)
-    aligned, numbers = _align_words(words.dictionary, a, b), words.indices.to_numpy()
-    for piece in tokens.slices(batch["text"]):
-        own = bounds[piece.start : piece.stop + 1]
-        columns = _assemble(aligned, numbers[own[0] : own[-1]], own - own[0])
-        yield pa.record_batch({"doc_id": batch["doc_id"][piece]} | columns)
+    """Align the distinct words of a batch, then assemble its texts. Every step takes a small slice at a time."""
+    parts = [batch[piece] for piece in tokens.slices(batch["text"])]
+    words, bounds = zip(*[_split_words(part["text"], a, b) for part in parts])
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    distinct, firsts = words.dictionary, tokens.bounds_of([own[-1] for own in bounds])
+    aligned = pa.concat_batches([_align_words(distinct[piece], a, b) for piece in tokens.slices(distinct, 1 << 17)])
+    for part, numbers, own in zip(parts, np.split(words.indices.to_numpy(), firsts[1:-1]), bounds):
+        yield pa.record_batch({"doc_id": part["doc_id"]} | _assemble(aligned, numbers, own))
 
 
 def align_tokens(docs: DataFrame, a: Spans, b: Spans) -> DataFrame:
