@@ -7,7 +7,7 @@ import io
 import json
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from hypothesis import given, settings
@@ -26,14 +26,14 @@ from tests.helpers import (
     values,
     write_files,
 )
-from waitlens import folders, schemas, scratch
+from waitlens import schemas, scratch
 from waitlens.quality.files import poll_file_audit
-from waitlens.sources import curated, exports
+from waitlens.sources import curated, exports, loose_csv
 from waitlens.sources.facts import FactTable
 from waitlens.sources.jsonl import read_jsonl, write_jsonl
 from waitlens.sources.loads import UpsertTable
 from waitlens.sources.loose_csv import parse_files, scan_csv_tree, skipped_files
-from waitlens.sources.text_files import scan_text_files
+from waitlens.sources.text_files import list_files, scan_text_files
 
 AWKWARD_NAMES = [" padded\t", 'a "quote", a comma; more', "back\\slash\\", "a\rb\nc\r\n", "#1", "", None, "ゴ™\u2028"]
 MIXED_FILES = {
@@ -78,7 +78,11 @@ def test_splitting_files_among_tasks_changes_no_row_or_line_number(spark, tmp_pa
 
 
 def test_a_tree_accounts_for_every_file_and_a_bad_byte_costs_one_line(spark, tmp_path, world):
-    folders.write_note(spark, f"{tmp_path}/sun_bay/2025/07.csv", "id\n0\n")
+    def list_then_lose_a_file(*arguments):
+        listed = list_files(*arguments)
+        (tmp_path / "sun_bay/2025/07.csv").unlink()
+        return listed
+
     contents = {
         "sun_bay/2025/01.csv": b"id,name\n1,P\xeandulo\n" + b"2.0,fine\n" * 1000 + b"3,too,long\n",
         "sun_bay/2025/02 + é.csv": "",
@@ -89,7 +93,8 @@ def test_a_tree_accounts_for_every_file_and_a_bad_byte_costs_one_line(spark, tmp
         "sunbay/2025/06.csv": "id\n4",
         "zoo/2025/01.csv": "id\n5\n",
     }
-    tree = exports.scan_curated_waits(spark, write_files(tmp_path, contents), world.parks)
+    with patch.object(loose_csv, "list_files", list_then_lose_a_file):
+        tree = exports.scan_curated_waits(spark, write_files(tmp_path, contents), world.parks)
     assert [record[1:] for record in rows(tree.account())] == [
         ("ok", 1000, 1, 1),
         *[("empty", 0, 0, 0)] * 2,
@@ -116,12 +121,12 @@ def test_a_damaged_calendar_or_store_is_an_error(spark, tmp_path):
 
 
 def test_files_that_the_file_system_fails_to_deliver_do_not_stop_the_run(spark, tmp_path):
-    folders.write_note(spark, f"{tmp_path}/bad_checksum.csv", "id\n0\n")
-    contents = {"bad_checksum.csv": "id\n9\n", "gone.csv": "id\n1\n", "here.csv": "id\n2\n"}
+    contents = {"cut_off.csv": "id\n9\n8\n", "gone.csv": "id\n1\n", "here.csv": "id\n2\n"}
     files = scan_text_files(spark, write_files(tmp_path, contents))
+    (tmp_path / "cut_off.csv").write_text("id\n9\n")
     (tmp_path / "gone.csv").unlink()
     assert values(parse_files(files, schemas.POLL_LINE), "id") == [2]
-    assert rows(skipped_files(files)) == [(f"file:{tmp_path}/bad_checksum.csv", "unreadable")]
+    assert rows(skipped_files(files)) == [(f"file:{tmp_path}/{name}.csv", "unreadable") for name in ("cut_off", "gone")]
 
 
 @pytest.mark.parametrize("subfolder", ["", "missing"])

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from waitlens import folders
 from waitlens.operators.frames import empty_frame
 from waitlens.schemas import CURATED_LINE, INT, LONG, YEARLY_LINE, schema
-from waitlens.sources.text_files import list_files
+from waitlens.sources.text_files import list_files, path_below
 
 MONTH_FOLDERS = schema(park_id=LONG, year=INT, month=INT)
 YEAR_FOLDERS = schema(park_id=LONG, year=INT)
@@ -74,12 +74,12 @@ def read_monthly(spark: SparkSession, store: str, line: StructType = CURATED_LIN
 
 def stored_months(spark: SparkSession, store: str) -> DataFrame:
     """The `park_id`, `year` and `month` of a monthly store's folders. No file is opened."""
-    pattern = r"/park_id=(-?\d+)/year=(-?\d+)/month=(\d+)/[^/]+\z"
+    pattern = r"\Apark_id=(-?\d+)/year=(-?\d+)/month=(\d+)/[^/._][^/]*\z"
     parts = [
-        F.regexp_extract("file_path", pattern, group).try_cast(field.dataType).alias(field.name)
+        F.regexp_extract(path_below(spark, store), pattern, group).try_cast(field.dataType).alias(field.name)
         for group, field in enumerate(MONTH_FOLDERS, start=1)
     ]
-    return list_files(spark, store).select(*parts).distinct()
+    return list_files(spark, store).select(*parts).dropna().distinct()
 
 
 def read_yearly(spark: SparkSession, store: str) -> DataFrame:

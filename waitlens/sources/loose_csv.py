@@ -133,13 +133,12 @@ def _summarise_splits(lines: DataFrame) -> DataFrame:
     in_order = "(PARTITION BY file_path ORDER BY split_start)"
     splits = lines.groupBy("file_path", "split_start").agg(
         F.count("*").alias("size"),
-        F.min("serial").alias("first_serial"),
         F.sum("line_bytes").alias("bytes"),
         F.expr("min_by(line, serial) FILTER (WHERE split_start = 0) AS first_line"),
         F.expr("count_if(line != '') AS text_lines"),
         F.expr("count_if(line IS NULL) AS bad_lines"),
     )
-    return splits.selectExpr("*", f"sum(size) OVER {in_order} - size + 1 - first_serial AS serial_to_line")
+    return splits.selectExpr("*", f"sum(size) OVER {in_order} - size + 1 AS serial_to_line")
 
 
 def _summarise_files(listed: DataFrame, splits: DataFrame, key: str) -> DataFrame:
@@ -151,9 +150,8 @@ def _summarise_files(listed: DataFrame, splits: DataFrame, key: str) -> DataFram
         F.sum("bad_lines").alias("bad_lines"),
     )
     files = listed.join(totals, "file_path", "left").fillna(0, ["bytes", "data_lines", "bad_lines"])
-    # The reader swallows a byte-order mark. If more than its three bytes are missing, the read broke off.
     status = (
-        F.when(F.expr("bytes + 3 < length OR (first_line IS NULL AND bad_lines > 0)"), "unreadable")
+        F.when(F.expr("bytes < length OR (first_line IS NULL AND bad_lines > 0)"), "unreadable")
         .when(F.col("data_lines") == 0, "empty")
         .when(F.array_contains("header", key), "ok")
         .otherwise("no_id")
@@ -173,9 +171,10 @@ def scan_csv_tree(
     A line that isn't UTF-8 is dropped, and the file's other rows count it in `bad_lines`. `describe` may add
     columns to the files, going by their `file_path`, which their rows then carry too.
     """
-    lines = scan_text_lines(spark, root, ["*.csv"])
+    listed = list_files(spark, root, ["*.csv"])
+    lines = scan_text_lines(listed)
     splits = stage(_summarise_splits(lines), "file-splits")
-    files = stage(describe(_summarise_files(list_files(spark, root, ["*.csv"]), splits, key)), "files")
+    files = stage(describe(_summarise_files(listed, splits, key)), "files")
     layouts = _with_positions(files.where("status = 'ok'"), schema).drop("status", "data_lines")
     placed = lines.join(splits.select("file_path", "split_start", "serial_to_line"), ["file_path", "split_start"])
     numbered = placed.selectExpr("file_path", "serial + serial_to_line AS line_no", "line")
@@ -205,10 +204,7 @@ def tally_files(described: DataFrame) -> Tally:
 
 def skipped_files(files: DataFrame, key: str = "id") -> DataFrame:
     """The `file_path` and `status` of each file that can't be loaded."""
-    statuses = describe_files(files, key).select("file_path", "status")
-    # Listing paths opens no file, so it also finds those that a scan of the content had to leave out.
-    listed = files.select("file_path").join(statuses, "file_path", "left")
-    return listed.fillna({"status": "unreadable"}).where("status != 'ok'")
+    return describe_files(files, key).select("file_path", "status").where("status != 'ok'")
 
 
 def with_line_widths(described: DataFrame) -> DataFrame:

@@ -1,104 +1,154 @@
-"""Folders of text files as tables: a row per file where files are small, or a row per line."""
+"""Folders of text files as tables: a row per file where files are small, or a row per line.
+
+Executors walk the folders, so the list of files is a table like any other and never passes through the driver.
+Every file counts, also one without bytes or with a name or folder that starts with `_` or `.`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from waitlens import folders
 from waitlens.functions.paths import file_stem, folder_name
-from waitlens.operators.frames import empty_frame
-from waitlens.schemas import INSTANT, LONG, TEXT, TEXT_FILES, schema
+from waitlens.schemas import INSTANT, LONG, TEXT, schema
 from waitlens.scratch import stage
+from waitlens.sources.task_files import read_lines, walk
+
+# How many subfolders a task lists by itself before it hands the rest back to be spread over the cluster.
+FOLDERS_PER_TASK = 200
 
-# The columns of Spark's `binaryFile` source, which opens a file only if `content` is used.
+_LISTING = schema(file_path=TEXT, length=LONG)
+_RAW_LINES = schema(file_path=TEXT, split_start=LONG, serial=LONG, raw=BinaryType())
 _BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
-_LINES = schema(file_path=TEXT, split_start=LONG, serial=LONG, line=TEXT, line_bytes=LONG)
 
+# The bytes that a task reads in all and holds at once, and what opening a file costs in the same terms.
+_TASK_BYTES = 128 << 20
+_BLOCK_BYTES = 8 << 20
+_OPENING_BYTES = 64 << 10
+
+
+def _spread(work: DataFrame, rows: int, tasks: float) -> DataFrame:
+    """Deal out rows of `work` over so many tasks, or over all cores if those are more."""
+    wanted = max(math.ceil(tasks), work.sparkSession.sparkContext.defaultParallelism)
+    return work.repartition(max(min(wanted, rows), 1))
+
+
+def _spread_by_bytes(work: DataFrame, length: Column) -> DataFrame:
+    rows, cost = work.agg(F.count("*"), F.zeroifnull(F.sum(length + _OPENING_BYTES))).first()
+    return _spread(work, rows, cost / _TASK_BYTES)
 
-def _decoded(uri: str) -> str:
-    """SQL for `file_path`. A listed path is URL-encoded, except that a plus sign stands for itself."""
-    return f"url_decode(replace({uri}, '+', '%2B')) AS file_path"
 
+def list_files(
+    spark: SparkSession, root: str, patterns: Sequence[str] = ("*",), folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """The `file_path` and `length` of every file at or below `root` whose name matches a glob of `patterns`.
 
-_FILE_PATH = _decoded("_metadata.file_path")
+    No file is opened, and a missing folder has none. A small tree is listed by one task. In a large one, each pass
+    spreads the folders that the last pass didn't get to over the cluster.
+    """
+
+    def list_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = walk((path for batch in batches for path in batch["file_path"].to_pylist()), folders_per_task)
+        wanted = (
+            (path, length)
+            for path, length in found
+            if length is None or any(fnmatchcase(path.rpartition("/")[2], pattern) for pattern in patterns)
+        )
+        for entries in batched(wanted, 10_000):
+            paths, lengths = zip(*entries)
+            yield pa.record_batch({"file_path": paths, "length": pa.array(lengths, pa.int64())})
 
+    unlisted, passes = spark.range(1, numPartitions=1).select(F.lit(folders.qualified(spark, root))), []
+    while True:
+        passes.append(stage(unlisted.toDF("file_path").mapInArrow(list_some, _LISTING), "listing"))
+        left_over = passes[-1].where("length IS NULL").select("file_path")
+        if not (count := left_over.count()):
+            return reduce(DataFrame.union, passes).where("length IS NOT NULL")
+        unlisted = _spread(left_over, count, count / (folders_per_task + 1))
 
-def _options(patterns: Sequence[str]) -> dict[str, str]:
-    return {
-        "pathGlobFilter": "{" + ",".join(patterns) + "}",
-        "recursiveFileLookup": "true",
-        "ignoreCorruptFiles": "true",
-        "ignoreMissingFiles": "true",
-    }
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The `file_path` of a file that was listed below `root`, relative to that."""
+    return F.substr("file_path", F.lit(len(folders.qualified(spark, root)) + 2))
 
-def _as_text(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(_FILE_PATH, "try_validate_utf8(string(content)) AS content")
 
+def with_bytes(files: DataFrame) -> DataFrame:
+    """Add to rows of `list_files` the file's first `length` `bytes`, or null if the file system fails to deliver them.
 
-def _listing(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    return spark.read.load(root, format="binaryFile", schema=_BINARY_FILE, **_options(patterns))
+    Later filters on other columns apply before the files are opened, and none is opened unless `bytes` is used.
+    """
 
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for paths, lengths in batches:
+            blocks = np.cumsum(lengths.to_numpy()) // _BLOCK_BYTES
+            for _, block in groupby(zip(blocks, paths.to_pylist(), lengths.to_pylist()), key=lambda file: file[0]):
+                yield pa.array([read_lines(path, length, 0, length) for _, path, length in block], pa.binary())
 
-def _zero_byte_files(listing: DataFrame) -> DataFrame:
-    """The `file_path` of the files that Spark lists, but leaves out of every scan because they have no bytes."""
-    spark = listing.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    paths = listed.selectExpr(_decoded("replace(uri, ':///', ':/')"))
-    return spark.createDataFrame(paths.join(listing.selectExpr(_FILE_PATH), "file_path", "left_anti").toArrow())
+    spread = _spread_by_bytes(files, F.col("length"))
+    return spread.withColumn("bytes", F.arrow_udf(read, BinaryType())("file_path", "length"))
 
 
-def list_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The `file_path` and `length` of every file below `root` that matches any glob of `patterns`. None is opened."""
-    if not folders.exists(spark, root):
-        return empty_frame(spark, schema(file_path=TEXT, length=LONG))
-    listing = _listing(spark, root, patterns)
-    return listing.selectExpr(_FILE_PATH, "length").union(_zero_byte_files(listing).selectExpr("*", "0L"))
+def as_text(column: str) -> Column:
+    """Bytes as text, or null if they aren't UTF-8."""
+    return F.try_validate_utf8(F.col(column).cast("string"))
 
 
 def scan_text_files(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
     """The `file_path` and `content` of the files that `list_files` finds.
 
-    Filters on `file_path` are applied to the listing, so files that they reject are never opened. A missing
-    folder gives no rows. A file that isn't UTF-8 has null content, and one that the file system fails to
-    deliver is left out whenever content is read.
+    Filters on `file_path` are applied to the listing, so files that they reject are never opened. A file that isn't
+    UTF-8, or that the file system fails to deliver, has null content.
     """
-    if not folders.exists(spark, root):
-        return empty_frame(spark, TEXT_FILES)
-    listing = _listing(spark, root, patterns)
-    return _as_text(listing).union(_zero_byte_files(listing).selectExpr("*", "''"))
+    return with_bytes(list_files(spark, root, patterns)).select("file_path", as_text("bytes").alias("content"))
 
 
 def stream_text_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of `scan_text_files` as they arrive. Each must appear whole, by being moved into place."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_options(["*"]))
+    """The `file_path` and `content` of files as they arrive. Each must appear whole, by being moved into place.
+
+    Until then it may lie under a name that starts with `_` or `.`, which a stream leaves alone. For folders in which
+    such names count, or whose files grow, there is `jobs.sync`.
+    """
+    options = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_text(reader.load(root))
+    # Spark gives the path URL-encoded, except that a plus sign stands for itself.
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path")
+    return reader.load(root).select(path, as_text("content").alias("content"))
 
 
-def scan_text_lines(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    """The lines of the same files as `scan_text_files`, with large files split among tasks.
+def scan_text_lines(files: DataFrame) -> DataFrame:
+    """The lines of the `files` of `list_files`, with large files split among tasks.
 
-    A file's lines are in the order of `split_start`, then `serial`, which counts up by one within a split.
-    A `line` that isn't UTF-8 is null. `line_bytes` includes the line feed.
+    A file's lines are in the order of `split_start`, then `serial`, which counts from 0 within a split. A `line` that
+    isn't UTF-8 is null, and a byte-order mark is dropped. `line_bytes` includes both the mark and the line feed. A
+    split that the file system fails to deliver has no lines.
     """
-    if not folders.exists(spark, root):
-        return empty_frame(spark, _LINES)
-    lines = spark.read.options(**_options(patterns)).text(root, lineSep="\n")
-    numbered = lines.selectExpr(
-        _FILE_PATH,
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        r"regexp_replace(try_validate_utf8(value), r'\r\z', '') AS line",
-        "octet_length(value) + 1L AS line_bytes",
-    )
-    # Another scan might split the files differently, so the numbering is fixed once.
-    return stage(numbered, "lines")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            if block := read_lines(**split):
+                lines = block.removesuffix(b"\n").split(b"\n")
+                origin = [pa.repeat(split[name], len(lines)) for name in ("path", "start")]
+                yield pa.record_batch([*origin, np.arange(len(lines)), lines], _RAW_LINES.names)
+
+    size = min(files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _BLOCK_BYTES)
+    starts = files.where("length > 0").selectExpr("*", f"explode(sequence(0L, length - 1, {size})) AS start")
+    splits = starts.selectExpr("file_path AS path", "length", "start", f"least(start + {size}, length) AS stop")
+    lines = _spread_by_bytes(splits, F.expr("stop - start")).mapInArrow(read, _RAW_LINES)
+    margins = F.expr(r"if(split_start = 0 AND serial = 0, r'\A\x{FEFF}|\r\z', r'\r\z')")
+    decoded = {"line": F.regexp_replace(as_text("raw"), margins, F.lit("")), "line_bytes": F.expr("length(raw) + 1L")}
+    return stage(lines.withColumns(decoded).drop("raw"), "lines")
 
 
 def with_file_lineage(rows: DataFrame) -> DataFrame:
