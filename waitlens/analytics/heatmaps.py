@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from math import gcd
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waitlens.functions.clock import MINUTE, clock_label, floor_to, two_digits, wall_clock, whole
@@ -133,10 +133,10 @@ def heatmap_by_time(readings: DataFrame, aliases: DataFrame, width: int = 30) ->
     return buckets.select("park_id", "local_date", label, "names", "waits")
 
 
-def intraday_curve(readings: DataFrame) -> DataFrame:
-    """Each park's mean wait over all rides, for every local minute with a reading."""
+def intraday_curve(readings: DataFrame, /, **more: Column) -> DataFrame:
+    """Each park's mean wait over all rides, and any `more` aggregates, for every local minute with a reading."""
     minutes = readings.groupBy("park_id", "local_date", floor_to("time_of_day", MINUTE).alias("local_minute"))
-    curve = minutes.agg(F.avg("wait_time").alias("mean_wait"))
+    curve = minutes.agg(F.avg("wait_time").alias("mean_wait"), *[total.alias(name) for name, total in more.items()])
     return curve.withColumn("local_minute", clock_label("local_minute", seconds=False))
 
 

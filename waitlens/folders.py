@@ -78,13 +78,12 @@ class Draft:
 
     Write under `path`, then call `publish`. Leaving the `with` block without publishing discards the
     draft. Publishing is one rename, which is atomic on every file system that can hold a streaming
-    checkpoint. An existing `target` is never replaced.
+    checkpoint. An existing `target` is never replaced. The draft lies beside it, or `inside` another folder.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        self._file_system, self._target = _locate(spark, target)
-        parent = self._file_system.makeQualified(self._target).getParent().toString()
-        self.path = f"{parent}/_draft-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, target: str, inside: str | None = None):
+        self._file_system, self._target = _locate(spark, qualified(spark, target))
+        self.path = f"{inside or self._target.getParent().toString()}/_draft-{uuid4().hex}/output"
         _, self._draft = _locate(spark, self.path)
 
     def __enter__(self) -> Draft:
@@ -92,11 +91,12 @@ class Draft:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._file_system.delete(self._draft, True)
+        self._file_system.delete(self._draft.getParent(), True)
 
     def publish(self) -> None:
         """Give the draft its final name."""
         self._require_free_target()
+        self._file_system.mkdirs(self._target.getParent())
         if not self._file_system.rename(self._draft, self._target):
             raise OSError(f"could not publish {self._target.toString()}")
 

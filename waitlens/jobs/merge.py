@@ -7,6 +7,15 @@ from waitlens.reports import Report, report
 from waitlens.sources.loads import LoadTable
 
 
+def merge_in_place(table: LoadTable) -> Report:
+    """Merge the table's newest small loads where they are, as streams do after every batch.
+
+    Large loads aren't rewritten, and nobody has to be pointed elsewhere. The report names the `load_folders` that
+    are still in use. The others stay for readers that have already started, until their owner expires them.
+    """
+    return report("merge_in_place", {"loads_merged": table.merge_small_loads(), "load_folders": table.load_folders()})
+
+
 def merge_loads(table: LoadTable, output: str) -> Report:
     """Write `table` to the folder `output` as a single load, which takes the old table's place.
 
@@ -21,6 +30,6 @@ def merge_loads(table: LoadTable, output: str) -> Report:
             draft.publish()
     merged, loads = table.at(output), table.loads()
     rows = merged.read_current().count()
-    if not loads.keys() <= merged.merged_names():
+    if not merged.took_over(table):
         raise RuntimeError(f"{output} doesn't hold all loads of {table.path}; has that grown since?")
     return report("merge_loads", {"loads_merged": len(loads), "rows": rows})

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.analytics.crowds import daily_average, daily_waits
 from waitlens.analytics.heatmaps import HEATMAP_WIDTHS, day_heatmap, intraday_curve
 from waitlens.analytics.profiles import hourly_profile
+from waitlens.functions.clock import utc_date
 from waitlens.functions.waits import mask_downtime
-from waitlens.operators.filters import filter_local_day
+from waitlens.operators.filters import filter_local_day, filter_utc_days
 from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings
 from waitlens.sources.facts import FactTable
@@ -30,6 +31,35 @@ def _charts(curve: DataFrame, heatmap: DataFrame) -> DataFrame:
     return points.union(cells)
 
 
+def _index_of(table: FactTable, park_id: int | None) -> DataFrame:
+    index = table.park_index()
+    return index if park_id is None else index.where(F.col("park_id") == park_id)
+
+
+def recent_readings(table: FactTable, park_id: int | None = None) -> DataFrame:
+    """The rows of one park's, or each park's, last three UTC days, which hold its newest local day in any zone.
+
+    The table's index says which days those are, so no earlier one is read, however long a park has been silent.
+    """
+    last = utc_date("newest_reading")
+    days = _index_of(table, park_id).select("park_id", F.explode(F.sequence(last - 2, last)).alias("utc_day"))
+    near = Footprint.of(days, "utc_day")
+    rows = filter_utc_days(table.read(near), "timestamp_utc", days.select("utc_day"))
+    return rows if park_id is None else rows.where(F.col("park_id") == park_id)
+
+
+def today_curve(table: FactTable, parks: DataFrame, park_id: int | None = None) -> DataFrame:
+    """The `intraday_curve` of one park's, or each park's, newest local date. The clock plays no part.
+
+    `readings` counts a minute's rows, also those without a wait, and `stored_rows` the park's timed rows of all dates.
+    """
+    table = table.pinned()
+    curve = intraday_curve(local_readings(recent_readings(table, park_id), parks), readings=F.count("*"))
+    is_newest = F.col("local_date") == F.max("local_date").over(Window.partitionBy("park_id"))
+    today = curve.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest")
+    return today.join(_index_of(table, park_id).drop("newest_reading"), "park_id")
+
+
 def park_day(
     table: FactTable, dimensions: Dimensions, park_id: int, day: date | None = None, width: int = 60
 ) -> DataFrame:
@@ -38,7 +68,7 @@ def park_day(
     A day without readings gives no rows.
     """
     if day is None:
-        last_reading = table.scan(park_id).groupBy("park_id").agg(F.max("timestamp_utc").alias("timestamp_utc"))
+        last_reading = _index_of(table, park_id).withColumnRenamed("newest_reading", "timestamp_utc")
         day = local_readings(last_reading, dimensions.parks).agg(F.max("local_date")).first()[0] or date.today()
     readings = filter_local_day(local_readings(table.scan(park_id, day), dimensions.parks), day)
     curve = intraday_curve(readings).withColumn("bucket_minutes", F.lit(width))

@@ -17,6 +17,8 @@ from waitlens.operators.filters import drop_incomplete
 
 READING_ORDER = ("file_path", "line_no")
 READING_KEY = ["park_id", "ride_id", "second_utc"]
+# The most incoming keys that are broadcast; they take about 50 MB.
+PROBE_LIMIT = 500_000
 
 
 def union_sources(*sources: DataFrame) -> DataFrame:
@@ -64,15 +66,29 @@ def loaded_keys(stored: DataFrame) -> DataFrame:
     return seconds.selectExpr("park_id", "ride_id", "timestamp_seconds(second) AS second_utc")
 
 
-def without_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """The incoming rows whose `keys` no stored row has.
 
-    Stored readings compress so well that Spark would broadcast many millions of them on the strength of
-    their file size, so the join is always a shuffled one.
+    If their counted `size` is at most `PROBE_LIMIT`, their keys are sent to the stored rows. Only the keys that are
+    found there come back, so the stored ones are never shuffled.
+
+    Otherwise the join is always a shuffled one. Stored readings compress so well that Spark would broadcast many
+    millions of them on the strength of their file size.
+    """
+    if not _is_small(size):
+        return incoming.join(stored.hint("merge"), list(keys), "left_anti")
+    found = stored.select(*keys).join(F.broadcast(incoming.select(*keys)), list(keys), "left_semi").distinct()
+    return incoming.join(F.broadcast(found), list(keys), "left_anti")
+
+
+def anti_join_loaded(incoming: DataFrame, stored: DataFrame, size: int | None = None) -> DataFrame:
+    """The incoming readings whose park, ride and UTC second aren't stored. Repeats among them all stay.
+
+    Give their number as `size` where it is known; see `without_stored`.
     """
-    return incoming.join(stored.hint("merge"), list(keys), "left_anti")
+    keys = with_reading_key(stored) if _is_small(size) else loaded_keys(stored)
+    return without_stored(with_reading_key(incoming), keys, READING_KEY, size).select(*incoming.columns)
 
 
-def anti_join_loaded(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming readings whose park, ride and UTC second aren't stored. Repeats among them all stay."""
-    return without_stored(with_reading_key(incoming), loaded_keys(stored), READING_KEY).select(*incoming.columns)
+def _is_small(size: int | None) -> bool:
+    return size is not None and size <= PROBE_LIMIT

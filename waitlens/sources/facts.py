@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,25 @@ from pyspark.sql import functions as F
 
 from waitlens import folders
 from waitlens.operators.dedupe import anti_join_loaded
+from waitlens.operators.filters import drop_incomplete
 from waitlens.operators.footprint import Footprint
-from waitlens.schemas import FLAG, LONG, OBSERVATIONS, TEXT, schema
+from waitlens.operators.frames import empty_frame
+from waitlens.schemas import FLAG, INSTANT, LONG, OBSERVATIONS, TEXT, schema
+from waitlens.scratch import stage
 from waitlens.sources.loads import LoadTable
 
 # What loaders record beside their rows so as not to take an input twice.
-LEDGERS = {"files": schema(file_path=TEXT), "snapshots": schema(snapshot_id=LONG, bad_payload=FLAG)}
+LEDGERS = {
+    "files": schema(file_path=TEXT),
+    "snapshots": schema(snapshot_id=LONG, bad_payload=FLAG),
+    "synced": schema(archive=TEXT, file_path=TEXT, visit=LONG, size_bytes=LONG, last_line=LONG, status=TEXT),
+}
+PARK_INDEX = schema(park_id=LONG, newest_reading=INSTANT, stored_rows=LONG)
+
+
+def _index_parks(readings: DataFrame) -> DataFrame:
+    timed = drop_incomplete(readings, "park_id", "timestamp_utc").groupBy("park_id")
+    return timed.agg(F.max("timestamp_utc").alias("newest_reading"), F.count("*").alias("stored_rows"))
 
 
 class FactTable(LoadTable):
@@ -30,6 +44,25 @@ class FactTable(LoadTable):
     def _folder_levels(self) -> tuple[str, ...]:
         return ("month", "park_id") if folders.exists(self.spark, f"{self.path}/_by_park") else ("month",)
 
+    def _indexes(self, folder: str) -> dict[str, DataFrame]:
+        return {"parks": _index_parks(self.spark.read.schema(self.schema).parquet(folder))}
+
+    def _history_index(self) -> DataFrame:
+        """The `park_index` of the history alone, which is worked out and stored when it is first needed."""
+        history, path = folders.read_note(self.spark, self._history_note), f"{self.path}/_history_index/parks"
+        if history is None:
+            return empty_frame(self.spark, PARK_INDEX)
+        with suppress(FileExistsError), folders.Draft(self.spark, path) as draft:
+            self._indexes(history)["parks"].write.parquet(draft.path)
+            draft.publish()
+        return self.spark.read.schema(PARK_INDEX).parquet(path)
+
+    def park_index(self) -> DataFrame:
+        """Each park's `newest_reading` and its number of `stored_rows` that have a time. No reading is read for it."""
+        entries, loaded = self._history_index(), self.ledger("parks", PARK_INDEX)
+        parks = (entries if loaded is None else entries.union(loaded.drop("load"))).groupBy("park_id")
+        return parks.agg(F.max("newest_reading").alias("newest_reading"), F.sum("stored_rows").alias("stored_rows"))
+
     def file_by_park(self) -> FactTable:
         """Give each park a folder per month, so that reading one park opens no file of another.
 
@@ -79,7 +112,8 @@ class FactTable(LoadTable):
 
     def append_missing(self, readings: DataFrame, name: str) -> int:
         """Append the readings whose park, ride and UTC second the table lacks, and return their number."""
-        return self.append(anti_join_loaded(readings, self.read_near(readings)), name)
+        offered = stage(readings.select(*self.schema.names), "offered")
+        return self.append(anti_join_loaded(offered, self.read_near(offered), offered.count()), name)
 
     def ledgers(self) -> dict[str, DataFrame]:
         """Everything that loaders have recorded in this table, by kind."""

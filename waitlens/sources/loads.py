@@ -3,18 +3,19 @@
 A plain Parquet append can stop half-way, and repeating it then doubles rows. Here every batch is a named
 *load* that is written aside and appears whole or not at all:
 
-    <table>/load=<number>-<name>/month=<first day>/part-*.parquet
+    <table>/rack=<n>/shelf=<n>/load=<number>/month=<first day>/part-*.parquet
 
-A load whose name is already there is skipped, so jobs and streams can simply repeat their work after a
-stop. Stored files are never changed. A table takes one writer at a time and any number of readers.
-Loads add up, so `jobs.merge` rewrites them as one; the note `<table>/_merged` then keeps their names.
+A load whose name was already stored is skipped, so jobs and streams can simply repeat their work after a
+stop. A merge is one more load, which takes the place of those whose rows it holds. Stored files are never changed.
+A table takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from copy import copy
+from dataclasses import replace
 from typing import Self
 from uuid import uuid4
 
@@ -23,18 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waitlens import folders, schemas
+from waitlens.functions.clock import utc_date
 from waitlens.operators.footprint import Footprint, day_of
 from waitlens.operators.frames import empty_frame
-from waitlens.reports import Tally
+from waitlens.reports import Tally, log
 from waitlens.scratch import stage
+from waitlens.sources.contents import NOTE, Contents, Load, batch_name, load_folder, split_batch_name
 
-_LOAD_NAME = "[A-Za-z0-9_.-]+"
-_LOAD_FOLDER = re.compile(rf"load=(?P<number>\d+)-(?P<name>{_LOAD_NAME})$")
-
-
-def _load_label(number: int, name: str) -> str:
-    """The value of the `load` column. Labels sort in the order in which the loads were made."""
-    return f"{number:08d}-{name}"
+_LOAD_NAME = r"[A-Za-z0-9_.-]+(@\d+)?"
+_NAMES = schemas.schema(name=schemas.TEXT)
+_MERGE, _TAKEOVER = "_merge", "_takeover"
 
 
 def unique_load_name(job: str) -> str:
@@ -54,33 +53,42 @@ class LoadTable:
         self.path = path
         self.schema = schema
         self.time_column = time_column
+        self._pinned: Contents | None = None
 
     def at(self, path: str) -> Self:
         """A table of the same kind in another folder."""
         other = copy(self)
-        other.path = path
+        other.path, other._pinned = path, None
         return other
 
+    def pinned(self, loads: Iterable[Load] | None = None) -> Self:
+        """A view for reading that stays as the table is now, or that has only some of its `loads`."""
+        view = copy(self)
+        view._pinned = self.contents() if loads is None else Contents(tuple(loads))
+        return view
+
+    def contents(self) -> Contents:
+        """The current loads, and how far each stream has come."""
+        return self._pinned or Contents.of(self.spark, self.path)
+
     def loads(self) -> dict[str, int]:
-        """The number of each stored load by its name, oldest first."""
-        found = (_LOAD_FOLDER.search(path) for path in folders.matches(self.spark, f"{self.path}/load=*"))
-        return {match["name"]: int(match["number"]) for match in found}
+        """The number of each current load by its name, oldest first."""
+        return {load.name: load.number for load in self.contents().loads}
 
-    def merged_names(self) -> set[str]:
-        """The names of the loads that were merged to start this table."""
-        return set((folders.read_note(self.spark, f"{self.path}/_merged") or "").split())
+    def load_folders(self) -> list[str]:
+        """The folders of the current loads. All other load folders were merged, and may be expired."""
+        return [self._folder(load) for load in self.contents().loads]
 
     def has(self, name: str) -> bool:
-        """Whether the load `name` was stored, before a merge or since."""
-        return name in self.loads() or name in self.merged_names()
-
-    def take_over(self, earlier: Self) -> None:
-        """Start this new table with the current rows, the ledgers and the load names of an `earlier` one."""
-        names = earlier.merged_names() | earlier.loads().keys()
-        ledgers = {kind: entries.hint("rebalance") for kind, entries in earlier.ledgers().items()}
-        rows = earlier.read_current()
-        self.append(rows if self.time_column else rows.hint("rebalance"), unique_load_name("merged"), ledgers)
-        folders.write_note(self.spark, f"{self.path}/_merged", "\n".join(sorted(names)))
+        """Whether the load `name` was stored, merged since or not. For a `batch_name`, that is one comparison."""
+        table = self.pinned()
+        if batch := split_batch_name(name):
+            stream, number = batch
+            return number <= table.contents().last_batches.get(stream, -1)
+        if name in table.loads():
+            return True
+        merged = table.ledger("names", _NAMES)
+        return merged is not None and not merged.where(F.col("name") == name).isEmpty()
 
     def append(
         self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None, bulk: bool = False
@@ -95,17 +103,31 @@ class LoadTable:
         """
         if not re.fullmatch(_LOAD_NAME, name):
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
-        loads = self.loads()
-        if name in loads or name in self.merged_names():
-            return 0
-        target = f"{self.path}/load={_load_label(max(loads.values(), default=0) + 1, name)}"
-        with folders.Draft(self.spark, target) as draft:
-            written = self._write(rows.select(*self.schema.names), draft.path, bulk)
-            for kind, entries in (ledgers or {}).items():
-                entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
-            if written or ledgers:
-                draft.publish()
-        return written
+        table = self.pinned()
+        return 0 if table.has(name) else self._store(table.contents(), rows, name, ledgers or {}, bulk=bulk)
+
+    def merge_small_loads(self) -> int:
+        """Rewrite the newest loads as one if they are `due_for_merge`, and return how many those were.
+
+        Readers go on undisturbed and see the same rows before and after. A stopped merge has changed nothing.
+        """
+        contents = self.contents()
+        if due := contents.due_for_merge():
+            rows, ledgers = self.pinned(due)._as_one_load(oldest=len(due) == len(contents.loads))
+            written = self._store(contents, rows, batch_name(_MERGE, contents.last_number), ledgers, replacing=len(due))
+            log.info("merged %d of the %d loads of %s: %d rows", len(due), len(contents.loads), self.path, written)
+        return len(due)
+
+    def take_over(self, earlier: Self) -> None:
+        """Start this new table with the current rows, the ledgers and the load names of an `earlier` one."""
+        earlier = earlier.pinned()
+        contents, (rows, ledgers) = earlier.contents(), earlier._as_one_load(oldest=True)
+        name = batch_name(_TAKEOVER, contents.last_number)
+        self._store(replace(contents, loads=()), rows, name, ledgers, replacing=0)
+
+    def took_over(self, earlier: Self) -> bool:
+        """Whether this table was started from all that `earlier` holds now."""
+        return self.contents().last_batches.get(_TAKEOVER) == earlier.contents().last_number
 
     def read(self, near: Footprint | None = None) -> DataFrame:
         """The table's rows; with `near`, only the part of the table that covers that footprint is read."""
@@ -120,47 +142,97 @@ class LoadTable:
         return self.read(Footprint.of(batch, self.time_column))
 
     def read_loads(self, name: str | None = None) -> DataFrame:
-        """The rows that the load `name` stored, or that any load did."""
+        """The rows that the load `name` stored, as long as it isn't merged, or those of all loads."""
         stored = self._scan()
         return (stored if name is None else stored.where(self._in_load(name))).select(*self.schema.names)
 
+    def read_loads_since(self, micros: int) -> DataFrame:
+        """The loads' rows from an instant on. Loads and months that end before it aren't opened."""
+        recent = self.pinned(load for load in self.contents().loads if load.newest is not None and load.newest >= micros)
+        start = F.timestamp_micros(F.lit(micros))
+        in_time = (F.col("month") >= F.trunc(utc_date(start), "month")) & (F.col(self.time_column) >= start)
+        return recent._scan().where(in_time).select(*self.schema.names)
+
     def ledgers(self) -> dict[str, DataFrame]:
         """The ledgers, by kind, that a rewrite of this table must carry over."""
         return {}
 
     def ledger(self, kind: str, schema: StructType) -> DataFrame | None:
         """The entries that all loads stored in the ledger `kind`, each with its `load`; None if none did."""
-        paths = folders.matches(self.spark, f"{self.path}/load=*/_ledgers/{kind}")
+        paths = [f"{self._folder(load)}/_ledgers/{kind}" for load in self.contents().loads if kind in load.ledgers]
         if not paths:
             return None
-        entries = self.spark.read.schema(schema).parquet(*paths)
-        return entries.withColumn("load", F.regexp_extract("_metadata.file_path", "/load=([^/]+)/_ledgers/", 1))
+        number = F.regexp_extract("_metadata.file_path", r"/load=(\d+)/_ledgers/", 1).cast("long")
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("load", number)
+
+    def _folder(self, load: Load) -> str:
+        return f"{self.path}/{load_folder(load.number)}"
 
     def _in_load(self, name: str) -> Column:
-        return F.col("load") == _load_label(self.loads().get(name, 0), name)
+        return F.col("load") == self.loads().get(name, 0)
 
     def _folder_levels(self) -> tuple[str, ...]:
         return ("month",)
 
-    def _write(self, rows: DataFrame, path: str, bulk: bool) -> int:
+    def _indexes(self, folder: str) -> dict[str, DataFrame]:
+        """The ledgers that every load derives from the rows that it has written to `folder`."""
+        return {}
+
+    def _as_one_load(self, oldest: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The rows and ledgers of a load that stands for all of these. If it is the `oldest`, none lie before it."""
+        ledgers = self.ledgers()
+        named, merged = [name for name in self.loads() if not split_batch_name(name)], self.ledger("names", _NAMES)
+        if named or merged is not None:
+            names = self.spark.range(1).select(F.explode(F.lit(named).cast("array<string>")).alias("name"))
+            ledgers["names"] = names if merged is None else names.union(merged.drop("load"))
+        rows = self.read_current()
+        tidy = {kind: own.hint("rebalance").sortWithinPartitions(own.columns[0]) for kind, own in ledgers.items()}
+        return rows if self.time_column else rows.hint("rebalance"), tidy
+
+    def _store(
+        self,
+        before: Contents,
+        rows: DataFrame,
+        name: str,
+        ledgers: Mapping[str, DataFrame],
+        replacing: int | None = None,
+        bulk: bool = False,
+    ) -> int:
+        """Write the load that follows `before`. One that is `replacing` others is made even if it is empty."""
+        number = before.last_number + 1
+        with folders.Draft(self.spark, f"{self.path}/{load_folder(number)}", inside=self.path) as draft:
+            figures = self._write(rows.select(*self.schema.names), draft.path, bulk)
+            ledgers = {**ledgers, **(self._indexes(draft.path) if figures["rows_written"] else {})}
+            for kind, entries in ledgers.items():
+                entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
+            load = Load(number, name, figures["rows_written"], figures.get("newest"), list(ledgers))
+            if load.rows or ledgers or replacing is not None:
+                folders.write_note(self.spark, f"{draft.path}/{NOTE}", before.with_load(load, replacing or 0).as_note())
+                draft.publish()
+        return load.rows
+
+    def _write(self, rows: DataFrame, path: str, bulk: bool) -> dict[str, int | None]:
+        figures = {"rows_written": F.count("*")}
         if self.time_column is None:
-            tally = Tally(rows, written=F.count("*"))
+            tally = Tally(rows, **figures)
             tally.rows.write.parquet(path)
-        else:
-            filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
-            levels = self._folder_levels()
-            together = ("month", "park_id") if bulk else levels
-            tally = Tally(filed.hint("rebalance", *together), written=F.count("*"))
-            in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
-            in_order.write.partitionBy(*levels).parquet(path)
-        return tally.result()["written"]
+            return tally.result()
+        if self.schema[self.time_column].dataType == schemas.INSTANT:
+            figures["newest"] = F.max(F.unix_micros(self.time_column))
+        filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
+        levels = self._folder_levels()
+        tally = Tally(filed.hint("rebalance", *(("month", "park_id") if bulk else levels)), **figures)
+        in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
+        in_order.write.partitionBy(*levels).parquet(path)
+        return tally.result()
 
     def _scan(self, near: Footprint | None = None) -> DataFrame:
         """The stored rows with the columns of their folders, `load` and `month`."""
-        columns = schemas.schema(self.schema, load=schemas.TEXT, month=schemas.DATE)
-        if not self.loads():
+        columns = schemas.schema(self.schema, load=schemas.LONG, month=schemas.DATE)
+        paths = [self._folder(load) for load in self.contents().loads if load.rows]
+        if not paths:
             return empty_frame(self.spark, columns)
-        stored = self.spark.read.schema(columns).parquet(self.path)
+        stored = self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths)
         if near is None:
             return stored
         return near.restrict(stored.where(near.covers_month("month")), self.time_column)
@@ -171,6 +243,9 @@ class UpsertTable(LoadTable):
 
     An upsert writes only the new rows, and a ledger of the groups that they replace. Reading hides the
     earlier rows of those groups. So its cost follows the change, not the size of the table or of a month.
+
+    A merge leaves replaced rows behind. One that reaches back to the oldest load is thus a full snapshot from which
+    reads start, and `merge_small_loads` makes one before the loads outweigh the largest by `MERGE_RATIO`.
     """
 
     def __init__(
@@ -198,16 +273,20 @@ class UpsertTable(LoadTable):
 
     def read(self, near: Footprint | None = None) -> DataFrame:
         """The current rows: in each group, those of the last load that replaced it."""
-        labels = [_load_label(number, name) for name, number in self.loads().items()]
-        if not labels:
-            return empty_frame(self.spark, self.schema)
-        # A load that appears while rows and ledgers are being listed must be left out of both.
-        visible = F.col("load") <= labels[-1]
-        stored = self._scan(near).where(visible)
-        replaced = self.ledger("replaced", schemas.pick(self.schema, *self.group))
+        table = self.pinned()
+        stored, replaced = table._scan(near), table._replaced()
         if replaced is not None:
             if near is not None:
                 replaced = near.restrict(replaced, self.time_column)
-            newest = replaced.where(visible).groupBy(*self.group).agg(F.max("load").alias("newest_load"))
+            newest = replaced.groupBy(*self.group).agg(F.max("load").alias("newest_load"))
             stored = stored.join(newest, self.group, "left").where("load >= ifnull(newest_load, load)")
         return stored.select(*self.schema.names)
+
+    def _replaced(self) -> DataFrame | None:
+        return self.ledger("replaced", schemas.pick(self.schema, *self.group))
+
+    def _as_one_load(self, oldest: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+        rows, ledgers = super()._as_one_load(oldest)
+        if not oldest and (replaced := self._replaced()) is not None:
+            ledgers["replaced"] = replaced.drop("load").distinct()
+        return rows, ledgers

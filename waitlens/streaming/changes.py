@@ -92,4 +92,4 @@ def track_status_changes(polls: DataFrame, status_log: StatusLog, run: Run) -> S
         changes = status_changes(nearby).withColumn("utc_day", utc_date("changed_at"))
         status_log.changes.upsert(changes.join(affected, _PARK_DAY, "left_semi"), name, groups=affected)
 
-    return run.into(status_log.changes, ride_states(polls), store)
+    return run.into(status_log.changes, ride_states(polls), store, side_tables=[status_log.states])

@@ -53,9 +53,9 @@ def _back_up(readings: DataFrame, path: str) -> None:
 
 
 def collect_snapshots(
-    snapshots: DataFrame, parks: DataFrame, table: FactTable, backup: str, run: Run
+    snapshots: DataFrame, parks: DataFrame, table: FactTable, backup: str | None, run: Run
 ) -> StreamingQuery:
-    """Append the entries of arriving feed responses to the fact table and to a CSV `backup`.
+    """Append the entries of arriving feed responses to the fact table, and to a CSV `backup` if one is named.
 
     Each `snapshot_id` counts once, even if it is delivered again. Bad payloads are counted in the log and
     marked in the table's `snapshots` ledger.
@@ -69,7 +69,8 @@ def collect_snapshots(
             return
         readings = conform_schema(explode_entries(parsed), parks, "collected_at")
         # The fact table is written last, because its load is what marks the batch as done.
-        _back_up(readings, f"{backup}/batch={name}")
+        if backup:
+            _back_up(readings, f"{backup}/batch={name}")
         appended = table.append(readings, name, {"snapshots": responses})
         report("collect_snapshots", {**figures.asDict(), "rows_appended": appended})
 
@@ -85,7 +86,7 @@ def merge_poll_files(files: DataFrame, parks: DataFrame, table: FactTable, run:
         found = tally_files(describe_files(routed.select("file_path", "content", "park_id")))
         polls = drop_incomplete(parse_described(found.rows, line), "id", "collected_at")
         readings = with_reading_key(conform_schema(polls, parks, "collected_at"))
-        unique = stage(keep_first(readings, READING_KEY, ["timestamp_utc"]), "readings")
+        unique = keep_first(readings, READING_KEY, ["timestamp_utc"])
         report("merge_poll_files", {**found.result(), "rows_appended": table.append_missing(unique, name)})
 
     return run.into(table, files, store)
@@ -103,7 +104,7 @@ def dedupe_polls(polls: DataFrame, table: LoadTable, run: Run) -> StreamingQuery
         firsts = dedupe_per_minute(batch)
         if table.loads():
             firsts = stage(firsts, "first-polls")
-            firsts = without_stored(firsts, table.read_near(firsts), MINUTE_KEY.names)
+            firsts = without_stored(firsts, table.read_near(firsts), MINUTE_KEY.names, firsts.count())
         table.append(firsts, name)
 
     return run.into(table, polls.drop("is_open", "collected_at", "land"), store)

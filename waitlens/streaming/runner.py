@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waitlens.scratch import scratch_scope
+from waitlens.sources.contents import batch_name
 from waitlens.sources.loads import LoadTable
 
 
@@ -33,21 +34,30 @@ class Run:
         return query
 
     def into(
-        self, table: LoadTable, stream: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append"
+        self,
+        table: LoadTable,
+        stream: DataFrame,
+        store: Callable[[DataFrame, str], object],
+        mode: str = "append",
+        side_tables: Sequence[LoadTable] = (),
     ) -> StreamingQuery:
         """Call `store(batch, load_name)` for each micro-batch that `table` doesn't hold yet.
 
-        Spark replays the last batch after a stop. It then has the same load name, so it is stored once.
+        Spark replays the last batch after a stop. The table knows the number of the stream's last stored batch,
+        so it is stored once. `store` must write any `side_tables` first, under the same name. After every batch, all
+        these tables merge their small loads if that is due, so a stream needs no upkeep however long it runs.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
-            name = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+            name = batch_name(f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number)
             if table.has(name):
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope(spark):
-                store(batch, name)
+            else:
+                with scratch_scope(spark):
+                    store(batch, name)
+            for written in (*side_tables, table):
+                written.merge_small_loads()
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))

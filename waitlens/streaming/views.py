@@ -68,22 +68,29 @@ def bucket_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, BUCKET_SUMS, group=["park_id", "window_start"], time_column="window_start")
 
 
+def bucketed_readings(observations: DataFrame, parks: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The `wait_time` of each reading in the charted hours, with the key of its quarter-hour cell."""
+    charted = with_display_name(filter_local_hours(local_readings(observations, parks)), aliases)
+    window_start = floor_time("timestamp_utc", QUARTER_HOUR).alias("window_start")
+    return charted.select("park_id", "name", window_start, "wait_time")
+
+
+def add_to_buckets(readings: DataFrame, table: UpsertTable, name: str) -> int:
+    """Add `bucketed_readings` to the stored sums, once per `name`, and return how many sums were written."""
+    sums = readings.groupBy(*BUCKET_KEY.names).agg(
+        F.count("*").alias("readings"),
+        F.count("wait_time").alias("wait_count"),
+        F.sum("wait_time").alias("wait_sum"),
+    )
+    return table.accumulate(sums, name, BUCKET_KEY.names)
+
+
 def maintain_buckets(
     observations: DataFrame, parks: DataFrame, aliases: DataFrame, table: UpsertTable, run: Run
 ) -> StreamingQuery:
     """Keep the sums behind the heatmap's quarter-hour cells."""
-    charted = with_display_name(filter_local_hours(local_readings(observations, parks)), aliases)
-    window_start = floor_time("timestamp_utc", QUARTER_HOUR).alias("window_start")
-
-    def store(batch: DataFrame, name: str) -> None:
-        sums = batch.groupBy(*BUCKET_KEY.names).agg(
-            F.count("*").alias("readings"),
-            F.count("wait_time").alias("wait_count"),
-            F.sum("wait_time").alias("wait_sum"),
-        )
-        table.accumulate(sums, name, BUCKET_KEY.names)
-
-    return run.into(table, charted.select("park_id", "name", window_start, "wait_time"), store)
+    readings = bucketed_readings(observations, parks, aliases)
+    return run.into(table, readings, lambda batch, name: add_to_buckets(batch, table, name))
 
 
 def bucket_means(sums: DataFrame) -> DataFrame:
