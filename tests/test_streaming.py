@@ -10,7 +10,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import Stop, frame, observations, payload, poll, poll_file, reading, rows, stop_at_call, utc, values
+from tests.helpers import (
+    Stop,
+    frame,
+    observations,
+    payload,
+    poll,
+    poll_file,
+    reading,
+    records_read,
+    rows,
+    stop_at_call,
+    utc,
+    values,
+)
 from waitlens import folders, schemas
 from waitlens.analytics.crowds import daily_waits
 from waitlens.operators.local_time import local_readings
@@ -21,6 +34,8 @@ from waitlens.sources.text_files import stream_text_files
 from waitlens.streaming import changes, ingest, views, watermarked
 from waitlens.streaming.runner import Run
 
+HOUR = timedelta(hours=1)
+
 
 def forget_last_commit(checkpoint: Path) -> None:
     """Make the checkpoint look as if the stream had died right after storing its last batch."""
@@ -197,3 +212,67 @@ def test_a_tumbling_window_is_emitted_once_the_watermark_passes(spark, tmp_path,
     feed("observations", job, [reading("2026-04-10 15:00", 20)], second)
     emitted = spark.read.parquet(f"{tmp_path}/out")
     assert rows(emitted, "window_start", "readings", "wait") == [(utc("2026-04-10 15:00"), 2, 23)]
+
+
+def test_late_polls_are_set_aside_and_backfilled_once(spark, tmp_path, feed):
+    target = watermarked.Target.for_polls(spark, f"{tmp_path}/recent")
+
+    def deliver(*deliveries: list[tuple]) -> None:
+        feed("raw_polls", lambda polls, run: watermarked.dedupe_recent_polls(polls, target, HOUR, run), *deliveries)
+
+    # Each poll's wait is its place in the order of arrival.
+    deliver(
+        [*[poll(9, "2026-04-10 15:00:30", 0)] * 2, poll(8, "2026-04-01", 1), poll(7, "2030-01-01", 2, ride=None)],
+        [
+            poll(1, "2026-04-10 15:00:10", 3),
+            poll(2, "2026-04-10 14:00:00", 4),
+            poll(6, "2026-04-10 13:59:59", 5),
+            poll(3, "2026-04-01", 6),
+        ],
+        [poll(4, "2026-04-10 13:59:00", 7), poll(5, None, 8)],
+    )
+    assert [watermarked.backfill_late_polls(target).figures["rows_appended"] for _ in range(2)] == [1, 0]
+    deliver([poll(10, "2026-04-10 13:59:01", 9), poll(11, "2025-01-01", 10)])
+    assert watermarked.backfill_late_polls(target).figures == {"late_ride_minutes": 2, "rows_appended": 1}
+    assert rows(watermarked.poll_fates(target), "wait_time", "fate", "backfilled") == [
+        (0, "kept", False),
+        (0, "repeated", False),
+        (1, "kept", False),
+        (2, "incomplete", False),
+        (3, "repeated", False),
+        (4, "kept", False),
+        (5, "late", True),
+        (6, "late", False),
+        (7, "late", False),
+        (8, "incomplete", False),
+        (9, "late", False),
+        (10, "late", True),
+    ]
+    with records_read(spark) as counts:
+        assert values(target.table.read_loads_since(target.watermark(HOUR)), "wait_time") == [0, 4]
+    assert max(counts) < target.table.read().count() == 5
+
+
+def test_a_stop_between_the_two_tables_loses_and_repeats_no_poll(spark, tmp_path):
+    target = watermarked.Target.for_polls(spark, f"{tmp_path}/recent")
+    frame(schemas.RAW_POLLS, poll(1, "2026-04-10", 1), poll(2, "2026-04-10", 2)).write.parquet(f"{tmp_path}/landing")
+    job = (stream_parquet(spark, f"{tmp_path}/landing", "raw_polls"), target, HOUR, Run(f"{tmp_path}/checkpoint"))
+    with stop_at_call(folders.Draft, "publish", call=2), pytest.raises(Exception, match=Stop.__name__):
+        watermarked.dedupe_recent_polls(*job)
+    watermarked.dedupe_recent_polls(*job)
+    assert rows(watermarked.poll_fates(target), "wait_time", "fate") == [(1, "kept"), (2, "repeated")]
+
+
+def test_late_readings_reach_their_buckets_by_the_backfill_alone(spark, tmp_path, world, feed):
+    target = watermarked.Target.for_buckets(spark, f"{tmp_path}/recent")
+
+    def job(stream: DataFrame, run: Run) -> None:
+        watermarked.maintain_recent_buckets(stream, world.parks, world.aliases, target, HOUR, run)
+
+    def cells() -> list[tuple]:
+        return rows(views.bucket_means(target.table.read()), "name", "readings", "wait")
+
+    feed("observations", job, EARLY, [*LATE, reading("2026-04-10 15:05", 10)])
+    assert cells() == [(None, 1, 20), ("Pêndulo", 2, 5)]
+    assert [watermarked.backfill_late_buckets(target).figures["buckets_written"] for _ in range(2)] == [2, 0]
+    assert cells() == [(None, 2, 23), ("Pêndulo", 2, 5), ("Sky Drop", 1, None)]

@@ -1,19 +1,150 @@
-"""Stream-to-stream operators for feeding a sink that can't be read back, such as a message queue.
+"""Streams with a limit on lateness, so that a batch never has to look further back than that.
 
-They bound their state with a watermark, and so ignore rows that are more than `delay` late. Those are left
-to the backfills. The streams in `ingest` and `views` take late rows too, but need a stored table.
+The *watermark* is the newest time in the earlier batches, less the limit. Spark's own watermark drops the rows
+behind it without a trace. The streams into stored tables set those rows aside instead, and a batch backfill adds
+them when it suits. Their only state is the part of the stored table that lies ahead of the watermark.
+
+`first_poll_per_minute` and `tumbling_waits` do use Spark's watermark. They are for sinks that can't be read back,
+such as a message queue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from waitlens.functions.clock import MINUTE, floor_time
 from waitlens.functions.waits import is_stopped, round_wait
 from waitlens.operators.aliases import with_display_name
-from waitlens.operators.dedupe import with_poll_minute
+from waitlens.operators.dedupe import READING_ORDER, keep_first, with_poll_minute, without_stored
 from waitlens.operators.filters import filter_local_hours
 from waitlens.operators.local_time import local_readings
+from waitlens.reports import Report, report
+from waitlens.schemas import FLAG, INSTANT, LONG, RAW_POLLS, TEXT, schema
+from waitlens.scratch import stage
+from waitlens.sources.contents import batch_name
+from waitlens.sources.loads import LoadTable
+from waitlens.streaming.ingest import MINUTE_KEY
+from waitlens.streaming.runner import Run
+from waitlens.streaming.views import BUCKET_KEY, add_to_buckets, bucket_table, bucketed_readings
+
+TIMED_POLLS = schema(RAW_POLLS, minute_utc=INSTANT)
+_BACKFILL = "late-backfill"
+
+
+@dataclass(frozen=True)
+class Target:
+    """The `table` that a stream fills, and the rows that it has set `aside`, each with its `delivery`.
+
+    Deliveries are numbered in the order of their arrival, though not consecutively.
+    """
+
+    table: LoadTable
+    aside: LoadTable
+
+    @classmethod
+    def for_polls(cls, spark: SparkSession, path: str) -> Target:
+        """The tables of `dedupe_recent_polls` inside the folder `path`."""
+        table = LoadTable(spark, f"{path}/polls", schema(TIMED_POLLS, backfilled=FLAG), "minute_utc")
+        return cls(table, LoadTable(spark, f"{path}/aside", schema(TIMED_POLLS, fate=TEXT, delivery=LONG)))
+
+    @classmethod
+    def for_buckets(cls, spark: SparkSession, path: str) -> Target:
+        """The tables of `maintain_recent_buckets` inside the folder `path`."""
+        aside = LoadTable(spark, f"{path}/aside", schema(BUCKET_KEY, wait_time=LONG, delivery=LONG))
+        return cls(bucket_table(spark, f"{path}/buckets"), aside)
+
+    def watermark(self, lateness: timedelta) -> int | None:
+        """The instant, in microseconds, before which a row is late. There is none while the table is empty."""
+        newest = self.table.contents().newest
+        return None if newest is None else newest - lateness // timedelta(microseconds=1)
+
+    def set_aside(self, rows: DataFrame, name: str) -> int:
+        """Store `rows` as the next delivery."""
+        delivery = F.lit(self.aside.contents().last_number + 1).cast("long")
+        return self.aside.append(rows.withColumn("delivery", delivery), name)
+
+    def awaiting_backfill(self) -> tuple[DataFrame, str]:
+        """The rows set aside since the last backfill, and the load name under which they count as done."""
+        done, contents = self.table.contents().last_batches.get(_BACKFILL, 0), self.aside.contents()
+        recent = self.aside.pinned(load for load in contents.loads if load.number > done)
+        return recent.read().where(F.col("delivery") > done), batch_name(_BACKFILL, contents.last_number)
+
+
+def _is_late(instant: str, watermark: int | None) -> Column:
+    return F.lit(False) if watermark is None else F.unix_micros(instant) < watermark
+
+
+def dedupe_recent_polls(polls: DataFrame, target: Target, lateness: timedelta, run: Run) -> StreamingQuery:
+    """Keep the first poll per park, ride and minute of the feed's update time, unless it is more than `lateness` late.
+
+    Within a batch, the first in reading order is kept. Every other row is set aside with the first `fate` that
+    applies: `incomplete` without park, ride or update time, `late` if its minute is before the watermark, or else
+    `repeated`. So the two tables always add up to the input.
+    """
+
+    def store(batch: DataFrame, name: str) -> None:
+        watermark = target.watermark(lateness)
+        incomplete = F.expr("park_id IS NULL OR id IS NULL OR minute_utc IS NULL")
+        late = _is_late("minute_utc", watermark)
+        kept = keep_first(batch.where(~(incomplete | late)), MINUTE_KEY.names)
+        if watermark is not None:
+            kept = without_stored(kept, target.table.read_loads_since(watermark), MINUTE_KEY.names)
+        kept = stage(kept.select(*TIMED_POLLS.names), "kept-polls")
+        fate = F.when(incomplete, "incomplete").when(late, "late").otherwise("repeated")
+        aside = target.set_aside(batch.exceptAll(kept).withColumn("fate", fate), name)
+        appended = target.table.append(kept.withColumn("backfilled", F.lit(False)), name)
+        report("dedupe_recent_polls", {"rows_kept": appended, "rows_set_aside": aside})
+
+    timed = polls.withColumn("minute_utc", floor_time("last_updated_api", MINUTE)).select(*TIMED_POLLS.names)
+    return run.into(target.table, timed, store, side_tables=[target.aside])
+
+
+def backfill_late_polls(target: Target) -> Report:
+    """Add the first late poll of every ride-minute that the table lacks, marked as `backfilled`.
+
+    The table then holds each ride-minute exactly once. Only what was set aside since the last backfill is read, so
+    running it again adds nothing. It writes to the stream's table, so run it while the stream is stopped.
+    """
+    waiting, name = target.awaiting_backfill()
+    firsts = keep_first(waiting.where("fate = 'late'"), MINUTE_KEY.names, ["delivery", *READING_ORDER])
+    firsts = stage(firsts, "late-polls")
+    size = firsts.count()
+    missing = without_stored(firsts, target.table.read_near(firsts), MINUTE_KEY.names, size)
+    appended = target.table.append(missing.withColumn("backfilled", F.lit(True)), name)
+    return report("backfill_late_polls", {"late_ride_minutes": size, "rows_appended": appended})
+
+
+def poll_fates(target: Target) -> DataFrame:
+    """Every poll that has arrived, with its `fate`, which may be `kept`, and whether it was `backfilled` since."""
+    stored = target.table.read()
+    taken = stored.withColumn("fate", F.expr("if(backfilled, 'late', 'kept')"))
+    columns = [*TIMED_POLLS.names, "fate"]
+    left = target.aside.read().select(*columns).exceptAll(taken.where("backfilled").select(*columns))
+    return left.withColumn("backfilled", F.lit(False)).unionByName(taken)
+
+
+def maintain_recent_buckets(
+    observations: DataFrame, parks: DataFrame, aliases: DataFrame, target: Target, lateness: timedelta, run: Run
+) -> StreamingQuery:
+    """Keep the heatmap's quarter-hour sums, and set aside the readings of cells that start before the watermark."""
+
+    def store(batch: DataFrame, name: str) -> None:
+        readings, late = stage(batch, "readings"), _is_late("window_start", target.watermark(lateness))
+        target.set_aside(readings.where(late), name)
+        add_to_buckets(readings.where(~late), target.table, name)
+
+    return run.into(target.table, bucketed_readings(observations, parks, aliases), store, side_tables=[target.aside])
+
+
+def backfill_late_buckets(target: Target) -> Report:
+    """Add each late reading to its cell, once however often this is run. Run it while the stream is stopped."""
+    waiting, name = target.awaiting_backfill()
+    return report("backfill_late_buckets", {"buckets_written": add_to_buckets(waiting, target.table, name)})
 
 
 def first_poll_per_minute(polls: DataFrame, delay: str = "2 hours") -> DataFrame:
