@@ -33,11 +33,13 @@ from waitlens.operators.aliases import alias_contains
 from waitlens.operators.dedupe import anti_join_loaded
 from waitlens.operators.footprint import Footprint
 from waitlens.operators.routing import route_uncurated_files, select_by_file_date
+from waitlens.operators.substrings import contained_patterns, pattern_candidates
 from waitlens.plans.catalog import PLANS
 from waitlens.session import build_session
 from waitlens.sources.curated import write_monthly
 from waitlens.sources.facts import FactTable
 from waitlens.sources.loads import LoadTable
+from waitlens.sources.loose_csv import parse_files, skipped_files
 from waitlens.sources.tables import Tables, stream_parquet
 from waitlens.sources.text_files import scan_text_files
 from waitlens.streaming.ingest import clean_poll_stream
@@ -176,17 +178,41 @@ def test_a_stored_day_reads_only_its_month(spark, tmp_path, explain):
 
 
 @pytest.mark.parametrize("listed", [3, 1000, 1001])
-def test_files_are_chosen_before_they_are_opened_however_many_parks_there_are(spark, tmp_path, world, listed):
+def test_files_are_chosen_before_they_are_opened_however_many_parks_there_are(spark, tmp_path, world, explain, listed):
     names = ["fun_pier_2026-04-01.csv", "fun_pier_2026-05-01.csv", "sun_bay_2026-04-01.csv", "zoo_2026-04-01.csv"]
     files = scan_text_files(spark, write_files(tmp_path, dict.fromkeys(names, poll_file())))
     more = frame(schemas.PARKS, *[(n, f"park{n}", None, "More", "UTC", n, None, None) for n in range(4, listed)])
     routed = route_uncurated_files(files, world.parks.union(more), world.rides)
     april = select_by_file_date(routed, date(2026, 4, 1), date(2026, 4, 30))
-    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 1}):
-        assert (files.rdd.getNumPartitions(), april.rdd.getNumPartitions()) == (len(names), 1)
+    after_reading, before_reading = explain(april).split("ArrowEvalPython")
+    assert "Filter" in before_reading and "Filter" not in after_reading
+    assert "Python" not in explain(april.drop("content"))
     assert rows(april, "file_name", "park_id") == [(names[0], 3)]
 
 
+def test_parsing_a_folder_reads_each_file_once(spark, tmp_path, explain):
+    files = scan_text_files(spark, write_files(tmp_path, {"a.csv": poll_file()}))
+    for result in (parse_files(files, schemas.POLL_LINE), skipped_files(files)):
+        assert explain(result).count("ArrowEvalPython") == 1
+
+
+def test_substring_rules_meet_only_the_names_that_have_their_rarest_gram(spark):
+    names = spark.range(2000).selectExpr("concat('THE GRAND RIDE ', upper(md5(string(id))), ' PLUS') AS text")
+    patterns = spark.range(1000, 4000).selectExpr("concat('GRAND RIDE ', upper(md5(string(id)))) AS pattern")
+    assert contained_patterns(names, patterns).count() == 1000
+    assert pattern_candidates(names, patterns).count() < 2000 * 3000 / 200
+
+
+def test_a_small_load_does_not_shuffle_the_stored_keys(spark, tmp_path, explain):
+    stored = observations(*[reading(f"2026-04-10 15:{n // 60:02d}:{n % 60:02d}.5", 5) for n in range(600)] * 2)
+    stored.union(observations(reading("2026-04-10 15:00", 5, ride=None))).write.parquet(f"{tmp_path}/stored")
+    times = ["15:00:00.9", "15:09:59", "15:10:00", "15:10:00"]
+    offered = observations(*[reading(f"2026-04-10 {time}", 1) for time in times], reading("2026-04-10 15:00", 1, ride=None))
+    probed, shuffled = (anti_join_loaded(offered, spark.read.parquet(f"{tmp_path}/stored"), size) for size in (5, None))
+    assert "Exchange hash" not in explain(probed).split("LeftSemi")[1]
+    assert rows(probed) == rows(shuffled) and probed.count() == 3
+
+
 @pytest.mark.parametrize("listed", [1000, 1001])
 def test_any_number_of_substring_rules_works_on_a_stream(spark, tmp_path, listed):
     rules = frame(schemas.RIDE_ALIASES, *[(n, "contains", f"<{n}>", f"ride {n}") for n in range(listed)])
@@ -241,7 +267,8 @@ def test_a_hot_month_is_written_by_several_tasks(spark, tmp_path, world):
         write_monthly(reprocess_polls(polls, world.parks, world.rides), f"{tmp_path}/monthly")
         arriving = stream_parquet(spark, f"{tmp_path}/landing", "raw_polls")
         clean_poll_stream(arriving, world, f"{tmp_path}/streamed", Run(f"{tmp_path}/checkpoint"))
-    assert all(len(stored_files(tmp_path / output)) > 1 for output in ("facts", "monthly", "streamed"))
+    for output in ("facts", "monthly", "streamed"):
+        assert sum(file.parent.name.startswith("month=") for file in stored_files(tmp_path / output)) > 1
 
 
 def test_a_load_survives_tasks_that_die_half_way(spark, tmp_path):

@@ -17,7 +17,7 @@ from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings, localize, with_fixed_offset, with_instant
 from waitlens.operators.series import with_neighbours
 from waitlens.operators.snapshots import flatten_snapshots, parse_snapshots
-from waitlens.operators.substrings import MAX_ENTRIES, with_contained_entries
+from waitlens.operators.substrings import MAX_ENTRIES, contained_patterns, with_contained_entries
 
 ZONES = ["America/New_York", "America/Sao_Paulo", "Australia/Lord_Howe", "Asia/Kolkata", "Asia/Tehran", "Africa/Cairo"]
 
@@ -257,3 +257,11 @@ def test_chains_of_any_length_end_and_loops_are_detected():
     followed = graphs.follow_chains(frame("source int, target int", *chain, *loops))
     ending = [(step, 37, 37 - step, False) for step in range(37)]
     assert rows(followed) == ending + [(source, None, None, True) for source, _ in loops]
+
+
+def test_the_pattern_index_finds_what_testing_every_pair_finds():
+    draw = random.Random(0)
+    texts, patterns = ({"".join(draw.choices("ab%.É語😀 ", k=draw.randrange(most))) for _ in range(300)} for most in (25, 6))
+    with_repeats = frame("text string", *zip([*texts, *texts, None]))
+    found = contained_patterns(with_repeats, frame("pattern string", *zip([*patterns, None, ""])))
+    assert rows(found, "text", "pattern") == sorted((text, part) for text in texts for part in patterns if part in text)

@@ -57,7 +57,8 @@ def backfill_curated(
     def clean(lines: DataFrame) -> DataFrame:
         listed = filter_wait_range(filter_rides(lines, dimensions.rides, "id"), low=None)
         in_hours = filter_local_hours(localize(listed, dimensions.parks, "collected_at"), BACKFILL_HOURS)
-        named = alias_contains(enrich_land(in_hours, dimensions.rides, "id"), dimensions.aliases, "name")
+        kept = stage(in_hours.select("park_id", *_LINE.names), "kept-lines")
+        named = enrich_land(alias_contains(kept, dimensions.aliases, "name"), dimensions.rides, "id")
         fixed = {"is_open": derive_open_flag("zero_closes"), "collected_at": floor_time("collected_at", SECOND)}
         return conform_schema(named.withColumns(fixed), dimensions.parks, "collected_at")
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.text import fold_name, upper_case
-from waitlens.operators.substrings import with_contained_entries
+from waitlens.operators.substrings import contained_patterns, with_contained_entries
+from waitlens.scratch import stage
 
 
 def winning_rules(aliases: DataFrame, match_kind: str) -> DataFrame:
@@ -40,11 +41,22 @@ def alias_folded(rows: DataFrame, aliases: DataFrame, column: str, into: str | N
 
 
 def alias_contains(rows: DataFrame, aliases: DataFrame, column: str, into: str | None = None) -> DataFrame:
-    """Apply the `contains` rules, whose pattern must occur in the upper-cased name."""
+    """Apply the `contains` rules, whose pattern must occur in the upper-cased name.
+
+    Each distinct name is looked up once in an index of the rules, which reads `column` a second time; stage `rows` if
+    they are costly. A stream's names aren't known beforehand, so there every row is held against the list of rules.
+    """
     rules = aliases.where("match_kind = 'contains'").select("rule_no", "pattern", "canonical")
-    matched = with_contained_entries(rows, upper_case(column), rules, into="matching_rules")
-    canonical = F.expr("get(matching_rules, 0).canonical")
-    return matched.withColumn(into or column, F.ifnull(canonical, column)).drop("matching_rules")
+    if rows.isStreaming:
+        matched = with_contained_entries(rows, upper_case(column), rules, into="matching_rules")
+        canonical = F.expr("get(matching_rules, 0).canonical")
+        return matched.withColumn(into or column, F.ifnull(canonical, column)).drop("matching_rules")
+    spellings = rows.select(F.col(column).alias("spelling")).distinct()
+    names = stage(spellings.withColumn("text", upper_case("spelling")), "names")
+    matched = contained_patterns(names, rules).join(rules, "pattern").groupBy("text")
+    first = matched.agg(F.expr("min(struct(rule_no, pattern, canonical)).canonical AS canonical"))
+    renamed = stage(names.join(first, "text").selectExpr("spelling AS pattern", "canonical"), "renamed")
+    return _replace(rows, renamed, column, into)
 
 
 def with_display_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -6,7 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from waitlens.scratch import stage
+
 MAX_ENTRIES = 50_000
+GRAM_LENGTH = 3
+
+
+def _grams(column: str, length: str) -> str:
+    """SQL for the distinct substrings of a `column` that have a `length`."""
+    starts = f"sequence(1, greatest(length({column}) - {length} + 1, 1))"
+    return f"array_distinct(transform({starts}, start -> substring({column}, start, {length})))"
+
+
+def pattern_candidates(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each distinct `text` with every `pattern` whose rarest gram it has, which includes all that it contains.
+
+    A pattern is filed under the one of its grams that the fewest texts have; a short pattern is its own gram. So
+    patterns that begin alike, as sponsors' names do, don't all meet the same texts.
+    """
+    every_length = ", ".join(_grams("text", str(length)) for length in range(GRAM_LENGTH + 1))
+    distinct = texts.select("text").dropna().distinct()
+    held = distinct.selectExpr("text", f"explode(array_distinct(concat({every_length}))) AS gram")
+    own = _grams("pattern", f"least(length(pattern), {GRAM_LENGTH})")
+    offered = patterns.select("pattern").dropna().selectExpr("pattern", f"explode({own}) AS gram")
+    counted = offered.join(held.groupBy("gram").count(), "gram", "left")
+    rarest = counted.groupBy("pattern").agg(F.expr("min(struct(ifnull(count, 0), gram)).gram AS gram"))
+    return held.join(stage(rarest, "pattern-index"), "gram").drop("gram")
+
+
+def contained_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each distinct `text` with each distinct `pattern` that occurs literally in it. Both may be of any number."""
+    return pattern_candidates(texts, patterns).where(F.contains("text", "pattern"))
 
 
 def with_contained_entries(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> DataFrame:
