@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.helpers import frame, observations, poll_file, reading, rows, utc, values, write_files
+from tests.helpers import frame, observations, poll, poll_file, reading, rows, utc, values, write_files
 from waitlens import cli, schemas
 from waitlens.jobs.publish import read_dataset
 from waitlens.sources.facts import FactTable
@@ -119,6 +119,23 @@ def test_today_is_the_date_in_the_park(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/today").count() == 24
 
 
+def test_from_a_sync_to_todays_curve(spark, tmp_path, run):
+    write_files(tmp_path, {"polls/_sun_bay.csv": poll_file((10, "Pêndulo", 20, "2026-04-10T15:00:00Z"))})
+    assert [run("sync --polls @polls --table @facts")["rows_appended"] for _ in range(2)] == [1, 0]
+    assert run("merge --table @facts", with_tables=False)["loads_merged"] == 0
+    run("today --table @facts --park-id 1 --output @curve")
+    assert rows(spark.read.parquet(f"{tmp_path}/curve"), "local_minute", "mean_wait") == [("12:00", 20)]
+    run("day --table @facts --output @day")
+    assert values(spark.read.parquet(f"{tmp_path}/day"), "wait_time") == [20]
+
+
+def test_from_a_limited_stream_to_its_backfill(tmp_path, run):
+    for time in ("2026-04-10 15:00", "2026-04-10 14:29"):
+        frame(schemas.RAW_POLLS, poll(1, time, 5)).write.mode("append").parquet(f"{tmp_path}/landing")
+        run("stream-recent-polls --landing @landing --output @out --checkpoint @run --lateness 0.5", with_tables=False)
+    assert run("backfill-late-polls --output @out", with_tables=False)["rows_appended"] == 1
+
+
 def test_help_lists_the_commands(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,10 +17,11 @@ from waitlens.jobs import backfill, compact, consolidate, curate, reprocess, rol
 from waitlens.jobs.clean import clean_monthly
 from waitlens.jobs.crowd_calendar import percentile_crowd_calendar
 from waitlens.jobs.load import load_incremental
-from waitlens.jobs.merge import merge_loads
+from waitlens.jobs.merge import merge_in_place, merge_loads
 from waitlens.jobs.publish import publish_dashboard
 from waitlens.jobs.rebuild import rebuild_history
 from waitlens.jobs.recover import recover_with_learned_ids
+from waitlens.jobs.sync import sync_poll_archive
 from waitlens.jobs.unify import Sources, unify_sources
 from waitlens.jobs.validate import validate_curated_rows
 from waitlens.operators.filters import filter_today
@@ -36,7 +37,7 @@ from waitlens.sources.jsonl import write_jsonl
 from waitlens.sources.loose_csv import CsvTree, with_file_account
 from waitlens.sources.tables import Dimensions, Tables, read_parquet, stream_parquet
 from waitlens.sources.text_files import scan_text_files, stream_text_files
-from waitlens.streaming import changes, ingest, views
+from waitlens.streaming import changes, ingest, views, watermarked
 from waitlens.streaming.runner import Run
 
 Handler = Callable[[SparkSession, Namespace], Report | StreamingQuery | None]
@@ -94,6 +95,9 @@ _OPTIONS = {
     "park-id": {"type": int, "help": "one park"},
     "files-per-batch": {"type": int, "default": backfill.FILES_PER_BATCH, "help": "size of a batch"},
     "run": {"help": "name of this run or delivery; repeat it to resume"},
+    "archive": {"help": "name under which the folder's files are remembered, so that it can be moved"},
+    "whole-lines": {"action": "store_true", "help": "leave a last line without a line feed for a later sync"},
+    "lateness": {"type": float, "help": "hours that a row may lie behind the newest one before it is set aside"},
     "strict": {"action": "store_true", "help": "fail on a bad date or time"},
     "name": {"choices": sorted(PLANS), "metavar": "NAME", "help": f"one of {', '.join(sorted(PLANS))}"},
 }
@@ -185,11 +189,18 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 @_command("day", "tables table", "history park-id date today output utc-offset")
 def _day(spark: SparkSession, args: Namespace) -> None:
     """Fetch one local day's readings from the fact table; the default is each park's newest."""
-    stored = _fact_table(spark, args).scan(args.park_id, args.date)
+    table, dated = _fact_table(spark, args), args.date or args.today
+    stored = table.scan(args.park_id, args.date) if dated else serve.recent_readings(table, args.park_id)
     readings = local_readings(stored, _dimensions(spark, args).parks)
     _emit(day_readings(filter_today(readings) if args.today else readings, day=args.date), args.output)
 
 
+@_command("today", "tables table", "history park-id output utc-offset")
+def _today(spark: SparkSession, args: Namespace) -> None:
+    """Give the minute-by-minute curve of each park's newest local day, without reading its history."""
+    _emit(serve.today_curve(_fact_table(spark, args), _dimensions(spark, args).parks, args.park_id), args.output)
+
+
 @_command("read-polls", "polls", "output")
 def _read_polls(spark: SparkSession, args: Namespace) -> None:
     """Read a tree of poll files as one typed table, without cleaning it."""
@@ -302,16 +313,24 @@ def _resume_backfill(spark: SparkSession, args: Namespace) -> Report:
     return backfill.resume_backfill(*_backfill_inputs(spark, args), files_per_batch=args.files_per_batch)
 
 
+@_command("sync", "tables polls table", "archive whole-lines history report")
+def _sync(spark: SparkSession, args: Namespace) -> Report:
+    """Append the lines of a growing folder of poll files that no earlier sync has loaded."""
+    parks, table = _dimensions(spark, args).parks, _fact_table(spark, args)
+    return sync_poll_archive(args.polls, parks, table, args.archive, args.whole_lines)
+
+
 @_command("compact", "table output", "history")
 def _compact(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the fact table without duplicates."""
     return compact.compact_observations(_fact_table(spark, args), compact.Compaction.at(spark, args.output))
 
 
-@_command("merge", "table output", "kind")
+@_command("merge", "table", "output kind")
 def _merge(spark: SparkSession, args: Namespace) -> Report:
-    """Rewrite a stored table's many loads as one, remembering what was applied."""
-    return merge_loads(_TABLE_KINDS[args.kind](spark, args.table), args.output)
+    """Merge a stored table's small loads in place, or rewrite all its loads as one in --output."""
+    table = _TABLE_KINDS[args.kind](spark, args.table)
+    return merge_loads(table, args.output) if args.output else merge_in_place(table)
 
 
 @_command("curate", "tables table output", f"history {_DIMENSION_OPTIONS}")
@@ -350,7 +369,7 @@ def _run(args: Namespace) -> Run:
     return Run(args.checkpoint, args.every)
 
 
-@_command("stream-snapshots", "tables landing table output checkpoint", "history every files-per-batch")
+@_command("stream-snapshots", "tables landing table checkpoint", "output history every files-per-batch")
 def _stream_snapshots(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Collect arriving feed responses into the fact table, with a CSV backup in --output."""
     snapshots, parks = _landed(spark, args, "live_snapshots"), _dimensions(spark, args).parks
@@ -407,6 +426,33 @@ def _stream_changes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return changes.track_status_changes(_landed(spark, args, "raw_polls"), status_log, _run(args))
 
 
+@_command("stream-recent-polls", "landing output checkpoint lateness", "every files-per-batch")
+def _stream_recent_polls(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the first poll per ride and minute within a limit on lateness, and set all others aside."""
+    polls, target = _landed(spark, args, "raw_polls"), watermarked.Target.for_polls(spark, args.output)
+    return watermarked.dedupe_recent_polls(polls, target, timedelta(hours=args.lateness), _run(args))
+
+
+@_command("backfill-late-polls", "output")
+def _backfill_late_polls(spark: SparkSession, args: Namespace) -> Report:
+    """Add the ride-minutes that stream-recent-polls has set aside as late and still lacks."""
+    return watermarked.backfill_late_polls(watermarked.Target.for_polls(spark, args.output))
+
+
+@_command("stream-recent-buckets", "tables landing output checkpoint lateness", "every files-per-batch")
+def _stream_recent_buckets(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the heatmap's quarter-hour sums within a limit on lateness, and set later readings aside."""
+    readings, dimensions = _landed(spark, args, "observations"), _dimensions(spark, args)
+    limited = (watermarked.Target.for_buckets(spark, args.output), timedelta(hours=args.lateness), _run(args))
+    return watermarked.maintain_recent_buckets(readings, dimensions.parks, dimensions.aliases, *limited)
+
+
+@_command("backfill-late-buckets", "output")
+def _backfill_late_buckets(spark: SparkSession, args: Namespace) -> Report:
+    """Add the readings that stream-recent-buckets has set aside to their sums."""
+    return watermarked.backfill_late_buckets(watermarked.Target.for_buckets(spark, args.output))
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands. An option that a subcommand doesn't take reads as None."""
     parser = ArgumentParser(prog="waitlens", description="Jobs and queries over ride wait times.")
