@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ import pytest
 from tests.helpers import frame, rows, values
 from tests.llm.helpers import by_id, documents, prose
 from waitlens.llm import quality_classifier as quality
+from waitlens.llm import toxicity
 from waitlens.llm.labels import targets
 from waitlens.llm.text_statistics import STATISTICS, text_statistics
-from waitlens.llm.toxicity import Training, ftrl_proximal, score_toxicity, train_toxicity
+from waitlens.llm.toxicity import ToxicityModel, Training, ftrl_pass, ftrl_weights, score_toxicity, train_toxicity
 
 
 def _labels(column: str, flags) -> object:
@@ -36,12 +38,13 @@ def test_ftrl_follows_the_published_update_rule():
         shrunk = 0 if abs(z[i]) <= training.l1 else z[i] - math.copysign(training.l1, z[i])
         return -shrunk / ((training.beta + math.sqrt(n[i])) / training.alpha + training.l2)
 
-    for row in np.random.default_rng(0).permutation(200):
+    for row in range(200):
         gradient = 1 / (1 + math.exp(-sum(map(weight, examples[row])))) - labels[row]
         for i in examples[row]:
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha * weight(i)
             n[i] += gradient**2
-    assert ftrl_proximal(examples, labels, 12, training) == pytest.approx([weight(i) for i in range(12)])
+    state = ftrl_pass(np.zeros((2, 12)), examples, labels, np.ones(12), training)
+    assert ftrl_weights(*state, training) == pytest.approx([weight(i) for i in range(12)])
 
 
 def test_toxicity_carries_over_to_unseen_forms_of_an_insult():
@@ -58,7 +61,7 @@ def test_toxicity_is_learnt_from_words_and_from_pairs_of_harmless_words_in_sever
     texts = [f"{prose(n, 24)} {phrases[n % 6].format(n)} {prose(-n, 24)}" for n in range(1, 1201)]
     toxic = [n % 6 < 3 for n in range(1, 1201)]
     docs = documents(*texts, f"{prose(0, 20_000)} snollygoster wet sock", "", None)
-    training = Training(shard_bytes=100_000)
+    training = Training(shards=4)
     model = train_toxicity(docs, _labels("toxic", toxic[:1000]), training=training)
     scores = by_id(score_toxicity(docs, model), "score")
     assert [scores[n] >= 0.5 for n in range(1000, 1201)] == [*toxic[1000:], True]
@@ -69,6 +72,39 @@ def test_toxicity_is_learnt_from_words_and_from_pairs_of_harmless_words_in_sever
     assert again.weights == pytest.approx(model.weights)
 
 
+def test_rare_insults_are_learnt_however_thinly_the_shards_spread_them_and_however_long_the_texts():
+    # Sixty made-up insults, each in ten of the texts.
+    insults = [f"{random.Random(number).getrandbits(40):x}" for number in range(60)]
+    texts = [f"{prose(n, 24)} {insults[n // 5 % 60] * (n % 5 == 0)}" for n in range(3000)]
+    docs, labels = documents(*texts), _labels("toxic", [n % 5 == 0 for n in range(2400)])
+    for shards in (1, 30):
+        model = train_toxicity(docs, labels, training=Training(shards=shards))
+        flagged = values(score_toxicity(docs, model).where("doc_id >= 2400 AND predicted = 1"), "doc_id")
+        assert set(flagged) <= set(range(2400, 3000, 5)) and len(flagged) >= 0.95 * 120
+    padded = train_toxicity(documents(*[text.ljust(3000) for text in texts]), labels, training=Training(shards=30))
+    assert padded.weights.tolist() == model.weights.tolist()
+
+
+def test_a_toxicity_score_sums_the_weights_of_the_texts_distinct_features():
+    def own(text: str, *known: str) -> int:
+        """The one feature of a text that none of the `known` texts has."""
+        [feature] = np.setdiff1d(*[toxicity.hashed_features(pa.array(texts))[0] for texts in ([text], known)])
+        return feature
+
+    weights = {0: -1.0, own("a", ""): 1.0, own("a b", "b a"): 2.0, own("a x b", "a x", "x b"): 4.0}
+    model = ToxicityModel(*map(np.array, zip(*sorted(weights.items()))))
+    margins = {"": -1, "b": -1, "A a!": 0, "a b a b": 2, "a, y b": 4, "a b b": 6, "b y a": 0}
+    scored = by_id(score_toxicity(documents(*margins), model), "score", "predicted")
+    for number, margin in enumerate(margins.values()):
+        assert scored[number] == (pytest.approx(1 / (1 + math.exp(-margin))), margin >= 0)
+
+
+def test_too_many_toxicity_features_are_an_error():
+    docs = documents(*["wet sock", "dry hat"] * 3)
+    with patch.object(toxicity, "MAX_FEATURES", 5), pytest.raises(ValueError, match="too many"):
+        train_toxicity(docs, _labels("toxic", [1, 0] * 3))
+
+
 def test_without_labels_nothing_is_toxic_and_every_text_is_good():
     docs = documents(prose(1), " ", None)
     assert values(score_toxicity(docs, train_toxicity(docs, _labels("toxic", []))), "score") == [0, 0, 0]
@@ -110,3 +146,10 @@ def test_partition_sums_give_the_exact_ridge_fit_which_rejects_unseen_junk():
     assert design.T @ (good[:180] - design @ model.weights) == pytest.approx(0.1 * model.weights, abs=1e-8)
     assert (np.diff(model.probabilities) >= 0).all()
     assert values(quality.keep_good_documents(docs, model), "doc_id") == np.flatnonzero(good).tolist()
+
+    raw = model.features(text_statistics(pa.array(texts))) @ model.weights
+    scores = by_id(quality.score_quality(docs, model), "score")
+    assert scores == pytest.approx(dict(enumerate(np.interp(raw, model.raw_scores, model.probabilities))))
+    best = max(scores.values())
+    at_the_threshold = sorted(number for number, score in scores.items() if score == best)
+    assert values(quality.keep_good_documents(docs, model, best), "doc_id") == at_the_threshold

@@ -160,5 +160,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of `docs`, unchanged, that `score_quality` accepts."""
+    """The rows of `docs`, unchanged, that `score_quality` accepts, a score at the threshold included.
+
+    Null texts and those without words go. Repeated rows stay or go together, whatever their ids. Other columns pass
+    through whatever their names, and an empty table stays empty.
+    """
     return docs.where(tokens.map_texts(model.predict, "double") >= threshold)

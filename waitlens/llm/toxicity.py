@@ -1,12 +1,14 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-Training is FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013). Shards of
-the examples learn side by side, and their weights are averaged.
+Training is FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013). Features are
+chosen once, from the evidence of all shards. In each epoch the shards learn side by side from the same state, and
+what they add to its sums is pooled. The L1 penalty acts on those pooled sums, so an insult that is spread thinly over
+the shards weighs as much as if they were one.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,23 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
-from waitlens.llm.documents import row_key, settle, whole_text
+from waitlens.llm.documents import whole_text
 from waitlens.llm.labels import targets
+from waitlens.scratch import stage
 
 # Word offsets of each kind of feature: single words, adjacent pairs, and pairs that skip a word.
 PATTERNS = ((0,), (0, 1), (0, 2))
 # A word also counts as its first so many bytes, so that what one form of an insult teaches holds for the others.
 STEM_BYTES = (5, 7)
 _BIAS = 0
-_COUNTER_BITS = 25
+# The most features to learn; their state, which is broadcast in each epoch, then takes 100 MB. More are an error.
+MAX_FEATURES = 1 << 22
 
 
 @dataclass(frozen=True)
 class Training:
     """How to train. `alpha` and `beta` set the per-coordinate rates, and `l1` and `l2` the regularisation.
 
-    A feature gets a weight only if about `min_documents` examples of a shard have it. `max_examples` bounds
-    the labelled ids that are used, `shard_bytes` the text in one task, and `max_weights` the model.
+    A feature is learnt if it leans to one label at least as clearly as one that `min_documents` examples of that label
+    have and no others. `max_examples` bounds the labelled ids that are used, and `shards` tasks share them.
     """
 
     alpha: float = 3.0
@@ -41,8 +45,7 @@ class Training:
     epochs: int = 10
     min_documents: int = 3
     max_examples: int = 100_000
-    shard_bytes: int = 40 << 20
-    max_weights: int = 1 << 18
+    shards: int = 8
 
 
 @dataclass(frozen=True)
@@ -72,76 +75,122 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct.astype(np.uint32), np.bincount(distinct >> 32, minlength=len(texts))
 
 
-def _frequent_features(texts: pa.ChunkedArray, min_documents: int) -> list[np.ndarray]:
-    """Each text's features, less those that a table of shared counters proves to be rare."""
-    pieces = [hashed_features(chunk[piece]) for chunk in texts.chunks for piece in tokens.slices(chunk)]
-    examples = [own for features, sizes in pieces for own in np.split(features, np.cumsum(sizes))[:-1]]
-    counters, spare_bits = np.zeros(1 << _COUNTER_BITS, np.uint8), 32 - _COUNTER_BITS
-    for own in examples:
-        counters[own >> spare_bits] = np.minimum(counters[own >> spare_bits], 254) + 1
-    return [own[(counters[own >> spare_bits] >= min_documents) | (own == _BIAS)] for own in examples]
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in tokens.slices(batch["text"], 2 << 20):
+            features, sizes = hashed_features(batch["text"][piece])
+            distinct, which, support = np.unique(features, return_inverse=True, return_counts=True)
+            lead = np.bincount(which, np.repeat(2 * batch["label"][piece].to_numpy() - 1, sizes))
+            yield pa.record_batch({"feature": distinct.astype(np.int64), "support": support, "lead": lead})
+
+
+def _telling_features(examples: DataFrame, min_documents: int) -> np.ndarray:
+    """The bias and the sorted features whose lead for one label passes a sign test.
+
+    All examples of the rarer label vote, and about as many of the other, so that a feature of no consequence leans to
+    neither side however rare toxic texts are.
+    """
+    toxic = F.col("label") >= 0.5
+    sizes = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
+    voters = examples.where(F.pmod(F.xxhash64("order"), F.when(toxic, sizes[0]).otherwise(sizes[1])) < min(sizes))
+    votes = voters.select("text", "label").mapInArrow(_count_votes, "feature bigint, support bigint, lead double")
+    leaning = votes.groupBy("feature").agg((F.sum("lead") ** 2 >= min_documents * F.sum("support")).alias("leans"))
+    telling = stage(leaning.where("leans").select("feature"), "toxicity-features")
+    if telling.count() > MAX_FEATURES:
+        raise ValueError(f"over {MAX_FEATURES} features are too many to broadcast; raise min_documents")
+    return np.union1d(telling.toArrow()["feature"].to_numpy(), [_BIAS]).astype(np.uint32)
+
+
+def _coordinates(texts: pa.Array, known: np.ndarray) -> pa.ListArray:
+    """The places that each text's features have among the sorted `known` ones."""
+    features, sizes = hashed_features(texts)
+    nearest = np.searchsorted(known, features).clip(max=len(known) - 1)
+    found = known[nearest] == features
+    return tokens.as_lists(nearest[found], np.bincount(tokens.owners_of(sizes)[found], minlength=len(texts)))
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def ftrl_proximal(examples: list[np.ndarray], labels: np.ndarray, size: int, training: Training) -> np.ndarray:
-    """The `size` weights learnt from examples, each of which lists the coordinates where it is 1."""
-    z, root = np.zeros(size), np.zeros(size)
-
-    def weights(z: np.ndarray, root: np.ndarray) -> np.ndarray:
-        return (z.clip(-training.l1, training.l1) - z) / ((training.beta + root) / training.alpha + training.l2)
+def ftrl_weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
+    """The weights that follow from FTRL's sums of gradients `z` and of their squares `n`."""
+    return (z.clip(-training.l1, training.l1) - z) / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
-    shuffle = np.random.default_rng(0)
-    for _ in range(training.epochs):
-        for example in shuffle.permutation(len(examples)):
-            active = examples[example].astype(np.intp)
-            old_z, old_root = z[active], root[active]
-            current = weights(old_z, old_root)
-            gradient = _sigmoid(current.sum()) - labels[example]
-            root[active] = new_root = np.sqrt(old_root * old_root + gradient * gradient)
-            z[active] = old_z + gradient - (new_root - old_root) / training.alpha * current
-    return weights(z, root)
 
+def ftrl_pass(
+    state: np.ndarray, examples: list[np.ndarray], labels: np.ndarray, echoes: np.ndarray, training: Training
+) -> np.ndarray:
+    """What one pass adds to the rows z and n of `state`. Each example lists the coordinates where it is 1.
 
-def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
-    """The non-zero weights that one shard learns. They don't depend on the order in which its rows arrive."""
-    examples = _frequent_features(shard["text"], training.min_documents)
-    features = tokens.sorted_distinct(np.concatenate(examples))
-    order = np.argsort(shard["order"].to_numpy())
-    examples = [np.searchsorted(features, examples[row]).astype(np.int32) for row in order]
-    weights = ftrl_proximal(examples, shard["label"].to_numpy()[order], len(features), training)
-    return pa.table({"feature": features[weights != 0].astype(np.int64), "weight": weights[weights != 0]})
+    Shards that all correct the same error would together overshoot. So a pass goes on as if each of its steps were
+    taken by as many shards as the coordinate's `echoes`, and reports only its own part.
+    """
+    z, n = updated = state.copy()
+    for active, label in zip(examples, labels):
+        old_z, old_n, echo = z[active], n[active], echoes[active]
+        current = ftrl_weights(old_z, old_n, training)
+        gradient = _sigmoid(current.sum()) - label
+        n[active] = new_n = old_n + echo * gradient**2
+        z[active] = old_z + echo * gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / training.alpha * current
+    return (updated - state) / echoes
+
+
+def _after_epoch(
+    examples: DataFrame, state: np.ndarray, echoes: np.ndarray, epoch: int, training: Training
+) -> np.ndarray:
+    """The state after every shard has made a pass. It doesn't depend on the order in which rows arrive."""
+    shared = examples.sparkSession.sparkContext.broadcast((state, echoes))
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("order").take(np.random.default_rng(epoch).permutation(len(shard)))
+        active, (start, echo) = [own.values.to_numpy() for own in shard["active"]], shared.value
+        # Sums of multiples of 2^-24 are exact, in whatever order they are added.
+        z, n = np.round(ftrl_pass(start, active, shard["label"].to_numpy(), echo, training) * 2**24) / 2**24
+        changed = np.flatnonzero((z != 0) | (n != 0))
+        return pa.table({"coordinate": changed, "z": z[changed], "n": n[changed]})
+
+    shards = examples.groupBy(F.pmod("order", training.shards))
+    pooled = shards.applyInArrow(learn, "coordinate bigint, z double, n double").groupBy("coordinate").sum("z", "n")
+    changed, *added = (column.to_numpy() for column in pooled.toArrow().columns)
+    shared.unpersist()
+    state = state.copy()
+    state[:, changed] += added
+    return state
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, column: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the texts of the documents that `labels` marks 0 or 1 in `column`.
+    """Learn from the texts of the documents that `labels` marks 0 or 1 in `column`. No learnt weight is dropped.
 
     Of more than `training.max_examples` labelled ids, those with the lowest hashes are used. A repeated row
     counts once, and conflicting labels count as their mean.
     """
     sample = targets(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id").distinct()
-    examples = settle(texts.select("text", "label", F.xxhash64(row_key()).alias("order")), "toxicity-examples")
-    shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / training.shard_bytes)
-    learnt = examples.groupBy(F.pmod("order", shards)).applyInArrow(
-        lambda shard: _train_shard(shard, training), "feature bigint, weight double"
-    )
-    averaged = learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-    model = averaged.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow().sort_by("feature")
-    return ToxicityModel(model["feature"].to_numpy().astype(np.uint32), model["weight"].to_numpy())
+    order = F.xxhash64(F.col("doc_id").cast("long"), F.rtrim("text")).alias("order")
+    texts = stage(texts.select("text", "label", order), "toxicity-texts")
+    features = _telling_features(texts, training.min_documents)
+    known = docs.sparkSession.sparkContext.broadcast(features)
+    active = tokens.map_texts(lambda batch: _coordinates(batch, known.value), "array<bigint>")
+    examples = stage(texts.select(active.alias("active"), "label", "order"), "toxicity-examples")
+
+    supports = examples.select(F.explode("active").alias("coordinate")).groupBy("coordinate").count().toArrow()
+    echoes, state = np.ones(len(features)), np.zeros((2, len(features)))
+    echoes[supports["coordinate"].to_numpy()] = supports["count"].to_numpy().clip(max=training.shards)
+    for epoch in range(training.epochs if len(supports) else 0):
+        state = _after_epoch(examples, state, echoes, epoch, training)
+    weights = ftrl_weights(*state, training)
+    return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
 def _probabilities(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> pa.Array:
     if not len(known):
         return pa.array(np.zeros(len(texts)))
-    features, sizes = hashed_features(texts)
-    nearest = np.searchsorted(known, features).clip(max=len(known) - 1)
-    terms = np.where(known[nearest] == features, weights[nearest], 0.0)
-    return pa.array(_sigmoid(np.bincount(tokens.owners_of(sizes), terms, len(texts))))
+    active = _coordinates(texts, known)
+    owners = tokens.owners_of(active.value_lengths().to_numpy())
+    return pa.array(_sigmoid(np.bincount(owners, weights[active.values.to_numpy()], len(texts))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
