@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.helpers import evaluate, frame, rows
@@ -95,3 +96,31 @@ def test_documents_far_from_their_language_go_unless_too_short_to_tell(reference
     docs = frame("doc_id string, text string, lang string", *[(name, *case[:2]) for name, case in cases.items()])
     judged = by_id(apply_quality_rules(docs, references), "base_failed", "kept")
     assert judged == {name: (False, case[2]) for name, case in cases.items()}
+
+
+def test_distances_match_counting_each_character_and_word(references):
+    def distance(left: list[int], right: list[int]) -> float:
+        pairs = [(own / sum(left), other / sum(right)) for own, other in zip(left, right, strict=True)]
+        return math.sqrt(sum(share * math.log2(2 * share / sum(pair)) for pair in pairs for share in pair if share) / 2)
+
+    kinds = [r"[\p{Ll}\p{Lo}\p{M}]", r"[ \t-\r]", r"\p{Lu}", r"\p{N}", "[.,;:]", "[!?]", "[#*$%&|<>]"]
+    draw, english = random.Random(0), references.languages.where("lang = 'en'").first()
+    oddities = ["É", "語", "½7", "?!", "\n", "😀", "$"]
+    texts = [prose(n).replace(draw.choice("aeo ."), draw.choice(oddities)) for n in range(40)]
+    found = by_id(apply_quality_rules(documents(*texts), references), "class_distance", "word_distance")
+    for number, text in enumerate(texts):
+        classes = [len(regex.findall(kind, text)) for kind in kinds]
+        words = list(map(text.split().count, english.common_words))
+        expected = (
+            distance([*classes, len(text) - sum(classes)], english.usual_classes),
+            distance([*words, len(text.split()) - sum(words)], english.usual_words),
+        )
+        assert found[number] == pytest.approx(expected)
+
+
+def test_every_one_of_very_many_languages_has_its_reference():
+    corpus = frame(DOCUMENT, *[(n, prose(0), f"lang-{n}", "web") for n in range(1200)])
+    junk = corpus.withColumn("text", F.lit(_mirrored(prose(1, 240))))
+    assert set(rows(apply_quality_rules(junk, build_references(corpus, min_words=100)), "base_failed", "kept")) == {
+        (False, False)
+    }

@@ -16,7 +16,6 @@ from waitlens.scratch import stage
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
-MAX_LANGUAGES = 1000
 
 # Common words are mostly this short. Longer ones are first counted together, in this many hash buckets per language.
 _SHORT_WORD = 4
@@ -36,7 +35,7 @@ _CLASS_COUNT = len(_RARE_CLASSES) + 3
 class References:
     """What usual text looks like.
 
-    `languages` has at most `MAX_LANGUAGES` rows: `lang`, its `usual_classes` shares, its `common_words`, and
+    `languages` has a row per language: `lang`, its `usual_classes` shares, its `common_words`, and
     their `usual_words` counts followed by that of all other words. `pooled_classes` covers all languages.
     """
 
@@ -103,7 +102,6 @@ def _common_words(texts: DataFrame, how_many: int, min_words: int) -> DataFrame:
     words = words.withColumn("bucket", bucket)
     rough = stage(words.groupBy("lang", "bucket", F.expr("if(bucket < 0, word, '') AS word")).count(), "word-counts")
     large = rough.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
-    large = large.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
 
     short = stage(_commonest(rough.where("bucket < 0"), how_many), "short-words")
     bars = large.join(short.where(F.col("rank") == how_many).selectExpr("lang", "count AS bar"), "lang", "left")
@@ -119,7 +117,7 @@ def build_references(docs: DataFrame, common_words: int = 12, min_words: int = 2
 
     The classes are medians over documents, so junk in the corpus doesn't become part of the reference.
     A common word consists of letters; ties go to the first in code point order. A language needs `min_words`
-    words and a place among the `MAX_LANGUAGES` largest to get a reference of its own.
+    words to get a reference of its own, however many languages there are.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     counted = _with_class_counts(texts).select("lang", "classes", F.length("text").alias("length"))
@@ -223,7 +221,7 @@ def _with_word_counts(rows: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
-    """Measure each document and decide whether it is `kept`. Nothing is shuffled. The added columns are:
+    """Measure each document and decide whether it is `kept`. The added columns are:
 
     - `n_words`, the runs between ASCII white space, and `word_chars`, the code points in them;
     - `n_symbols`, the characters of `#*$%&|<>`, and `n_dup_lines`, the lines with a word that equal an earlier one;
@@ -235,13 +233,13 @@ def apply_quality_rules(docs: DataFrame, references: References, limits: Limits
     An empty or null text has zero counts and null distances, and fails. If `lang` is null or has no reference,
     characters are compared with those of all languages and `word_distance` is null. Every row is judged on its
     own and on its whole text, also if it is repeated or has no id. Input columns with the results' names are
-    replaced, and an empty table stays empty.
+    replaced, and an empty table stays empty. Nothing is shuffled unless the references are too large to broadcast.
     """
     rows = tuck(docs, lang=F.col("lang").cast("string"), text=whole_text())
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(string.whitespace)) != "")
     rows = compute_once(rows, words=words_of(F.col("text")), lines=lines)
     rows = _with_class_counts(_with_repeat_words(rows))
-    rows = _with_word_counts(rows.join(F.broadcast(references.languages), "lang", "left"))
+    rows = _with_word_counts(rows.join(references.languages, "lang", "left"))
     usual_classes = F.ifnull("usual_classes", F.lit(references.pooled_classes))
     rows = compute_once(
         rows.withColumn("word_chars", F.col("word_chars").cast("long")),
