@@ -9,6 +9,7 @@ from functools import cache
 from hashlib import sha256
 from itertools import accumulate, combinations
 
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -136,3 +137,55 @@ def alignment_summaries(texts: dict[int, str | None]) -> dict[int, tuple]:
         )
         for doc_id, (a_ids, _, b_ids, _, links, groups) in aligned.items()
     }
+
+
+def leaked_words(text: list[str], item: list[str], types: dict[str, int]) -> int:
+    """How many words of an item a text holds, if that makes a leak, from trying every offset. Slots have `types`."""
+    size, matched = min(len(item), 8), set()
+    for shift in range(-len(item), len(text)):
+        verbatim, covered = set(), set()
+        changed = []
+        for at in range(max(-shift, 0), min(len(item), len(text) - shift) - size + 1):
+            pairs = list(zip(item[at : at + size], text[at + shift :]))
+            if all(types.get(old, old) == types.get(new, new) for old, new in pairs):
+                covered.update(range(at, at + size))
+                changed += [(old, new) for old, new in pairs if old in types]
+            if all(old == new for old, new in pairs):
+                verbatim.update(range(at, at + size))
+        consistent = len({old for old, _ in changed}) >= 0.8 * len(set(changed))
+        matched |= covered if consistent and sum(item[at] not in types for at in covered) >= 3 else verbatim
+    return len(matched) if len(matched) >= 13 or len(matched) / len(item) >= 0.8 else 0
+
+
+def without_boilerplate(texts: list[str | None]) -> list[str | None]:
+    """The texts without their recurring lines, from a template tree that is built leaf by leaf."""
+    leaves = defaultdict(list)
+    for text in set(filter(None, texts)):
+        for number, line in enumerate(text.split("\n")):
+            masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in split(line)]
+            if masked:
+                pattern = masked if 2 * masked.count("<*>") <= len(masked) else split(line)
+                leaves[len(masked), *masked[:2]].append((text, number, pattern))
+
+    places, wordings = defaultdict(set), defaultdict(lambda: defaultdict(set))
+    for (length, *_), lines in leaves.items():
+        if len({text for text, *_ in lines}) < (3 if length < 5 else 2):
+            continue
+        votes = Counter(choice for *_, pattern in lines for choice in enumerate(pattern))
+        for text, number, pattern in lines:
+            supports = [votes[choice] for choice in enumerate(pattern)]
+            needed = sorted(supports, reverse=True)[min(length, max(math.ceil(length * 0.7), 5)) - 1]
+            template = tuple(token if support >= needed else "<*>" for token, support in zip(pattern, supports))
+            varying = [token for token, kept in zip(pattern, template) if token != kept]
+            places[template].add((text, number))
+            wordings[template][tuple(token for token in varying if not regex.match(r"\P{L}*\p{Lu}", token))].add(text)
+
+    def recurs(template: tuple) -> bool:
+        holders = wordings[template].values()
+        return len(set().union(*holders)) >= 3 or (len(template) >= 5 and max(map(len, holders)) >= 2)
+
+    dropped = set().union(*[places[template] for template in filter(recurs, places)])
+    return [
+        text and "\n".join(line for number, line in enumerate(text.split("\n")) if (text, number) not in dropped)
+        for text in texts
+    ]

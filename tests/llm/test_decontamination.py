@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.helpers import frame, rows, values
+from tests.llm.brute_force import leaked_words
 from tests.llm.helpers import DOCUMENT, by_id, documents, prose
-from waitlens.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from waitlens.llm.decontamination import audit_benchmark, drop_contaminated, find_leaks, flag_contaminated, window_hits
 
 _QUESTION = "{} walks {} every morning while {} rests at home, and later {} gives the map to {} before {} leaves town"
 _ITEM = _QUESTION.format("Alice", "3 km", "Bob", "Alice", "Bob", "Alice")
@@ -34,7 +37,7 @@ def test_consistent_changes_of_names_numbers_and_units_are_caught():
 def test_units_must_measure_the_same_quantity_and_bare_figures_prove_nothing():
     item = "the rope measures {} when fully stretched"
     figures = " ".join(map(str, range(20)))
-    docs = documents(item.format("9 feet"), item.format("9 hours"), figures[::-1], figures, "so it is")
+    docs = documents(item.format("9 feet"), item.format("9 hours"), figures[::-1], figures, "and so it is")
     leaks = find_leaks(docs, _benchmark(item.format("2 meters"), figures, "so it is", None, ""))
     assert rows(leaks, "doc_id", "item_id", "coverage") == [(0, 0, 1.0), (3, 1, 1.0)]
 
@@ -69,3 +72,71 @@ def test_long_runs_of_figures_count_within_a_question_but_not_in_a_table():
     docs = documents(*[f"see here {form.format(new)} and so on" for form in forms], new)
     leaks = find_leaks(docs, _benchmark(*[form.format(old) for form in forms]))
     assert rows(leaks, "doc_id", "item_id", "coverage", "first_word") == [(0, 0, 1.0, 2), (1, 1, 1.0, 2)]
+
+
+def test_spelled_numbers_and_all_forms_of_units_are_single_slots():
+    question = "Alice runs {} in {} and Bob then drives on at {} all day. Who is faster?"
+    changes = [
+        ("700 m", "forty minutes", "60 mph"),
+        ("700m", "twenty-five seconds", "90 km/h"),
+        ("two hundred and thirteen feet", "1 second", "nineteen miles per hour"),
+        ("3 million millimetres", "one thousand ninety nine h", "5 m/s"),
+    ]
+    docs = documents(*[question.format(*values) for values in changes], question.format("700 g", "forty kg", "m m"))
+    leaks = find_leaks(docs, _benchmark(question.format("5 km", "30 minutes", "12 knots")))
+    assert rows(leaks, "doc_id", "coverage", "reparameterised") == [(n, 1.0, True) for n in range(len(changes))]
+
+
+def test_an_instruction_that_all_items_share_is_no_leak_and_multiplies_no_rows():
+    instruction = "Read the following passage with care and then answer the question about it in one short sentence."
+    questions = [prose(n, 48) for n in range(300)]
+    sums = [f"{instruction} How much is {n} plus {n + 7} if you add them up?" for n in range(100)]
+    benchmark = _benchmark(*[f"{instruction} {question}" for question in questions], *sums)
+    quoting = [f"{prose(1000 + n, 24)} {instruction} zzz {prose(2000 + n, 24)}" for n in range(300)]
+    assert window_hits(documents(*quoting), benchmark).isEmpty()
+    leaks = find_leaks(documents(f"{instruction} {questions[7]}", questions[8], *quoting), benchmark)
+    assert rows(leaks, "doc_id", "item_id", "matched_words") == [(0, 7, 65), (1, 8, 48)]
+
+
+def test_an_item_without_a_distinctive_window_is_found_when_it_is_copied_whole():
+    longer = [f"{_ITEM} {prose(n, 24)}" for n in range(9)]
+    changed = _QUESTION.format("Ann", "4 km", "Ben", "Ann", "Ben", "Ann")
+    docs = documents(f"see {_ITEM.lower()} zzz", f"see {changed} zzz", " ".join(_ITEM.split()[:15]))
+    assert rows(find_leaks(docs, _benchmark(_ITEM, *longer)), "doc_id", "item_id") == [(0, 0), (1, 0)]
+    assert values(audit_benchmark(_benchmark(_ITEM, *longer)), "search") == [*["in_part"] * 9, "nearly_whole"]
+
+
+def test_short_items_are_found_word_for_word_and_reported(caplog):
+    benchmark = _benchmark("Who wrote Moby Dick?", "Yes indeed", "?", None)
+    docs = documents("Quiz: who wrote Moby Dick? Guess.", "Who wrote Jane Eyre?", "yes, indeed!", "Yes indeed it is")
+    assert rows(find_leaks(docs, benchmark), "doc_id", "item_id") == [(0, 0), (2, 1)]
+    assert "1 benchmark items are so short" in caplog.text
+    searches = [(0, 4, "verbatim"), (1, 2, "whole_text"), (2, 0, "never"), (3, 0, "never")]
+    assert rows(audit_benchmark(benchmark)) == searches
+
+
+def test_leaks_match_laying_every_item_over_every_text():
+    draw = random.Random(5)
+    kinds = [["3", "14", "15", "92"], ["Ada", "Bo", "Cy", "Di"], ["miles", "feet", "yards"]]
+    kind_of = {word: kind for kind in kinds for word in kind}
+    vocabulary = [*kind_of, *[f"word{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]]
+    items = [draw.choices(vocabulary, k=draw.randint(5, 30)) for _ in range(25)]
+    texts = []
+    for _ in range(150):
+        consistent = {word: draw.choice(kind) for word, kind in kind_of.items() if draw.random() < 0.5}
+        copy = [consistent.get(word, word) for word in draw.choice(items)[draw.choice([0, 0, 3]) :]]
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(copy))
+            others = ["other"] * draw.randint(1, 2)
+            copy[at : at + 1] = [draw.choice(kind_of[copy[at]])] if copy[at] in kind_of else others
+        texts.append(["before", *copy, "behind"])
+    types = {word: kinds.index(kind) for word, kind in kind_of.items()}
+    expected = [
+        (doc_id, item_id, matched)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (matched := leaked_words(text, item, types))
+    ]
+    leaks = find_leaks(documents(*map(" ".join, texts)), _benchmark(*map(" ".join, items)))
+    assert rows(leaks, "doc_id", "item_id", "matched_words") == expected
+    assert 30 < len(expected) < 120

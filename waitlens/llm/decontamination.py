@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
 from waitlens.llm.documents import row_key, tuck, untuck, whole_text
 from waitlens.llm.placeholders import Templates, canonicalise
+from waitlens.reports import log
 from waitlens.scratch import stage
 
 # The screen that keeps most corpus windows out of the join has this many bits (16 MB), whatever the benchmark.
@@ -28,8 +29,13 @@ _WINDOWS = (
 class LeakRule:
     """When a document counts as holding an item.
 
-    Matching windows of `window` words must cover `enough_words` of the item's words, or `enough_share` of
-    them. An item under `window` words is one window, and one under `min_words` is too short to be evidence.
+    Matching windows of `window` words must cover `enough_share` of the item's words, or distinctive windows must
+    cover `enough_words`. A window is distinctive if at most `max_items` different items have it, so an instruction
+    that opens every item is no evidence by itself.
+
+    An item under `window` words is one window. Under `min_template_words` it must match word for word, and under
+    `min_words`, where any text might have it by chance, it must be the document's whole text.
+
     A template match needs `min_consistency`: the item's distinct slot values over the distinct replacements
     made for them. That is 1 if whatever is the same in the item is also the same in the document. It also
     needs `min_literals` matching words that aren't placeholders, or any table of figures would match any other.
@@ -37,9 +43,11 @@ class LeakRule:
     """
 
     window: int = 8
-    min_words: int = 5
+    min_words: int = 4
+    min_template_words: int = 5
     enough_words: int = 13
     enough_share: float = 0.8
+    max_items: int = 5
     min_consistency: float = 0.8
     min_literals: int = 3
 
@@ -65,7 +73,9 @@ def _template_windows(templates: Templates, owners: np.ndarray, length: int) ->
     return np.concatenate(all_firsts), np.concatenate(all_windows)
 
 
-def _cut_windows(batch: pa.RecordBatch, lengths: Sequence[int], screen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _cut_windows(
+    batch: pa.RecordBatch, lengths: Sequence[int], rule: LeakRule, screen: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     """The windows of some texts, word for word and as templates with the values of their `slots`.
 
     `literals` has the places in the text of a window's words that are no numbers, names or units.
@@ -76,8 +86,13 @@ def _cut_windows(batch: pa.RecordBatch, lengths: Sequence[int], screen: np.ndarr
         for length in lengths:
             if verbatim:
                 firsts, windows = tokens.ngrams(templates.values, owners, range(length))
-            else:
+            elif length >= rule.min_template_words:
                 firsts, windows = _template_windows(templates, owners, length)
+            else:
+                continue
+            if length < rule.min_words:
+                whole = templates.per_text[owners[firsts]] == length
+                firsts, windows = firsts[whole], windows[whole]
             if screen is not None:
                 bit = windows & (_SCREEN_BITS - 1)
                 passed = np.flatnonzero(screen[(bit >> 6).view(np.int64)] >> (bit & 63) & 1)
@@ -99,21 +114,61 @@ def _cut_windows(batch: pa.RecordBatch, lengths: Sequence[int], screen: np.ndarr
             yield pa.record_batch(columns).filter(verbatim | (n_slots > 0))
 
 
-def _windows(docs: DataFrame, lengths: Sequence[int], screen: Broadcast | None = None) -> DataFrame:
+def _windows(docs: DataFrame, lengths: Sequence[int], rule: LeakRule, screen: Broadcast | None = None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in tokens.slices(batch["text"]):
-                yield from _cut_windows(batch[piece], lengths, screen and screen.value)
+                yield from _cut_windows(batch[piece], lengths, rule, screen and screen.value)
 
     return docs.select(row_key().alias("key"), whole_text().alias("text")).mapInArrow(cut, _WINDOWS)
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+
+
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    windows = _windows(items, range(rule.min_words, rule.window + 1))
-    return windows.where(F.col("length") == F.least("n_words", F.lit(rule.window))).selectExpr(
+    """The items' windows, with whether each is `distinctive` and whether a match of it `starts` an alignment.
+
+    Distinctive windows do. So does an item's rarest window, once word for word and once as a template, so that an
+    item without distinctive windows is still found when it is copied whole.
+    """
+    windows = _windows(_items(benchmark), range(1, rule.window + 1), rule)
+    windows = windows.where(F.col("length") == F.least("n_words", F.lit(rule.window))).selectExpr(
         "window", "length", "key AS item", "n_words AS item_words", "at AS item_at", "slots AS item_slots", "literals"
     )
+    windows = stage(windows, "item-windows")
+    shared = windows.join(windows.groupBy("window").agg(F.count_distinct("item.text_hash").alias("holders")), "window")
+    # Of equally shared templates, the best lies where the item's own values set it apart.
+    shared = shared.withColumn("holders_of_values", F.min("holders").over(Window.partitionBy("item", "item_at")))
+
+    def is_rarest(kind: str) -> Column:
+        order = [F.expr(kind).desc(), "holders", "holders_of_values", "item_at", "window"]
+        return F.row_number().over(Window.partitionBy("item").orderBy(*order)) == 1
+
+    distinctive = F.col("holders") <= rule.max_items
+    starts = distinctive | is_rarest("size(item_slots) = 0") | is_rarest("size(item_slots) + size(literals) = length")
+    return shared.withColumns({"distinctive": distinctive, "starts": starts}).drop("holders", "holders_of_values")
+
+
+def audit_benchmark(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Each item's `item_id`, `n_words` and how `find_leaks` can find it, as `search`.
+
+    That is `in_part` for most. It is `nearly_whole` without distinctive windows, `verbatim` or `whole_text` for short
+    items (see `LeakRule`), and `never` without words.
+    """
+    windows = _item_windows(benchmark, rule).groupBy(F.col("item").alias("key"))
+    known = windows.agg(F.max("item_words").alias("n_words"), F.bool_or("distinctive").alias("distinctive"))
+    n_words = F.zeroifnull("n_words")
+    search = (
+        F.when(n_words == 0, "never")
+        .when(n_words < rule.min_words, "whole_text")
+        .when(n_words < rule.min_template_words, "verbatim")
+        .when(F.col("distinctive"), "in_part")
+        .otherwise("nearly_whole")
+    )
+    items = _items(benchmark).select(row_key().alias("key")).join(known, "key", "left")
+    return items.select(F.col("key.doc_id").alias("item_id"), n_words.alias("n_words"), search.alias("search"))
 
 
 def _screen(item_windows: DataFrame) -> np.ndarray:
@@ -125,6 +180,24 @@ def _screen(item_windows: DataFrame) -> np.ndarray:
     return screen.view(np.uint64)
 
 
+def window_hits(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The equal windows of documents and items, at the offsets at which a window `starts` an alignment.
+
+    The other windows are looked for only at those offsets. So one that many items and many documents share never
+    gives a row for each two of them.
+    """
+    items = stage(_item_windows(benchmark, rule), "benchmark-windows")
+    lengths = dict(items.groupBy("length").agg(F.count_distinct("item")).collect())
+    if short := sum(count for length, count in lengths.items() if length < rule.min_words):
+        log.warning("%d benchmark items are so short that only a whole text can match; see audit_benchmark", short)
+    screen = docs.sparkSession.sparkContext.broadcast(_screen(items))
+    found = stage(_windows(docs, sorted(lengths), rule, screen).drop("literals"), "corpus-windows")
+    first_hits = found.join(items.where("starts"), ["window", "length"])
+    offsets = first_hits.selectExpr("key", "item", "at - item_at AS shift").distinct()
+    expected = offsets.join(items.where("NOT starts"), "item").withColumn("at", F.expr("shift + item_at")).drop("shift")
+    return first_hits.unionByName(expected.join(found, ["key", "at", "window", "length"]))
+
+
 def _gathered(values: Column | str) -> Column:
     """The distinct elements of a group's arrays."""
     return F.array_distinct(F.flatten(F.collect_list(values)))
@@ -137,6 +210,7 @@ def _alignments(hits: DataFrame, rule: LeakRule) -> DataFrame:
     aligned = hits.groupBy("key", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         _gathered(item_words).alias("covered"),
         _gathered(F.when(F.size("slots") == 0, item_words)).alias("verbatim"),
+        _gathered(F.when(F.col("distinctive"), item_words)).alias("evidence"),
         F.try_divide(F.size(_gathered("item_slots")), F.size(_gathered(replacements))).alias("consistency"),
         F.size(_gathered("literals")).alias("n_literals"),
     )
@@ -155,28 +229,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Repeated documents and repeated items count once. Null ids are passed on; empty and null texts match nothing.
     Texts of any length are searched whole, and if either table is empty there are no leaks.
     """
-    items = stage(_item_windows(benchmark, rule), "benchmark-windows")
-    lengths = sorted(row.length for row in items.select("length").distinct().collect())
-    screen = docs.sparkSession.sparkContext.broadcast(_screen(items))
-    hits = _windows(docs, lengths, screen).drop("literals").join(items, ["window", "length"])
-    pairs = _alignments(hits, rule).groupBy("key", "item", "item_words")
+    pairs = _alignments(window_hits(docs, benchmark, rule), rule).groupBy("key", "item", "item_words")
     matches = pairs.agg(
         F.size(_gathered("covered")).cast("long").alias("matched_words"),
         F.size(_gathered("verbatim")).alias("verbatim_words"),
+        F.size(_gathered(F.array_intersect("evidence", "covered"))).alias("distinctive_words"),
         F.min(F.col("shift") + F.array_min("covered")).alias("first_word"),
         F.max(F.col("shift") + F.array_max("covered")).alias("last_word"),
-    ).selectExpr(
+    ).withColumn("coverage", F.expr("matched_words / item_words"))
+    enough = (F.col("distinctive_words") >= rule.enough_words) | (F.col("coverage") >= rule.enough_share)
+    leaks = matches.where(enough).selectExpr(
         "key",
         "key.doc_id AS doc_id",
         "item.doc_id AS item_id",
         "matched_words",
-        "matched_words / item_words AS coverage",
+        "coverage",
         "matched_words > verbatim_words AS reparameterised",
         "first_word",
         "last_word",
     )
-    enough = (F.col("matched_words") >= rule.enough_words) | (F.col("coverage") >= rule.enough_share)
-    return stage(matches.where(enough), "leaks")
+    return stage(leaks, "leaks")
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -199,5 +271,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, that hold none of the `leaks` from `find_leaks`."""
+    """The rows of `docs`, unchanged, that hold none of the `leaks` from `find_leaks`.
+
+    Empty and null texts stay. Repeated rows stay or go together, and rows with a null or reused id each go by their
+    own text. Other columns pass through whatever their names, and an empty table stays empty.
+    """
     return untuck(tuck(docs, key=row_key()).join(leaks.select("key"), "key", "left_anti"))

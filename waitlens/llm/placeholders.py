@@ -6,25 +6,50 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from waitlens.llm import tokens
 
-_LITERAL, _NUMBER, _NAME = range(3)
+# The types of a template's words, followed by the parts that only the reading of numbers and units tells apart.
+_LITERAL, _NUMBER, _NAME, _LENGTH, _MASS, _TIME, _VOLUME, _MONEY, _SPEED, _AREA, _HEAT, _ENERGY, _DATA = range(13)
+_ONES, _TEENS, _TENS, _SCALE, _AND, _PER = range(13, 19)
 
 # English words that often open a sentence, so that their capital doesn't make them names.
 _OPENERS = (
-    "a after an and at each find for he how if in it of on she that the then there they this to what when where "
+    "a after an at each find for he how if in it of on she that the then there they this to what when where "
     "which who why"
 )
-_NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve twenty hundred thousand million"
-# Common units, one entry per quantity: length, mass, time, volume and money.
-_UNITS = (
-    "mm cm km meter meters metre metres kilometers kilometres inch inches foot feet yard yards mile miles",
-    "mg kg gram grams kilogram kilograms ton tons ounce ounces lb lbs pound pounds",
-    "seconds minute minutes hour hours day days week weeks month months year years",
-    "ml liter liters litre litres cup cups gallon gallons",
-    "cent cents dollar dollars euro euros yen",
-)
+# The words that English numbers and rates are spelled with.
+_NUMBER_WORDS = {
+    _ONES: "one two three four five six seven eight nine",
+    _TEENS: "zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen",
+    _TENS: "twenty thirty forty fifty sixty seventy eighty ninety",
+    _SCALE: "dozen hundred thousand million billion trillion",
+    _AND: "and",
+    _PER: "per",
+}
+# Per quantity, the names of its units, which also take a plural s, and their symbols.
+_UNITS = {
+    _LENGTH: ("meter metre inch inches foot feet yard mile", "nm mm cm dm m km ft yd mi"),
+    _MASS: ("gram gramme ton tonne ounce pound", "mg g kg t oz lb lbs"),
+    _TIME: ("second minute hour day week month year decade", "ms s sec secs min mins h hr hrs yr yrs"),
+    _VOLUME: ("liter litre teaspoon tablespoon cup pint quart gallon", "ml cl dl l tsp tbsp pt qt gal"),
+    _MONEY: ("cent dollar euro yen yuan rupee peso franc pence", "usd eur gbp jpy"),
+    _SPEED: ("knot", "mph kph kmh"),
+    _AREA: ("acre hectare", "ha sqft sqm"),
+    _HEAT: ("celsius fahrenheit kelvin", "c f k"),
+    _ENERGY: ("joule calorie watt", "j kj cal kcal w kw mw wh kwh"),
+    _DATA: ("bit byte", "kb mb gb tb"),
+}
+# Any unit's name may follow one of these.
+_PREFIXES = ("", "micro", "milli", "centi", "deci", "kilo", "mega", "giga", "tera")
+
+_UNIT_NAMES = {
+    quantity: " ".join(prefix + name + plural for prefix in _PREFIXES for name in names.split() for plural in ("", "s"))
+    for quantity, (names, _) in _UNITS.items()
+}
+_UNIT_SYMBOLS = {quantity: symbols for quantity, (_, symbols) in _UNITS.items()}
+_GLUED_SYMBOL = rf"(?i)(\d)({'|'.join(' '.join(_UNIT_SYMBOLS.values()).split())})\b"
 
 
 @dataclass(frozen=True)
@@ -40,24 +65,68 @@ class Templates:
         return np.where(self.types == _LITERAL, self.values, self.types)
 
 
-def _listed_words() -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words whose type is known, and those types."""
-    listed = tokens.plain_words(pa.array([_OPENERS, _NUMBER_WORDS, *_UNITS]))
-    types = np.repeat([_LITERAL, _NUMBER, *range(_NAME + 1, _NAME + 1 + len(_UNITS))], listed.per_text)
-    hashes = listed.hashes()
-    return np.sort(hashes), types[np.argsort(hashes)]
+@dataclass(frozen=True)
+class _Lexicon:
+    """The hashes of some words, and the type of each."""
+
+    hashes: pa.Array
+    types: np.ndarray
+
+    @classmethod
+    def of(cls, words_by_type: dict[int, str]) -> _Lexicon:
+        listed = tokens.plain_words(pa.array(words_by_type.values()))
+        return cls(pa.array(listed.hashes()), np.repeat(list(words_by_type), listed.per_text).astype(np.uint8))
+
+    def look_up(self, values: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        places = pc.index_in(values, value_set=self.hashes).fill_null(-1).to_numpy()
+        return np.where(places < 0, otherwise, self.types[places])
+
+
+_WORDS = _Lexicon.of({_LITERAL: _OPENERS, **_NUMBER_WORDS, **_UNIT_NAMES})
+_SYMBOLS = _Lexicon.of(_UNIT_SYMBOLS)
+
+
+def _neighbours(types: np.ndarray, owners: np.ndarray, step: int) -> np.ndarray:
+    """The type of the word `step` places on in the same text, or else a literal's."""
+    theirs = np.where(np.roll(owners, -step) == owners, np.roll(types, -step), _LITERAL)
+    theirs[slice(-step, None) if step > 0 else slice(-step)] = _LITERAL
+    return theirs
+
+
+def _read_compounds(types: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' final types, and which words continue the slot before them: "two hundred and five", "km per hour"."""
+    before, after = _neighbours(types, owners, -1), _neighbours(types, owners, 1)
+    small, linking = [_ONES, _TEENS, _TENS], (types == _AND) & (before == _SCALE)
+    linking = (linking & np.isin(after, small)) | ((types == _PER) & (before == _LENGTH) & (after == _TIME))
+    continues = linking | np.roll(linking, 1)
+    continues |= (before == _TENS) & (types == _ONES)
+    continues |= (before == _SCALE) & np.isin(types, small)
+    continues |= (types == _SCALE) & np.isin(before, [_NUMBER, _SCALE, *small])
+    continues |= (before == _LENGTH) & (types == _TIME)
+    final = np.where(types < _ONES, types, np.where(types < _AND, _NUMBER, _LITERAL))
+    return np.where((types == _LENGTH) & np.roll(continues, -1), _SPEED, final), continues
 
 
 def canonicalise(texts: pa.Array) -> Templates:
-    """Type each word: a number starts with a digit or is spelled out, a unit is listed, and a name is capitalised."""
+    """Type each word: a number starts with a digit or is spelled out, a unit is listed, and a name is capitalised.
+
+    A number or a speed that takes several words is one word here. A symbol, such as `m`, is a unit only after a
+    number, to which it may be glued, or as the second part of a speed.
+    """
+    texts = pc.replace_substring_regex(texts, _GLUED_SYMBOL, r"\1 \2")
     written, lowered = tokens.split_words(texts, tokens.alphanumeric), tokens.plain_words(texts)
-    values, first_byte = lowered.hashes(), written.data[written.starts]
+    values, owners, first_byte = lowered.hashes(), tokens.owners_of(lowered.per_text), written.data[written.starts]
     width = 1 + (first_byte >= 0xC0).astype(np.intp) + (first_byte >= 0xE0)
-    types = np.zeros(len(values), np.uint64)
+    types = np.zeros(len(values), np.uint8)
     types[written.load(written.starts, width) != lowered.load(lowered.starts, width)] = _NAME
     types[tokens.is_digit(first_byte)] = _NUMBER
-    known, known_types = _listed_words()
-    nearest = np.searchsorted(known, values).clip(max=len(known) - 1)
-    listed = known[nearest] == values
-    types[listed] = known_types[nearest[listed]]
-    return Templates(values, types, lowered.per_text)
+    types = _WORDS.look_up(values, types)
+    for leading in ([_NUMBER, _ONES, _TEENS, _TENS, _SCALE], [_LENGTH]):
+        led = np.flatnonzero(np.isin(_neighbours(types, owners, -1), leading))
+        types[led] = _SYMBOLS.look_up(values[led], types[led])
+
+    types, continues = _read_compounds(types, owners)
+    firsts, later = np.flatnonzero(~continues), np.flatnonzero(continues)
+    slots, merged = np.searchsorted(firsts, later) - 1, values[firsts]
+    np.add.at(merged, slots, tokens.scramble(values[later] + (later - firsts[slots]).view(np.uint64)))
+    return Templates(merged, types[firsts].astype(np.uint64), np.bincount(owners[firsts], minlength=len(texts)))
