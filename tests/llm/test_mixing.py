@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -29,6 +30,11 @@ def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
             del weights[source]
 
 
+def draw_tolerance(sizes: list[int], rate: float) -> float:
+    """Three and a half standard deviations of the words that one draw per document takes."""
+    return 3.5 * math.sqrt(rate % 1 * (1 - rate % 1) * sum(size**2 for size in sizes)) + 1e-6
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_targets_match_repeated_resharing(seed):
     draw = random.Random(seed)
@@ -54,7 +60,9 @@ def test_the_mix_holds_the_planned_copies_and_comes_near_every_target(docs):
     planned = plan_mix(docs, standard_recipe()).collect()
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in planned)
     for source, target in {(row.source, row.target) for row in planned}:
-        assert sum(row.size * row.copies for row in planned if row.source == source) == pytest.approx(target, rel=0.01)
+        own = [row for row in planned if row.source == source]
+        allowed = draw_tolerance([row.size for row in own], own[0].rate)
+        assert sum(row.size * row.copies for row in own) == pytest.approx(target, abs=allowed)
     mixed = mix_sources(docs.repartition(7), standard_recipe())
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id")) == Counter({row.doc_id: row.copies for row in planned})
@@ -66,3 +74,19 @@ def test_a_single_draw_adds_a_copy_with_the_probability_of_the_fraction(docs):
     assert set(first.values()) == {2, 3}
     assert sum(first.values()) / len(first) == pytest.approx(2.3, abs=0.03)
     assert sum(first[n] == second[n] == 3 for n in first) / len(first) == pytest.approx(0.09, abs=0.03)
+
+
+def test_at_a_fixed_rate_a_documents_copies_do_not_depend_on_the_others(docs):
+    hot = docs.where("source = 'hot'")
+    whole, thinned = (by_id(plan_mix(part, standard_recipe()), "copies") for part in (hot, hot.where("doc_id % 7 > 0")))
+    assert thinned.items() < whole.items() and set(thinned.values()) == {1, 2}
+
+
+def test_a_search_over_seeds_lands_within_a_percent_and_takes_the_lowest_of_equals(docs):
+    planned = plan_mix(docs, replace(standard_recipe(), seeds=range(16))).collect()
+    for source, target in {(row.source, row.target) for row in planned}:
+        assert sum(row.size * row.copies for row in planned if row.source == source) == pytest.approx(target, rel=0.01)
+    # At a rate of 1.5, one word misses its target by a half with every seed.
+    tied = frame(DOCUMENT, *[(n, "word" * (n == 0), "en", "web") for n in range(50)])
+    searched, lowest = (plan_mix(tied, replace(standard_recipe(), seeds=seeds)) for seeds in ([9, 4, 7], [4]))
+    assert rows(searched) == rows(lowest)

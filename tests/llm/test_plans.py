@@ -8,14 +8,16 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tests.llm import brute_force
 from tests.llm.helpers import ascii_lower, by_id, split
 from tests.llm.test_licenses import NAMED_COLUMNS
-from tests.llm.test_mixing import reshared_targets
+from tests.llm.test_mixing import draw_tolerance, reshared_targets
 from tests.llm.test_quality_rules import BASE_COLUMNS
 from waitlens.llm import plans
+from waitlens.llm.labels import in_fold
 
 
 def _column(folder: str, table: str, column: str) -> dict:
@@ -46,6 +48,14 @@ def test_classifiers_are_accurate_on_held_out_labels(
     assert correct > max(Counter(known for _, known in tested).values())
 
 
+@pytest.mark.parametrize(("plan", "fold", "folds"), [(plans.toxicity_scores, 0, 5), (plans.quality_scores, 2, 4)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, folder, tmp_path, plan, fold, folds):
+    flipped = {name: F.abs(in_fold(fold, folds).cast("int") - F.col(name)) for name in ("quality", "toxic")}
+    plans.read_table(spark, folder, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    assert by_id(plan(spark, str(tmp_path)), "score") == pytest.approx(by_id(plan(spark, folder), "score"), abs=1e-6)
+
+
 def test_quality_verdicts(spark, folder, texts):
     judged = by_id(plans.quality_verdicts(spark, folder), *BASE_COLUMNS, "kept")
     assert {n: row[:-1] for n, row in judged.items()} == {n: brute_force.base_counts(text) for n, text in texts.items()}
@@ -81,7 +91,9 @@ def test_source_mix(spark, folder, texts):
     targets = reshared_targets(sizes)
     for doc_id, source in sources.items():
         assert mix[doc_id][:3] == pytest.approx((len(split(texts[doc_id])), sizes[source], targets[source]))
-    assert dict(taken) == pytest.approx(targets, rel=0.06)
+    for source, target in targets.items():
+        own = [mix[doc_id][0] for doc_id in texts if sources[doc_id] == source]
+        assert taken[source] == pytest.approx(target, abs=draw_tolerance(own, target / sizes[source]))
 
 
 def test_texts_without_boilerplate(spark, folder, texts):
@@ -92,7 +104,7 @@ def test_texts_without_boilerplate(spark, folder, texts):
     cleaned = by_id(plans.texts_without_boilerplate(spark, folder), "text")
     remaining = {line for text in filter(None, cleaned.values()) for line in text.split("\n")}
     unique = {line for line, own in holders.items() if len(own) == 1}
-    assert cleaned.keys() == texts.keys()
+    assert cleaned == dict(zip(texts, brute_force.without_boilerplate(list(texts.values()))))
     assert all(len(holders[line]) < 3 for line in remaining)
     assert len(unique & remaining) > 0.97 * len(unique)
 

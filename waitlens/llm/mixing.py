@@ -16,15 +16,15 @@ from waitlens.scratch import stage
 class Recipe:
     """Sources share `budget` times the corpus's words by `weight`, and none is repeated over `max_rate` times.
 
-    `weight` is an expression over `source` and `source_size`. A few long documents can throw a small source far
-    off its target, so each source draws with the one of `seeds` that lands nearest, the lowest on a tie. Give one
-    seed for a single plain draw.
+    `weight` is an expression over `source` and `source_size`. At a given rate, a document's copies depend only on
+    itself and the seed. A few long documents can throw a small source off its target; given several `seeds`, each
+    source draws with the one that lands nearest, the lowest on a tie, and its documents then depend on each other.
     """
 
     weight: Column
     budget: float = 1.0
     max_rate: float = 4.0
-    seeds: Sequence[int] = range(16)
+    seeds: Sequence[int] = (0,)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -87,10 +87,14 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
         size=F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
         identity=F.xxhash64(row_key()),
     )
-    narrow = stage(sized.select("key", "size", "identity"), "document-sizes")
+    single_draw, narrow = len(recipe.seeds) == 1, sized.select("key", "size", "identity")
+    narrow = narrow if single_draw else stage(narrow, "document-sizes")
     sizes = narrow.groupBy("key").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("key.source"))
     rates = stage(source_rates(sizes, recipe.weight, recipe.budget, recipe.max_rate).drop("source"), "source-rates")
-    seeded = stage(_with_closest_seed(narrow, rates, recipe.seeds), "source-seeds")
+    if single_draw:
+        seeded = rates.withColumn("seed", F.lit(recipe.seeds[0]))
+    else:
+        seeded = stage(_with_closest_seed(narrow, rates, recipe.seeds), "source-seeds")
     return sized.join(seeded, "key", "left").withColumn("copies", _copies(F.col("seed")))
 
 
