@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from tests.llm.brute_force import duplicate_groups
 from tests.llm.helpers import DOCUMENT, ODD_TEXTS, by_id, documents, prose
-from waitlens.llm import minhash
+from waitlens.llm import minhash, near_duplicates
 from waitlens.llm.near_duplicates import Similarity, drop_near_duplicates, mark_near_duplicates
 
 
@@ -26,8 +28,21 @@ def _counting(start: int, shingles: int) -> str:
     return " ".join(f"n{number}" for number in range(start, start + shingles + 4))
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_match_all_pairs_on_families_chains_boilerplate_and_the_limit(percent):
+def _listing(fields: list[int]) -> str:
+    """A page of 200 words from one template, with twenty fields filled in."""
+    parts = [f"{_counting(10 * at, 1)} value{value} {_counting(10 * at + 5, 0)}" for at, value in enumerate(fields)]
+    return " ".join(parts)
+
+
+def _pairs_to_confirm(texts: list[str], similarity: Similarity) -> tuple[int, dict]:
+    """How many pairs beyond the stars are confirmed on their full sets, and each text's result."""
+    with patch.object(near_duplicates, "_confirm", wraps=near_duplicates._confirm) as confirm:
+        marked = by_id(mark_near_duplicates(documents(*texts), similarity), "n_shingles", "component_id", "kept")
+    return confirm.call_args.args[0].count(), marked
+
+
+@pytest.mark.parametrize(("percent", "crowd"), [(80, 1024), (85, 1024), (85, 8)])
+def test_groups_match_all_pairs_on_families_chains_boilerplate_and_the_limit(percent, crowd):
     draw = random.Random(percent)
     star = [_edited(prose(1), draw.randrange(7), draw) for _ in range(200)]
     tree = [prose(2, 150)]
@@ -39,7 +54,7 @@ def test_groups_match_all_pairs_on_families_chains_boilerplate_and_the_limit(per
     short = ["a b", "A  b", "a b c", "b a", "É", "é", "a b c d e", "z " * 5, "z " * 50, "z " * 4]
     texts = [*star, *tree, *chain, *boilerplate, *limit, *short, *ODD_TEXTS, *ODD_TEXTS]
     draw.shuffle(texts)
-    marked = mark_near_duplicates(documents(*texts), Similarity(percent))
+    marked = mark_near_duplicates(documents(*texts), Similarity(percent, crowd=crowd))
     assert by_id(marked, "n_shingles", "component_id", "kept") == duplicate_groups(dict(enumerate(texts)), percent)
 
 
@@ -60,3 +75,23 @@ def test_null_reused_and_repeated_ids():
     assert rows(mark_near_duplicates(docs), "doc_id", "component_id", "kept") == expected
     kept = [(doc_id, text.removesuffix(" more")) for doc_id, text in rows(drop_near_duplicates(docs), "doc_id", "text")]
     assert kept == [(None, two), *sorted([(5, one), (5, three)]), (8, ""), (9, "")]
+
+
+def test_templated_pages_keep_their_links_and_few_other_pairs_are_confirmed():
+    draw = random.Random(0)
+    pages = [draw.choices(range(4), k=20) for _ in range(900)]
+    pages += [[(value + (at % 7 == n % 6)) % 4 for at, value in enumerate(pages[n])] for n in range(300)]
+    texts = list(map(_listing, pages))
+    pairs, marked = _pairs_to_confirm(texts, Similarity(85, crowd=8))
+    assert marked == duplicate_groups(dict(enumerate(texts)), 85)
+    assert sum(kept for *_, kept in marked.values()) == 900 and pairs < len(texts)
+
+
+def test_twice_the_templated_pages_take_far_less_than_four_times_the_comparisons():
+    texts = [_listing(random.Random(n).choices(range(4), k=20)) for n in range(4000)]
+    with patch.object(near_duplicates, "_confirm", side_effect=lambda pairs, *_: pairs.limit(0)) as confirm:
+        with patch.object(near_duplicates, "_may_be_linked", return_value=F.lit(True)):
+            for count in (2000, 4000):
+                near_duplicates.group_texts(documents(*texts[:count]), Similarity(85, crowd=8))
+    fewer, more = (call.args[0].count() for call in confirm.call_args_list[1::2])
+    assert more < 2.5 * fewer

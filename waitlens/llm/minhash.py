@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from waitlens.llm import tokens
 
 BAND_ROWS = 6
+PARITY_WORDS = 16
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -34,6 +35,17 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([shingles[:0], *sets]), np.array([len(own) for own in sets], np.int64)
 
 
+def parities(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per set, `PARITY_WORDS` words in which each shingle flips one bit.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as many shingles as their words in bits.
+    """
+    words = np.zeros(len(sizes) * PARITY_WORDS, np.uint64)
+    places = tokens.owners_of(sizes) * PARITY_WORDS + ((shingles >> 6) % PARITY_WORDS).view(np.int64)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (shingles & 63))
+    return tokens.as_lists(words, [PARITY_WORDS] * len(sizes))
+
+
 def probe_order(bins: int) -> np.ndarray:
     """Row i says at which attempt the empty bin i tries each other bin. It is the same for all texts."""
     draws = tokens.scramble(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)

@@ -5,7 +5,9 @@
    comparisons as it has members. Every candidate is confirmed on the full shingle sets.
 3. Two members may resemble each other but not the centre. Where the stars leave that open, an exact
    search by rarest shingles finds the remaining links.
-4. The groups are the connected components of the links.
+4. Where even the rarest shingles are common, that search would pair a whole crowd. Those nodes are compared within
+   their buckets instead, which are split until they are small; see `crowds`.
+5. The groups are the connected components of the links.
 
 No bucket or group is ever gathered in one task: each step is an aggregation or an equi-join.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm import minhash, tokens
+from waitlens.llm.crowds import split_buckets
 from waitlens.llm.documents import join_summary, settle, text_digest, tuck, untuck
 from waitlens.operators.graphs import label_components
 from waitlens.scratch import stage
@@ -28,12 +31,15 @@ from waitlens.scratch import stage
 class Similarity:
     """Texts are linked if they share at least `percent` of all their shingles of `shingle_words` words.
 
-    `miss_rate` is the chance that a pair just at the limit shares no bucket; it sets the number of bands.
+    `miss_rate` is the chance that a pair just at the limit shares no bucket; it sets the number of bands. A shingle
+    or bucket that more than `crowd` unconnected texts share is split rather than searched. In such a crowd, that
+    chance rises to at most about three in ten thousand.
     """
 
     percent: int = 80
     shingle_words: int = 5
     miss_rate: float = 1e-6
+    crowd: int = 1024
 
     def __post_init__(self) -> None:
         if not 60 <= self.percent <= 100:
@@ -73,20 +79,23 @@ def _stars(texts: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, texts: DataFrame, stars: DataFrame, size: int) -> DataFrame:
-    """The `shingles` of each `node` that is part of a star."""
+    """The `shingles` and the `parity` words of each `node` that is part of a star."""
 
     def as_sets(texts: pa.Array) -> pa.Array:
-        return tokens.as_lists(*minhash.shingle_sets(texts, size))
+        sets = minhash.shingle_sets(texts, size)
+        return pa.StructArray.from_arrays([tokens.as_lists(*sets), minhash.parities(*sets)], ["shingles", "parity"])
 
     nodes = stars.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     # The candidates grow with the corpus, so they are never broadcast. A hash join saves sorting the texts.
     wanted = texts.select("node", "digest").join(nodes, "node").hint("shuffle_hash")
     found = docs.select(text_digest().alias("digest"), "text").join(wanted, "digest").dropDuplicates(["node"])
-    return settle(found.select("node", tokens.map_texts(as_sets, "array<bigint>").alias("shingles")), "shingle-sets")
+    sets = found.select("node", tokens.map_texts(as_sets, "shingles array<bigint>, parity array<bigint>").alias("set"))
+    return settle(sets.select("node", "set.*"), "shingle-sets")
 
 
 def _confirm(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidate pairs of nodes `a` and `b` whose full sets are similar enough."""
+    sets = sets.select("node", "shingles")
     paired = candidates.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     sizes = [F.size(side).cast("long") for side in ("set_a", "set_b")]
     linked = similarity.reached(F.size(F.array_intersect("set_a", "set_b")), *sizes)
@@ -119,20 +128,51 @@ def _rarest_shingles(nodes: DataFrame, sets: DataFrame, similarity: Similarity)
     return settle(rarest.drop("count"), "rarest-shingles")
 
 
-def _remaining_candidates(rarest: DataFrame, similarity: Similarity) -> DataFrame:
+def _may_be_linked(similarity: Similarity) -> Column:
+    """Whether the bits in which `parity` and `other_parity` differ leave the two sets enough shingles to share."""
+    flipped = sum(F.expr(f"bit_count(parity[{word}] ^ other_parity[{word}])") for word in range(minhash.PARITY_WORDS))
+    sizes = F.col("size"), F.col("other_size")
+    return similarity.reached(F.least(*sizes, F.floor((sum(sizes) - flipped) / 2)), *sizes)
+
+
+def _pairs_by_shingle(rarest: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of different hubs that the positional prefix filter (Xiao et al., 2008) can't rule out.
 
     A node is first held against whole classes of one hub and size, so a large family isn't paired with itself.
     """
     size, other_size = F.col("size"), F.col("other_size")
     smaller = rarest.where(similarity.reached(F.col("reach"), size, size)).selectExpr(
-        "shingle", "hub AS other_hub", "size AS other_size", "node AS b", "reach AS other_reach"
+        "shingle", "node AS b", *[f"{name} AS other_{name}" for name in ("hub", "size", "reach", "parity")]
     )
     kind = ["shingle", "other_hub", "other_size"]
     possible = rarest.join(smaller.select(*kind).distinct(), "shingle").where("hub != other_hub AND other_size <= size")
     possible = possible.where(similarity.reached(F.col("reach"), size, other_size))
     pairs = possible.join(smaller, kind).where(similarity.reached(F.col("other_reach"), size, other_size))
-    return pairs.where("other_size < size OR b < node").selectExpr("node AS a", "b").distinct()
+    return pairs.where("other_size < size OR b < node").where(_may_be_linked(similarity)).selectExpr("node AS a", "b")
+
+
+def _pairs_by_bucket(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of different hubs, within buckets of bounded size, that their parity words can't rule out."""
+    renamed = [f"{name} AS other_{name}" for name in ("hub", "size", "parity")]
+    others = members.selectExpr("bucket", "node AS b", *renamed)
+    pairs = members.join(others, "bucket").where("b < node AND hub != other_hub")
+    return pairs.where(_may_be_linked(similarity)).selectExpr("node AS a", "b")
+
+
+def _remaining_candidates(nodes: DataFrame, stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of unsettled `nodes` to confirm. A crowd that won't split is searched exactly after all."""
+    rarest = _rarest_shingles(nodes, sets, similarity)
+    hubs = rarest.groupBy("shingle").agg(F.count_distinct("hub").alias("hubs"))
+    common = stage(hubs.where(F.col("hubs") > similarity.crowd), "common-shingles")
+    if common.isEmpty():
+        return _pairs_by_shingle(rarest, similarity).distinct()
+    in_crowds = rarest.join(common, "shingle", "left_semi")
+    crowded = stage(in_crowds.select("node", "hub").distinct(), "crowded-nodes")
+    members, their_sets = stars.select("bucket", "node").join(crowded, "node"), sets.join(crowded, "node", "left_semi")
+    small, large = split_buckets(members, their_sets, similarity.percent / 100, similarity.crowd)
+    searched = rarest.join(common, "shingle", "left_anti").unionByName(in_crowds.join(large, "node", "left_semi"))
+    by_bucket = _pairs_by_bucket(small.drop("hub").join(nodes, "node"), similarity)
+    return _pairs_by_shingle(stage(searched, "searched-shingles"), similarity).union(by_bucket).distinct()
 
 
 def _components(links: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -155,8 +195,8 @@ def group_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     hubs = stage(star_links.groupBy("a").agg(F.max(F.struct("pull", "b"))["b"].alias("hub")), "hubs")
 
     unsettled = _unsettled_nodes(stars, hubs).join(texts.selectExpr("node", "n_shingles AS size"), "node")
-    rarest = _rarest_shingles(stage(unsettled, "unsettled"), sets, similarity)
-    other_links = _confirm(_remaining_candidates(rarest, similarity), sets, similarity)
+    unsettled = stage(unsettled.join(sets.select("node", "parity"), "node"), "unsettled")
+    other_links = _confirm(_remaining_candidates(unsettled, stars, sets, similarity), sets, similarity)
 
     linked = _components(star_links.drop("pull").unionByName(other_links), hubs)
     member = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest")
