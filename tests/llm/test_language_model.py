@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.brute_force import backoff_score
 from tests.llm.helpers import by_id, documents, prose
-from waitlens.llm.language_model import count_ngrams, encode_documents, score_against_corpus, score_chunks
+from waitlens.llm.language_model import count_ngrams, score_against_corpus, score_documents
 
 _TEXTS = [*[prose(n, 5 + 9 * n) for n in range(30)], prose(3, 32), None, "", "The", "of the", "only here " * 30]
 
@@ -25,27 +25,25 @@ def test_scores_by_hand():
     assert found[2] == pytest.approx((5, math.log10(score), 1, 1, score ** (-1 / 5)))
 
 
-@pytest.mark.parametrize("fan_out", [3, 4096])
-def test_each_document_is_scored_by_all_the_others_across_many_chunks_and_partitions(fan_out):
-    chunks = encode_documents(documents(*_TEXTS), chunk_bytes=1500)
-    model = count_ngrams(chunks, order=3, min_count=2, words_per_part=200, fan_out=fan_out)
-    assert chunks.count() > 10 and model.parts > 10
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_each_document_is_scored_by_all_the_others_across_any_number_of_partitions(partitions):
+    docs = documents(*_TEXTS)
+    model = count_ngrams(docs, order=3, min_count=2, partitions=partitions)
+    assert [not table.isEmpty() for table in model.tables[-1]] == [True] * partitions
     corpus = [_words(text) for text in _TEXTS]
     expected = {n: backoff_score(words, corpus[:n] + corpus[n + 1 :], 3) for n, words in enumerate(corpus)}
-    assert by_id(score_chunks(chunks, model, leave_out=True), "log10_score") == pytest.approx(expected)
+    assert by_id(score_documents(docs, model, leave_out=True), "log10_score") == pytest.approx(expected)
 
 
 def test_a_model_of_one_corpus_scores_another():
-    model = count_ngrams(encode_documents(documents(*_TEXTS)), order=4)
+    model = count_ngrams(documents(*_TEXTS), order=4, partitions=1)
     texts = [_TEXTS[5], prose(99), "never seen", None]
     expected = {n: backoff_score(_words(text), list(map(_words, _TEXTS)), 4, 0.3) for n, text in enumerate(texts)}
-    scored = score_chunks(encode_documents(documents(*texts)), model, backoff=0.3)
-    assert by_id(scored, "log10_score") == pytest.approx(expected)
+    assert by_id(score_documents(documents(*texts), model, backoff=0.3), "log10_score") == pytest.approx(expected)
 
 
 def test_a_small_model_scores_a_corpus_many_times_its_size():
-    model = count_ngrams(encode_documents(documents(*_TEXTS[:8])), order=2, words_per_part=100, fan_out=2)
+    model = count_ngrams(documents(*_TEXTS[:8]), order=2, partitions=2)
     known = list(map(_words, _TEXTS[:8]))
     expected = {n: backoff_score(_words(text), known, 2) for n, text in enumerate(_TEXTS)}
-    scored = score_chunks(encode_documents(documents(*_TEXTS), chunk_bytes=500), model)
-    assert by_id(scored, "log10_score") == pytest.approx(expected)
+    assert by_id(score_documents(documents(*_TEXTS), model), "log10_score") == pytest.approx(expected)

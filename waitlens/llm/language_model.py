@@ -1,9 +1,13 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007) that no machine has to hold.
 
-The model is one count table per n-gram length, partitioned by hash. Documents are exploded into n-grams,
-which are joined with those tables partition by partition, and the joined counts are summed per document.
-
-Documents travel in chunks of about a million words, and a chunk's n-grams in packed blocks; see `count_tables`.
+The model is one count table per n-gram length, partitioned by hash. Documents are exploded into their n-grams,
+those are joined with the tables, and the result is summed per document.
+
+A word's score depends on the longest known n-gram that it ends, so it would seem to need the counts of all lengths
+side by side. But in logarithms it is a sum: the single word's score, plus what each longer n-gram changes about the
+score of the next shorter one. An unknown n-gram costs one backoff. A known one swaps the shorter n-gram's frequency
+for its own, and its table row has the counts for both. So each length is joined on its own, and nothing is ever
+brought back into the order of the text.
 """
 
 from __future__ import annotations
@@ -11,169 +15,167 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
-from waitlens.llm.count_tables import LARGE_ROWS, Route, count_hashes, join_counts, pack, unpack, unpack_all
-from waitlens.llm.documents import whole_text
-from waitlens.scratch import stage
+from waitlens.llm.documents import row_key, settle, whole_text
 
-_CHUNKS = "doc_ids array<bigint>, n_words bigint, sizes binary, vocabulary binary, words binary"
-_SCORES = "doc_id bigint, n_words bigint, log10_score double, n_full_matches bigint, n_unknown bigint"
-# The most blocks that a chunk is cut into, which leaves a few hundred n-grams in each.
-FAN_OUT = 4096
+# An n-gram and its parts, by the words that each leaves off at the front and at the back.
+_PARTS = {"whole": (0, 0), "context": (0, 1), "tail": (1, 0), "tail_context": (1, 1)}
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A model: the count `tables` for lengths 1, 2 and so on, each in `parts` rows, from `total_words` words."""
+    """A model of `total_words` words. `tables[n - 1]` holds the hash partitions of the table of n-grams.
+
+    A row has the n-gram's hash `gram`, and the counts of the `whole` and, from two words, of its other `_PARTS`.
+    """
 
-    tables: tuple[DataFrame, ...]
-    parts: int
+    tables: tuple[tuple[DataFrame, ...], ...]
     total_words: int
-    words_per_part: int
-    fan_out: int
-
-
-def encode_documents(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
-    """Tokenise the documents once, into numbered chunks. Words are lower-cased and lose their punctuation."""
-
-    def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = [tokens.plain_words(chunk["text"][piece]) for piece in tokens.slices(chunk["text"])]
-        coded = pa.array(np.concatenate([piece.hashes() for piece in words])).dictionary_encode()
-        columns = {
-            "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-            "n_words": [len(coded)],
-            "sizes": [pack(np.concatenate([piece.per_text for piece in words]))],
-            "vocabulary": [pack(coded.dictionary.to_numpy())],
-            "words": [pack(coded.indices.to_numpy())],
-        }
-        return pa.record_batch(columns)
 
-    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (encode(batch[piece]) for batch in batches for piece in tokens.slices(batch["text"], chunk_bytes))
 
-    chunks = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode_all, _CHUNKS)
-    return stage(chunks.withColumn("chunk", F.monotonically_increasing_id()), "word-chunks", layout=LARGE_ROWS)
+def _parts(length: int) -> list[str]:
+    return list(_PARTS)[: 2 if length == 1 else 4]
 
 
-def _decode(chunk: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a chunk's words, and how many words each of its documents has."""
-    vocabulary = unpack(chunk["vocabulary"][0], np.uint64)
-    return vocabulary[unpack(chunk["words"][0])], unpack(chunk["sizes"][0])
+def _words(length: int, part: str = "whole") -> list[str]:
+    front, back = _PARTS[part]
+    return [f"word_{place}" for place in range(front, length - back)]
 
 
-def _ngrams_of(chunk: pa.RecordBatch, length: int) -> np.ndarray:
-    hashes, sizes = _decode(chunk)
-    return tokens.ngrams(hashes, tokens.owners_of(sizes), range(length))[1]
+def _repeats(hashes: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often its own text has the n-gram that starts at each word, and where each text's distinct n-grams start."""
+    owners = tokens.owners_of(sizes)
+    if length == 0:
+        return sizes[owners], owners[:0]
+    firsts, grams = tokens.ngrams(hashes, owners, range(length))
+    keys = grams + tokens.scramble(owners[firsts].view(np.uint64))
+    order = tokens.stable_order(keys)
+    runs, counts = tokens.run_sizes(keys[order]), np.zeros(len(hashes), np.int64)
+    counts[firsts[order]] = np.repeat(runs, runs)
+    return counts, np.sort(firsts[order[tokens.bounds_of(runs)[:-1]]])
 
 
-def _senders(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr("chunk AS sender", "sizes", "vocabulary", "words")
+def _explode(docs: DataFrame, length: int, partition: int, partitions: int, own_counts: list[str]) -> DataFrame:
+    """The distinct n-grams of each `doc` that fall in one hash partition, as hashed words.
 
+    `own_<part>` says how often the document has each of the parts in `own_counts`.
+    """
 
-def _total_words(chunks: DataFrame) -> int:
-    return chunks.agg(F.sum("n_words")).first()[0] or 0
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch[piece] for batch in batches for piece in tokens.slices(batch["text"])):
+            words = tokens.plain_words(batch["text"])
+            hashes, owners = words.hashes(), tokens.owners_of(words.per_text)
+            lengths = {length - sum(_PARTS[part]) for part in own_counts}
+            repeats = {size: _repeats(hashes, words.per_text, size) for size in lengths}
+            firsts = repeats[length][1]
+            firsts = firsts[(hashes[firsts] + (hashes[firsts + length - 1] >> 8)) % partitions == partition]
+            columns = {name: hashes[firsts + place].view(np.int64) for place, name in enumerate(_words(length))}
+            for part in own_counts:
+                front, back = _PARTS[part]
+                columns[f"own_{part}"] = repeats[length - front - back][0][firsts + front]
+            yield pa.record_batch({"doc": batch["doc"].take(owners[firsts]), **columns})
+
+    names = ["doc", *_words(length), *[f"own_{part}" for part in own_counts]]
+    texts = docs.select(F.xxhash64(row_key()).alias("doc"), whole_text().alias("text"))
+    return texts.mapInArrow(explode, ", ".join(f"{name} bigint" for name in names))
+
+
+def _with_parts(counts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """Add the counts of the n-grams' parts, from the table of the next `shorter` n-grams."""
+    contexts = shorter.selectExpr("gram AS context_gram", "whole AS context").hint("merge")
+    tails = shorter.selectExpr("gram AS tail_gram", "whole AS tail", "context AS tail_context").hint("merge")
+    keys = [F.xxhash64(*_words(length, part)).alias(f"{part}_gram") for part in ("context", "tail")]
+    return counts.select("gram", "whole", *keys).join(contexts, "context_gram").join(tails, "tail_gram")
+
+
+def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, partitions: int = 3) -> NgramCounts:
+    """Count the n-grams of up to `order` words that occur at least `min_count` times. None spans two documents.
+
+    Words are lower-cased and lose their punctuation. The tables from two words up have `partitions` hash partitions,
+    which are counted, and later joined, one after another. More of them take less disk and more passes over the
+    texts; they change no result.
+    """
 
+    def count(length: int, partition: int, among: int) -> DataFrame:
+        grams = _explode(docs, length, partition, among, ["whole"]).groupBy(*_words(length))
+        return grams.agg(F.sum("own_whole").alias("whole")).withColumn("gram", F.xxhash64(*_words(length)))
 
-def count_ngrams(
-    chunks: DataFrame, order: int = 3, min_count: int = 1, words_per_part: int = 1 << 20, fan_out: int = FAN_OUT
-) -> NgramCounts:
-    """Count the n-grams of up to `order` words in `encode_documents`' chunks. None spans two documents.
+    words, frequent = settle(count(1, 0, 1), "word-counts"), F.col("whole") >= min_count
+    total_words = words.agg(F.sum("whole")).first()[0] or 0
+    tables = [(words.where(frequent).select("gram", "whole", F.lit(total_words).cast("long").alias("context")),)]
+    for length in range(2, order + 1):
+        shorter = reduce(DataFrame.union, tables[-1])
+        counts = (count(length, partition, partitions).where(frequent) for partition in range(partitions))
+        rows = (_with_parts(own, shorter, length).select("gram", *_PARTS) for own in counts)
+        tables.append(tuple(settle(own, "ngram-counts") for own in rows))
+    return NgramCounts(tuple(tables), total_words)
+
+
+def _gain(length: int, total_words: int, backoff: float, leave_out: bool) -> tuple[Column, Column]:
+    """Whether a joined n-gram is known, and what it adds to the log-score of the word that it ends."""
+    counts = {part: F.col(part) for part in _parts(length)} | ({"context": F.lit(total_words)} if length == 1 else {})
+    if leave_out:
+        counts = {part: count - F.col(f"own_{part}") for part, count in counts.items()}
+    known = F.ifnull(counts["whole"] > 0, F.lit(False))
+    if length == 1:
+        occurrences = F.when(known, counts["whole"]).otherwise(backoff)
+        return known, F.log10(occurrences / F.greatest(counts["context"], F.lit(1)))
+    ratio = counts["whole"] / counts["context"] / counts["tail"] * counts["tail_context"]
+    return known, F.when(known, F.log10(ratio)).otherwise(math.log10(backoff))
+
+
+def _sums(docs: DataFrame, model: NgramCounts, backoff: float, leave_out: bool) -> Iterator[DataFrame]:
+    """What each partition of each table adds to the figures of every `doc`."""
+    for length, partitions in enumerate(model.tables, start=1):
+        (known, gain), times = _gain(length, model.total_words, backoff, leave_out), F.col("own_whole")
+        figures = {
+            "n_words": times * int(length == 1),
+            "log10_score": times * gain,
+            "n_full_matches": times * known.cast("long") * int(length == len(model.tables)),
+            "n_unknown": times * (~known).cast("long") * int(length == 1),
+        }
+        for partition, table in enumerate(partitions):
+            grams = _explode(docs, length, partition, len(partitions), _parts(length) if leave_out else ["whole"])
+            # The table grows with the corpus, so it is never broadcast. Spark splits the n-grams that most texts have.
+            joined = grams.withColumn("gram", F.xxhash64(*_words(length))).join(table.hint("merge"), "gram", "left")
+            sums = joined.groupBy("doc").agg(*[F.sum(value).alias(name) for name, value in figures.items()])
+            yield settle(sums, "sums")
 
-    `words_per_part` and `fan_out` size the tasks and shuffles, here and when scoring; they change no result.
-    """
-    total_words = _total_words(chunks)
-    parts = math.ceil(max(total_words, 1) / words_per_part)
-    tables = [
-        count_hashes(_senders(chunks), partial(_ngrams_of, length=length), parts, fan_out, min_count)
-        for length in range(1, order + 1)
-    ]
-    return NgramCounts(tuple(tables), parts, total_words, words_per_part, fan_out)
-
-
-def _join_counts(chunks: DataFrame, model: NgramCounts) -> DataFrame:
-    """The counts of the chunks' n-grams of each `length`. A corpus larger than the model's is salted over it."""
-    copies = math.ceil(max(_total_words(chunks), 1) / (model.parts * model.words_per_part))
-    route = Route.to(model.parts, model.fan_out, copies)
-    joined = []
-    for length, table in enumerate(model.tables, 1):
-        counts = join_counts(_senders(chunks), partial(_ngrams_of, length=length), table, route)
-        joined.append(counts.withColumn("length", F.lit(length)))
-    return reduce(DataFrame.unionByName, joined).withColumnRenamed("sender", "chunk")
-
-
-def _score_chunk(
-    chunk: pa.Table, joined: pa.Table, order: int, total_words: int, backoff: float, leave_out: bool
-) -> pa.Table:
-    """Back off word by word, from single words upwards, and sum the logarithms per document."""
-    hashes, sizes = _decode(chunk)
-    owners = tokens.owners_of(sizes)
 
-    def counts_ending_at_each_word(length: int) -> tuple[np.ndarray, np.ndarray]:
-        firsts, ngrams = tokens.ngrams(hashes, owners, range(length))
-        # In this order the n-grams line up with their joined counts, and a document's repeats of one are adjacent.
-        by_hash = tokens.stable_order(ngrams)
-        firsts, ngrams = firsts[by_hash], ngrams[by_hash]
-        blocks = joined.filter(joined["length"].to_numpy() == length).sort_by("part")
-        found = np.repeat(unpack_all(blocks["counts"]), tokens.run_sizes(ngrams))
-        if leave_out:
-            own = tokens.run_sizes(ngrams, owners[firsts])
-            found = np.maximum(found - np.repeat(own, own), 0)
-        lasts, counts = firsts + length - 1, np.zeros(len(hashes))
-        counts[lasts] = found
-        return lasts, counts
-
-    _, counts = counts_ending_at_each_word(1)
-    unknown, other_words = counts == 0, np.maximum(total_words - leave_out * sizes, 1)
-    scores = np.where(unknown, backoff, counts) / other_words[owners]
-    for length in range(2, order + 1):
-        contexts, (lasts, counts) = counts, counts_ending_at_each_word(length)
-        scores[lasts] *= backoff
-        seen = np.flatnonzero(counts)
-        scores[seen] = counts[seen] / contexts[seen - 1]
-    columns = {
-        "doc_id": chunk["doc_ids"][0].values,
-        "n_words": sizes,
-        "log10_score": np.bincount(owners, np.log10(scores), len(sizes)).astype(float),
-        "n_full_matches": np.bincount(owners[counts > 0], minlength=len(sizes)),
-        "n_unknown": np.bincount(owners[unknown], minlength=len(sizes)),
-    }
-    return pa.table(columns)
-
-
-def score_chunks(chunks: DataFrame, model: NgramCounts, backoff: float = 0.4, leave_out: bool = False) -> DataFrame:
-    """Score each document of `encode_documents`' chunks.
+def score_documents(docs: DataFrame, model: NgramCounts, backoff: float = 0.4, leave_out: bool = False) -> DataFrame:
+    """Score each whole document.
 
     A word scores count(n-gram) / count(context) for the longest known n-gram that it ends, times `backoff` for
-    each word of context given up. An unknown word counts as `backoff` occurrences. With `leave_out`, for chunks
-    that the model was counted from, each document's own n-grams are first taken off the counts.
+    each word of context given up. An unknown word counts as `backoff` occurrences. With `leave_out`, for documents
+    that the model was counted from, each one's own n-grams are first taken off the counts.
 
-    The result has a row per document, with only `doc_id`, `n_words`, `log10_score` (the sum), `n_full_matches`
-    (words that end a known n-gram of the full order), `n_unknown` and `perplexity`. A text without words, or
-    null, has zeros and a null perplexity.
+    Each row gives one with only `doc_id`, `n_words`, `log10_score` (the sum), `n_full_matches` (words that end a known
+    n-gram of the full order), `n_unknown` and `perplexity`. A text without words, or null, has zeros and a null
+    perplexity. A repeated row is another document, and a null id is passed on. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    order, total_words = len(model.tables), model.total_words
-
-    def score(chunk: pa.Table, joined: pa.Table) -> pa.Table:
-        return _score_chunk(chunk, joined, order, total_words, backoff, leave_out)
-
-    joined = _join_counts(chunks, model)
-    scores = chunks.groupBy("chunk").cogroup(joined.groupBy("chunk")).applyInArrow(score, _SCORES)
+    rows = settle(docs.select(F.col("doc_id").cast("long"), F.xxhash64(row_key()).alias("doc")), "scored-rows")
+    copies = rows.groupBy("doc").agg(F.count("*").alias("copies"))
+    sums = reduce(DataFrame.union, _sums(docs, model, backoff, leave_out)).unionByName(copies, allowMissingColumns=True)
+    # Equal rows were summed together, and each has the same share of that.
+    shares = sums.groupBy("doc").agg(
+        F.expr("ifnull(sum(n_words) div sum(copies), 0) AS n_words"),
+        F.expr("ifnull(sum(log10_score) / sum(copies), 0) AS log10_score"),
+        F.expr("ifnull(sum(n_full_matches) div sum(copies), 0) AS n_full_matches"),
+        F.expr("ifnull(sum(n_unknown) div sum(copies), 0) AS n_unknown"),
+    )
+    scores = rows.join(settle(shares, "scores"), "doc").drop("doc")
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
 def score_against_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
-    """Score each whole document by a model of all the others; see `score_chunks`.
-
-    A repeated row is another document, and a null id is passed on. Columns other than `doc_id` and `text` are
-    ignored, and an empty table gives no rows.
-    """
-    chunks = encode_documents(docs)
+    """Score each whole document by a model of all the others; see `score_documents`."""
     # An n-gram that occurs once is unknown to every other document, so leaving it out changes no score.
-    return score_chunks(chunks, count_ngrams(chunks, order, min_count=2), backoff, leave_out=True)
+    return score_documents(docs, count_ngrams(docs, order, min_count=2), backoff, leave_out=True)
