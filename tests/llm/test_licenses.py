@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 
@@ -14,6 +18,10 @@ from waitlens.llm.licenses import scan_licenses, word_rarity
 NAMED_COLUMNS = ("n_words", "n_base", "first_word", "last_word", "base_labels")
 
 
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
 def test_named_licences_match_brute_force():
     draw = random.Random(0)
     pieces = ["MIT", "mİt", "apache", "General Public", "LICENSE", "license", "licenses", "é", " ", " ", "-", "_\n"]
@@ -55,3 +63,42 @@ def test_rare_words_weigh_more_and_a_match_reports_its_span():
     matches = by_id(scan_licenses(docs, templates), "matches")
     assert matches[0] == [(2, 5, "own", pytest.approx(1 - rarity["the"] / sum(rarity.values()), abs=1e-6))]
     assert matches[1] == []
+
+
+def test_variants_get_their_own_labels_and_reserved_rights_yield_to_a_licence():
+    bsd = next(template.text for template in TEMPLATES if template.label == "bsd")
+    notices = {
+        "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence": "cc-by-nc-sa",
+        "// SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+        "# SPDX-License-Identifier: AGPL-3.0": "agpl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl",
+        f"Copyright 2020. All rights reserved. {bsd}": "bsd",
+        "Copyright 2020. All rights reserved.": "proprietary",
+    }
+    assert by_id(scan_licenses(documents(*notices)), "labels") == dict(enumerate(notices.values()))
+
+
+def test_the_index_finds_what_laying_every_template_over_every_word_finds():
+    draw, texts = random.Random(1), []
+    for number in range(120):
+        notice = [word if draw.random() < 0.9 else "other" for word in _words(draw.choice(TEMPLATES).text)]
+        texts.append([*_words(prose(number, number % 4)), *notice[draw.randrange(2) :], *_words(prose(-number, 3))])
+    holders = Counter(word for text in texts for word in set(text))
+
+    def matches(text: list[str]) -> Iterator[tuple]:
+        for template in TEMPLATES:
+            words = _words(template.text)
+            weights = [1 + math.log((1 + len(texts)) / (1 + holders[word])) for word in words]
+            for start in range(1 - len(words), len(text)):
+                first, stop = max(start, 0), min(start + len(words), len(text))
+                in_place = [at - start for at in range(first, stop) if text[at] == words[at - start]]
+                score = sum(weights[place] for place in in_place) / sum(weights)
+                passage = f" {' '.join(text[first:stop])} "
+                held = [f" {phrase} " in passage for phrase in template.required + template.forbidden]
+                if score >= 0.75 and held == [True] * len(template.required) + [False] * len(template.forbidden):
+                    yield first, stop - 1, template.label, round(score, 6)
+
+    found = by_id(scan_licenses(documents(*map(" ".join, texts)), slack=0), "matches")
+    assert found == {number: sorted(matches(text)) for number, text in enumerate(texts)}
+    assert 40 < sum(map(bool, found.values())) < 110

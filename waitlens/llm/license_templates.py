@@ -7,23 +7,29 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """The usual wording of a notice. A match must hold all `required` phrases and no `forbidden` one."""
+    """The usual wording of a notice. A match must hold all `required` phrases and no `forbidden` one.
+
+    A `fallback` notice also opens many licences that do grant rights, so it labels only a text that has no other.
+    """
 
     label: str
     text: str
     required: tuple[str, ...]
     forbidden: tuple[str, ...] = ()
+    fallback: bool = False
 
 
 # Phrases that name a licence outright, with their labels.
 NAMING_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+_NON_COMMERCIAL = "Creative Commons Attribution-NonCommercial"
 
 # Short notices and the opening grants of widely used licences.
 TEMPLATES = (
     Template("agpl", f"{_GNU_GRANT} Affero General Public License", ("affero general public",)),
     Template("agpl", "under the GNU Affero General Public License", ("affero general public",)),
+    Template("agpl", "SPDX-License-Identifier: AGPL", ("identifier agpl",)),
     Template("apache", "Licensed under the Apache License, Version 2.0", ("apache",)),
     Template("apache", "SPDX-License-Identifier: Apache-2.0", ("identifier apache",)),
     Template(
@@ -40,8 +46,12 @@ TEMPLATES = (
         ("creative commons attribution",),
         ("noncommercial", "noderivatives", "sharealike"),
     ),
-    Template("cc-by-nc", "Licensed under CC BY-NC", ("cc by nc",)),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", ("attribution noncommercial",)),
+    Template("cc-by-nc", "Licensed under CC BY-NC", ("cc by nc",), ("nc nd", "nc sa")),
+    Template("cc-by-nc", _NON_COMMERCIAL, ("attribution noncommercial",), ("noderivatives", "sharealike")),
+    Template("cc-by-nc-nd", "Licensed under CC BY-NC-ND", ("cc by nc nd",)),
+    Template("cc-by-nc-nd", f"{_NON_COMMERCIAL}-NoDerivatives", ("noncommercial noderivatives",)),
+    Template("cc-by-nc-sa", "Licensed under CC BY-NC-SA", ("cc by nc sa",)),
+    Template("cc-by-nc-sa", f"{_NON_COMMERCIAL}-ShareAlike", ("noncommercial sharealike",)),
     Template("cc-by-nd", "Licensed under CC BY-ND", ("cc by nd",)),
     Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", ("attribution noderivatives",)),
     Template("cc-by-sa", "Licensed under CC BY-SA", ("cc by sa",)),
@@ -58,6 +68,7 @@ TEMPLATES = (
     ),
     Template("lgpl", f"{_GNU_GRANT} Lesser General Public License", ("lesser general public",)),
     Template("lgpl", "under the GNU Lesser General Public License", ("lesser general public",)),
+    Template("lgpl", "SPDX-License-Identifier: LGPL", ("identifier lgpl",)),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -67,7 +78,8 @@ TEMPLATES = (
     Template("mit", "under the MIT License", ("the mit",)),
     Template("mit", "SPDX-License-Identifier: MIT", ("identifier mit",)),
     Template("mpl", "subject to the terms of the Mozilla Public License", ("mozilla public",)),
-    Template("proprietary", "All rights reserved", ("all rights reserved",)),
+    Template("mpl", "SPDX-License-Identifier: MPL", ("identifier mpl",)),
+    Template("proprietary", "All rights reserved", ("all rights reserved",), fallback=True),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",

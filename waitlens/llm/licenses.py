@@ -134,7 +134,8 @@ def scan_licenses(
     - `n_words`;
     - `n_base`, `first_word`, `last_word` and `base_labels`: how often one of the `NAMING_PHRASES` occurs, where
       the first and the last start (else null), and their labels;
-    - `labels`, those and the labels of the matching templates. Both lists are sorted and comma-joined;
+    - `labels`, those and the labels of the matching templates, a fallback's only if there are no others. Both lists are
+      sorted and comma-joined;
     - `score`, that of the best match, or 0;
     - `matches`, each with its `first_word`, `last_word`, `label` and `score`. Overlaps and ties all count.
 
@@ -161,13 +162,15 @@ def scan_licenses(
         places=F.flatten(F.transform("cues", _naming_places)),
         matches=F.sort_array(F.filter(verified, lambda match: match["score"] >= min_score)),
     )
+    found = F.concat("places.label", "matches.label")
+    granted = F.array_except(found, F.lit([own.label for own in templates if own.fallback]).cast("array<string>"))
     results = {
         "n_words": F.size("words").cast("long"),
         "n_base": F.size("places").cast("long"),
         "first_word": F.array_min("places.at"),
         "last_word": F.array_max("places.at"),
         "base_labels": _listed("places.label"),
-        "labels": _listed(F.concat("places.label", "matches.label")),
+        "labels": _listed(F.when(F.size(granted) > 0, granted).otherwise(found)),
         "score": F.ifnull(F.array_max("matches.score"), F.lit(0.0)),
     }
     return untuck(rows.withColumns(results), *results, "matches")
