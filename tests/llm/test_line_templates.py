@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.helpers import rows
+from tests.llm.brute_force import without_boilerplate
 from tests.llm.helpers import by_id, documents, prose
 from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
 
@@ -63,3 +66,18 @@ def test_an_ordinary_word_becomes_a_field_with_the_third_text():
     texts = [f"The court found the baker {word} on all counts" for word in ("guilty", "innocent", "liable")]
     assert rows(find_recurring_lines(documents(*texts[:2])).lines) == []
     assert len(rows(find_recurring_lines(documents(*texts)).lines)) == 3
+
+
+def test_random_pages_are_cleaned_as_by_a_tree_built_leaf_by_leaf():
+    draw = random.Random(0)
+    fields = ["Ann", "«Émile»", "cat", "dog", "17", "3rd", "a@b", "http://x"]
+    forms = [draw.choices(["so", "we", "go", "on"], k=draw.randint(0, 11)) for _ in range(300)]
+
+    def line() -> str:
+        return " ".join(draw.choice(fields) if draw.random() < 0.2 else token for token in draw.choice(forms))
+
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 8))) for _ in range(200)]
+    texts += [*texts[:20], None, ""]
+    docs, expected = documents(*texts), without_boilerplate(texts)
+    assert by_id(drop_recurring_lines(docs, find_recurring_lines(docs)), "text") == dict(enumerate(expected))
+    assert 40 < sum(text != cleaned for text, cleaned in zip(texts, expected)) < 180

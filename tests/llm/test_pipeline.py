@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from tests.helpers import frame, rows, values
 from tests.llm.helpers import DOCUMENT, ODD_ROWS, prose
+from waitlens.llm.sharding import assign_shards, write_shards
 from waitlens.scratch import stage
 
 _GOOD, _JUNK = range(100, 190), range(200, 230)
@@ -54,7 +57,19 @@ def test_stages_return_odd_rows_unchanged_and_accept_an_empty_table(spark, table
     docs = frame(DOCUMENT, *ODD_ROWS).withColumns(extra)
     result = step(spark, docs, tables)
     assert result.columns == docs.columns or name == "sharding"
-    returned = set(rows(result, *docs.columns))
-    assert returned <= set(rows(docs))
+    returned = Counter(rows(result, *docs.columns))
+    assert returned.keys() <= set(rows(docs))
+    [repeated] = [row for row, count in Counter(rows(docs)).items() if count == 2]
+    assert returned[repeated] == {"near_dedup": 1, "source_mixing": 4}.get(name, 2)
     assert {20, 21} <= {doc_id for doc_id, *_ in returned}
     assert rows(step(spark, docs.limit(0), tables)) == []
+
+
+def test_the_last_stage_splits_a_corpus_over_the_limit_and_its_shards_can_be_written(spark, tables, tmp_path):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    with patch("corpus_pipeline.assign_shards", partial(assign_shards, max_bytes=20_000)):
+        write_shards(dict(STAGES)["sharding"](spark, docs.union(docs), tables), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    sizes = values(written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("size")), "size")
+    assert len(sizes) > 10 and max(sizes) <= 20_000
+    assert rows(written, *docs.columns) == rows(docs.union(docs))

@@ -49,3 +49,10 @@ def test_the_default_limit_is_fixed_so_growth_below_it_moves_no_document(docs):
     small, grown = (by_id(assign_shards(part), "shard", "byte_limit") for part in (docs.where("doc_id < 100"), docs))
     assert {limit for _, limit in grown.values()} == {256 << 20}
     assert small.items() <= grown.items()
+
+
+def test_an_empty_table_is_written_so_that_it_reads_back(spark, tmp_path):
+    assigned = assign_shards(frame(DOCUMENT))
+    write_shards(assigned, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert (written.columns, written.count()) == (assigned.columns, 0)

@@ -110,5 +110,10 @@ def assign_shards(docs: DataFrame, max_bytes: int = 256 << 20, min_shards: int =
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to the new folder `path`, as Parquet with a subfolder per shard."""
+    """Write the result of `assign_shards` to the new folder `path`, as Parquet with a subfolder per shard.
+
+    An empty table has no shards; it is written as one file without rows, so that it reads back with its columns.
+    """
     assigned.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    if assigned.isEmpty():
+        assigned.limit(0).write.mode("append").parquet(path)

@@ -157,4 +157,4 @@ def near_pairs(words: DataFrame, index: GramIndex = GramIndex()) -> DataFrame:
     The words in the column `word` must be distinct and have two code points or more.
     """
     verified = candidate_pairs(words, index).where(F.levenshtein("word", "other", 1) == 1)
-    return verified.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")).distinct()
+    return verified.selectExpr("least(word, other) AS word", "greatest(word, other) AS other").distinct()
