@@ -207,7 +207,8 @@ def test_a_small_load_does_not_shuffle_the_stored_keys(spark, tmp_path, explain)
     stored = observations(*[reading(f"2026-04-10 15:{n // 60:02d}:{n % 60:02d}.5", 5) for n in range(600)] * 2)
     stored.union(observations(reading("2026-04-10 15:00", 5, ride=None))).write.parquet(f"{tmp_path}/stored")
     times = ["15:00:00.9", "15:09:59", "15:10:00", "15:10:00"]
-    offered = observations(*[reading(f"2026-04-10 {time}", 1) for time in times], reading("2026-04-10 15:00", 1, ride=None))
+    nameless = reading("2026-04-10 15:00", 1, ride=None)
+    offered = observations(*[reading(f"2026-04-10 {time}", 1) for time in times], nameless)
     probed, shuffled = (anti_join_loaded(offered, spark.read.parquet(f"{tmp_path}/stored"), size) for size in (5, None))
     assert "Exchange hash" not in explain(probed).split("LeftSemi")[1]
     assert rows(probed) == rows(shuffled) and probed.count() == 3

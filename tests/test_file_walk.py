@@ -33,7 +33,8 @@ def test_a_walk_finds_every_file_once_however_it_is_spread(spark, tmp_path, fold
     files = {"/".join(parts) + ".csv": "x" * depth for depth in range(4) for parts in product(names, repeat=depth + 1)}
     root = write_files(tmp_path / "_root 100%", {**files, "folder.csv/other.txt": "x"})
     listed = list_files(spark, f"{root}/", ["*.csv", "_*.csv"], folders_per_task)
-    assert rows(listed.select(path_below(spark, root), "length")) == sorted((name, len(text)) for name, text in files.items())
+    expected = sorted((name, len(text)) for name, text in files.items())
+    assert rows(listed.select(path_below(spark, root), "length")) == expected
 
 
 def test_a_task_hands_back_the_folders_beyond_its_share(tmp_path):
@@ -63,7 +64,7 @@ def test_trees_are_read_below_names_that_spark_would_hide(spark, tmp_path, world
 
 def test_a_store_has_only_the_months_that_were_committed(spark, tmp_path):
     month = "park_id=1/year=2026/month={}/{}".format
-    files = [month(4, "part-0.csv"), month(5, ".part-0.csv.crc"), f".spark-staging-1/{month(6, 'part-0.csv')}", "_SUCCESS"]
+    files = [month(4, "part-0.csv"), month(5, ".part-0.csv.crc"), f".staging/{month(6, 'part-0.csv')}", "_SUCCESS"]
     assert rows(stored_months(spark, write_files(tmp_path, dict.fromkeys(files, "x")))) == [(1, 2026, 4)]
 
 
@@ -81,7 +82,8 @@ def test_a_sync_accounts_for_every_file_and_loads_each_line_once(tmp_path, world
         sync_poll_archive(root, world.parks, table)
     assert sync_poll_archive(root, world.parks, table).figures["files_new"] == 8
 
-    write_files(tmp_path / "polls", {"fun_pier.csv": _polls(2, 5, 6), "sun_bay_cut.csv": _polls(3), "sunbay.csv": _polls(7)})
+    changed = {"fun_pier.csv": _polls(2, 5, 6), "sun_bay_cut.csv": _polls(3), "sunbay.csv": _polls(7)}
+    write_files(tmp_path / "polls", changed)
     second = sync_poll_archive(root, world.parks, table)
     assert rows(second.detail("files").where("status = 'ok'").drop("size_bytes", "status")) == [
         ("_in/.sun_bay.csv", 1, "unchanged", 0, 0),

@@ -261,7 +261,9 @@ def test_chains_of_any_length_end_and_loops_are_detected():
 
 def test_the_pattern_index_finds_what_testing_every_pair_finds():
     draw = random.Random(0)
-    texts, patterns = ({"".join(draw.choices("ab%.É語😀 ", k=draw.randrange(most))) for _ in range(300)} for most in (25, 6))
+    texts, patterns = (
+        {"".join(draw.choices("ab%.É語😀 ", k=draw.randrange(most))) for _ in range(300)} for most in (25, 6)
+    )
     with_repeats = frame("text string", *zip([*texts, *texts, None]))
     found = contained_patterns(with_repeats, frame("pattern string", *zip([*patterns, None, ""])))
     assert rows(found, "text", "pattern") == sorted((text, part) for text in texts for part in patterns if part in text)

@@ -83,11 +83,11 @@ def test_a_batch_after_half_a_million_others_lists_only_one_shelf(spark, tmp_pat
 
 
 def test_a_merge_in_place_changes_nothing_for_readers_and_leaves_large_loads_alone(spark, tmp_path):
-    table = FactTable(spark, str(tmp_path))
+    table, ledger = FactTable(spark, str(tmp_path)), "file_path string"
 
     def deliver(numbers: range) -> list[int]:
         return [
-            table.append(observations(reading("2026-04-10", n)), f"day-{n}", {"files": frame("file_path string", (f"{n}",))})
+            table.append(observations(reading("2026-04-10", n)), f"day-{n}", {"files": frame(ledger, (f"{n}",))})
             for n in numbers
         ]
 

@@ -148,7 +148,8 @@ class LoadTable:
 
     def read_loads_since(self, micros: int) -> DataFrame:
         """The loads' rows from an instant on. Loads and months that end before it aren't opened."""
-        recent = self.pinned(load for load in self.contents().loads if load.newest is not None and load.newest >= micros)
+        timed = (load for load in self.contents().loads if load.newest is not None)
+        recent = self.pinned(load for load in timed if load.newest >= micros)
         start = F.timestamp_micros(F.lit(micros))
         in_time = (F.col("month") >= F.trunc(utc_date(start), "month")) & (F.col(self.time_column) >= start)
         return recent._scan().where(in_time).select(*self.schema.names)
