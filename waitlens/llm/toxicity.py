@@ -26,8 +26,8 @@ PATTERNS = ((0,), (0, 1), (0, 2))
 # A word also counts as its first so many bytes, so that what one form of an insult teaches holds for the others.
 STEM_BYTES = (5, 7)
 _BIAS = 0
-# The most features to learn; their state, which is broadcast in each epoch, then takes 100 MB. More are an error.
-MAX_FEATURES = 1 << 22
+# The most features to learn. An epoch then broadcasts 50 MB and gets 16 MB back from each shard. More are an error.
+MAX_FEATURES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,8 @@ def _coordinates(texts: pa.Array, known: np.ndarray) -> pa.ListArray:
     features, sizes = hashed_features(texts)
     nearest = np.searchsorted(known, features).clip(max=len(known) - 1)
     found = known[nearest] == features
-    return tokens.as_lists(nearest[found], np.bincount(tokens.owners_of(sizes)[found], minlength=len(texts)))
+    per_text = np.bincount(tokens.owners_of(sizes)[found], minlength=len(texts))
+    return tokens.as_lists(nearest[found].astype(np.int32), per_text)
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
@@ -136,29 +137,34 @@ def ftrl_pass(
     return (updated - state) / echoes
 
 
-def _after_epoch(
-    examples: DataFrame, state: np.ndarray, echoes: np.ndarray, epoch: int, training: Training
-) -> np.ndarray:
-    """The state after every shard has made a pass. It doesn't depend on the order in which rows arrive."""
-    shared = examples.sparkSession.sparkContext.broadcast((state, echoes))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("order").take(np.random.default_rng(epoch).permutation(len(shard)))
-        active, (start, echo) = [own.values.to_numpy() for own in shard["active"]], shared.value
-        # Sums of multiples of 2^-24 are exact, in whatever order they are added.
-        z, n = np.round(ftrl_pass(start, active, shard["label"].to_numpy(), echo, training) * 2**24) / 2**24
-        changed = np.flatnonzero((z != 0) | (n != 0))
-        return pa.table({"coordinate": changed, "z": z[changed], "n": n[changed]})
-
-    shards = examples.groupBy(F.pmod("order", training.shards))
-    pooled = shards.applyInArrow(learn, "coordinate bigint, z double, n double").groupBy("coordinate").sum("z", "n")
-    changed, *added = (column.to_numpy() for column in pooled.toArrow().columns)
+def _after_epoch(shards: DataFrame, state: np.ndarray, echoes: np.ndarray, seed: int, training: Training) -> np.ndarray:
+    """The state after a pass over each partition of `shards`. It doesn't depend on the order in which rows arrive."""
+    shared = shards.sparkSession.sparkContext.broadcast((state, echoes))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            shard = pa.Table.from_batches(arrived)
+            shard = shard.take(np.random.default_rng(seed).permutation(np.argsort(shard["order"].to_numpy())))
+            active, (start, echo) = [own.values.to_numpy() for own in shard["active"]], shared.value
+            added = ftrl_pass(start, active, shard["label"].to_numpy(), echo, training)
+            yield pa.record_batch({"added": [added.astype(np.float32).tobytes()]})
+
+    for (added,) in shards.mapInArrow(learn, "added binary").collect():
+        state = state + np.frombuffer(added, np.float32).reshape(state.shape)
     shared.unpersist()
-    state = state.copy()
-    state[:, changed] += added
     return state
 
 
+def _fit(shards: DataFrame, size: int, training: Training) -> np.ndarray:
+    """The `size` weights after all epochs."""
+    supports = shards.select(F.explode("active").alias("coordinate")).groupBy("coordinate").count().toArrow()
+    echoes, state = np.ones(size), np.zeros((2, size))
+    echoes[supports["coordinate"].to_numpy()] = supports["count"].to_numpy().clip(max=training.shards)
+    for epoch in range(training.epochs if len(supports) else 0):
+        state = _after_epoch(shards, state, echoes, epoch, training)
+    return ftrl_weights(*state, training)
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, column: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
@@ -173,15 +179,14 @@ def train_toxicity(
     texts = stage(texts.select("text", "label", order), "toxicity-texts")
     features = _telling_features(texts, training.min_documents)
     known = docs.sparkSession.sparkContext.broadcast(features)
-    active = tokens.map_texts(lambda batch: _coordinates(batch, known.value), "array<bigint>")
-    examples = stage(texts.select(active.alias("active"), "label", "order"), "toxicity-examples")
-
-    supports = examples.select(F.explode("active").alias("coordinate")).groupBy("coordinate").count().toArrow()
-    echoes, state = np.ones(len(features)), np.zeros((2, len(features)))
-    echoes[supports["coordinate"].to_numpy()] = supports["count"].to_numpy().clip(max=training.shards)
-    for epoch in range(training.epochs if len(supports) else 0):
-        state = _after_epoch(examples, state, echoes, epoch, training)
-    weights = ftrl_weights(*state, training)
+    active = tokens.map_texts(lambda batch: _coordinates(batch, known.value), "array<int>")
+    examples = texts.select(active.alias("active"), "label", "order")
+    # The shards are dealt once and cached. A lost one is rebuilt from the staged texts.
+    shards = examples.repartitionById(training.shards, F.pmod("order", training.shards).cast("int")).persist()
+    try:
+        weights = _fit(shards, len(features), training)
+    finally:
+        shards.unpersist()
     return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
