@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitlens import folders, schemas
+from waitlens import schemas
 from waitlens.functions.parsing import parse_integer
 from waitlens.functions.paths import folder_name
 from waitlens.scratch import stage
 from waitlens.sources.loose_csv import CsvTree, parse_files, scan_csv_tree
-from waitlens.sources.text_files import scan_text_files, with_file_lineage
+from waitlens.sources.text_files import path_below, scan_text_files, with_file_lineage
 
 # The CSV headers that differ from our column names.
 _LEGACY_HEADERS = {"ride": "Ride", "date_time": "Date/Time", "wait_time": "Wait Time"}
@@ -83,8 +83,7 @@ def scan_curated_waits(spark: SparkSession, root: str, parks: DataFrame) -> CsvT
 
 def with_typed_ids_and_lineage(curated: DataFrame, root: str) -> DataFrame:
     """The rows of `scan_curated_waits` with an integer `id`, their file's year and month, and paths below `root`."""
-    below_root = F.substr("file_path", F.lit(len(folders.qualified(curated.sparkSession, root)) + 2))
-    typed = curated.withColumns({"file_path": below_root, "id": parse_integer("id")})
+    typed = curated.withColumns({"file_path": path_below(curated.sparkSession, root), "id": parse_integer("id")})
     stored = [name for name in schemas.CURATED_WAITS.names if name not in schemas.ORIGIN.names]
     return with_file_lineage(typed).select("file_path", "year_file", "month_file", "park_id", *stored, "bad_lines")
 
