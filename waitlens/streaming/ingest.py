@@ -87,7 +87,8 @@ def merge_poll_files(files: DataFrame, parks: DataFrame, table: FactTable, run:
         polls = drop_incomplete(parse_described(found.rows, line), "id", "collected_at")
         readings = with_reading_key(conform_schema(polls, parks, "collected_at"))
         unique = keep_first(readings, READING_KEY, ["timestamp_utc"])
-        report("merge_poll_files", {**found.result(), "rows_appended": table.append_missing(unique, name)})
+        appended = table.append_missing(unique, name)
+        report("merge_poll_files", {**found.result(), "rows_appended": appended})
 
     return run.into(table, files, store)
 
