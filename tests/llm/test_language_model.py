@@ -42,7 +42,8 @@ def test_a_model_of_one_corpus_scores_another():
     assert by_id(score_documents(documents(*texts), model, backoff=0.3), "log10_score") == pytest.approx(expected)
 
 
-def test_a_small_model_scores_a_corpus_many_times_its_size():
+def test_a_small_model_scores_a_corpus_many_times_its_size_without_a_broadcast(monkeypatch):
+    monkeypatch.setattr("waitlens.llm.language_model.BROADCAST_LIMIT", 0)
     model = count_ngrams(documents(*_TEXTS[:8]), order=2, partitions=2)
     known = list(map(_words, _TEXTS[:8]))
     expected = {n: backoff_score(_words(text), known, 2) for n, text in enumerate(_TEXTS)}

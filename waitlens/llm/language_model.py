@@ -27,6 +27,8 @@ from waitlens.llm.documents import row_key, settle, whole_text
 
 # An n-gram and its parts, by the words that each leaves off at the front and at the back.
 _PARTS = {"whole": (0, 0), "context": (0, 1), "tail": (1, 0), "tail_context": (1, 1)}
+# The most single words whose counts are broadcast; they take about 100 MB.
+BROADCAST_LIMIT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -143,8 +145,9 @@ def _sums(docs: DataFrame, model: NgramCounts, backoff: float, leave_out: bool)
         }
         for partition, table in enumerate(partitions):
             grams = _explode(docs, length, partition, len(partitions), _parts(length) if leave_out else ["whole"])
-            # The table grows with the corpus, so it is never broadcast. Spark splits the n-grams that most texts have.
-            joined = grams.withColumn("gram", F.xxhash64(*_words(length))).join(table.hint("merge"), "gram", "left")
+            # Only a vocabulary can stay small as the corpus grows. In a shuffled join, Spark splits common n-grams.
+            join = "broadcast" if length == 1 and table.count() <= BROADCAST_LIMIT else "merge"
+            joined = grams.withColumn("gram", F.xxhash64(*_words(length))).join(table.hint(join), "gram", "left")
             sums = joined.groupBy("doc").agg(*[F.sum(value).alias(name) for name, value in figures.items()])
             yield settle(sums, "sums")
 
