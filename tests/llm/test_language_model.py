@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.brute_force import backoff_score
 from tests.llm.helpers import by_id, documents, prose
-from waitlens.llm.language_model import count_ngrams, score_against_corpus, score_documents
+from waitlens.llm.corpus_perplexity import score_against_corpus
+from waitlens.llm.language_model import count_ngrams, score_documents
 
 _TEXTS = [*[prose(n, 5 + 9 * n) for n in range(30)], prose(3, 32), None, "", "The", "of the", "only here " * 30]
 

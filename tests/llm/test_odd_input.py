@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from tests.llm.helpers import DOCUMENT, ODD_ROWS, prose
+from waitlens.llm.corpus_perplexity import score_against_corpus
 from waitlens.llm.decontamination import find_leaks, flag_contaminated
 from waitlens.llm.language_id import identify_languages, train_language_models
-from waitlens.llm.language_model import score_against_corpus
 from waitlens.llm.licenses import scan_licenses
 from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
 from waitlens.llm.mixing import plan_mix

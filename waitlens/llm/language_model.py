@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from waitlens.llm import tokens
 from waitlens.llm.documents import row_key, settle, whole_text
+from waitlens.scratch import stage
 
 # An n-gram and its parts, by the words that each leaves off at the front and at the back.
 _PARTS = {"whole": (0, 0), "context": (0, 1), "tail": (1, 0), "tail_context": (1, 1)}
@@ -42,6 +43,16 @@ class NgramCounts:
     total_words: int
 
 
+def document_key() -> Column:
+    """`doc`, the number under which a document's figures are summed. Only equal rows share it."""
+    return F.xxhash64(row_key()).alias("doc")
+
+
+def vocabulary_join(words: DataFrame) -> DataFrame:
+    """Mark a table of single words to be broadcast if it has at most `BROADCAST_LIMIT` rows, and else shuffled."""
+    return words.hint("broadcast" if words.count() <= BROADCAST_LIMIT else "merge")
+
+
 def _parts(length: int) -> list[str]:
     return list(_PARTS)[: 2 if length == 1 else 4]
 
@@ -85,7 +96,7 @@ def _explode(docs: DataFrame, length: int, partition: int, partitions: int, own_
             yield pa.record_batch({"doc": batch["doc"].take(owners[firsts]), **columns})
 
     names = ["doc", *_words(length), *[f"own_{part}" for part in own_counts]]
-    texts = docs.select(F.xxhash64(row_key()).alias("doc"), whole_text().alias("text"))
+    texts = docs.select(document_key(), whole_text().alias("text"))
     return texts.mapInArrow(explode, ", ".join(f"{name} bigint" for name in names))
 
 
@@ -146,8 +157,8 @@ def _sums(docs: DataFrame, model: NgramCounts, backoff: float, leave_out: bool)
         for partition, table in enumerate(partitions):
             grams = _explode(docs, length, partition, len(partitions), _parts(length) if leave_out else ["whole"])
             # Only a vocabulary can stay small as the corpus grows. In a shuffled join, Spark splits common n-grams.
-            join = "broadcast" if length == 1 and table.count() <= BROADCAST_LIMIT else "merge"
-            joined = grams.withColumn("gram", F.xxhash64(*_words(length))).join(table.hint(join), "gram", "left")
+            counts = vocabulary_join(table) if length == 1 else table.hint("merge")
+            joined = grams.withColumn("gram", F.xxhash64(*_words(length))).join(counts, "gram", "left")
             sums = joined.groupBy("doc").agg(*[F.sum(value).alias(name) for name, value in figures.items()])
             yield settle(sums, "sums")
 
@@ -164,21 +175,22 @@ def score_documents(docs: DataFrame, model: NgramCounts, backoff: float = 0.4, l
     perplexity. A repeated row is another document, and a null id is passed on. Other columns are ignored, and an
     empty table gives no rows.
     """
-    rows = settle(docs.select(F.col("doc_id").cast("long"), F.xxhash64(row_key()).alias("doc")), "scored-rows")
+    return with_perplexity(scores_from_sums(docs, reduce(DataFrame.union, _sums(docs, model, backoff, leave_out))))
+
+
+def scores_from_sums(docs: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and the totals of the partial `sums` under its `document_key`, or zeros."""
+    rows = stage(docs.select(F.col("doc_id").cast("long"), document_key()), "scored-rows")
     copies = rows.groupBy("doc").agg(F.count("*").alias("copies"))
-    sums = reduce(DataFrame.union, _sums(docs, model, backoff, leave_out)).unionByName(copies, allowMissingColumns=True)
     # Equal rows were summed together, and each has the same share of that.
-    shares = sums.groupBy("doc").agg(
-        F.expr("ifnull(sum(n_words) div sum(copies), 0) AS n_words"),
-        F.expr("ifnull(sum(log10_score) / sum(copies), 0) AS log10_score"),
-        F.expr("ifnull(sum(n_full_matches) div sum(copies), 0) AS n_full_matches"),
-        F.expr("ifnull(sum(n_unknown) div sum(copies), 0) AS n_unknown"),
-    )
-    scores = rows.join(settle(shares, "scores"), "doc").drop("doc")
-    return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
+    figures = [
+        F.expr(f"ifnull(sum({name}) {'/' if kind == 'double' else 'div'} sum(copies), 0) AS {name}")
+        for name, kind in sums.drop("doc").dtypes
+    ]
+    shares = sums.unionByName(copies, allowMissingColumns=True).groupBy("doc").agg(*figures)
+    return rows.join(settle(shares, "scores"), "doc").drop("doc")
 
 
-def score_against_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
-    """Score each whole document by a model of all the others; see `score_documents`."""
-    # An n-gram that occurs once is unknown to every other document, so leaving it out changes no score.
-    return score_documents(docs, count_ngrams(docs, order, min_count=2), backoff, leave_out=True)
+def with_perplexity(scores: DataFrame) -> DataFrame:
+    """Add the `perplexity` per word, which is null without words."""
+    return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.llm.corpus_perplexity import score_against_corpus
 from waitlens.llm.decontamination import find_leaks, flag_contaminated
 from waitlens.llm.labels import in_fold
 from waitlens.llm.language_id import identify_languages, train_language_models
-from waitlens.llm.language_model import score_against_corpus
 from waitlens.llm.licenses import scan_licenses
 from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
 from waitlens.llm.mixing import Recipe, cyclic_weights, plan_mix

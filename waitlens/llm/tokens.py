@@ -67,6 +67,21 @@ def run_sizes(*columns: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(edges))
 
 
+def multiplicities(hashes: np.ndarray) -> np.ndarray:
+    """How often each of the hashes occurs among them."""
+    order = stable_order(hashes)
+    runs, counts = run_sizes(hashes[order]), np.empty(len(hashes), np.int64)
+    counts[order] = np.repeat(runs, runs)
+    return counts
+
+
+def chain(first: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    """One hash per row of some columns, which depends on their order. The last must be evenly spread."""
+    for column in hashes:
+        first = first * _ODD + column
+    return first
+
+
 def as_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
     """The values as one Spark array per run. Hashes become signed."""
     signed = values.view(np.int64) if values.dtype == np.uint64 else values
