@@ -333,6 +333,12 @@ def _merge(spark: SparkSession, args: Namespace) -> Report:
     return merge_loads(table, args.output) if args.output else merge_in_place(table)
 
 
+@_command("filter-keys", "table", "history")
+def _filter_keys(spark: SparkSession, args: Namespace) -> None:
+    """Make the fact table keep Bloom filters over its keys, so that loads of new readings skip the stored ones."""
+    _fact_table(spark, args).keep_key_filters()
+
+
 @_command("curate", "tables table output", f"history {_DIMENSION_OPTIONS}")
 def _curate(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the fact table with the cleaning rules applied to every park."""

@@ -77,8 +77,7 @@ def without_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str],
     """
     if not _is_small(size):
         return incoming.join(stored.hint("merge"), list(keys), "left_anti")
-    found = stored.select(*keys).join(F.broadcast(incoming.select(*keys)), list(keys), "left_semi").distinct()
-    return incoming.join(F.broadcast(found), list(keys), "left_anti")
+    return _without_found(incoming, incoming.select(*keys), stored)
 
 
 def anti_join_loaded(incoming: DataFrame, stored: DataFrame, size: int | None = None) -> DataFrame:
@@ -90,5 +89,23 @@ def anti_join_loaded(incoming: DataFrame, stored: DataFrame, size: int | None =
     return without_stored(with_reading_key(incoming), keys, READING_KEY, size).select(*incoming.columns)
 
 
+def without_confirmed(incoming: DataFrame, suspects: DataFrame, stored: DataFrame, size: int) -> DataFrame:
+    """`anti_join_loaded`, where only the keys of the `size` readings in `suspects` can be stored.
+
+    With at most `PROBE_LIMIT` suspects, neither the stored nor the incoming rows are shuffled, however many they are.
+    """
+    if not _is_small(size):
+        return anti_join_loaded(incoming, stored)
+    keys = with_reading_key(suspects).select(*READING_KEY)
+    return _without_found(with_reading_key(incoming), keys, with_reading_key(stored)).select(*incoming.columns)
+
+
+def _without_found(incoming: DataFrame, few_keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows but those with one of `few_keys`, a counted number, that is also stored."""
+    keys = few_keys.columns
+    found = stored.select(*keys).join(F.broadcast(few_keys), keys, "left_semi").distinct()
+    return incoming.join(F.broadcast(found), keys, "left_anti")
+
+
 def _is_small(size: int | None) -> bool:
     return size is not None and size <= PROBE_LIMIT

@@ -53,6 +53,14 @@ def load_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_loads()
 
 
+def load_through_key_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `load_incremental`, found by stored Bloom filters and an exact check of what they let through."""
+    tables = Tables(spark, folder)
+    table = trial_fact_table(tables).keep_key_filters()
+    load.load_incremental(tables["curated_waits"], tables.dimensions(), table)
+    return table.read_loads()
+
+
 def rebuild_history(spark: SparkSession, folder: str, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
     """Per park and year, what the whole chain from the sources to the fact table adds."""
     tables, output = Tables(spark, folder), scratch_path(spark, "rebuild")

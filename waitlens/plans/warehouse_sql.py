@@ -65,6 +65,9 @@ WITH typed AS (
 SELECT * FROM incoming i WHERE NOT {stored("i.park_id", "i.ride_id", "i.timestamp_utc")}
 """
 
+# Key filters decide what is read, never which rows are loaded.
+LOAD_THROUGH_KEY_FILTERS = LOAD_INCREMENTAL
+
 REBUILD_HISTORY = f"""
 WITH {READINGS}, unified AS (
     SELECT u.*, year(data_local)::INT AS year, coalesce(p.timezone, 'UTC') AS zone,

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens import folders
-from waitlens.operators.dedupe import anti_join_loaded
+from waitlens.operators.dedupe import anti_join_loaded, without_confirmed
 from waitlens.operators.filters import drop_incomplete
 from waitlens.operators.footprint import Footprint
 from waitlens.operators.frames import empty_frame
+from waitlens.operators.key_filters import KEY_FILTERS, build_key_filters, possibly_stored
 from waitlens.schemas import FLAG, INSTANT, LONG, OBSERVATIONS, TEXT, schema
 from waitlens.scratch import stage
 from waitlens.sources.loads import LoadTable
@@ -31,6 +32,10 @@ def _index_parks(readings: DataFrame) -> DataFrame:
     return timed.agg(F.max("timestamp_utc").alias("newest_reading"), F.count("*").alias("stored_rows"))
 
 
+# How each kind of index is derived from readings, and its columns.
+_INDEXES = {"parks": (_index_parks, PARK_INDEX), "keys": (build_key_filters, KEY_FILTERS)}
+
+
 class FactTable(LoadTable):
     """The append-only readings of all parks: an optional earlier history, and the loads made since."""
 
@@ -44,25 +49,48 @@ class FactTable(LoadTable):
     def _folder_levels(self) -> tuple[str, ...]:
         return ("month", "park_id") if folders.exists(self.spark, f"{self.path}/_by_park") else ("month",)
 
+    def _has_key_filters(self) -> bool:
+        return folders.exists(self.spark, f"{self.path}/_key_filters")
+
+    def _derive(self, kind: str, folder: str) -> DataFrame:
+        build, _ = _INDEXES[kind]
+        return build(self.spark.read.schema(self.schema).parquet(folder))
+
     def _indexes(self, folder: str) -> dict[str, DataFrame]:
-        return {"parks": _index_parks(self.spark.read.schema(self.schema).parquet(folder))}
+        return {kind: self._derive(kind, folder) for kind in _INDEXES if kind != "keys" or self._has_key_filters()}
 
-    def _history_index(self) -> DataFrame:
-        """The `park_index` of the history alone, which is worked out and stored when it is first needed."""
-        history, path = folders.read_note(self.spark, self._history_note), f"{self.path}/_history_index/parks"
+    def _history_index(self, kind: str) -> DataFrame:
+        """An index of the history alone, which is worked out and stored when it is first needed."""
+        history, path = folders.read_note(self.spark, self._history_note), f"{self.path}/_history_index/{kind}"
+        _, columns = _INDEXES[kind]
         if history is None:
-            return empty_frame(self.spark, PARK_INDEX)
+            return empty_frame(self.spark, columns)
         with suppress(FileExistsError), folders.Draft(self.spark, path) as draft:
-            self._indexes(history)["parks"].write.parquet(draft.path)
+            self._derive(kind, history).write.parquet(draft.path)
             draft.publish()
-        return self.spark.read.schema(PARK_INDEX).parquet(path)
+        return self.spark.read.schema(columns).parquet(path)
+
+    def _index(self, kind: str) -> DataFrame:
+        """The entries that the history and the loads have in an index."""
+        entries = self._history_index(kind)
+        loaded = self.ledger(kind, entries.schema)
+        return entries if loaded is None else entries.union(loaded.drop("load"))
 
     def park_index(self) -> DataFrame:
         """Each park's `newest_reading` and its number of `stored_rows` that have a time. No reading is read for it."""
-        entries, loaded = self._history_index(), self.ledger("parks", PARK_INDEX)
-        parks = (entries if loaded is None else entries.union(loaded.drop("load"))).groupBy("park_id")
+        parks = self._index("parks").groupBy("park_id")
         return parks.agg(F.max("newest_reading").alias("newest_reading"), F.sum("stored_rows").alias("stored_rows"))
 
+    def keep_key_filters(self) -> FactTable:
+        """From now on, store Bloom filters over the keys of each load and of the history, for `append_missing`.
+
+        That suits a table whose loads are mostly new. Earlier loads get their filters when they are merged, and are
+        read as before until then.
+        """
+        if not self._has_key_filters():
+            folders.write_note(self.spark, f"{self.path}/_key_filters", "")
+        return self
+
     def file_by_park(self) -> FactTable:
         """Give each park a folder per month, so that reading one park opens no file of another.
 
@@ -103,6 +131,8 @@ class FactTable(LoadTable):
             self.start_from(history)
         if "park_id" in earlier._folder_levels():
             self.file_by_park()
+        if earlier._has_key_filters():
+            self.keep_key_filters()
         super().take_over(earlier)
 
     def scan(self, park_id: int | None = None, local_date: date | None = None) -> DataFrame:
@@ -111,10 +141,25 @@ class FactTable(LoadTable):
         return rows if park_id is None else rows.where(F.col("park_id") == park_id)
 
     def append_missing(self, readings: DataFrame, name: str) -> int:
-        """Append the readings whose park, ride and UTC second the table lacks, and return their number."""
+        """Append the readings whose park, ride and UTC second the table lacks, and return their number.
+
+        With `keep_key_filters`, stored rows are read only on the park-days where a filter knows an offered key.
+        """
         offered = stage(readings.select(*self.schema.names), "offered")
+        if self._has_key_filters():
+            return self.append(self.pinned()._screened(offered), name)
         return self.append(anti_join_loaded(offered, self.read_near(offered), offered.count()), name)
 
+    def _screened(self, offered: DataFrame) -> DataFrame:
+        """The offered readings that the filters rule out, and those of the others that the stored rows lack."""
+        near = Footprint.of(offered, self.time_column)
+        suspects = stage(possibly_stored(offered, near.restrict(self._index("keys"), "day")), "suspects")
+        missing = without_confirmed(offered, suspects, self.read_near(suspects), suspects.count())
+        if unfiltered := [load for load in self.contents().loads if load.rows and "keys" not in load.ledgers]:
+            missing = stage(missing, "screened")
+            return anti_join_loaded(missing, self.pinned(unfiltered)._scan(near), missing.count())
+        return missing
+
     def ledgers(self) -> dict[str, DataFrame]:
         """Everything that loaders have recorded in this table, by kind."""
         found = {kind: self.ledger(kind, columns) for kind, columns in LEDGERS.items()}
