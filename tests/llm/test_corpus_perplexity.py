@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import backoff_score
@@ -36,6 +37,20 @@ def test_each_document_is_scored_by_all_the_others(order, passes):
     assert _scored(_TEXTS, order=order, passes=passes) == _expected(_TEXTS, order)
 
 
+def test_no_ngram_reaches_into_a_neighbouring_text():
+    texts = [f"green tea {n} hot" for n in range(24)] + ["hot green tea"] * 2
+    assert _scored(texts, passes=1) == _expected(texts, 3)
+
+
+def test_a_pair_that_is_rare_in_every_slice_is_still_estimated(monkeypatch):
+    monkeypatch.setattr(corpus_perplexity, "_STRIDE", 16)
+    pair, estimate = corpus_perplexity._Slice(pa.array(["seldom seen"])).pairs[1], 0
+    for n in range(400):
+        pairs, weights = corpus_perplexity._Slice(pa.array([prose(n, 200), *["seldom seen"] * 4])).pair_estimates()
+        estimate += weights[pairs == pair].sum()
+    assert estimate == pytest.approx(400 * 4, rel=0.3)
+
+
 def test_a_pair_in_half_of_all_windows_is_spread_and_scores_the_same(monkeypatch):
     spread, join = [], corpus_perplexity._join_spread
     monkeypatch.setattr(corpus_perplexity, "_join_spread", lambda *given: spread.append(join(*given)) or spread[-1])

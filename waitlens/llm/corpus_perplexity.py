@@ -19,22 +19,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from waitlens.llm import tokens
 from waitlens.llm.documents import join_summary, settle, whole_text
 from waitlens.llm.language_model import document_key, scores_from_sums, vocabulary_join, with_perplexity
+from waitlens.operators.frames import compute_once
 from waitlens.scratch import stage
 
 # The windows that one task counts and joins, which bounds its hash tables.
 PARTITION_WINDOWS = 1_500_000
 _BUCKETS_PER_PARTITION = 16
 _SLICE_BYTES = 1 << 20
-# A pair with fewer occurrences than this in every slice has under a 20,000th of the windows.
+# To find crowded pairs, a slice counts those that it has this often, and lets every so many of the rest stand for all.
 _NOTABLE_IN_SLICE = 8
+_STRIDE = 1024
 _SETTINGS = {
     # Lets a join use sides that are partitioned by a part of its key, instead of shuffling them again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Most n-grams are distinct, so a small first-level hash table would only add a miss per row.
+    # Keeps the bundles whole, so that the count tables and the lookup can share their shuffle.
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "false",
+    # The keys are too many for a small first-level hash table, which would only add a miss per row.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
@@ -43,10 +48,6 @@ def _offsets(order: int) -> range:
     return range(-max(order - 1, 1), 2)
 
 
-def _word(offset: int) -> str:
-    return {0: "word", 1: "after"}.get(offset, f"before_{-offset}")
-
-
 def _grams(order: int) -> dict[str, range]:
     """The offsets of the n-grams that hold a window's pair: those that end at its word, and at the next one."""
     ending = {f"this_{length}": range(1 - length, 1) for length in range(2, order + 1)}
@@ -65,20 +66,32 @@ class _Slice:
         self.pairs = tokens.chain(before, self.hashes)
 
     def windows(self, at: np.ndarray, order: int) -> dict[str, np.ndarray]:
-        """The words around the places `at`, and how often their text has each n-gram: 0 if it runs over an edge."""
+        """The words and n-grams around the places `at`, and how often their text has each.
+
+        An n-gram that runs over an edge of its text has 0 for both its hash and its count.
+        """
         owners = self.owners[at]
         behind, ahead = at - self.bounds[owners], self.bounds[owners + 1] - 1 - at
         words = {offset: self.hashes.take(at + offset, mode="clip") for offset in _offsets(order)}
-        fields = {_word(offset): hashes.view(np.int64) for offset, hashes in words.items()}
-        singles = tokens.multiplicities(tokens.chain(self.owners.view(np.uint64), self.hashes))
+        fields = {"before": words[-1].view(np.int64), "word": words[0].view(np.int64)}
+        singles = tokens.multiplicities(tokens.chain(self.owners.view(np.uint64), self.hashes)).astype(np.int32)
         fields |= {"own_before": singles.take(at - 1, mode="clip"), "own_word": singles[at]}
         for name, offsets in _grams(order).items():
-            whole = np.flatnonzero((behind >= -offsets[0]) & (ahead >= offsets[-1]))
-            keys = tokens.chain(owners.view(np.uint64), *[words[offset] for offset in offsets])
-            fields[f"own_{name}"] = np.zeros(len(at), np.int64)
-            fields[f"own_{name}"][whole] = tokens.multiplicities(keys[whole])
+            whole = (behind >= -offsets[0]) & (ahead >= offsets[-1])
+            grams = tokens.scramble(tokens.chain(*[words[offset] for offset in offsets])) * whole
+            own = np.zeros(len(at), np.int32)
+            own[whole] = tokens.multiplicities(tokens.chain(owners.view(np.uint64), grams)[whole])
+            fields |= {name: grams.view(np.int64), f"own_{name}": own}
         return fields
 
+    def pair_estimates(self) -> tuple[np.ndarray, np.ndarray]:
+        """A few pairs, with weights whose sum over many slices is close to the count of any crowded pair."""
+        pairs, counts = np.unique(self.pairs, return_counts=True)
+        notable = counts >= _NOTABLE_IN_SLICE
+        strides = np.diff(tokens.bounds_of(counts * ~notable) // _STRIDE)
+        weights = np.where(notable, counts, strides * _STRIDE)
+        return pairs[weights > 0], weights[weights > 0]
+
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Slice]]:
     pieces = (batch[piece] for batch in batches for piece in tokens.slices(batch["text"], _SLICE_BYTES))
@@ -86,22 +99,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _census(texts: DataFrame) -> DataFrame:
-    """The `total` of each word's `hash`, and where `is_pair`, a lower bound on that of each common pair."""
+    """The `total` of each word's `hash`, and where `is_pair`, an estimate that only decides where a pair goes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, piece in _slices(batches):
-            for is_pair, hashes, least in ((False, piece.hashes, 1), (True, piece.pairs, _NOTABLE_IN_SLICE)):
-                distinct, counts = np.unique(hashes.view(np.int64), return_counts=True)
-                rows = {"is_pair": np.full(len(counts), is_pair), "hash": distinct, "total": counts}
-                yield pa.record_batch(rows).filter(counts >= least)
+            counted = {False: np.unique(piece.hashes, return_counts=True), True: piece.pair_estimates()}
+            for is_pair, (hashes, totals) in counted.items():
+                flags = np.full(len(totals), is_pair)
+                yield pa.record_batch({"is_pair": flags, "hash": hashes.view(np.int64), "total": totals})
 
     counted = texts.select("text").mapInArrow(count, "is_pair boolean, hash bigint, total bigint")
     return settle(counted.groupBy("is_pair", "hash").agg(F.sum("total").alias("total")), "census")
 
 
 def _bundles(texts: DataFrame, order: int, buckets: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The `windows` whose pair is `wanted`, as one array per slice and hash `bucket`, which is cheap to shuffle."""
-    names = ["doc", *map(_word, _offsets(order)), *[f"own_{name}" for name in ("before", "word", *_grams(order))]]
+    """The `windows` whose pair is `wanted`, as an array per field, slice and hash `bucket`, which shuffles cheaply."""
+    hashed = ["before", "word", *_grams(order)]
+    types = dict.fromkeys(["doc", *hashed], LongType()) | {f"own_{name}": IntegerType() for name in hashed}
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, piece in _slices(batches):
@@ -111,38 +125,54 @@ def _bundles(texts: DataFrame, order: int, buckets: int, wanted: Callable[[np.nd
             at, bucket = at[in_order], bucket[in_order].astype(np.int32)
             fields = {"doc": batch["doc"].take(piece.owners[at]), **piece.windows(at, order)}
             bounds = tokens.bounds_of(tokens.run_sizes(bucket)).astype(np.int32)
-            windows = pa.StructArray.from_arrays([fields[name] for name in names], names)
-            yield pa.record_batch({"bucket": bucket[bounds[:-1]], "windows": pa.ListArray.from_arrays(bounds, windows)})
+            lists = [pa.ListArray.from_arrays(bounds, fields[name]) for name in types]
+            yield pa.record_batch({"bucket": bucket[bounds[:-1]], "windows": pa.StructArray.from_arrays(lists, types)})
 
-    window = ", ".join(f"{name}: bigint" for name in names)
-    return texts.mapInArrow(bundle, f"bucket int, windows array<struct<{window}>>")
+    # Arrays that are declared free of nulls are copied and sorted as plain numbers.
+    windows = StructType([StructField(name, ArrayType(kind, containsNull=False)) for name, kind in types.items()])
+    return texts.mapInArrow(bundle, StructType().add("bucket", IntegerType()).add("windows", windows))
 
 
-def _count_table(windows: DataFrame, name: str, *within: str) -> DataFrame:
+def _count_table(windows: DataFrame, name: str) -> DataFrame:
     """The n-grams `name` and their totals. One that occurs once is unknown to every other document, and left out."""
-    grams = windows.where(F.col(f"own_{name}") > 0).groupBy(*within, name)
+    grams = windows.where(F.col(f"own_{name}") > 0).groupBy(name)
     return grams.agg(F.count("*").alias(f"total_{name}")).where(F.col(f"total_{name}") > 1)
 
 
-def _exploded(bundles: DataFrame, order: int) -> DataFrame:
-    hashes = {name: F.xxhash64(*map(_word, offsets)) for name, offsets in _grams(order).items()}
-    return bundles.select("bucket", F.inline("windows")).withColumns(hashes)
+def _count_table_by_bucket(bundles: DataFrame, name: str) -> DataFrame:
+    """The `_count_table` of each bucket. Without the crowded pairs, a bucket stays within about a partition's share.
+
+    Most n-grams occur once. Sorting a bucket's hashes shows which repeat, and only those reach the aggregation.
+    """
+    gathered = bundles.groupBy("bucket").agg(F.collect_list(f"windows.{name}").alias("parts"))
+    in_order = compute_once(gathered, grams=F.sort_array(F.flatten("parts")))
+    placed = in_order.select("bucket", "grams", F.posexplode_outer("grams").alias("at", name))
+    repeats = placed.where((F.col(name) != 0) & (F.col(name) == F.get("grams", F.col("at") - 1)))
+    return repeats.groupBy("bucket", name).agg((F.count("*") + 1).alias(f"total_{name}"))
+
+
+def _exploded(bundles: DataFrame) -> DataFrame:
+    """A row per window."""
+    fields = [name for name in bundles.schema["windows"].dataType.names if name != "doc"]
+    arrays = bundles.select("bucket", "windows.*")
+    placed = arrays.select("bucket", *fields, F.posexplode_outer("doc").alias("at", "doc"))
+    return placed.select("bucket", "doc", *[F.get(name, "at").alias(name) for name in fields])
 
 
 def _join_in_place(bundles: DataFrame, order: int, partitions: int) -> DataFrame:
     """The windows with their n-grams' totals, counted and joined within each hash partition."""
     # The joins would add this filter to their tables alone, which then couldn't share the windows' shuffle.
-    windows = _exploded(bundles.where("bucket IS NOT NULL").repartition(partitions, "bucket"), order)
+    placed = bundles.where("bucket IS NOT NULL").repartition(partitions, "bucket")
 
     def join(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(_count_table(windows, name, "bucket").hint("shuffle_hash"), ["bucket", name], "left")
+        return rows.join(_count_table_by_bucket(placed, name).hint("shuffle_hash"), ["bucket", name], "left")
 
-    return reduce(join, _grams(order), windows)
+    return reduce(join, _grams(order), _exploded(placed))
 
 
 def _join_spread(bundles: DataFrame, order: int) -> DataFrame:
     """The same for pairs too common for one task: counted by partial aggregation, in joins that Spark can split."""
-    windows = stage(_exploded(bundles, order), "crowded-windows")
+    windows = stage(_exploded(bundles), "crowded-windows")
 
     def join(rows: DataFrame, name: str) -> DataFrame:
         return join_summary(rows, _count_table(windows, name), name, "left")
@@ -165,7 +195,7 @@ def _sums(windows: DataFrame, vocabulary: DataFrame, order: int, backoff: float)
     matched = windows.select(
         "doc",
         single.alias("single"),
-        F.when(single, F.col("word")).otherwise(F.col("before_1")).alias("hash"),
+        F.when(single, F.col("word")).otherwise(F.col("before")).alias("hash"),
         F.when(single, F.col("own_word")).otherwise(F.col("own_before")).alias("own"),
         known.get("this_2", unknown).alias("pair"),
         F.coalesce(*[known[f"this_{length}"] for length in lengths[:-1]], unknown).alias("longer"),
