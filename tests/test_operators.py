@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, observations, poll, reading, rows, utc, values
 from waitlens import schemas
 from waitlens.functions.clock import MINUTE, split_local, wall_clock
-from waitlens.operators import adapters, aliases, dedupe, filters, graphs, opening_hours, rides, routing
+from waitlens.operators import adapters, aliases, dedupe, filters, graphs, opening_hours, rides, routing, substrings
 from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings, localize, with_fixed_offset, with_instant
 from waitlens.operators.series import with_neighbours
 from waitlens.operators.snapshots import flatten_snapshots, parse_snapshots
 from waitlens.operators.substrings import MAX_ENTRIES, contained_patterns, with_contained_entries
+from waitlens.quality.rules import audit_substring_rules
 
 ZONES = ["America/New_York", "America/Sao_Paulo", "Australia/Lord_Howe", "Asia/Kolkata", "Asia/Tehran", "Africa/Cairo"]
 
@@ -125,6 +126,41 @@ def test_substring_lookup_agrees_with_brute_force():
     assert rows(matched, "n", "found.rank") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize(
+    ("entries", "expected"), [([], []), ([(1, None)], []), ([(2, "ab"), (2, "ab"), (1, "ab"), (0, "abab!")], [1, 2])]
+)
+def test_substring_lookup_with_no_null_or_repeated_entries(entries, expected):
+    patterns = frame("rank long, pattern string", *entries)
+    matched = with_contained_entries(frame("text string", ("abab",)), F.col("text"), patterns, "found")
+    assert values(matched, "found.rank") == [expected]
+
+
+def test_a_text_meets_few_of_many_entries_that_begin_alike(spark):
+    texts = spark.range(300).selectExpr("concat('THE GRAND RIDE ', upper(md5(string(id))), ' PLUS') AS text")
+    entries = spark.range(100, 5100).selectExpr("concat('GRAND RIDE ', upper(md5(string(id)))) AS pattern")
+    met = F.size(substrings._candidate_entries(F.col("text"), *substrings._literal_index(entries)))
+    matched = with_contained_entries(texts, F.col("text"), entries, "found")
+    [(most_met, found)] = rows(matched.agg(F.max(met).alias("met"), F.sum(F.size("found")).alias("found")))
+    assert found == 200 and most_met < 5000 / 40
+
+
+def test_the_audit_of_substring_rules_tells_why_a_rule_has_no_effect():
+    patterns = ["SKY DROP", "SKY", "SKY TOWER", "DROP", "SKY", "CAROUSEL", "Drop"]
+    rules = [(number, "contains", pattern, "Sky Drop") for number, pattern in enumerate(patterns, start=1)]
+    names = ["Sky Drop", "Sky Drop", "new sky drop", "Sky Tower", "Other", None]
+    stored = observations(*[reading(None, 5, name=name) for name in names])
+    audit = audit_substring_rules(stored, frame(schemas.RIDE_ALIASES, *rules, (0, "exact", "S", "Sky Drop")))
+    assert rows(audit.drop("pattern", "canonical")) == [
+        (1, 2, 3, 2, 3, 1, None, "used"),
+        (2, 3, 4, 1, 1, 1, None, "used"),
+        (3, 1, 1, 0, 0, 0, 2, "shadowed"),
+        (4, 2, 3, 0, 0, 0, None, "outranked"),
+        (5, 3, 4, 0, 0, 0, 2, "shadowed"),
+        (6, 0, 0, 0, 0, 0, None, "unmatched"),
+        (7, 0, 0, 0, 0, 0, None, "not_upper_case"),
+    ]
+
+
 def test_each_kind_of_alias_takes_its_first_rule(world):
     names = ["Sky Tower", "sky tower", " pendulo\u00a0", "New sky drop", "Other", None]
     table = frame("n int, name string", *enumerate(names))

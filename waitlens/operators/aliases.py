@@ -44,7 +44,7 @@ def alias_contains(rows: DataFrame, aliases: DataFrame, column: str, into: str |
     """Apply the `contains` rules, whose pattern must occur in the upper-cased name.
 
     Each distinct name is looked up once in an index of the rules, which reads `column` a second time; stage `rows` if
-    they are costly. A stream's names aren't known beforehand, so there every row is held against the list of rules.
+    they are costly. A stream's names aren't known beforehand, so there each row looks its own name up by its grams.
     """
     rules = aliases.where("match_kind = 'contains'").select("rule_no", "pattern", "canonical")
     if rows.isStreaming:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -10,6 +14,8 @@ from waitlens.scratch import stage
 
 MAX_ENTRIES = 50_000
 GRAM_LENGTH = 3
+# Most slots of a literal index stay empty, so that the grams of a text rarely hit one by chance.
+_SLOTS_PER_ENTRY = 8
 
 
 def _grams(column: str, length: str) -> str:
@@ -39,23 +45,56 @@ def contained_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     return pattern_candidates(texts, patterns).where(F.contains("text", "pattern"))
 
 
+def rarest_grams(patterns: Iterable[str]) -> dict[str, str]:
+    """For each pattern, the one of its grams that the fewest patterns have. A short pattern is its own gram."""
+    grams = {
+        pattern: {pattern[start : start + GRAM_LENGTH] for start in range(max(len(pattern) - GRAM_LENGTH, 0) + 1)}
+        for pattern in patterns
+    }
+    shared = Counter(gram for own in grams.values() for gram in own)
+    return {pattern: min(own, key=lambda gram: (shared[gram], gram)) for pattern, own in grams.items()}
+
+
+def _literal_index(entries: DataFrame) -> tuple[Column, set[int]]:
+    """An array of slots, with each distinct entry in that of its rarest gram's CRC-32, and those grams' lengths."""
+    listed = entries.select(F.to_json(F.struct("*")), "pattern").limit(MAX_ENTRIES + 1).collect()
+    if len(listed) > MAX_ENTRIES:
+        raise ValueError(f"a substring lookup takes at most {MAX_ENTRIES} entries")
+    patterns = {entry: pattern for entry, pattern in listed if pattern is not None}
+    grams = rarest_grams(patterns.values())
+    slots = [[] for _ in range(_SLOTS_PER_ENTRY * len(patterns) + 1)]
+    for entry, pattern in patterns.items():
+        slots[crc32(grams[pattern].encode()) % len(slots)].append(entry)
+    as_json = "[" + ",".join(f"[{','.join(slot)}]" for slot in slots) + "]"
+    return F.from_json(F.lit(as_json), ArrayType(ArrayType(entries.schema))), set(map(len, grams.values()))
+
+
+def _candidate_entries(text: Column, index: Column, gram_lengths: set[int]) -> Column:
+    """The entries in the slots of a text's grams, each once."""
+
+    def slots_of(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.crc32(F.substring(text, start, length)) % F.size(index))
+
+    slots = F.array_distinct(F.concat(*map(slots_of, sorted(gram_lengths) or [GRAM_LENGTH])))
+    return F.flatten(F.transform(slots, lambda slot: F.get(index, slot.cast("int"))))
+
+
 def with_contained_entries(rows: DataFrame, text: Column, entries: DataFrame, into: str) -> DataFrame:
     """Add the column `into`: the rows of `entries` whose `pattern` occurs literally in `text`.
 
     It is an array of structs sorted by the columns of `entries`, so with a rank as their first column
     the best match comes first. It is empty where nothing matches or the text is null.
 
-    The entries, a hand-kept list, become a literal. That needs no shuffle, works on streams, and lets a filter
-    on the result prune the files of a scan. More than `MAX_ENTRIES` of them are an error.
+    The entries, a hand-kept list, become a literal index by gram, so a text is held only against the few whose rarest
+    gram it may have. That needs no shuffle, works on streams, and lets a filter on the result prune the files of a
+    scan. More than `MAX_ENTRIES` entries are an error.
     """
-    listed = entries.select(F.to_json(F.struct("*"))).limit(MAX_ENTRIES + 1).collect()
-    if len(listed) > MAX_ENTRIES:
-        raise ValueError(f"a substring lookup takes at most {MAX_ENTRIES} entries")
-    as_json = "[" + ",".join({entry for (entry,) in listed}) + "]"
-    literal = F.sort_array(F.from_json(F.lit(as_json), ArrayType(entries.schema)))
+    index, gram_lengths = _literal_index(entries)
 
     def matches_of(value: Column) -> Column:
-        return F.filter(literal, lambda entry: F.contains(value, entry["pattern"]))
+        candidates = _candidate_entries(F.coalesce(value, F.lit("")), index, gram_lengths)
+        return F.sort_array(F.filter(candidates, lambda entry: F.contains(value, entry["pattern"])))
 
     # Passing the text as a lambda argument evaluates it once per row instead of once per entry.
     return rows.withColumn(into, F.transform(F.array(text), matches_of)[0])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.operators import rides
 from waitlens.plans.inputs import readings_of
-from waitlens.quality import names
+from waitlens.quality import names, rules
 from waitlens.sources.tables import Tables
 
 
@@ -21,6 +21,12 @@ def apply_alias_rules(spark: SparkSession, folder: str) -> DataFrame:
     return names.preview_alias_rules(tables["observations"], tables["ride_aliases"])
 
 
+def audit_substring_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What each substring alias matches and wins among the stored names, or why it has no effect."""
+    tables = Tables(spark, folder)
+    return rules.audit_substring_rules(tables["observations"], tables["ride_aliases"])
+
+
 def follow_alias_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored name's final name after repeated renames, or that its rules loop."""
     tables = Tables(spark, folder)

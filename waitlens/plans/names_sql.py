@@ -1,6 +1,6 @@
 """The results of the `names` plans in DuckDB SQL, for those that it has the Unicode functions to state."""
 
-from waitlens.plans.sql_parts import READINGS, aliased, folded
+from waitlens.plans.sql_parts import READINGS, aliased, folded, upper_cased
 
 _STORED_NAMES = """stored_names AS (
     SELECT park_id, ride_name, count(*) AS readings FROM observations
@@ -14,6 +14,30 @@ SELECT park_id, ride_name, {aliased("ride_name")} AS by_exact, {aliased("ride_na
 FROM stored_names
 """
 
+AUDIT_SUBSTRING_RULES = f"""
+WITH rules AS (
+    SELECT rule_no, pattern, canonical FROM ride_aliases WHERE match_kind = 'contains'
+), matches AS (
+    SELECT rule_no, ride_name, readings, rule_no = min(rule_no) OVER (PARTITION BY ride_name) AS won
+    FROM (SELECT ride_name, count(*) AS readings FROM observations GROUP BY ALL)
+    JOIN rules ON contains({upper_cased("ride_name")}, pattern)
+), usage AS (
+    SELECT rule_no, pattern, canonical, count(ride_name) AS names_matched,
+           coalesce(sum(readings), 0)::BIGINT AS readings_matched, count(*) FILTER (won) AS names_won,
+           coalesce(sum(readings) FILTER (won), 0)::BIGINT AS readings_won,
+           coalesce(sum(readings) FILTER (won AND ride_name != canonical), 0)::BIGINT AS readings_renamed
+    FROM rules LEFT JOIN matches USING (rule_no) GROUP BY 1, 2, 3
+), shadows AS (
+    SELECT later.rule_no, min(earlier.rule_no) AS shadowed_by
+    FROM rules later JOIN rules earlier ON earlier.rule_no < later.rule_no AND contains(later.pattern, earlier.pattern)
+    GROUP BY 1
+)
+SELECT *, CASE WHEN names_won > 0 THEN 'used' WHEN pattern != {upper_cased("pattern")} THEN 'not_upper_case'
+               WHEN shadowed_by IS NOT NULL THEN 'shadowed' WHEN names_matched > 0 THEN 'outranked'
+               ELSE 'unmatched' END AS verdict
+FROM usage LEFT JOIN shadows USING (rule_no)
+"""
+
 FOLLOW_ALIAS_CHAINS = f"""
 WITH RECURSIVE {_STORED_NAMES}, steps AS (
     SELECT pattern, arg_min(canonical, rule_no) AS next_name FROM ride_aliases WHERE match_kind = 'exact'
