@@ -122,6 +122,8 @@ def test_today_is_the_date_in_the_park(spark, tmp_path, run):
 def test_from_a_sync_to_todays_curve(spark, tmp_path, run):
     write_files(tmp_path, {"polls/_sun_bay.csv": poll_file((10, "Pêndulo", 20, "2026-04-10T15:00:00Z"))})
     assert [run("sync --polls @polls --table @facts")["rows_appended"] for _ in range(2)] == [1, 0]
+    copied = run("sync --polls @polls --table @facts --archive copy --missing-only")
+    assert (copied["files_new"], copied["rows_appended"]) == (1, 0)
     assert run("merge --table @facts", with_tables=False)["loads_merged"] == 0
     run("today --table @facts --park-id 1 --output @curve")
     assert rows(spark.read.parquet(f"{tmp_path}/curve"), "local_minute", "mean_wait") == [("12:00", 20)]

@@ -8,7 +8,18 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.helpers import Stop, poll_file, rows, stop_at_call, stored_files, utc, values, write_files
+from tests.helpers import (
+    Stop,
+    observations,
+    poll_file,
+    reading,
+    rows,
+    stop_at_call,
+    stored_files,
+    utc,
+    values,
+    write_files,
+)
 from waitlens import folders
 from waitlens.jobs import sync
 from waitlens.jobs.sync import sync_poll_archive
@@ -43,6 +54,17 @@ def test_a_task_hands_back_the_folders_beyond_its_share(tmp_path):
     assert lengths == [1] * 3 + [None] * 7
 
 
+@pytest.mark.parametrize("folders_per_task", [0, 200])
+def test_links_are_followed_but_never_in_a_circle(spark, tmp_path, folders_per_task):
+    write_files(tmp_path, {"polls/2026/a.csv": "x", "disk/b.csv": "x"})
+    links = {"polls/2026/up": "polls", "polls/more": "disk", "disk/back": "polls", "polls/broken": "gone"}
+    for link, target in links.items():
+        (tmp_path / link).symlink_to(tmp_path / target)
+    root = f"{tmp_path}/polls"
+    listed = list_files(spark, root, folders_per_task=folders_per_task)
+    assert rows(listed.select(path_below(spark, root))) == [("2026/a.csv",), ("more/b.csv",)]
+
+
 def test_splits_of_any_size_give_each_listed_byte_once(tmp_path):
     content = b"ab\n\n\ncdefghij\r\nk\nlast"
     path, length = f"file:{write_files(tmp_path, {'a': content + b' line, grown since'})}/a", len(content)
@@ -124,3 +146,23 @@ def test_a_half_written_line_can_wait_and_many_syncs_merge_their_loads(tmp_path,
         assert sync_poll_archive(root, world.parks, table, whole_lines=True).figures["rows_appended"] == 1
     assert rows(table.read(), "wait_time", "ride_name") == [(wait, "Pêndulo") for wait in (10, 20, 30, 40, 50)]
     assert [load.rows for load in table.contents().loads] == [4, 1]
+
+
+@pytest.mark.parametrize("filtered", [False, True])
+def test_a_sync_of_missing_readings_ignores_copies_and_what_is_stored(tmp_path, world, table, filtered):
+    if filtered:
+        table.keep_key_filters()
+    table.append(observations(reading("2026-04-10 15:00:00.7", 1)), "collected")
+    timed = {2: "15:00:00", 3: "15:05:00.9", 4: "15:05:00.1", 5: "junk", 6: "15:10:00"}
+    lines = [(10, "Pêndulo", wait, f"2026-04-10T{time}") for wait, time in timed.items()]
+    day, longer = poll_file(*lines[:4]) + "\n", poll_file(*lines) + "\n"
+
+    def synced(files: dict[str, str]) -> list[tuple]:
+        root = write_files(tmp_path / "polls", files)
+        return rows(sync_poll_archive(root, world.parks, table, missing_only=True).detail("line_counts"))
+
+    first = {"sun_bay.csv": day, "_again/sun_bay.csv": day}
+    assert synced(first) == [("_again/sun_bay.csv", 4, 3, 2, 1), ("sun_bay.csv", 4, 3, 0, 0)]
+    second = {"sun_bay.csv": longer, "sunbay.csv": longer}
+    assert synced(second) == [("sun_bay.csv", 1, 1, 1, 1), ("sunbay.csv", 5, 4, 2, 0)]
+    assert values(table.read(), "wait_time") == [1, 4, 6]

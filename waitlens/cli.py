@@ -97,6 +97,7 @@ _OPTIONS = {
     "run": {"help": "name of this run or delivery; repeat it to resume"},
     "archive": {"help": "name under which the folder's files are remembered, so that it can be moved"},
     "whole-lines": {"action": "store_true", "help": "leave a last line without a line feed for a later sync"},
+    "missing-only": {"action": "store_true", "help": "load only lines whose park, ride and second aren't stored"},
     "lateness": {"type": float, "help": "hours that a row may lie behind the newest one before it is set aside"},
     "strict": {"action": "store_true", "help": "fail on a bad date or time"},
     "name": {"choices": sorted(PLANS), "metavar": "NAME", "help": f"one of {', '.join(sorted(PLANS))}"},
@@ -313,11 +314,11 @@ def _resume_backfill(spark: SparkSession, args: Namespace) -> Report:
     return backfill.resume_backfill(*_backfill_inputs(spark, args), files_per_batch=args.files_per_batch)
 
 
-@_command("sync", "tables polls table", "archive whole-lines history report")
+@_command("sync", "tables polls table", "archive whole-lines missing-only history report")
 def _sync(spark: SparkSession, args: Namespace) -> Report:
     """Append the lines of a growing folder of poll files that no earlier sync has loaded."""
     parks, table = _dimensions(spark, args).parks, _fact_table(spark, args)
-    return sync_poll_archive(args.polls, parks, table, args.archive, args.whole_lines)
+    return sync_poll_archive(args.polls, parks, table, args.archive, args.whole_lines, args.missing_only)
 
 
 @_command("compact", "table output", "history")

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from waitlens import folders
 from waitlens.operators.adapters import conform_schema
+from waitlens.operators.dedupe import READING_KEY, READING_ORDER, keep_first, with_reading_key
+from waitlens.operators.filters import drop_incomplete
 from waitlens.operators.frames import empty_frame
 from waitlens.operators.routing import route_files_to_parks
+from waitlens.quality.files import load_audit
 from waitlens.reports import Report, report
 from waitlens.schemas import POLL_LINE, pick
 from waitlens.scratch import stage
@@ -56,10 +59,17 @@ def _open(files: DataFrame, whole_lines: bool) -> DataFrame:
     return described.withColumn("status", status).drop("relative", "length", "bytes")
 
 
-def _account(files: DataFrame, opened: DataFrame, readings: DataFrame) -> DataFrame:
-    loaded = readings.groupBy("file_path").agg(
-        F.count("*").alias("rows"), F.try_sum("wait_time").alias("waits"), F.max("line_no").alias("reached")
-    )
+def _sift(lines: DataFrame, table: FactTable) -> dict[str, DataFrame]:
+    """What is left of the lines after each step on the way to one row per reading that `table` lacks."""
+    complete = drop_incomplete(lines, "ride_id", "timestamp_utc")
+    firsts = keep_first(with_reading_key(complete), READING_KEY, ["timestamp_utc", *READING_ORDER])
+    unique = firsts.select(*lines.columns)
+    return {"rows_complete": complete, "rows_unique": unique, "rows_loaded": stage(table.missing(unique), "missing")}
+
+
+def _account(files: DataFrame, opened: DataFrame, lines: DataFrame, readings: DataFrame) -> DataFrame:
+    sums = readings.groupBy("file_path").agg(F.count("*").alias("rows"), F.try_sum("wait_time").alias("waits"))
+    loaded = lines.groupBy("file_path").agg(F.max("line_no").alias("reached")).join(sums, "file_path", "left")
     outcomes = files.join(opened.select("file_path", "status"), "file_path", "left").join(loaded, "file_path", "left")
     unopened = "CASE WHEN NOT due THEN seen.status WHEN park_id IS NULL THEN 'unknown_park' ELSE 'not_csv' END"
     return outcomes.selectExpr(
@@ -77,7 +87,12 @@ def _account(files: DataFrame, opened: DataFrame, readings: DataFrame) -> DataFr
 
 
 def sync_poll_archive(
-    root: str, parks: DataFrame, table: FactTable, archive: str | None = None, whole_lines: bool = False
+    root: str,
+    parks: DataFrame,
+    table: FactTable,
+    archive: str | None = None,
+    whole_lines: bool = False,
+    missing_only: bool = False,
 ) -> Report:
     """Append, uncleaned, those lines of the poll files below `root` that no earlier sync has loaded.
 
@@ -85,19 +100,27 @@ def sync_poll_archive(
     gives those after the last one loaded, and a rewrite that keeps its size goes unnoticed. If files are synced while
     they are being written, set `whole_lines`: a last line then waits until it has its line feed.
 
+    If the folder holds copies of files, or backs up what a collector has mostly stored already, set `missing_only`.
+    A line is then loaded only if it has a ride and a time, and the table lacks that park, ride and UTC second. Of
+    several such lines the earliest counts, then the first by path and line number.
+
     Files are remembered by their path below `root`, under the name `archive`. That defaults to `root` itself; name it
     to be free to move the folder.
 
     The report's `files` has every file with its `park_id`, `size_bytes`, `change` (one of `CHANGES`), the
     `rows_loaded` now, their `wait_sum` and its `status`. That is `ok` or why it was skipped: `unknown_park`, one of
     `SKIP_REASONS`, or `undelivered` if the file system failed. `skipped_files` has just the skipped ones.
+    `line_counts` has the `rows_read` and `rows_loaded` of each file with new lines, and with `missing_only` the steps
+    between them: `rows_complete` and `rows_unique`.
     """
     archive = archive or folders.qualified(table.spark, root)
     files = stage(_survey(root, parks, table, archive), "archive-files")
     opened = _open(files, whole_lines)
-    lines = parse_described(opened, _LINE).where("line_no > last_line")
-    readings = stage(conform_schema(lines, parks, "collected_at", "file_path", "line_no"), "new-lines")
-    account = stage(_account(files, opened, readings), "file-account")
+    unread = parse_described(opened, _LINE).where("line_no > last_line")
+    lines = stage(conform_schema(unread, parks, "collected_at", "file_path", "line_no"), "new-lines")
+    steps = _sift(lines, table) if missing_only else {"rows_loaded": lines}
+    readings = steps["rows_loaded"]
+    account = stage(_account(files, opened, lines, readings), "file-account")
     figures = account.selectExpr(
         *[f"count_if(change = '{change}') AS files_{change}" for change in CHANGES],
         "count_if(due) AS files_examined",
@@ -113,4 +136,5 @@ def sync_poll_archive(
         figures.asDict(),
         files=lambda: account.drop("due", "visit", "last_line"),
         skipped_files=lambda: account.where("status != 'ok'").select("file_path", "status"),
+        line_counts=lambda: load_audit(None, rows_read=lines, **steps),
     )

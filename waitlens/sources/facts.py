@@ -140,15 +140,19 @@ class FactTable(LoadTable):
         rows = self.read(None if local_date is None else Footprint.around(local_date))
         return rows if park_id is None else rows.where(F.col("park_id") == park_id)
 
-    def append_missing(self, readings: DataFrame, name: str) -> int:
-        """Append the readings whose park, ride and UTC second the table lacks, and return their number.
+    def missing(self, readings: DataFrame) -> DataFrame:
+        """The readings, with all their columns, whose park, ride and UTC second the table lacks now.
 
         With `keep_key_filters`, stored rows are read only on the park-days where a filter knows an offered key.
         """
-        offered = stage(readings.select(*self.schema.names), "offered")
+        offered = stage(readings, "offered")
         if self._has_key_filters():
-            return self.append(self.pinned()._screened(offered), name)
-        return self.append(anti_join_loaded(offered, self.read_near(offered), offered.count()), name)
+            return self.pinned()._screened(offered)
+        return anti_join_loaded(offered, self.read_near(offered), offered.count())
+
+    def append_missing(self, readings: DataFrame, name: str) -> int:
+        """Append those of the readings that are `missing`, and return their number."""
+        return self.append(self.missing(readings.select(*self.schema.names)), name)
 
     def _screened(self, offered: DataFrame) -> DataFrame:
         """The offered readings that the filters rule out, and those of the others that the stored rows lack."""

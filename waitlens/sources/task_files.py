@@ -12,6 +12,7 @@ import re
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -33,11 +34,20 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + rest
 
 
+def _leads_back(file_system: fs.FileSystem, folder: str) -> bool:
+    """Whether a folder is one that its own path has already passed through, which takes a symbolic link."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        return False
+    path = Path(folder)
+    return path.resolve() != path and any(map(path.samefile, path.parents))
+
+
 def walk(paths: Iterable[str], extra_folders: int) -> Iterator[tuple[str, int | None]]:
     """The path and length of the files at and below `paths`, entering at most `extra_folders` subfolders.
 
     The subfolders that are left over follow, without a length. A path that is gone holds nothing, but a folder that
-    can't be listed is an error, since nobody could name the files that it would cost.
+    can't be listed is an error, since nobody could name the files that it would cost. Symbolic links are followed,
+    but never in a circle.
     """
     waiting = deque()
     for path in paths:
@@ -54,7 +64,7 @@ def walk(paths: Iterable[str], extra_folders: int) -> Iterator[tuple[str, int |
         for entry in file_system.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
             if entry.is_file:
                 yield f"{folder}/{entry.base_name}", entry.size
-            elif entry.type == fs.FileType.Directory:
+            elif entry.type == fs.FileType.Directory and not _leads_back(file_system, entry.path):
                 waiting.append(f"{folder}/{entry.base_name}")
     yield from ((folder, None) for folder in waiting)
 
