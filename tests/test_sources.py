@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 from datetime import date, datetime
@@ -27,6 +28,7 @@ from tests.helpers import (
     write_files,
 )
 from waitlens import schemas, scratch
+from waitlens.plans import warehouse
 from waitlens.quality.files import poll_file_audit
 from waitlens.sources import curated, exports, loose_csv
 from waitlens.sources.facts import FactTable
@@ -209,6 +211,18 @@ def test_json_lines_have_explicit_nulls_and_read_back(spark, tmp_path):
         write_jsonl(observations(), str(path))
 
 
+def test_a_table_is_exported_as_gzipped_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    stored = observations(*[reading("2026-04-10 13:00", wait) for wait in range(1000)])
+    stored.coalesce(1).write.parquet(f"{tmp_path}/observations.parquet")
+    monkeypatch.setattr(warehouse, "scratch_path", lambda spark, label: f"{tmp_path}/{label}")
+    monkeypatch.setattr("waitlens.sources.jsonl.ROWS_PER_FILE", 400)
+    assert rows(warehouse.export_jsonl(spark, str(tmp_path))) == rows(stored)
+    packed = [file.read_bytes() for file in sorted(stored_files(tmp_path / "export"))]
+    plain = [gzip.decompress(content) for content in packed]
+    assert [len(content.splitlines()) for content in plain] == [400, 400, 200]
+    assert sum(map(len, packed)) * 10 < sum(map(len, plain))
+
+
 def test_an_empty_export_has_no_lines(spark, tmp_path):
     write_jsonl(observations(), f"{tmp_path}/export")
     assert not any(file.read_bytes() for file in stored_files(tmp_path))

@@ -76,6 +76,7 @@ _OPTIONS = {
     "history": {"help": "Parquet observations that the fact table starts from; needed once"},
     "rollup": {"help": "folder of the quarter-hour sums"},
     "output": {"help": "folder to write"},
+    "compression": {"choices": ("gzip", "none"), "default": "gzip", "help": "gzip (default) or plain files"},
     "report": {"help": "new folder for the report's detail tables, such as the skipped files"},
     "checkpoint": {"help": "shared folder in which the stream remembers its progress"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
@@ -347,10 +348,10 @@ def _curate(spark: SparkSession, args: Namespace) -> Report:
     return curate.curate_all_parks(_fact_table(spark, args).read(), _dimensions(spark, args), output)
 
 
-@_command("export", "table output", "history")
+@_command("export", "table output", "history compression")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the fact table as JSON Lines."""
-    write_jsonl(_fact_table(spark, args).read(), args.output)
+    write_jsonl(_fact_table(spark, args).read(), args.output, args.compression)
 
 
 @_command("publish", "tables table snapshots output", "rollup history report")

@@ -84,9 +84,9 @@ def curate_all_parks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after a trip through JSON Lines load files."""
+    """The fact table after a trip through gzipped JSON Lines load files."""
     path = scratch_path(spark, "export")
-    write_jsonl(Tables(spark, folder)["observations"], path)
+    write_jsonl(Tables(spark, folder)["observations"], path, compression="gzip")
     return read_jsonl(spark, path)
 
 

@@ -8,15 +8,21 @@ from waitlens.folders import Draft
 from waitlens.schemas import OBSERVATIONS
 
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+# A gzip file can't be split, so this bounds what one reader has to take: about 250 MB of text.
+ROWS_PER_FILE = 1_000_000
 
 
-def write_jsonl(observations: DataFrame, path: str) -> None:
+def write_jsonl(observations: DataFrame, path: str, compression: str = "none") -> None:
     """Write one UTF-8 object per row to the new folder `path`, with explicit nulls and times cut to seconds.
 
     The folder appears only when it is complete, so a loader that watches for it never takes a part.
+
+    Plain lines take dozens of times the room of the Parquet rows, so export whole tables with the `compression`
+    "gzip". Warehouses and `read_jsonl` load such files as they are.
     """
+    layout = {"compression": compression, "maxRecordsPerFile": ROWS_PER_FILE, "ignoreNullFields": False}
     with Draft(observations.sparkSession, path) as draft:
-        observations.select(*OBSERVATIONS.names).write.options(ignoreNullFields=False, **_FORMAT).json(draft.path)
+        observations.select(*OBSERVATIONS.names).write.options(**layout, **_FORMAT).json(draft.path)
         draft.publish()
 
 
