@@ -125,9 +125,24 @@ def settings_of(spark: SparkSession, settings: dict):
                 spark.conf.set(name, value)
 
 
-@contextmanager
 def records_read(spark: SparkSession):
     """A context that gives a list, and at its end fills it with the records that each of its stages read from files."""
+    return _per_stage(spark, lambda store, stage: store.lastStageAttempt(stage).inputRecords())
+
+
+def task_memory(spark: SparkSession):
+    """The same with the most megabytes that a task of each stage held for sorts, aggregations and joins."""
+
+    def largest(store, stage: int) -> float:
+        tasks = store.taskList(stage, 0, 1000)
+        peaks = (tasks.apply(n).taskMetrics().get().peakExecutionMemory() for n in range(tasks.size()))
+        return max(peaks, default=0) / 1e6
+
+    return _per_stage(spark, largest)
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, figure):
     context, tag, counts = spark.sparkContext, uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -139,7 +154,7 @@ def records_read(spark: SparkSession):
     jobs = scala_context.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     known = [stage for stage in sorted(stages) if context.statusTracker().getStageInfo(stage)]
-    counts += [scala_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known]
+    counts += [figure(scala_context.statusStore(), stage) for stage in known]
 
 
 def folded(name: str) -> str:

@@ -124,7 +124,9 @@ def poll_fates(target: Target) -> DataFrame:
     stored = target.table.read()
     taken = stored.withColumn("fate", F.expr("if(backfilled, 'late', 'kept')"))
     columns = [*TIMED_POLLS.names, "fate"]
-    left = target.aside.read().select(*columns).exceptAll(taken.where("backfilled").select(*columns))
+    aside, late = target.aside.read().select(*columns), F.col("fate") == "late"
+    # Only late polls are ever backfilled, so the others needn't be held in memory and compared.
+    left = aside.where(late).exceptAll(taken.where("backfilled").select(*columns)).union(aside.where(~late))
     return left.withColumn("backfilled", F.lit(False)).unionByName(taken)
 
 
