@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, poll, rows, settings_of, task_memory
+from tests.helpers import frame, observations, poll, reading, rows, settings_of, task_memory
 from waitlens import schemas
+from waitlens.jobs import curate
 from waitlens.streaming import watermarked
 
 ROWS = 150_000
@@ -39,3 +40,11 @@ def test_listing_the_fates_does_not_hold_the_repeated_polls(spark, tmp_path):
         fates = rows(watermarked.poll_fates(target).groupBy("fate", "backfilled").count())
     assert fates == [("incomplete", False, 1), ("late", False, 1), ("late", True, 1), ("repeated", False, ROWS - 3)]
     assert max(peaks) < LIMIT_MB
+
+
+def test_curation_does_not_hold_the_rows_that_it_assesses(spark, tmp_path, world):
+    stored = _many(observations(reading("2026-04-10 15:00", 5)), park_id="100 + n % 50", wait_time="n % 10 - 1")
+    with task_memory(spark) as peaks:
+        figures = curate.curate_all_parks(stored, world, curate.Curation.at(spark, str(tmp_path))).figures
+    assert figures == {"rows_read": ROWS, "rows_kept": ROWS * 9 // 10, "rejected": {"bad_wait": ROWS // 10}}
+    assert max(peaks) < LIMIT_MB

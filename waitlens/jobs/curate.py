@@ -58,7 +58,8 @@ def curate_all_parks(observations: DataFrame, dimensions: Dimensions, output: Cu
     """Split observations into cleaned and rejected rows, and check that together they are all of them."""
     read = Tally(observations, rows_read=F.count("*"))
     verdicts = with_rejection_reason(read.rows, dimensions)
-    assessed = stage(verdicts.select(*OBSERVATIONS.names, "zone", "reason"), "assessed", split_by="reason")
+    # Not split by reason: that takes a sort of every row, which costs more than the two filters below.
+    assessed = stage(verdicts.select(*OBSERVATIONS.names, "zone", "reason"), "assessed")
     kept = alias_exact(assessed.where("reason IS NULL"), dimensions.aliases, "ride_name").withColumns(
         {
             "is_open": derive_open_flag("zero_closes"),
