@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, observations, poll, reading, rows, settings_of, task_memory
 from waitlens import schemas
-from waitlens.jobs import curate
+from waitlens.jobs import compact, curate
+from waitlens.sources.facts import FactTable
 from waitlens.streaming import watermarked
 
 ROWS = 150_000
@@ -48,3 +49,25 @@ def test_curation_does_not_hold_the_rows_that_it_assesses(spark, tmp_path, world
         figures = curate.curate_all_parks(stored, world, curate.Curation.at(spark, str(tmp_path))).figures
     assert figures == {"rows_read": ROWS, "rows_kept": ROWS * 9 // 10, "rejected": {"bad_wait": ROWS // 10}}
     assert max(peaks) < LIMIT_MB
+
+
+def test_compaction_sorts_a_bounded_share_of_the_rows_in_each_task(spark, tmp_path):
+    _many(observations(reading("2026-04-10", 5)), park_id="n % 50", ride_id="n").write.parquet(f"{tmp_path}/history")
+    table = FactTable(spark, f"{tmp_path}/facts").start_from(f"{tmp_path}/history")
+    with task_memory(spark) as peaks:
+        figures = compact.compact_observations(table, compact.Compaction.at(spark, f"{tmp_path}/out")).figures
+    assert figures == {"rows_kept": ROWS, "rows_removed": 0, "rows_incomplete": 0, "conflicting_keys": 0}
+    assert max(peaks) < LIMIT_MB
+
+
+def test_compaction_does_not_gather_the_copies_of_a_crowded_reading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compact, "PARTITION_ROWS", 30_000)
+    stored = _many(observations(reading("2026-04-10", 5)), ride_id="nullif(least(n, 2), 0)", wait_time="n")
+    stored.write.option("maxRecordsPerFile", ROWS // 8).parquet(f"{tmp_path}/history")
+    table = FactTable(spark, f"{tmp_path}/facts").start_from(f"{tmp_path}/history")
+    with task_memory(spark) as peaks:
+        done = compact.compact_observations(table, compact.Compaction.at(spark, f"{tmp_path}/out"))
+    readings = rows(done.detail("readings"), "ride_id", "wait_time", "copies", "conflict")
+    assert readings == [(1, 1, 1, False), (2, 2, ROWS - 2, True)]
+    assert done.figures["rows_incomplete"] == 1
+    assert max(peaks) < LIMIT_MB

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.functions.clock import utc_date
 from waitlens.operators.dedupe import READING_KEY, with_reading_key
 from waitlens.reports import Report, Tally, report
 from waitlens.schemas import FLAG, INSTANT, LONG, OBSERVATIONS, schema
@@ -18,6 +20,12 @@ DUPLICATES = schema(park_id=LONG, ride_id=LONG, second_utc=INSTANT, copies=LONG,
 
 _HAS_KEY = "park_id IS NOT NULL AND ride_id IS NOT NULL AND timestamp_utc IS NOT NULL"
 _LOAD = "compaction"
+# Rows of one ride and month repeat their names, so they compress well when they travel together.
+_RIDE_MONTH = ["park_id", "ride_id", "month"]
+# The rows that one task sorts to choose their survivors; they take about 200 MB.
+PARTITION_ROWS = 1_000_000
+# A ride-month is crowded if a draw of this many rows per partition has it so often: from about half a partition.
+_DRAWN_ROWS, _CROWDED_DRAWS = 200, 100
 
 
 @dataclass(frozen=True)
@@ -38,10 +46,15 @@ class Compaction:
         )
 
 
+def _with_keys(readings: DataFrame) -> DataFrame:
+    """The readings that have a key, with that key and their UTC `month`."""
+    return with_reading_key(readings.where(_HAS_KEY)).withColumn("month", F.trunc(utc_date("timestamp_utc"), "month"))
+
+
 def _one_per_reading(keyed: DataFrame) -> DataFrame:
     """The surviving row of each reading, with its key, its number of `copies` and whether their waits `conflict`."""
     others = [name for name in OBSERVATIONS.names if name not in (*READING_KEY, "wait_time")]
-    groups = keyed.groupBy(*READING_KEY).agg(
+    groups = keyed.groupBy(*READING_KEY, "month").agg(
         F.min(F.struct(F.isnull("wait_time").alias("wait_unknown"), "wait_time", *others)).alias("survivor"),
         F.count("*").alias("copies"),
         F.expr("NOT min(wait_time) <=> max(wait_time) AS conflict"),
@@ -49,6 +62,21 @@ def _one_per_reading(keyed: DataFrame) -> DataFrame:
     return groups.select(*DUPLICATES.names, "survivor.*").drop("wait_unknown")
 
 
+def _survivors(keyed: DataFrame, size: int, drawn: DataFrame) -> DataFrame:
+    """`_one_per_reading` for about `size` rows, of which those `drawn` at random only decide where a key goes.
+
+    Choosing a whole row takes a sort, and a task of the scan can have many millions of rows. So they are first dealt
+    into partitions of a known size. Only in the few crowded ride-months do copies collapse before their shuffle.
+    """
+    partitions = max(math.ceil(size / PARTITION_ROWS), keyed.sparkSession.sparkContext.defaultParallelism)
+    draws = drawn.groupBy(*_RIDE_MONTH).count()
+    crowded = F.broadcast(draws.where(F.col("count") >= _CROWDED_DRAWS))
+    if crowded.isEmpty():
+        return _one_per_reading(keyed.repartition(partitions, *_RIDE_MONTH))
+    ordinary = keyed.join(crowded, _RIDE_MONTH, "left_anti").repartition(partitions, *_RIDE_MONTH)
+    return _one_per_reading(ordinary).union(_one_per_reading(keyed.join(crowded, _RIDE_MONTH, "left_semi")))
+
+
 def compact_observations(source: FactTable, output: Compaction) -> Report:
     """Keep one whole row per park, ride and UTC second: the one with the shortest known wait.
 
@@ -57,9 +85,11 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
     The report's `readings` are the survivors with their `copies` and `conflict`.
     """
     stored = Tally(source.read(), rows_read=F.count("*"))
-    readings = stage(_one_per_reading(with_reading_key(stored.rows.where(_HAS_KEY))), "compacted")
+    picked = stage(stored.rows.where(~F.expr(_HAS_KEY) | (F.rand(0) < _DRAWN_ROWS / PARTITION_ROWS)), "picked")
+    size = stored.result()["rows_read"]
+    readings = stage(_survivors(_with_keys(source.read()), size, _with_keys(picked)), "compacted")
     output.duplicates.append(readings.where("copies > 1"), _LOAD)
-    output.incomplete.append(source.read().where(f"NOT ({_HAS_KEY})"), _LOAD)
+    output.incomplete.append(picked.where(f"NOT ({_HAS_KEY})"), _LOAD)
     output.survivors.append(readings, _LOAD, source.ledgers(), bulk=True)
 
     removed, conflicts = output.duplicates.read().selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
@@ -68,6 +98,6 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
         "rows_removed": removed,
         "rows_incomplete": output.incomplete.read().count(),
     }
-    if sum(fates.values()) != stored.result()["rows_read"]:
+    if sum(fates.values()) != size:
         raise RuntimeError(f"the output doesn't account for this input; has the table grown since? {fates}")
     return report("compact_observations", {**fates, "conflicting_keys": conflicts}, readings=lambda: readings)
