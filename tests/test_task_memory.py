@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, observations, poll, reading, rows, settings_of, task_memory
 from waitlens import schemas
 from waitlens.jobs import compact, curate
+from waitlens.jobs.merge import merge_loads
+from waitlens.scratch import stage
 from waitlens.sources.facts import FactTable
 from waitlens.streaming import watermarked
 
@@ -71,3 +73,21 @@ def test_compaction_does_not_gather_the_copies_of_a_crowded_reading(spark, tmp_p
     assert readings == [(1, 1, 1, False), (2, 2, ROWS - 2, True)]
     assert done.figures["rows_incomplete"] == 1
     assert max(peaks) < LIMIT_MB
+
+
+def test_rows_are_split_into_folders_by_many_tasks(spark):
+    stored = _many(observations(reading("2026-04-10", 5)), ride_id="n", delivery="if(n < 10, NULL, 'april')")
+    with task_memory(spark) as peaks:
+        split = stage(stored, "deliveries", split_by="delivery")
+    assert split.columns == stored.columns
+    assert rows(split.groupBy("delivery").count()) == [(None, 10), ("april", ROWS - 10)]
+    assert max(peaks) < LIMIT_MB
+
+
+def test_a_large_month_is_merged_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("waitlens.sources.loads.BULK_ROWS", ROWS - 1)
+    table = FactTable(spark, f"{tmp_path}/facts")
+    table.append(_many(observations(reading("2026-04-10", 5)), park_id="n % 50"), "april")
+    with task_memory(spark) as peaks:
+        assert merge_loads(table, f"{tmp_path}/merged").figures["rows"] == ROWS
+    assert max(peaks) < LIMIT_MB

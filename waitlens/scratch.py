@@ -9,9 +9,13 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitlens.folders import TemporaryFolder
 
+# A rebalance can't divide what one task sends under one key, so each value of a split is sent under this many.
+_SPLIT_PIECES = 32
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -55,6 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _in_even_tasks(rows: DataFrame, split_by: str) -> DataFrame:
+    """The `rows` in partitions of Spark's advisory size.
+
+    A task that writes a folder per value sorts its rows first, and one that scans Parquet can have many millions.
+    """
+    piece = F.pmod(F.xxhash64("*"), F.lit(_SPLIT_PIECES))
+    return rows.withColumn("split_piece", piece).hint("rebalance", split_by, "split_piece").drop("split_piece")
+
+
 def stage(
     rows: DataFrame, label: str, split_by: str | None = None, layout: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -67,5 +80,6 @@ def stage(
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.options(**(layout or {})).parquet(path, partitionBy=split_by)
+    written = rows if split_by is None else _in_even_tasks(rows, split_by)
+    written.write.options(**(layout or {})).parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -34,6 +34,8 @@ from waitlens.sources.contents import NOTE, Contents, Load, batch_name, load_fol
 _LOAD_NAME = r"[A-Za-z0-9_.-]+(@\d+)?"
 _NAMES = schemas.schema(name=schemas.TEXT)
 _MERGE, _TAKEOVER = "_merge", "_takeover"
+# A merge of more rows is a bulk load. By month alone, all that one task reads of a month would be sorted by one task.
+BULK_ROWS = 2_000_000
 
 
 def unique_load_name(job: str) -> str:
@@ -41,6 +43,10 @@ def unique_load_name(job: str) -> str:
     return f"{job}-{uuid4().hex}"
 
 
+def _is_bulk(loads: Iterable[Load]) -> bool:
+    return sum(load.rows for load in loads) > BULK_ROWS
+
+
 class LoadTable:
     """An append-only table.
 
@@ -114,7 +120,8 @@ class LoadTable:
         contents = self.contents()
         if due := contents.due_for_merge():
             rows, ledgers = self.pinned(due)._as_one_load(oldest=len(due) == len(contents.loads))
-            written = self._store(contents, rows, batch_name(_MERGE, contents.last_number), ledgers, replacing=len(due))
+            name = batch_name(_MERGE, contents.last_number)
+            written = self._store(contents, rows, name, ledgers, replacing=len(due), bulk=_is_bulk(due))
             log.info("merged %d of the %d loads of %s: %d rows", len(due), len(contents.loads), self.path, written)
         return len(due)
 
@@ -123,7 +130,7 @@ class LoadTable:
         earlier = earlier.pinned()
         contents, (rows, ledgers) = earlier.contents(), earlier._as_one_load(oldest=True)
         name = batch_name(_TAKEOVER, contents.last_number)
-        self._store(replace(contents, loads=()), rows, name, ledgers, replacing=0)
+        self._store(replace(contents, loads=()), rows, name, ledgers, replacing=0, bulk=_is_bulk(contents.loads))
 
     def took_over(self, earlier: Self) -> bool:
         """Whether this table was started from all that `earlier` holds now."""
