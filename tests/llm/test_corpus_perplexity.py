@@ -60,6 +60,19 @@ def test_a_pair_in_half_of_all_windows_is_spread_and_scores_the_same(monkeypatch
     assert spread[0].count() == 20 * 20
 
 
+def test_bundles_grow_with_the_corpus_and_not_with_its_slices_times_its_buckets(monkeypatch):
+    monkeypatch.setattr(corpus_perplexity, "_SLICE_BYTES", 2000)
+
+    def bundled(scale: int) -> tuple[int, int]:
+        texts = documents(*[" ".join(f"w{n}x{at}" for at in range(200)) for n in range(20 * scale)])
+        bundles = corpus_perplexity._bundles(texts.selectExpr("doc_id AS doc", "text").coalesce(1), 3, 4 * scale, abs)
+        return bundles.selectExpr("count(*)", "sum(size(windows.doc))").first()
+
+    (few, small), (many, large) = bundled(1), bundled(5)
+    assert (small, large) == (4000, 20_000)
+    assert many <= 6 * few
+
+
 def test_counting_and_lookup_share_one_shuffle(spark):
     texts = documents(*_TEXTS).selectExpr("doc_id AS doc", "ifnull(text, '') AS text")
     with corpus_perplexity._joins_within_buckets(spark):

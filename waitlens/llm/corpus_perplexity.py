@@ -31,6 +31,9 @@ from waitlens.scratch import stage
 PARTITION_WINDOWS = 1_500_000
 _BUCKETS_PER_PARTITION = 16
 _SLICE_BYTES = 1 << 20
+# A task gathers this many windows per bucket before it bundles them, but holds no more than about 140 MB of them.
+_BUNDLE_WINDOWS = 512
+_GATHERED_WINDOWS = 2_000_000
 # To find crowded pairs, a slice counts those that it has this often, and lets every so many of the rest stand for all.
 _NOTABLE_IN_SLICE = 8
 _STRIDE = 1024
@@ -112,20 +115,41 @@ def _census(texts: DataFrame) -> DataFrame:
     return settle(counted.groupBy("is_pair", "hash").agg(F.sum("total").alias("total")), "census")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `size`, of which only the last may be shorter."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            full, batch, held, room = pa.concat_batches([*held, batch[:room]]), batch[room:], [], size
+            yield full
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield pa.concat_batches(held)
+
+
 def _bundles(texts: DataFrame, order: int, buckets: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The `windows` whose pair is `wanted`, as an array per field, slice and hash `bucket`, which shuffles cheaply."""
+    """The `windows` whose pair is `wanted`, as an array per field and hash `bucket`, which shuffles cheaply.
+
+    A larger corpus has both more slices and more buckets, so a bundle draws on as many slices as it takes to fill it.
+    """
     hashed = ["before", "word", *_grams(order)]
     types = dict.fromkeys(["doc", *hashed], LongType()) | {f"own_{name}": IntegerType() for name in hashed}
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, piece in _slices(batches):
             at = np.flatnonzero(wanted(piece.pairs))
             bucket = ((piece.pairs[at] >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            in_order = np.argsort(bucket, kind="stable")
-            at, bucket = at[in_order], bucket[in_order].astype(np.int32)
             fields = {"doc": batch["doc"].take(piece.owners[at]), **piece.windows(at, order)}
+            yield pa.record_batch({"bucket": bucket, **fields})
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fields in _gathered(placed(batches), min(buckets * _BUNDLE_WINDOWS, _GATHERED_WINDOWS)):
+            bucket = fields["bucket"].to_numpy()
+            in_order = np.argsort(bucket, kind="stable")
+            bucket = bucket[in_order].astype(np.int32)
             bounds = tokens.bounds_of(tokens.run_sizes(bucket)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, fields[name]) for name in types]
+            lists = [pa.ListArray.from_arrays(bounds, fields[name].to_numpy()[in_order]) for name in types]
             yield pa.record_batch({"bucket": bucket[bounds[:-1]], "windows": pa.StructArray.from_arrays(lists, types)})
 
     # Arrays that are declared free of nulls are copied and sorted as plain numbers.
@@ -142,13 +166,15 @@ def _count_table(windows: DataFrame, name: str) -> DataFrame:
 def _count_table_by_bucket(bundles: DataFrame, name: str) -> DataFrame:
     """The `_count_table` of each bucket. Without the crowded pairs, a bucket stays within about a partition's share.
 
-    Most n-grams occur once. Sorting a bucket's hashes shows which repeat, and only those reach the aggregation.
+    Most n-grams occur once. Sorting a bucket's hashes puts the others in runs, and only the two ends of a run reach the
+    aggregation.
     """
     gathered = bundles.groupBy("bucket").agg(F.collect_list(f"windows.{name}").alias("parts"))
     in_order = compute_once(gathered, grams=F.sort_array(F.flatten("parts")))
     placed = in_order.select("bucket", "grams", F.posexplode_outer("grams").alias("at", name))
-    repeats = placed.where((F.col(name) != 0) & (F.col(name) == F.get("grams", F.col("at") - 1)))
-    return repeats.groupBy("bucket", name).agg((F.count("*") + 1).alias(f"total_{name}"))
+    as_before, as_next = (F.col(name).eqNullSafe(F.get("grams", F.col("at") + step)) for step in (-1, 1))
+    ends = placed.where((F.col(name) != 0) & (as_before != as_next))
+    return ends.groupBy("bucket", name).agg((F.max("at") - F.min("at") + 1).cast("long").alias(f"total_{name}"))
 
 
 def _exploded(bundles: DataFrame) -> DataFrame:
