@@ -141,6 +141,17 @@ def task_memory(spark: SparkSession):
     return _per_stage(spark, largest)
 
 
+def task_shuffle_rows(spark: SparkSession):
+    """The same with the most rows that a task of each stage read from shuffles."""
+
+    def largest(store, stage: int) -> int:
+        tasks = store.taskList(stage, 0, 1000)
+        reads = (tasks.apply(n).taskMetrics().get().shuffleReadMetrics() for n in range(tasks.size()))
+        return max((read.recordsRead() for read in reads), default=0)
+
+    return _per_stage(spark, largest)
+
+
 @contextmanager
 def _per_stage(spark: SparkSession, figure):
     context, tag, counts = spark.sparkContext, uuid4().hex, []

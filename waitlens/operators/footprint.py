@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.clock import utc_date, utc_midnight
+from waitlens.operators.frames import spread
 from waitlens.schemas import INSTANT
 from waitlens.scratch import stage
 
 # The most park-days that are broadcast; a million take a few tens of megabytes. More are shuffled.
 BROADCAST_LIMIT = 1_000_000
+_PARK_DAY = ["park_id", "touched_day"]
 
 
 def day_of(rows: DataFrame, time_column: str) -> Column:
@@ -32,6 +34,7 @@ class Footprint:
     first_day: str | None
     last_day: str | None
     park_days: DataFrame | None = None
+    shuffled: bool = False
 
     @classmethod
     def of(cls, batch: DataFrame, time_column: str, broadcast_limit: int = BROADCAST_LIMIT) -> Footprint:
@@ -44,8 +47,8 @@ class Footprint:
             "string(min(touched_day))",
             "string(max(touched_day))",
         ).first()
-        join = "broadcast" if size <= broadcast_limit else "merge"
-        return cls(sorted(months), first_day, last_day, park_days.hint(join))
+        shuffled = size > broadcast_limit
+        return cls(sorted(months), first_day, last_day, park_days.hint("merge" if shuffled else "broadcast"), shuffled)
 
     @classmethod
     def around(cls, local_date: date) -> Footprint:
@@ -53,6 +56,10 @@ class Footprint:
         first, last = local_date - timedelta(days=1), local_date + timedelta(days=1)
         return cls(sorted({str(day.replace(day=1)) for day in (first, last)}), str(first), str(last))
 
+    def sized_for(self, size: int) -> Footprint:
+        """The same footprint, fit to restrict `size` rows of which no park-day has a large share."""
+        return replace(self, park_days=spread(self.park_days, _PARK_DAY, size)) if self.shuffled else self
+
     def covers_month(self, first_day: str) -> Column:
         """Whether the month that begins on the date in the column `first_day` is touched."""
         return F.col(first_day).cast("string").isin(self.months)
@@ -68,5 +75,5 @@ class Footprint:
         if self.park_days is None:
             return in_range
         dated = in_range.withColumn("touched_day", day_of(rows, time_column))
-        touched = dated.join(self.park_days, ["park_id", "touched_day"], "left_semi")
+        touched = dated.join(self.park_days, _PARK_DAY, "left_semi")
         return touched.select(*rows.columns)

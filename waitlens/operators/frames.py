@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# So many rows of keys and sums are a few tens of megabytes of shuffle.
+PARTITION_ROWS = 1_000_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with no rows, which the optimizer knows to be empty."""
@@ -21,3 +27,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition `rows` for a join or aggregation of `size` rows by `keys`, if the session's partitions are too few.
+
+    Spark merges small partitions, but never divides evenly large ones. In a join, spread the smaller side: the other
+    follows it, or isn't shuffled at all if this one is broadcast. No key may have a large share of the rows.
+    """
+    partitions = math.ceil(size / PARTITION_ROWS)
+    if partitions <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(partitions, *keys)

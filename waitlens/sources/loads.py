@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from waitlens import folders, schemas
 from waitlens.functions.clock import utc_date
 from waitlens.operators.footprint import Footprint, day_of
-from waitlens.operators.frames import empty_frame
+from waitlens.operators.frames import empty_frame, spread
 from waitlens.reports import Tally, log
 from waitlens.scratch import stage
 from waitlens.sources.contents import NOTE, Contents, Load, batch_name, load_folder, split_batch_name
@@ -274,19 +274,33 @@ class UpsertTable(LoadTable):
         if not self.loads():
             return self.append(sums, name)
         sums = stage(sums, "sums")
-        groups = sums.select(*self.group).distinct()
-        touched = self.read(Footprint.of(sums, self.time_column)).join(groups, self.group, "left_semi")
+        table, near = self.pinned(), Footprint.of(sums, self.time_column)
+        size = table.stored_rows(near) + sums.count()
+        groups = spread(sums.select(*self.group), self.group, size).distinct()
+        touched = table._current(near, size).join(groups, self.group, "left_semi")
         totals = [F.sum(column).alias(column) for column in self.schema.names if column not in keys]
-        return self.upsert(touched.unionByName(sums).groupBy(*keys).agg(*totals), name, groups)
+        return self.upsert(spread(touched.unionByName(sums), keys, size).groupBy(*keys).agg(*totals), name, groups)
 
     def read(self, near: Footprint | None = None) -> DataFrame:
-        """The current rows: in each group, those of the last load that replaced it."""
+        """The current rows: in each group, those of the last load that replaced it.
+
+        The number of tasks that work this out follows the rows that are read, so their share stays bounded.
+        """
         table = self.pinned()
-        stored, replaced = table._scan(near), table._replaced()
+        return table._current(near, table.stored_rows(near))
+
+    def stored_rows(self, near: Footprint | None = None) -> int:
+        """The most rows that `read` goes through, replaced ones included. Only a large table's part is counted."""
+        total = sum(load.rows for load in self.contents().loads)
+        return total if near is None or total <= BULK_ROWS else self._scan(near.sized_for(total)).count()
+
+    def _current(self, near: Footprint | None, size: int) -> DataFrame:
+        near = near and near.sized_for(self.stored_rows())
+        stored, replaced = self._scan(near), self._replaced()
         if replaced is not None:
             if near is not None:
                 replaced = near.restrict(replaced, self.time_column)
-            newest = replaced.groupBy(*self.group).agg(F.max("load").alias("newest_load"))
+            newest = spread(replaced, self.group, size).groupBy(*self.group).agg(F.max("load").alias("newest_load"))
             stored = stored.join(newest, self.group, "left").where("load >= ifnull(newest_load, load)")
         return stored.select(*self.schema.names)
 
