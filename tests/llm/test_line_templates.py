@@ -7,7 +7,9 @@ import random
 from tests.helpers import rows
 from tests.llm.brute_force import without_boilerplate
 from tests.llm.helpers import by_id, documents, prose
-from waitlens.llm.line_templates import drop_recurring_lines, find_recurring_lines
+from waitlens.llm import line_templates
+from waitlens.llm.documents import settle
+from waitlens.llm.line_templates import TemplateRule, drop_recurring_lines, find_recurring_lines
 
 
 def test_variable_fields_are_generalised_and_their_lines_go():
@@ -81,3 +83,34 @@ def test_random_pages_are_cleaned_as_by_a_tree_built_leaf_by_leaf():
     docs, expected = documents(*texts), without_boilerplate(texts)
     assert by_id(drop_recurring_lines(docs, find_recurring_lines(docs)), "text") == dict(enumerate(expected))
     assert 40 < sum(text != cleaned for text, cleaned in zip(texts, expected)) < 180
+
+
+def test_no_template_is_worked_out_for_lines_that_share_only_their_beginning(monkeypatch):
+    settled = {}
+
+    def noting(result, label):
+        settled[label] = settle(result, label)
+        return settled[label]
+
+    monkeypatch.setattr(line_templates, "settle", noting)
+    own = [f"The story {' '.join(f'{chr(0x4E00 + n)}{letter}' for letter in 'abcde')}" for n in range(50)]
+    # Five of seven tokens in common are just enough, and four are too few.
+    alike = ["The story was told by Ann Lee", "The story was told by Bo Ray", "The story was told To Cy Fox"]
+    recurring = find_recurring_lines(documents(*own, *alike))
+    assert rows(recurring.templates, "template", "n_texts") == [("The story was told by <*> <*>", 2)]
+    assert settled["templates"].count() == 2
+
+
+def test_only_ascii_white_space_separates_tokens_and_its_kind_and_amount_do_not_matter():
+    words = ["All", "rights", "are", "hereby", "reserved"]
+    spaced = [gap.join(words) for gap in (" ", "   ", "\t", "\v", "\f", "\r", " \t ")]
+    spaced += [f" {spaced[0]} ", f"\t{spaced[0]}\r"]
+    others = ["\xa0".join(words), f"\x1f{spaced[0]}", f"{spaced[0]}\u2003", " ", "\t\r", "  \n\f"]
+    docs = documents(*spaced, *others)
+    cleaned = drop_recurring_lines(docs, find_recurring_lines(docs))
+    assert by_id(cleaned, "text") == dict(enumerate([*[""] * len(spaced), *others]))
+
+
+def test_a_rule_that_asks_for_one_text_takes_lines_that_share_nothing():
+    recurring = find_recurring_lines(documents("Nobody else has ever written this"), TemplateRule(min_texts=1))
+    assert rows(recurring.templates, "template", "n_texts") == [("Nobody else has ever written this", 1)]

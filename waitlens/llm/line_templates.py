@@ -9,11 +9,13 @@ line, this is independent of order and is made of aggregations, so a leaf may be
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.llm.documents import join_summary, settle, text_digest, tuck, untuck, whole_text, words_of
+from waitlens.llm.documents import join_summary, settle, text_digest, tuck, untuck, whole_text
 from waitlens.operators.frames import compute_once
 from waitlens.scratch import stage
 
@@ -21,6 +23,7 @@ WILDCARD = "<*>"
 # A token with a digit, an e-mail address or a URL is a variable field from the start.
 _VARIABLE = r"[0-9@]|://"
 _NAME = r"^\P{L}*\p{Lu}"
+_UNUSUAL_GAPS = ("  ", "\t", "\v", "\f", "\r")
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,17 @@ class RecurringLines:
     lines: DataFrame
 
 
+def _single_spaced(line: Column) -> Column:
+    """The tokens of a `line`, joined by one space each. A byte search spares most lines the regular expression."""
+    unusual = reduce(or_, map(line.contains, _UNUSUAL_GAPS))
+    return F.trim(F.when(unusual, F.regexp_replace(line, r"[ \t\x0B\f\r]+", " ")).otherwise(line))
+
+
+def _token_count(spaced: str) -> Column:
+    """The number of tokens in a column of `_single_spaced` lines that aren't blank, without making the tokens."""
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
 
@@ -62,42 +76,65 @@ def _recurring(rows: DataFrame, keys: list[str], rule: TemplateRule) -> DataFram
 
 def _lines_in_shared_leaves(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     """The `digest`, `line_no`, `leaf`, `short` and masked `pattern` of each line whose leaf enough texts reach."""
-    texts = docs.select(text_digest().alias("digest"), F.split(whole_text(), "\n").alias("lines"))
-    lines = texts.select("digest", F.posexplode("lines").alias("line_no", "line"))
-    lines = compute_once(lines, tokens=words_of(F.col("line"))).where(F.size("tokens") > 0)
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rule.leading_tokens)))
-    short = (F.size("tokens") < rule.min_constants).alias("short")
+    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    lines = texts.select("digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = compute_once(lines, spaced=_single_spaced(F.col("line"))).where(F.col("spaced") != "")
+    leading = F.split(F.substring_index("spaced", " ", rule.leading_tokens), " ")
+    lines = compute_once(lines, n_tokens=_token_count("spaced"), leading=leading)
+    leaf = F.xxhash64("n_tokens", _masked(F.col("leading")))
+    short = (F.col("n_tokens") < rule.min_constants).alias("short")
     placed = stage(lines.select("digest", "line_no", leaf.alias("leaf"), short), "line-leaves")
 
     wanted = join_summary(placed, _recurring(placed, ["leaf"], rule), "leaf", "left_semi")
-    wanted = settle(wanted.groupBy("digest").agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted")), "wanted")
+    places = F.collect_set(F.struct("line_no", "leaf", "short")).alias("wanted")
+    wanted = settle(wanted.groupBy("digest").agg(places), "wanted")
+    found = compute_once(texts.dropDuplicates(["digest"]).join(wanted, "digest"), lines=F.split("text", "\n"))
     picked = F.transform("wanted", lambda place: place.withField("line", F.col("lines")[place["line_no"]]))
-    found = texts.dropDuplicates(["digest"]).join(wanted, "digest").select("digest", F.inline(picked))
-    found = compute_once(compute_once(found, tokens=words_of(F.col("line"))), masked=_masked(F.col("tokens")))
+    found = compute_once(found.select("digest", F.inline(picked)), spaced=_single_spaced(F.col("line")))
+    found = compute_once(found, masked=F.when(F.col("spaced").rlike(_VARIABLE), _masked(F.split("spaced", " "))))
     # A row of figures would match every other, so a line that is mostly variables must recur as it stands.
-    mostly_words = 2 * F.size(F.array_remove("masked", WILDCARD)) >= F.size("masked")
-    pattern = F.array_join(F.when(mostly_words, F.col("masked")).otherwise(F.col("tokens")), " ")
-    return settle(found.select("digest", "line_no", "leaf", short, pattern.alias("pattern")), "shared-lines")
+    mostly_words = 2 * F.array_size(F.array_remove("masked", WILDCARD)) >= F.array_size("masked")
+    pattern = F.when(mostly_words, F.array_join("masked", " ")).otherwise(F.col("spaced"))
+    return settle(found.select("digest", "line_no", "leaf", "short", pattern.alias("pattern")), "shared-lines")
 
 
-def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `template` of each distinct pattern, by `pattern_id`, and a hash of its `wording` apart from names."""
-    patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("votes"))
-    patterns = patterns.select("leaf", "votes", _pattern_id(), F.split("pattern", " ").alias("tokens"))
-    cast = patterns.select("pattern_id", "leaf", "votes", F.posexplode("tokens").alias("at", "token"))
+def _constants(length: Column, rule: TemplateRule) -> Column:
+    """How many tokens the template of a line of that `length` keeps at least."""
+    return F.least(length, F.greatest(F.ceil(length * rule.constant_share), F.lit(rule.min_constants)))
+
+
+def _supported_patterns(lines: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `pattern_id`, `tokens` and the tokens' `supports` of each distinct pattern whose template may recur.
+
+    Two lines with one template have all its constants in common. So a line that shares fewer tokens than that with
+    the rest of its leaf is alone with its template, and is left out. Only the shared tokens are looked up.
+    """
+    patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("votes")).select("*", _pattern_id())
+    cast = patterns.select("pattern_id", "leaf", "votes", F.posexplode(F.split("pattern", " ")).alias("at", "token"))
     cast = cast.select("pattern_id", "votes", "at", F.xxhash64("leaf", "at", "token").alias("choice"))
     support = cast.groupBy("choice").agg(F.sum("votes").alias("support"))
-    supported = join_summary(cast, support, "choice").groupBy("pattern_id")
-    supports = supported.agg(F.sort_array(F.collect_list(F.struct("at", "support")))["support"].alias("supports"))
+    shared = join_summary(cast, support.where(F.col("support") >= min(2, rule.min_texts)), "choice")
+    # A task holds few tokens of any one line, so lists made before the shuffle wouldn't shrink it.
+    shared = shared.select("pattern_id", "at", "support").repartition("pattern_id").groupBy("pattern_id")
+    shared = shared.agg(F.collect_list(F.struct("at", "support")).alias("shared"))
 
-    length = F.size("supports")
-    constants = F.least(length, F.greatest(F.ceil(length * rule.constant_share), F.lit(rule.min_constants)))
-    supports = compute_once(supports, needed=F.sort_array("supports", asc=False)[constants - 1])
+    joined = patterns.select("pattern_id", "pattern").join(shared, "pattern_id")
+    hopeful = joined.where(F.size("shared") >= _constants(_token_count("pattern"), rule))
+    hopeful = compute_once(hopeful, tokens=F.split("pattern", " "))
+    alone = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "shared.at")
+    own = F.transform(alone, lambda at: F.struct(at.alias("at"), F.lit(1).cast("long").alias("support")))
+    return hopeful.select("pattern_id", "tokens", F.sort_array(F.concat("shared", own))["support"].alias("supports"))
+
+
+def _generalise(lines: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `template` of each of the `_supported_patterns`, and a hash of its `wording` apart from names."""
+    needed = F.sort_array("supports", asc=False)[_constants(F.size("supports"), rule) - 1]
+    patterns = compute_once(_supported_patterns(lines, rule), needed=needed)
     template = F.zip_with(
         "tokens", "supports", lambda token, support: F.when(support >= F.col("needed"), token).otherwise(WILDCARD)
     )
     own_words = F.filter("tokens", lambda token, at: (F.col("supports")[at] < F.col("needed")) & ~token.rlike(_NAME))
-    voted = compute_once(patterns.join(supports, "pattern_id"), template=F.array_join(template, " "))
+    voted = compute_once(patterns, template=F.array_join(template, " "))
     wording = F.xxhash64("template", F.array_remove(own_words, WILDCARD))
     return voted.select("pattern_id", "template", wording.alias("wording"))
 
