@@ -253,6 +253,41 @@ def test_late_polls_are_set_aside_and_backfilled_once(spark, tmp_path, feed):
     assert max(counts) < target.table.read().count() == 5
 
 
+def test_kept_polls_are_read_back_once_per_batch(spark, tmp_path):
+    target = watermarked.Target.for_polls(spark, f"{tmp_path}/recent")
+    polls = [poll(line, "2026-04-10", 5, ride=line % 40) for line in range(50)]
+    frame(schemas.RAW_POLLS, *polls).write.parquet(f"{tmp_path}/landing")
+    stream = stream_parquet(spark, f"{tmp_path}/landing", "raw_polls")
+    with records_read(spark) as counts:
+        watermarked.dedupe_recent_polls(stream, target, HOUR, Run(f"{tmp_path}/checkpoint"))
+    assert (target.table.read().count(), target.aside.read().count()) == (40, 10)
+    assert sum(counts) == 2 * 50 + 40
+
+
+def test_polls_with_nulls_and_copies_each_get_one_fate(spark, tmp_path, feed):
+    target = watermarked.Target.for_polls(spark, f"{tmp_path}/recent")
+    unnamed, parkless = poll(None, "2026-04-10", None, file=None), poll(1, "2026-04-10", 1, park=None)
+    same_line = [poll(2, "2026-04-10", wait, ride=11) for wait in (3, 2)]
+    feed(
+        "raw_polls",
+        lambda polls, run: watermarked.dedupe_recent_polls(polls, target, HOUR, run),
+        [parkless, parkless],
+        [],
+        [unnamed, unnamed, *same_line],
+        [unnamed],
+    )
+    assert watermarked.backfill_late_polls(target).figures == {"late_ride_minutes": 0, "rows_appended": 0}
+    assert rows(watermarked.poll_fates(target), "wait_time", "fate") == [
+        (None, "kept"),
+        (None, "repeated"),
+        (None, "repeated"),
+        (1, "incomplete"),
+        (1, "incomplete"),
+        (2, "kept"),
+        (3, "repeated"),
+    ]
+
+
 def test_a_stop_between_the_two_tables_loses_and_repeats_no_poll(spark, tmp_path):
     target = watermarked.Target.for_polls(spark, f"{tmp_path}/recent")
     frame(schemas.RAW_POLLS, poll(1, "2026-04-10", 1), poll(2, "2026-04-10", 2)).write.parquet(f"{tmp_path}/landing")

@@ -13,7 +13,7 @@ A table takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import replace
 from typing import Self
@@ -97,7 +97,12 @@ class LoadTable:
         return merged is not None and not merged.where(F.col("name") == name).isEmpty()
 
     def append(
-        self, rows: DataFrame, name: str, ledgers: Mapping[str, DataFrame] | None = None, bulk: bool = False
+        self,
+        rows: DataFrame,
+        name: str,
+        ledgers: Mapping[str, DataFrame] | None = None,
+        bulk: bool = False,
+        before_publish: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Store `rows` as the load `name`, unless it exists, and return how many were stored.
 
@@ -106,11 +111,15 @@ class LoadTable:
 
         A load is written as few files as its months allow. A `bulk` load, which fills many files anyway,
         also keeps each park's rows together in a few of them.
+
+        `before_publish` is given the written rows while no reader sees them yet. If it fails, no load is made.
         """
         if not re.fullmatch(_LOAD_NAME, name):
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {name!r}")
         table = self.pinned()
-        return 0 if table.has(name) else self._store(table.contents(), rows, name, ledgers or {}, bulk=bulk)
+        if table.has(name):
+            return 0
+        return self._store(table.contents(), rows, name, ledgers or {}, bulk=bulk, before_publish=before_publish)
 
     def merge_small_loads(self) -> int:
         """Rewrite the newest loads as one if they are `due_for_merge`, and return how many those were.
@@ -205,6 +214,7 @@ class LoadTable:
         ledgers: Mapping[str, DataFrame],
         replacing: int | None = None,
         bulk: bool = False,
+        before_publish: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Write the load that follows `before`. One that is `replacing` others is made even if it is empty."""
         number = before.last_number + 1
@@ -213,6 +223,8 @@ class LoadTable:
             ledgers = {**ledgers, **(self._indexes(draft.path) if figures["rows_written"] else {})}
             for kind, entries in ledgers.items():
                 entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
+            if before_publish:
+                before_publish(self.spark.read.schema(self.schema).parquet(draft.path).select(*self.schema.names))
             load = Load(number, name, figures["rows_written"], figures.get("newest"), list(ledgers))
             if load.rows or ledgers or replacing is not None:
                 folders.write_note(self.spark, f"{draft.path}/{NOTE}", before.with_load(load, replacing or 0).as_note())

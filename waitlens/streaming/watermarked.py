@@ -23,7 +23,7 @@ from waitlens.operators.aliases import with_display_name
 from waitlens.operators.dedupe import READING_ORDER, keep_first, with_poll_minute, without_stored
 from waitlens.operators.filters import filter_local_hours
 from waitlens.operators.local_time import local_readings
-from waitlens.reports import Report, report
+from waitlens.reports import Report, Tally, report
 from waitlens.schemas import FLAG, INSTANT, LONG, RAW_POLLS, TEXT, schema
 from waitlens.scratch import stage
 from waitlens.sources.contents import batch_name
@@ -94,10 +94,15 @@ def dedupe_recent_polls(polls: DataFrame, target: Target, lateness: timedelta, r
         kept = keep_first(batch.where(~(incomplete | late)), MINUTE_KEY.names)
         if watermark is not None:
             kept = without_stored(kept, target.table.read_loads_since(watermark), MINUTE_KEY.names)
-        kept = stage(kept.select(*TIMED_POLLS.names), "kept-polls")
         fate = F.when(incomplete, "incomplete").when(late, "late").otherwise("repeated")
-        aside = target.set_aside(batch.exceptAll(kept).withColumn("fate", fate), name)
-        appended = target.table.append(kept.withColumn("backfilled", F.lit(False)), name)
+        aside = 0
+
+        def set_rest_aside(written: DataFrame) -> None:
+            nonlocal aside
+            aside = target.set_aside(batch.exceptAll(written.drop("backfilled")).withColumn("fate", fate), name)
+
+        # The table's load marks the batch as done, so the other rows must be stored before it appears.
+        appended = target.table.append(kept.withColumn("backfilled", F.lit(False)), name, before_publish=set_rest_aside)
         report("dedupe_recent_polls", {"rows_kept": appended, "rows_set_aside": aside})
 
     timed = polls.withColumn("minute_utc", floor_time("last_updated_api", MINUTE)).select(*TIMED_POLLS.names)
@@ -112,8 +117,9 @@ def backfill_late_polls(target: Target) -> Report:
     """
     waiting, name = target.awaiting_backfill()
     firsts = keep_first(waiting.where("fate = 'late'"), MINUTE_KEY.names, ["delivery", *READING_ORDER])
-    firsts = stage(firsts, "late-polls")
-    size = firsts.count()
+    counted = Tally(firsts, size=F.count("*"))
+    firsts = stage(counted.rows, "late-polls")
+    size = counted.result()["size"]
     missing = without_stored(firsts, target.table.read_near(firsts), MINUTE_KEY.names, size)
     appended = target.table.append(missing.withColumn("backfilled", F.lit(True)), name)
     return report("backfill_late_polls", {"late_ride_minutes": size, "rows_appended": appended})
