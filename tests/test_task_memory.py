@@ -75,6 +75,30 @@ def test_compaction_does_not_gather_the_copies_of_a_crowded_reading(spark, tmp_p
     assert max(peaks) < LIMIT_MB
 
 
+def test_compaction_writes_one_large_park_month_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compact, "PARTITION_ROWS", ROWS // 10)
+    time = "timestamp_seconds(unix_seconds(timestamp_utc) + n div 500)"
+    stored = _many(observations(reading("2026-04-10", 5)), ride_id="n % 500", timestamp_utc=time)
+    stored.write.parquet(f"{tmp_path}/history")
+    table = FactTable(spark, f"{tmp_path}/facts").start_from(f"{tmp_path}/history")
+    output = compact.Compaction.at(spark, f"{tmp_path}/out")
+    with task_memory(spark) as peaks:
+        assert compact.compact_observations(table, output).figures["rows_kept"] == ROWS
+    assert rows(output.survivors.read()) == rows(stored)
+    assert max(peaks) < LIMIT_MB
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_compaction_of_a_table_without_a_complete_key_keeps_nothing(spark, tmp_path, copies):
+    keyless = [reading(None, 5), reading("2026-04-10", 5, park=None), reading("2026-04-10", None, ride=None)] * copies
+    table, output = FactTable(spark, f"{tmp_path}/facts"), compact.Compaction.at(spark, f"{tmp_path}/out")
+    table.append(observations(*keyless), "all")
+    figures = compact.compact_observations(table, output).figures
+    assert figures == {"rows_kept": 0, "rows_removed": 0, "rows_incomplete": len(keyless), "conflicting_keys": 0}
+    assert rows(output.incomplete.read()) == rows(observations(*keyless))
+    assert rows(output.survivors.read()) == []
+
+
 def test_rows_are_split_into_folders_by_many_tasks(spark):
     stored = _many(observations(reading("2026-04-10", 5)), ride_id="n", delivery="if(n < 10, NULL, 'april')")
     with task_memory(spark) as peaks:

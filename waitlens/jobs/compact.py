@@ -22,8 +22,8 @@ _HAS_KEY = "park_id IS NOT NULL AND ride_id IS NOT NULL AND timestamp_utc IS NOT
 _LOAD = "compaction"
 # Rows of one ride and month repeat their names, so they compress well when they travel together.
 _RIDE_MONTH = ["park_id", "ride_id", "month"]
-# The rows that one task sorts to choose their survivors; they take about 200 MB.
-PARTITION_ROWS = 1_000_000
+# The rows that one task sorts, to choose their survivors or to write them; they take about 170 MB.
+PARTITION_ROWS = 750_000
 # A ride-month is crowded if a draw of this many rows per partition has it so often: from about half a partition.
 _DRAWN_ROWS, _CROWDED_DRAWS = 200, 100
 
@@ -62,13 +62,12 @@ def _one_per_reading(keyed: DataFrame) -> DataFrame:
     return groups.select(*DUPLICATES.names, "survivor.*").drop("wait_unknown")
 
 
-def _survivors(keyed: DataFrame, size: int, drawn: DataFrame) -> DataFrame:
-    """`_one_per_reading` for about `size` rows, of which those `drawn` at random only decide where a key goes.
+def _survivors(keyed: DataFrame, partitions: int, drawn: DataFrame) -> DataFrame:
+    """`_one_per_reading` in so many `partitions`. The rows `drawn` at random only decide where a key goes.
 
     Choosing a whole row takes a sort, and a task of the scan can have many millions of rows. So they are first dealt
     into partitions of a known size. Only in the few crowded ride-months do copies collapse before their shuffle.
     """
-    partitions = max(math.ceil(size / PARTITION_ROWS), keyed.sparkSession.sparkContext.defaultParallelism)
     draws = drawn.groupBy(*_RIDE_MONTH).count()
     crowded = F.broadcast(draws.where(F.col("count") >= _CROWDED_DRAWS))
     if crowded.isEmpty():
@@ -87,14 +86,15 @@ def compact_observations(source: FactTable, output: Compaction) -> Report:
     stored = Tally(source.read(), rows_read=F.count("*"))
     picked = stage(stored.rows.where(~F.expr(_HAS_KEY) | (F.rand(0) < _DRAWN_ROWS / PARTITION_ROWS)), "picked")
     size = stored.result()["rows_read"]
-    readings = stage(_survivors(_with_keys(source.read()), size, _with_keys(picked)), "compacted")
+    partitions = max(math.ceil(size / PARTITION_ROWS), source.spark.sparkContext.defaultParallelism)
+    readings = stage(_survivors(_with_keys(source.read()), partitions, _with_keys(picked)), "compacted")
     output.duplicates.append(readings.where("copies > 1"), _LOAD)
     output.incomplete.append(picked.where(f"NOT ({_HAS_KEY})"), _LOAD)
-    output.survivors.append(readings, _LOAD, source.ledgers(), bulk=True)
+    output.survivors.append(readings, _LOAD, source.ledgers(), ranges=partitions)
 
     removed, conflicts = output.duplicates.read().selectExpr("ifnull(sum(copies - 1), 0)", "count_if(conflict)").first()
     fates = {
-        "rows_kept": output.survivors.read().count(),
+        "rows_kept": sum(load.rows for load in output.survivors.contents().loads),
         "rows_removed": removed,
         "rows_incomplete": output.incomplete.read().count(),
     }

@@ -102,6 +102,7 @@ class LoadTable:
         name: str,
         ledgers: Mapping[str, DataFrame] | None = None,
         bulk: bool = False,
+        ranges: int | None = None,
         before_publish: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Store `rows` as the load `name`, unless it exists, and return how many were stored.
@@ -110,7 +111,9 @@ class LoadTable:
         same step as the rows. Without rows and ledgers, no load is made.
 
         A load is written as few files as its months allow. A `bulk` load, which fills many files anyway,
-        also keeps each park's rows together in a few of them.
+        also keeps each park's rows together in a few of them. Either is divided by its compressed size, so a task
+        may sort many millions of rows. With `ranges`, that many tasks each sort an even stretch of months, parks and
+        times instead. Finding the stretches reads `rows` a second time; stage them if they are costly.
 
         `before_publish` is given the written rows while no reader sees them yet. If it fails, no load is made.
         """
@@ -119,7 +122,9 @@ class LoadTable:
         table = self.pinned()
         if table.has(name):
             return 0
-        return self._store(table.contents(), rows, name, ledgers or {}, bulk=bulk, before_publish=before_publish)
+        return self._store(
+            table.contents(), rows, name, ledgers or {}, bulk=bulk, ranges=ranges, before_publish=before_publish
+        )
 
     def merge_small_loads(self) -> int:
         """Rewrite the newest loads as one if they are `due_for_merge`, and return how many those were.
@@ -214,12 +219,13 @@ class LoadTable:
         ledgers: Mapping[str, DataFrame],
         replacing: int | None = None,
         bulk: bool = False,
+        ranges: int | None = None,
         before_publish: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Write the load that follows `before`. One that is `replacing` others is made even if it is empty."""
         number = before.last_number + 1
         with folders.Draft(self.spark, f"{self.path}/{load_folder(number)}", inside=self.path) as draft:
-            figures = self._write(rows.select(*self.schema.names), draft.path, bulk)
+            figures = self._write(rows.select(*self.schema.names), draft.path, bulk, ranges)
             ledgers = {**ledgers, **(self._indexes(draft.path) if figures["rows_written"] else {})}
             for kind, entries in ledgers.items():
                 entries.write.parquet(f"{draft.path}/_ledgers/{kind}")
@@ -231,7 +237,7 @@ class LoadTable:
                 draft.publish()
         return load.rows
 
-    def _write(self, rows: DataFrame, path: str, bulk: bool) -> dict[str, int | None]:
+    def _write(self, rows: DataFrame, path: str, bulk: bool, ranges: int | None) -> dict[str, int | None]:
         figures = {"rows_written": F.count("*")}
         if self.time_column is None:
             tally = Tally(rows, **figures)
@@ -240,10 +246,13 @@ class LoadTable:
         if self.schema[self.time_column].dataType == schemas.INSTANT:
             figures["newest"] = F.max(F.unix_micros(self.time_column))
         filed = rows.withColumn("month", F.trunc(day_of(rows, self.time_column), "month"))
-        levels = self._folder_levels()
-        tally = Tally(filed.hint("rebalance", *(("month", "park_id") if bulk else levels)), **figures)
-        in_order = tally.rows.sortWithinPartitions("month", "park_id", self.time_column)
-        in_order.write.partitionBy(*levels).parquet(path)
+        levels, order = self._folder_levels(), ("month", "park_id", self.time_column)
+        if ranges:
+            dealt = filed.repartitionByRange(ranges, *order)
+        else:
+            dealt = filed.hint("rebalance", *(("month", "park_id") if bulk else levels))
+        tally = Tally(dealt, **figures)
+        tally.rows.sortWithinPartitions(*order).write.partitionBy(*levels).parquet(path)
         return tally.result()
 
     def _scan(self, near: Footprint | None = None) -> DataFrame:
