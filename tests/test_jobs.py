@@ -16,6 +16,7 @@ from tests.helpers import (
     poll,
     poll_file,
     reading,
+    records_read,
     rows,
     settings_of,
     stop_at_call,
@@ -119,6 +120,27 @@ def test_a_rebuild_resumes_between_stages(tmp_path, world, sources, table):
     assert rows(run("second").detail("reconciliation")) == [(1, 2026, 2, 2, 0, 40.0)]
 
 
+def test_a_rebuild_looks_its_keys_up_once(spark, tmp_path, world, sources, table):
+    keyless = [reading("2026-04-10 15:01:50", 5, ride=None), reading("2026-04-10 15:01:50", 5, park=None)]
+    stored = observations(*[reading("2026-04-10 15:02:00.4", 60)] * 500, *keyless, reading(None, 5))
+    stored.coalesce(1).write.parquet(f"{tmp_path}/history")
+    table.start_from(f"{tmp_path}/history")
+    for run, counts in (("first", (2, 1, 1)), ("second", (2, 2, 0))):
+        with records_read(spark) as read:
+            done = rebuild.rebuild_history(sources, world, f"{tmp_path}/out", table, [2026], run)
+        assert rows(done.detail("reconciliation"), "unified_rows", "already_stored", "appended") == [counts]
+        assert sum(count >= 500 for count in read) == 1
+
+
+def test_a_rebuild_checks_yearly_rows_that_the_monthly_store_lacks(tmp_path, world, sources, table):
+    older = consolidate.filed_by_month(edited(("2025/04.csv", "10", 5, "2025-04-10", "12:00:00")))
+    consolidate.consolidate_years(older, f"{tmp_path}/out/yearly", [2025])
+    table.append(observations(reading("2025-04-10 15:00", 5)), "earlier")
+    done = rebuild.rebuild_history(sources, world, f"{tmp_path}/out", table, [2025, 2026], "first")
+    assert done.figures["load"] == {"rows_read": 3, "bad_date_or_time": 0, "rows_appended": 2}
+    assert values(table.read(), "wait_time") == [5, 20, 40]
+
+
 @pytest.mark.parametrize("step", ["consolidate_years", "load_incremental"])
 def test_a_rebuild_that_loses_a_row_fails(tmp_path, world, sources, table, step):
     whole = getattr(rebuild, step)

Look the keys of rebuild_history up in the fact table once

Symptom: The load and the reconciliation each measured the same park-days, scanned the fact table and shuffled the same distinct keys.
Evidence: With 14.1 million stored readings the query read 66.6 million rows in 86 stages and shuffled 428 MB. Each of the two lookups read all 14.1 million and shuffled over 90 MB of stored keys.
Fix: The unified keys are looked up before the load, and only those found are kept for both steps. If the yearly store holds files that this call did not write, as after a resume, the load still checks the table itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1774 -> 1530 s, shuffle 4.35 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.82 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6926 -> 5405 s, shuffle 23.57 -> 16.86 GB, spill 0.89 -> 0.88 GB, read 17.79 -> 15.65 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 1739 -> 1543 s, shuffle 4.16 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.86 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -15,16 +15,23 @@ from waitlens.sources.loads import unique_load_name
 from waitlens.sources.tables import Dimensions
 
 
-def load_incremental(curated: DataFrame, dimensions: Dimensions, table: FactTable, name: str | None = None) -> Report:
+def load_incremental(
+    curated: DataFrame,
+    dimensions: Dimensions,
+    table: FactTable,
+    name: str | None = None,
+    stored: DataFrame | None = None,
+) -> Report:
     """Append, as the load `name`, the curated readings whose park, ride and UTC second aren't stored yet.
 
     Rows with an invalid date or time are dropped and counted. Running it again appends nothing. If the rows
     have a `file_path`, the report's `rows_per_file` says how many of each file's were read and appended.
+    For `stored`, see `FactTable.missing`.
     """
     name = name or unique_load_name("load_incremental")
     converted = curated_to_observations(curated, dimensions.parks, dimensions.rides)
     read = Tally(converted, rows_read=F.count("*"), bad_date_or_time=F.count_if(F.isnull("timestamp_utc")))
-    appended = table.append_missing(drop_incomplete(read.rows, "timestamp_utc"), name)
+    appended = table.append_missing(drop_incomplete(read.rows, "timestamp_utc"), name, stored)
 
     def rows_per_file() -> DataFrame:
         offered = with_reading_key(curated_to_observations(curated, dimensions.parks, dimensions.rides, "file_path"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens import folders
@@ -14,7 +16,6 @@ from waitlens.jobs.unify import Sources, unify_sources
 from waitlens.operators.adapters import curated_to_observations
 from waitlens.operators.dedupe import READING_KEY, loaded_keys, with_reading_key
 from waitlens.operators.filters import filter_positive_wait
-from waitlens.operators.footprint import Footprint
 from waitlens.operators.local_time import local_readings
 from waitlens.reports import Report, report
 from waitlens.scratch import stage
@@ -25,6 +26,14 @@ from waitlens.sources.tables import Dimensions
 _PARK_YEAR = ["park_id", "year"]
 
 
+@dataclass(frozen=True)
+class UnifiedKeys:
+    """The park, ride, instant and `year` of all `unified` rows, and of those that the fact table has `stored`."""
+
+    unified: DataFrame
+    stored: DataFrame
+
+
 def rebuild_history(
     sources: Sources, dimensions: Dimensions, output: str, table: FactTable, years: Sequence[int], run: str
 ) -> Report:
@@ -35,14 +44,23 @@ def rebuild_history(
     """
     spark = table.spark
     monthly, yearly, load_name = f"{output}/monthly", f"{output}/yearly", f"rebuild-{run}"
+    older_files = _yearly_files(spark, yearly, years)
 
-    def consolidated() -> DataFrame:
-        return read_yearly(spark, yearly).where(F.col("year").isin(list(years)))
+    @cache
+    def keys() -> UnifiedKeys:
+        unified = read_monthly(spark, monthly).where(F.col("year").isin(list(years)))
+        return look_up(unified, table, load_name, dimensions)
+
+    def load() -> Report:
+        # The lookup is of the monthly rows, so it covers only the yearly files that this call has made from them.
+        covered = older_files.isdisjoint(_yearly_files(spark, yearly, years))
+        consolidated = read_yearly(spark, yearly).where(F.col("year").isin(list(years)))
+        return load_incremental(consolidated, dimensions, table, load_name, keys().stored if covered else None)
 
     stages: dict[str, Callable[[], Report]] = {
         "unify": lambda: unify_sources(sources, dimensions, monthly),
         "consolidate": lambda: consolidate_years(read_monthly(spark, monthly), yearly, years),
-        "load": lambda: load_incremental(consolidated(), dimensions, table, load_name),
+        "load": load,
     }
     figures, details = {}, {}
     for name, perform in stages.items():
@@ -55,8 +73,7 @@ def rebuild_history(
         figures[name] = finished.figures
         details.update(finished.details)
 
-    unified = read_monthly(spark, monthly).where(F.col("year").isin(list(years)))
-    counts = stage(reconcile(unified, table, load_name, dimensions), "reconciliation")
+    counts = stage(reconcile(keys(), table, load_name, dimensions), "reconciliation")
     if unbalanced := counts.where("unified_rows != already_stored + appended").first():
         raise RuntimeError(f"the rebuild doesn't account for its unified rows: {unbalanced.asDict()}")
     return report(
@@ -64,22 +81,33 @@ def rebuild_history(
     )
 
 
+def _yearly_files(spark: SparkSession, store: str, years: Sequence[int]) -> set[str]:
+    """The files that a yearly store has for `years`. Every write gives its files new names."""
+    return {path for year in years for path in folders.matches(spark, f"{store}/park_id=*/year={year:d}/*")}
+
+
 def _by_year(observations: DataFrame, parks: DataFrame) -> GroupedData:
     return local_readings(observations, parks).groupBy("park_id", F.year("local_date").alias("year"))
 
 
-def reconcile(unified: DataFrame, table: FactTable, load_name: str, dimensions: Dimensions) -> DataFrame:
+def look_up(unified: DataFrame, table: FactTable, load_name: str, dimensions: Dimensions) -> UnifiedKeys:
+    """Find the monthly rows whose key the table has apart from the load `load_name`, made yet or not."""
+    readings = curated_to_observations(unified, dimensions.parks, dimensions.rides, "year")
+    keys = stage(readings.select("park_id", "ride_id", "timestamp_utc", "year"), "unified-keys")
+    earlier = loaded_keys(table.read_near(keys, without=load_name))
+    stored = with_reading_key(keys).join(earlier.hint("merge"), READING_KEY, "left_semi")
+    return UnifiedKeys(keys, stage(stored.select(*keys.columns), "stored-keys"))
+
+
+def reconcile(keys: UnifiedKeys, table: FactTable, load_name: str, dimensions: Dimensions) -> DataFrame:
     """Three counts per park and year, each from its own evidence.
 
     `unified_rows` are those of the monthly store, `already_stored` those of them whose key the table has apart
     from the load `load_name`, and `appended` the rows of that load.
     """
-    readings = curated_to_observations(unified, dimensions.parks, dimensions.rides, "year")
-    keys = stage(with_reading_key(readings).select(*READING_KEY, "year"), "unified-keys")
-    earlier = loaded_keys(table.read(Footprint.of(keys, "second_utc"), without=load_name))
-    marked = keys.join(earlier.withColumn("stored", F.lit(True)).hint("merge"), READING_KEY, "left")
+    marked = keys.unified.withColumn("stored", F.lit(False)).union(keys.stored.withColumn("stored", F.lit(True)))
     known = marked.groupBy(*_PARK_YEAR).agg(
-        F.count("*").alias("unified_rows"), F.count("stored").alias("already_stored")
+        F.expr("count_if(NOT stored) AS unified_rows"), F.count_if("stored").alias("already_stored")
     )
     appended = _by_year(table.read_loads(load_name), dimensions.parks).agg(F.count("*").alias("appended"))
     return known.join(appended, _PARK_YEAR, "left").fillna({"appended": 0})

@@ -140,19 +140,22 @@ class FactTable(LoadTable):
         rows = self.read(None if local_date is None else Footprint.around(local_date))
         return rows if park_id is None else rows.where(F.col("park_id") == park_id)
 
-    def missing(self, readings: DataFrame) -> DataFrame:
+    def missing(self, readings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The readings, with all their columns, whose park, ride and UTC second the table lacks now.
 
         With `keep_key_filters`, stored rows are read only on the park-days where a filter knows an offered key.
+
+        Without them, a caller that has looked the readings up already can save that read. `stored` must then have the
+        `park_id`, `ride_id` and `timestamp_utc` of every offered reading that the table holds, and of none it lacks.
         """
         offered = stage(readings, "offered")
         if self._has_key_filters():
             return self.pinned()._screened(offered)
-        return anti_join_loaded(offered, self.read_near(offered), offered.count())
+        return anti_join_loaded(offered, self.read_near(offered) if stored is None else stored, offered.count())
 
-    def append_missing(self, readings: DataFrame, name: str) -> int:
+    def append_missing(self, readings: DataFrame, name: str, stored: DataFrame | None = None) -> int:
         """Append those of the readings that are `missing`, and return their number."""
-        return self.append(self.missing(readings.select(*self.schema.names)), name)
+        return self.append(self.missing(readings.select(*self.schema.names), stored), name)
 
     def _screened(self, offered: DataFrame) -> DataFrame:
         """The offered readings that the filters rule out, and those of the others that the stored rows lack."""

@@ -158,9 +158,12 @@ class LoadTable:
         """The rows of `read` that lie in the table's own folder."""
         return self.read()
 
-    def read_near(self, batch: DataFrame) -> DataFrame:
-        """At least the rows that share a park and day with `batch`, which has the table's time column."""
-        return self.read(Footprint.of(batch, self.time_column))
+    def read_near(self, batch: DataFrame, **options: str) -> DataFrame:
+        """At least the rows that share a park and day with `batch`, which has the table's time column.
+
+        The `options` are those of `read`.
+        """
+        return self.read(Footprint.of(batch, self.time_column), **options)
 
     def read_loads(self, name: str | None = None) -> DataFrame:
         """The rows that the load `name` stored, as long as it isn't merged, or those of all loads."""
